@@ -35,6 +35,9 @@ FIRST_YEAR = 1678
 LAST_YEAR = 2261
 
 MONEY = "decimal(12,2)"
+MONEY_TOTAL = "decimal(24,2)"
+# Sums of this type do not depend on the order of the rows, as sums of doubles do.
+EXACT_NUMBER = "decimal(22,12)"
 
 
 def matches(column: str, pattern: str) -> str:
@@ -46,11 +49,11 @@ def matches(column: str, pattern: str) -> str:
 def stripped(column: str) -> Column:
     """The cell without white space at either end, or null if nothing is left."""
     cell = quoted(column)
+    last_byte = f"substring(binary({cell}), -1)"
     # Most cells begin and end in visible ASCII, which is much cheaper to see than to trim.
     return F.expr(
-        f"""CASE WHEN {cell} >= '!' AND {cell} < '~'
-                  AND substring({cell}, -1) >= '!' AND substring({cell}, -1) <= '~' THEN {cell}
-                 ELSE nullif(btrim({cell}, {literal(WHITE_SPACE)}), '') END"""
+        f"""if({cell} >= '!' AND {cell} < '~' AND {last_byte} > X'20' AND {last_byte} < X'7F',
+               {cell}, nullif(btrim({cell}, {literal(WHITE_SPACE)}), ''))"""
     )
 
 
@@ -59,6 +62,11 @@ def strip_cells(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     return rows.withColumns({column: stripped(column) for column in columns})
 
 
+def stripped_or_empty(column: str) -> Column:
+    """Like ``stripped``, but blank text becomes empty text, so that it differs from a null."""
+    return F.nvl2(column, F.coalesce(stripped(column), F.lit("")), column)
+
+
 def as_number(column: str) -> Column:
     """The cell as a double. ``NaN``, ``inf``, ``1,200`` and ``8d`` are no numbers."""
     return F.expr(f"CASE WHEN {_is_number(column)} THEN try_cast({quoted(column)} AS double) END")
@@ -94,6 +102,11 @@ def as_date(column: str) -> Column:
     return as_time(column).cast("date")
 
 
+def pick_cells(rows: DataFrame, *columns: str) -> DataFrame:
+    """Only these columns, stripped."""
+    return rows.select(*(stripped(column).alias(column) for column in columns))
+
+
 def carrier_prefix(column: str = "flight_id") -> Column:
     """The first two characters of a flight id, which name its carrier."""
     return F.substring(column, 1, 2)

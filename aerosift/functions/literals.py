@@ -25,6 +25,11 @@ def literal(value: str | float | date | None) -> str:
     return str(value)
 
 
-def one_of(values: Iterable[str]) -> str:
+def one_of(values: Iterable[str | date | None]) -> str:
     """The parenthesised list that follows ``IN``."""
     return "(" + ", ".join(map(literal, values)) + ")"
+
+
+def nth(values: Iterable[str | None], position: str) -> str:
+    """The text that a position from 0 stands for. Positions shuffle more cheaply than names."""
+    return f"CAST(array{one_of(values)}[{position}] AS string)"

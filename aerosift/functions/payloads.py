@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 from aerosift.functions.literals import literal, quoted
 
-_PLAIN_TEXT = r'\A[^"\\\x00-\x1f]*+\z'
-
 # The control characters that JSON has no short escape for and whose code has a hex letter.
 _LETTERED_ESCAPES = (0x0B, 0x0E, 0x0F, 0x1A, 0x1B, 0x1C, 0x1D, 0x1E, 0x1F)
 
@@ -19,13 +17,17 @@ _LETTERED_ESCAPES = (0x0B, 0x0E, 0x0F, 0x1A, 0x1B, 0x1C, 0x1D, 0x1E, 0x1F)
 def json_payload(cells: Sequence[str]) -> Column:
     """Text cells as ``{"a": "x", "b": null}``, byte for byte as Python's ``json.dumps`` writes it.
 
-    The spelling matters because stored hashes were taken over it.
+    The spelling matters because stored hashes were taken over it. Few rows have anything to
+    escape, and the others take a plain concatenation that is several times faster.
     """
     names = [quoted(cell) for cell in cells]
-    plain = _json_object(cells, [f"""coalesce('"' || {name} || '"', 'null')""" for name in names])
-    escaped = _json_object(cells, [f"btrim(to_json(array({name})), '[]')" for name in names])
-    nothing_to_escape = f"concat_ws('', {', '.join(names)}) RLIKE {literal(_PLAIN_TEXT)}"
-    return F.expr(f"if({nothing_to_escape}, {plain}, {_lower_hex_escapes(escaped)})")
+    plain = [f"""nvl2({name}, '"', 'null'), {name}, nvl2({name}, '"', '')""" for name in names]
+    escaped = [f"btrim(to_json(array({name})), '[]')" for name in names]
+    return F.expr(
+        f"""if(contains(to_json(array(concat_ws('', {", ".join(names)}))), '\\\\'),
+               {_lower_hex_escapes(_json_object(cells, escaped))},
+               {_json_object(cells, plain)})"""
+    )
 
 
 def record_hash(cells: Sequence[str]) -> Column:
@@ -44,7 +46,7 @@ def _json_object(keys: Sequence[str], values: Sequence[str]) -> str:
     for key, value in zip(keys, values):
         opening = (", " if parts else "{") + json.dumps(key, ensure_ascii=False) + ": "
         parts += [literal(opening), value]
-    return f"concat({', '.join(parts)}, '}}')"
+    return f"concat_ws('', {', '.join(parts)}, '}}')"
 
 
 def _lower_hex_escapes(payload: str) -> str:

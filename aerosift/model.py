@@ -17,6 +17,10 @@ GENDERS = ("M", "F")
 MAX_AGE = 120
 MAX_FLIGHT_MINUTES = 720
 
+# How many standard deviations from the mean make an amount, or a flight's duration, unusual.
+AMOUNT_SIGMAS = 3
+DURATION_SIGMAS = 2
+
 # Columns that identify a person directly. They never leave the clean layer.
 PERSONAL_COLUMNS = frozenset(
     {

@@ -17,25 +17,27 @@ def duplicate_groups(rows: DataFrame, keys: Sequence[str], *aggregates: Column)
     return counted.where("row_count > 1")
 
 
-def flag_repeats(
-    rows: DataFrame, keys: Sequence[str], order: str, *, match_nulls: bool = False
-) -> DataFrame:
-    """First record wins: add ``is_repeat``, true where an earlier row has the same key.
+def duplicate_members(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Every row that shares its key, the first too, with its group's figures. Null equals null."""
+    groups = duplicate_groups(rows, keys, *aggregates)
+    return lookup(rows, groups, keys, "inner", match_nulls=True)
+
+
+def flag_repeats(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """First record wins: add ``is_repeat``, true where an earlier row has the same non-null key.
 
     ``order`` must be unique. Only repeated keys are joined back, and those are usually few.
-    With all business columns as the key and ``match_nulls``, this finds exact copies.
+    With a struct of all business columns as the key, this finds exact copies.
     """
     firsts = duplicate_groups(rows, keys, F.min(order).alias("_first")).drop("row_count")
-    return lookup(rows, firsts, keys, match_nulls=match_nulls).selectExpr(
+    return lookup(rows, firsts, keys).selectExpr(
         "* EXCEPT (_first)", f"coalesce({quoted(order)} > _first, false) AS is_repeat"
     )
 
 
-def duplicate_members(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Every row that shares its key, the first too, with ``first_row_id`` and ``group_size``."""
-    groups = duplicate_groups(rows, keys, F.min(order).alias("first_row_id"))
-    groups = groups.withColumnRenamed("row_count", "group_size")
-    return lookup(rows, groups, keys, "inner", match_nulls=True)
+def last_per_key(rows: DataFrame, keys: Sequence[str], value: str, order: str) -> DataFrame:
+    """A lookup table from rows that may repeat a key: the ``value`` on the last row of each."""
+    return rows.groupBy(*keys).agg(F.max_by(value, order).alias(value))
 
 
 def top_per_key(
@@ -55,3 +57,34 @@ def best_per_key(
 ) -> DataFrame:
     """The one surviving row of each key. End ``preference`` in a unique column to settle ties."""
     return top_per_key(rows, keys, preference, 1).drop("place")
+
+
+def ranked_top(rows: DataFrame, score: str, name: str, limit: int) -> DataFrame:
+    """The ``limit`` rows with the highest score, with ``place`` from 1. Ties go by ``name``."""
+    best = rows.orderBy(F.desc(score), name).limit(limit)
+    entry = f"struct(-{quoted(score)}, {quoted(name)}, struct(*) AS _row)"
+    return (
+        best.selectExpr(f"sort_array(collect_list({entry})) AS entries")
+        .selectExpr("posexplode(entries._row) AS (position, _row)")
+        .selectExpr("position + 1 AS place", "_row.*")
+    )
+
+
+def disagrees(column: str) -> str:
+    """An aggregate predicate: the group has several distinct non-null values in the column."""
+    return f"min({quoted(column)}) < max({quoted(column)})"
+
+
+def broken_dependencies(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The keys that should determine one ``value`` but have several. Nulls are ignored.
+
+    Each comes with ``value_count``, ``row_count``, ``least_value`` and ``greatest_value``.
+    """
+    pairs = rows.dropna(subset=[*keys, value]).groupBy(*keys, value).count()
+    described = pairs.groupBy(*keys).agg(
+        F.expr("count(*) AS value_count"),
+        F.expr("sum(count) AS row_count"),
+        F.min(value).alias("least_value"),
+        F.max(value).alias("greatest_value"),
+    )
+    return described.where("value_count > 1")

@@ -9,14 +9,9 @@ from pyspark.sql import functions as F
 
 from aerosift.functions.cells import MONEY
 from aerosift.functions.literals import literal, quoted
+from aerosift.functions.ratios import hundredths
 from aerosift.operators.joins import attach
 
-# Exact half-away-from-zero rounding. Dividing first would round twice, and doubles would make
-# the cent depend on the order in which rows were added up.
-_MEAN_IN_CENTS = f"""
-    CASE WHEN n > 0
-    THEN CAST(if(total < 0, -0.01, 0.01) * ((abs(total) * 200 + n) DIV (2 * n)) AS {MONEY}) END"""
-
 
 def impute_hierarchical_mean(
     gaps: DataFrame, totals: DataFrame, levels: Mapping[str, Sequence[str]]
@@ -28,11 +23,12 @@ def impute_hierarchical_mean(
     at any finer grain: a decimal ``total``, a count ``n`` and all grouping columns.
     """
     means = [f"_mean_{depth}" for depth in range(len(levels))]
+    in_cents = F.expr(hundredths("total", "n")).cast(MONEY)
     for mean, columns in zip(means, levels.values()):
         summed = totals.groupBy(*columns).agg(
             F.expr("CAST(sum(total) AS decimal(32,12)) AS total"), F.expr("sum(n) AS n")
         )
-        gaps = attach(gaps, summed.select(*columns, F.expr(_MEAN_IN_CENTS).alias(mean)), columns)
+        gaps = attach(gaps, summed.select(*columns, in_cents.alias(mean)), columns)
     level = " ".join(
         f"WHEN {mean} IS NOT NULL THEN {literal(name)}" for mean, name in zip(means, levels)
     )

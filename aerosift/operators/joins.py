@@ -36,6 +36,15 @@ def lookup(
     return joined.drop(*aliases.values())
 
 
+def fan_out(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join for the opposite case: ``rows`` are few per key, and the table's keys are hot.
+
+    Spark cannot split the optional side of an outer join, so matches and misses are found apart.
+    """
+    misses = lookup(rows, table.select(*keys).distinct(), keys, "left_anti")
+    return union_all([lookup(table, rows, keys, "inner"), misses])
+
+
 def members(rows: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key some parent has."""
     return lookup(rows, parents.select(*keys).distinct(), keys, "left_semi")
@@ -53,6 +62,31 @@ def flag_members(rows: DataFrame, parents: DataFrame, keys: Sequence[str], flag:
     return lookup(rows, known, keys).withColumn(flag, F.isnotnull(flag))
 
 
+def key_counts(key: str, **sides: DataFrame) -> DataFrame:
+    """Per value of ``key``, null included: its number of rows on each side, named like the side.
+
+    This answers questions about matches, orphans and multiplicity in one shuffle of partial
+    counts, where a join would move every row.
+    """
+    marked = union_all(
+        rows.selectExpr(quoted(key), *(f"{int(side == name)} AS {side}" for side in sides))
+        for name, rows in sides.items()
+    )
+    return add_up(marked, [key])
+
+
+def coverage(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """One row: the children's ``matched_count``, ``unmatched_count`` and null ``missing_count``."""
+    named = f"{quoted(key)} IS NOT NULL"
+    return add_up(
+        key_counts(key, children=children, parents=parents).selectExpr(
+            f"if({named} AND parents > 0, children, 0) AS matched_count",
+            f"if({named} AND parents = 0, children, 0) AS unmatched_count",
+            f"if({named}, 0, children) AS missing_count",
+        )
+    )
+
+
 def attach(rows: DataFrame, statistics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Give each row the statistics of its group, or of the whole table if ``by`` is empty.
 
@@ -65,5 +99,13 @@ def attach(rows: DataFrame, statistics: DataFrame, by: Sequence[str] = ()) -> Da
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of the frames, with columns matched by name."""
-    return reduce(DataFrame.unionByName, frames)
+    """All rows of the frames, with columns matched by name and null where a frame lacks one."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
+
+
+def add_up(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Sum all other columns per group, under their own names. An empty sum is 0."""
+    amounts = [quoted(column) for column in rows.columns if column not in by]
+    return rows.groupBy(*by).agg(
+        *(F.expr(f"coalesce(sum({amount}), 0) AS {amount}") for amount in amounts)
+    )

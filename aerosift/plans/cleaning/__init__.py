@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from aerosift.concurrency import for_each
 from aerosift.model import Entity
 from aerosift.operators.joins import union_all
 from aerosift.plans.cleaning.base import Cleaner
@@ -38,7 +39,8 @@ class Cleaning:
 
     def incidents(self) -> DataFrame:
         """The rejected or corrected rows of all entities, from which both logs are cut."""
-        return union_all(cleaner.incidents() for cleaner in self.cleaners.values())
+        spark = self.flights.rows.sparkSession
+        return union_all(for_each(spark, Cleaner.incidents, self.cleaners.values()))
 
 
 def quarantine_rows(incidents: DataFrame) -> DataFrame:
@@ -59,10 +61,10 @@ def quarantine_rows(incidents: DataFrame) -> DataFrame:
 
 
 def audit_rows(incidents: DataFrame) -> DataFrame:
-    """One row per correction. ``slot`` tells apart the corrections of one raw row."""
+    """One row per correction: its rule, and the value before and after."""
     origin = ("entity_name", "row_id", "run_id", "batch_id")
     return (
-        incidents.selectExpr(*origin, "posexplode(corrections) AS (slot, event)")
+        incidents.selectExpr(*origin, "explode(corrections) AS event")
         .where("event IS NOT NULL")
-        .selectExpr(*origin, "slot", "event.*")
+        .selectExpr(*origin, "event.*")
     )

@@ -5,11 +5,11 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import datetime
-from functools import cached_property
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 
+from aerosift.concurrency import computed_once
 from aerosift.functions.cells import strip_cells
 from aerosift.functions.literals import literal
 from aerosift.functions.payloads import json_payload
@@ -49,11 +49,11 @@ class Cleaner(ABC):
         self.tables = tables
         self.scope = tuple(scope)
 
-    @cached_property
+    @computed_once
     def rows(self) -> DataFrame:
         return stripped_rows(self.tables[self.entity.raw_table], self.entity)
 
-    @cached_property
+    @computed_once
     def verdicts(self) -> DataFrame:
         return self._judge()
 

@@ -3,56 +3,49 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerosift.concurrency import computed_once
 from aerosift.functions.cells import as_date, strip_cells
 from aerosift.model import BOOKINGS, PAYMENTS
-from aerosift.operators.dedup import flag_repeats
+from aerosift.operators.dedup import duplicate_members, flag_repeats
 from aerosift.operators.joins import lookup
 from aerosift.operators.rules import Correction, Rule, any_correction, apply_rules
 from aerosift.plans.cleaning.base import Cleaner
 from aerosift.sources.scratch import materialize
 
-
-def distinct_versions(raw: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Collapse exact copies: the cells as sent, the first copy's ``row_id`` and ``copies``."""
-    return raw.groupBy(*scope, *BOOKINGS.cells).agg(
-        F.expr(f"min({BOOKINGS.row_id}) AS row_id"), F.expr("count(*) AS copies")
-    )
+CONFLICT_SELECTION = "BOOKING_CONFLICT_SELECTION"
 
 
 def elect_survivors(
-    versions: DataFrame, raw_payments: DataFrame, scope: Sequence[str] = ()
+    versions: DataFrame, payments: DataFrame, scope: Sequence[str] = (), carry: Sequence[str] = ()
 ) -> DataFrame:
-    """Per booking id: ``survivor_id``, the ``version_count`` that competed, and ``row_count``.
+    """Per booking id: the ``version_count``, and the ``survivor_id`` and its ``carry`` columns.
 
-    The latest booking date wins. On the same day a cancellation wins, then a confirmation if the
-    booking has a payment, then the row loaded last. One aggregate elects a winner for both the
-    paid and the unpaid case, so payments are joined to one row per booking and not to versions.
+    ``versions`` are stripped and dated rows without exact copies. The latest booking date wins.
+    On the same day a cancellation wins, then a confirmation if the booking has a payment, then
+    the row loaded last. One aggregate elects a winner for both the paid and the unpaid case, so
+    payments are joined to one row per booking and not to its versions.
     """
     keys = [*scope, "booking_id"]
-    dated = strip_cells(versions, ["booking_id", "booking_date", "status"]).withColumns(
-        {
-            "booking_date": as_date("booking_date"),
-            "cancelled": F.expr("upper(status) <=> 'CANCELLED'"),
-            "confirmed": F.expr("upper(status) <=> 'CONFIRMED'"),
-        }
+    ranked = versions.selectExpr(
+        *keys,
+        "booking_date",
+        "upper(status) <=> 'CANCELLED' AS cancelled",
+        "upper(status) <=> 'CONFIRMED' AS confirmed",
+        f"struct({', '.join(['row_id AS survivor_id', *carry])}) AS version",
     )
-    elections = dated.groupBy(*keys).agg(
-        F.expr("max((booking_date, cancelled, confirmed, row_id)).row_id AS winner_if_paid"),
-        F.expr("max((booking_date, cancelled, row_id)).row_id AS winner_if_unpaid"),
+    elections = ranked.groupBy(*keys).agg(
+        F.expr("max((booking_date, cancelled, confirmed, version)).version AS winner_if_paid"),
+        F.expr("max((booking_date, cancelled, version)).version AS winner_if_unpaid"),
         F.expr("count(booking_date) AS version_count"),
-        F.expr("sum(copies) AS row_count"),
     )
-    paid = strip_cells(raw_payments.select(*keys), ["booking_id"]).groupBy(*keys).count()
-    return elections.join(paid, keys, "left").selectExpr(
-        *keys,
-        "if(count > 0, winner_if_paid, winner_if_unpaid) AS survivor_id",
-        "version_count",
-        "row_count",
+    return (
+        elections.join(payments.groupBy(*keys).count(), keys, "left")
+        .withColumn("winner", F.expr("if(count > 0, winner_if_paid, winner_if_unpaid)"))
+        .select(*keys, "version_count", "winner.*")
     )
 
 
@@ -99,7 +92,7 @@ class BookingCleaner(Cleaner):
             reason="passport numbers are stored in upper case",
         ),
         Correction(
-            rule="'BOOKING_CONFLICT_SELECTION'",
+            rule=f"'{CONFLICT_SELECTION}'",
             action="select",
             applies_when="issue_category IS NULL AND version_count > 1",
             before="version_count",
@@ -108,12 +101,22 @@ class BookingCleaner(Cleaner):
         ),
     )
 
-    @cached_property
+    @computed_once
     def _contests(self) -> DataFrame:
         """The elections of ids on several rows: a small table that settles every booking."""
-        versions = distinct_versions(self.tables[BOOKINGS.raw_table], self.scope)
-        elections = elect_survivors(versions, self.tables[PAYMENTS.raw_table], self.scope)
-        return materialize(elections.where("row_count > 1").drop("row_count"))
+        raw, keys = self.tables[BOOKINGS.raw_table], [*self.scope, "booking_id"]
+        sent = raw.select(*keys, BOOKINGS.row_id, F.struct(*BOOKINGS.cells).alias("original"))
+        versions = (
+            duplicate_members(strip_cells(sent, ["booking_id"]), keys)
+            .groupBy(*keys, "original")
+            .agg(F.min(BOOKINGS.row_id).alias("row_id"))
+            .select(*keys, "row_id", "original.booking_date", "original.status")
+        )
+        dated = strip_cells(versions, ["booking_date", "status"]).withColumn(
+            "booking_date", as_date("booking_date")
+        )
+        payments = strip_cells(self.tables[PAYMENTS.raw_table], ["booking_id"])
+        return materialize(elect_survivors(dated, payments, self.scope))
 
     def _judge(self) -> DataFrame:
         # Blank rows and copies also fail one of the later rules, so the accepted rows are known

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerosift.functions.cells import as_decimal, strip_cells
+from aerosift.concurrency import computed_once
+from aerosift.functions.cells import EXACT_NUMBER, as_decimal, strip_cells
 from aerosift.model import FLIGHTS, PAYMENTS
-from aerosift.operators.dedup import flag_repeats
+from aerosift.operators.dedup import flag_repeats, last_per_key
 from aerosift.operators.imputation import impute_hierarchical_mean, most_frequent
 from aerosift.operators.joins import attach, lookup
 from aerosift.operators.rules import Correction, Rule, apply_rules
@@ -27,8 +27,6 @@ PAYMENT_KEY = """
         sha2(concat_ws('|', booking_id, coalesce(original.amount, 'None'),
                        coalesce(original.payment_method, 'None'), batch_id), 256)) END"""
 
-_UNROUNDED = "decimal(22,12)"
-
 
 class PaymentCleaner(Cleaner):
     entity = PAYMENTS
@@ -75,7 +73,7 @@ class PaymentCleaner(Cleaner):
         super().__init__(tables, scope)
         self._bookings = bookings
 
-    @cached_property
+    @computed_once
     def estimates(self) -> DataFrame:
         """Per ``row_id`` without a usable amount: an ``estimate``, and the ``level`` it is from.
 
@@ -94,18 +92,16 @@ class PaymentCleaner(Cleaner):
         """One pass over all payments: known amounts summed per flight, each gap on its own row."""
         by_booking, by_flight = [*self.scope, "booking_id"], [*self.scope, "flight_id"]
         flights = self._bookings.verdicts.where("issue_category IS NULL")
-        amounts = self.rows.withColumn("amount", as_decimal("amount", _UNROUNDED))
+        amounts = self.rows.withColumn("amount", as_decimal("amount", EXACT_NUMBER))
         totals = (
             lookup(amounts, flights.select(*by_booking, "flight_id"), by_booking)
             .groupBy(*by_flight, F.expr("if(amount IS NULL, row_id, NULL) AS row_id"))
             .agg(F.expr("sum(amount) AS total"), F.expr("count(amount) AS n"))
         )
-        routes = (
-            strip_cells(self.tables[FLIGHTS.raw_table], ["flight_id"])
-            .groupBy(*by_flight)
-            .agg(F.expr(f"max_by((source, destination), {FLIGHTS.row_id}) AS route"))
+        routes = strip_cells(self.tables[FLIGHTS.raw_table], ["flight_id"]).withColumn(
+            "route", F.struct("source", "destination")
         )
-        return lookup(totals, routes, by_flight)
+        return lookup(totals, last_per_key(routes, by_flight, "route", FLIGHTS.row_id), by_flight)
 
     def _judge(self) -> DataFrame:
         keyed = self.rows.withColumns(

@@ -1,18 +1,12 @@
-"""Start a Spark session that suits these jobs, and keep it busy."""
+"""Start a Spark session that suits these jobs."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
-from datetime import UTC, datetime
-from typing import TypeVar
+from collections.abc import Mapping
+from datetime import datetime, timezone
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 # Results never depend on these settings; speed does.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -25,15 +19,8 @@ SETTINGS = {
     # A whole job has several hundred generated stages, and repeats them for every delivery.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Stream state holds every id ever seen, so it belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-MAX_CONCURRENT_JOBS = 8
-
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -43,21 +30,6 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def for_each(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Submit the Spark jobs of independent items side by side; return results in item order.
-
-    One table's last tasks then overlap with the next table's first. After a failure no further
-    item starts, and the error is raised once the running ones have ended.
-    """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        wait(futures, return_when=FIRST_EXCEPTION)
-        pool.shutdown(cancel_futures=True)
-    return [future.result() for future in futures]
-
-
 def utc_now() -> datetime:
     """The current time as all tables store it: UTC, without a zone."""
-    return datetime.now(UTC).replace(tzinfo=None)
+    return datetime.now(timezone.utc).replace(tzinfo=None)

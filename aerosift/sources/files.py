@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 import uuid
+from contextlib import closing
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -23,7 +25,8 @@ class FileSystem:
     """The file system that holds ``location``, with the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self, path: str) -> str:
@@ -55,26 +58,46 @@ class FileSystem:
             for file in (self.files_under(entry.path) if entry.is_folder else [entry])
         ]
 
-    def read_bytes(self, path: str, limit: int | None = None) -> bytes:
-        stream = self._fs.open(self._path(path))
-        try:
-            return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
-        finally:
-            stream.close()
+    def last_match(self, pattern: str) -> str | None:
+        """The alphabetically last path that matches a glob pattern."""
+        matches = self._fs.globStatus(self._path(pattern))
+        return matches[-1].getPath().toString() if matches else None
+
+    def read_bytes(self, path: str) -> bytes:
+        with closing(self._fs.open(self._path(path))) as stream:
+            return bytes(stream.readAllBytes())
+
+    def read_start(self, path: str, size: int) -> bytes:
+        """The first bytes of a file's text, unpacked if its suffix names a compression."""
+        codecs = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec = codecs(self._fs.getConf()).getCodec(self._path(path))
+        stored = self._fs.open(self._path(path))
+        with closing(codec.createInputStream(stored) if codec else stored) as stream:
+            return bytes(stream.readNBytes(size))
 
     def publish(self, path: str, content: bytes) -> bool:
         """Make a new file appear complete, by renaming a draft. False if the path is taken."""
         draft = self._path(f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
-        try:
+        with closing(self._fs.create(draft, False)) as stream:
             stream.write(content)
-        finally:
-            stream.close()
         if not self.exists(path) and self._fs.rename(draft, self._path(path)):
             return True
         self._fs.delete(draft, False)
+        if not self.exists(path):
+            raise OSError(f"cannot write {path}")
         return False
 
+    def make_folder(self, path: str) -> None:
+        self._fs.mkdirs(self._path(path))
+
+    def move(self, source: str, target: str) -> None:
+        if not self._fs.rename(self._path(source), self._path(target)):
+            raise OSError(f"cannot move {source} to {target}")
+
+    def remove(self, folder: str) -> None:
+        """Remove a folder that the caller has just made under a fresh name."""
+        self._fs.delete(self._path(folder), True)
+
     def new_temporary_folder(self, parent: str, label: str) -> str:
         """Name a fresh folder under ``parent`` that is removed when the application ends."""
         folder = self._path(f"{parent}/{label}-{uuid.uuid4().hex}")
@@ -88,6 +111,11 @@ def without_globs(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def listed_path(uri: str) -> str:
+    """Spell a scan's ``_metadata.file_path`` as listings do."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
 def _natural_key(name: str) -> list[str | int]:
     parts = re.split(r"([0-9]+)", name)
     return [int(part) if position % 2 else part for position, part in enumerate(parts)]

@@ -14,11 +14,6 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now, once, for plans that read them several times or iterate on them."""
-    import os
-    if os.environ.get("MAT") == "pq":
-        folder = scratch_folder(rows.sparkSession, "step") + "/rows"
-        rows.write.parquet(folder)
-        return rows.sparkSession.read.schema(rows.schema).parquet(folder)
     _shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Iterator, Mapping, Sequence
 from functools import cached_property
 
@@ -55,6 +56,11 @@ class TableFolder(Mapping[str, DataFrame]):
         return sum(1 for _ in self)
 
 
+def overlay(tables: Tables, replacements: Tables) -> Tables:
+    """All tables of both. Where both have a name, the replacement counts."""
+    return ChainMap(replacements, tables)
+
+
 def small_table(
     spark: SparkSession, rows: Sequence[Sequence[object]], schema: str | StructType
 ) -> DataFrame:
