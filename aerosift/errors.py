@@ -13,6 +13,10 @@ class NoSuccessfulRun(AerosiftError):
     """The ledger holds no succeeded ingestion to work on."""
 
 
+class MissingTable(AerosiftError, KeyError):
+    """A job needs a table that is not there, usually because an earlier job has not run."""
+
+
 class Refused(AerosiftError):
     """A precondition does not hold, so the job did not start writing."""
 

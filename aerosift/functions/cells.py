@@ -27,6 +27,7 @@ WHITE_SPACE = "".join(
 # A number: digits with an optional sign, decimal point and exponent, below this magnitude.
 NUMBER_PATTERN = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 NUMBER_LIMIT = 1e9
+_SHORT_NUMBER_PATTERN = r"-?[0-9]{1,8}+(?:\.[0-9]*+)?"
 
 # A time: yyyy-MM-dd, yyyy/MM/dd or MM/dd/yyyy, then optionally a clock, within these years.
 DATE_PATTERN = r"[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4}"
@@ -75,10 +76,11 @@ def as_number(column: str) -> Column:
 def as_decimal(column: str, decimal_type: str = MONEY) -> Column:
     """The cell as an exact number, rounded half away from zero to the scale of the type."""
     cell = quoted(column)
-    # Rescaling a zero such as 1e-999999999 would build a billion digits.
+    # Most numbers are plainly within the limit. Rescaling 1e-999999999 would take a billion digits.
     return F.expr(
-        f"""CASE WHEN {_is_number(column)}
-            THEN try_cast(if(try_cast({cell} AS double) = 0, '0', {cell}) AS {decimal_type}) END"""
+        f"""try_cast(CASE WHEN {matches(column, _SHORT_NUMBER_PATTERN)} THEN {cell}
+                          WHEN {_is_number(column)}
+                          THEN if(try_cast({cell} AS double) = 0, '0', {cell}) END AS {decimal_type})"""
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import json
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -20,14 +20,9 @@ def json_payload(cells: Sequence[str]) -> Column:
     The spelling matters because stored hashes were taken over it. Few rows have anything to
     escape, and the others take a plain concatenation that is several times faster.
     """
-    names = [quoted(cell) for cell in cells]
-    plain = [f"""nvl2({name}, '"', 'null'), {name}, nvl2({name}, '"', '')""" for name in names]
-    escaped = [f"btrim(to_json(array({name})), '[]')" for name in names]
-    return F.expr(
-        f"""if(contains(to_json(array(concat_ws('', {", ".join(names)}))), '\\\\'),
-               {_lower_hex_escapes(_json_object(cells, escaped))},
-               {_json_object(cells, plain)})"""
-    )
+    names = ", ".join(map(quoted, cells))
+    needs_escapes = f"contains(to_json(array(concat_ws('', {names}))), '\\\\')"
+    return F.expr(f"if({needs_escapes}, {_escaped_object(cells)}, {_plain_object(cells)})")
 
 
 def record_hash(cells: Sequence[str]) -> Column:
@@ -41,16 +36,22 @@ def content_key(columns: Sequence[str]) -> Column:
     return F.expr(f"sha2(to_json(array({values})), 256)")
 
 
-def _json_object(keys: Sequence[str], values: Sequence[str]) -> str:
+def _plain_object(cells: Sequence[str]) -> str:
     parts = []
-    for key, value in zip(keys, values):
-        opening = (", " if parts else "{") + json.dumps(key, ensure_ascii=False) + ": "
-        parts += [literal(opening), value]
+    for cell in cells:
+        opening = literal((", " if parts else "{") + f'"{cell}": ')
+        value = quoted(cell)
+        parts += [opening, f"""nvl2({value}, '"', 'null')""", value, f"""nvl2({value}, '"', '')"""]
     return f"concat_ws('', {', '.join(parts)}, '}}')"
 
 
-def _lower_hex_escapes(payload: str) -> str:
-    """Spark escapes control characters in upper-case hex; turn those escapes to lower case."""
+def _escaped_object(cells: Sequence[str]) -> str:
+    """Spark's own JSON, with spaces put around the keys and hex escapes turned to lower case."""
+    payload = f"to_json(struct({', '.join(map(quoted, cells))}), map('ignoreNullFields', 'false'))"
+    # Inside values all quotes are escaped, so these patterns match nothing but the keys.
+    key = '"(?:' + "|".join(map(re.escape, cells)) + ')":'
+    for pattern, spaced in ((f"[{{,]{key}", "$0 "), (f",({key})", ", $1")):
+        payload = f"regexp_replace({payload}, {literal(pattern)}, {literal(spaced)})"
     # Escaped backslashes step aside first, behind a character that JSON text cannot hold.
     swaps = [
         ("\\\\", "\x01"),

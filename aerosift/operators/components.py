@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerosift.operators.joins import lookup
-from aerosift.sources.scratch import materialize
+from aerosift.sources.scratch import lookup_table, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,23 +17,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     so a chain of n nodes takes about log n ever cheaper steps. A hub costs no more than other
     nodes, because neighbours are reduced by a partial aggregate and never listed.
     """
-    remaining = _simplified(edges)
+    remaining = _without_loops(edges)
     merges = []
     while not remaining.isEmpty():
-        merge = materialize(_representatives(remaining, seed=len(merges)))
+        merge = lookup_table(_representatives(remaining, seed=len(merges)))
         merges.append(merge)
-        remaining = _simplified(_follow(_follow(remaining, "a", merge), "b", merge))
+        remaining = _without_loops(_follow(_follow(remaining, "a", merge), "b", merge))
     if not merges:
         return remaining.selectExpr("a AS node", "a AS component")
     labels = merges.pop()
     for merge in reversed(merges):
         labels = _follow(merge, "component", labels)
-    return labels
+    return materialize(labels)
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    links = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialize(links.distinct())
+def _without_loops(edges: DataFrame) -> DataFrame:
+    return materialize(edges.where("a != b"))
 
 
 def _representatives(edges: DataFrame, seed: int) -> DataFrame:

@@ -23,18 +23,31 @@ def duplicate_members(rows: DataFrame, keys: Sequence[str], *aggregates: Column)
     return lookup(rows, groups, keys, "inner", match_nulls=True)
 
 
-def flag_repeats(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+def repeated_keys(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """The keys on several rows, with the ``order`` of the ``first_record``."""
+    return duplicate_groups(rows, keys, F.min(order).alias("first_record")).drop("row_count")
+
+
+def flag_repeats(
+    rows: DataFrame, keys: Sequence[str], order: str, repeated: DataFrame | None = None
+) -> DataFrame:
     """First record wins: add ``is_repeat``, true where an earlier row has the same non-null key.
 
-    ``order`` must be unique. Only repeated keys are joined back, and those are usually few.
-    With a struct of all business columns as the key, this finds exact copies.
+    ``order`` must be unique. Only the ``repeated_keys`` are joined back, and those are usually
+    few; pass them in if they are at hand. With a struct of all cells as the key, this finds copies.
     """
-    firsts = duplicate_groups(rows, keys, F.min(order).alias("_first")).drop("row_count")
-    return lookup(rows, firsts, keys).selectExpr(
-        "* EXCEPT (_first)", f"coalesce({quoted(order)} > _first, false) AS is_repeat"
+    repeated = repeated_keys(rows, keys, order) if repeated is None else repeated
+    return lookup(rows, repeated, keys).selectExpr(
+        "* EXCEPT (first_record)", f"coalesce({quoted(order)} > first_record, false) AS is_repeat"
     )
 
 
+def first_records(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """The rows with a key that ``flag_repeats`` leaves unflagged, found in a single pass."""
+    firsts = best_per_key(rows.dropna(subset=list(keys)), keys, [order])
+    return firsts.withColumn("is_repeat", F.lit(False))
+
+
 def last_per_key(rows: DataFrame, keys: Sequence[str], value: str, order: str) -> DataFrame:
     """A lookup table from rows that may repeat a key: the ``value`` on the last row of each."""
     return rows.groupBy(*keys).agg(F.max_by(value, order).alias(value))

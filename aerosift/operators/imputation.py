@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerosift.functions.cells import MONEY
@@ -13,6 +13,21 @@ from aerosift.functions.ratios import hundredths
 from aerosift.operators.joins import attach
 
 
+def mean_in_cents(total: str, count: str) -> Column:
+    """An aggregate over partial decimal sums and their counts: the exact mean, to the cent."""
+    overall = f"CAST(sum({quoted(total)}) AS decimal(32,12))"
+    return F.expr(hundredths(overall, f"sum({quoted(count)})")).cast(MONEY)
+
+
+def commonest(value: str, count: str) -> Column:
+    """An aggregate over counted values: the most frequent non-null one, the smallest on a tie.
+
+    Counting comes first because Spark's ``mode`` gathers all distinct values in one task.
+    """
+    value, count = quoted(value), quoted(count)
+    return F.expr(f"min_by({value}, (-{count}, {value})) FILTER (WHERE {value} IS NOT NULL)")
+
+
 def impute_hierarchical_mean(
     gaps: DataFrame, totals: DataFrame, levels: Mapping[str, Sequence[str]]
 ) -> DataFrame:
@@ -23,25 +38,13 @@ def impute_hierarchical_mean(
     at any finer grain: a decimal ``total``, a count ``n`` and all grouping columns.
     """
     means = [f"_mean_{depth}" for depth in range(len(levels))]
-    in_cents = F.expr(hundredths("total", "n")).cast(MONEY)
     for mean, columns in zip(means, levels.values()):
-        summed = totals.groupBy(*columns).agg(
-            F.expr("CAST(sum(total) AS decimal(32,12)) AS total"), F.expr("sum(n) AS n")
-        )
-        gaps = attach(gaps, summed.select(*columns, in_cents.alias(mean)), columns)
+        groups = totals.groupBy(*columns).agg(mean_in_cents("total", "n").alias(mean))
+        gaps = attach(gaps, groups, columns)
     level = " ".join(
         f"WHEN {mean} IS NOT NULL THEN {literal(name)}" for mean, name in zip(means, levels)
     )
-    return gaps.withColumns(
-        {"estimate": F.coalesce(*means), "level": F.expr(f"CASE {level} END")}
-    ).drop(*means)
-
-
-def most_frequent(rows: DataFrame, column: str, name: str, by: Sequence[str] = ()) -> DataFrame:
-    """The commonest non-null value of each group, as ``name``; the smallest wins a tie.
-
-    Counting comes first because Spark's ``mode`` gathers all distinct values in one task.
-    """
-    value = quoted(column)
-    counts = rows.groupBy(*by, column).agg(F.expr(f"count({value}) AS _uses"))
-    return counts.groupBy(*by).agg(F.expr(f"min_by({value}, (-_uses, {value}))").alias(name))
+    listed = ", ".join(means)
+    return gaps.selectExpr(
+        f"* EXCEPT ({listed})", f"coalesce({listed}) AS estimate", f"CASE {level} END AS level"
+    )

@@ -2,45 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from aerosift.concurrency import for_each
 from aerosift.model import Entity
 from aerosift.operators.joins import union_all
-from aerosift.plans.cleaning.base import Cleaner
+from aerosift.plans.cleaning.base import Cleaner, CleaningOptions
 from aerosift.plans.cleaning.bookings import BookingCleaner
 from aerosift.plans.cleaning.flights import FlightCleaner
 from aerosift.plans.cleaning.passengers import PassengerCleaner
 from aerosift.plans.cleaning.payments import PaymentCleaner
-from aerosift.session import utc_now
 from aerosift.sources.tables import Tables
 
-PER_RUN = ("run_id",)
-
 
 class Cleaning:
-    """One cleaning of the raw tables in ``tables``, with one processing time. See ``Cleaner``."""
+    """One cleaning of the raw tables in ``tables``. For the options, see ``CleaningOptions``."""
 
-    def __init__(self, tables: Tables, scope: Sequence[str] = ()) -> None:
-        self.processed_at = utc_now()
-        self.flights = FlightCleaner(tables, scope)
-        self.bookings = BookingCleaner(tables, scope)
-        self.passengers = PassengerCleaner(tables, scope)
-        self.payments = PaymentCleaner(tables, self.bookings, scope)
+    def __init__(self, tables: Tables, **options: object) -> None:
+        self.options = CleaningOptions(**options)
+        self.flights = FlightCleaner(tables, self.options)
+        self.bookings = BookingCleaner(tables, self.options)
+        self.passengers = PassengerCleaner(tables, self.options)
+        self.payments = PaymentCleaner(tables, self.options, self.bookings)
         self.cleaners: dict[Entity, Cleaner] = {
             cleaner.entity: cleaner
             for cleaner in (self.flights, self.bookings, self.passengers, self.payments)
         }
 
     def accepted(self, entity: Entity) -> DataFrame:
-        return self.cleaners[entity].accepted(self.processed_at)
+        return self.cleaners[entity].accepted()
+
+    def quarantine(self) -> DataFrame:
+        return quarantine_rows(self._of_all_entities(lambda cleaner: cleaner.rejected()))
+
+    def audit(self) -> DataFrame:
+        return audit_rows(self._of_all_entities(lambda cleaner: cleaner.incidents()))
 
-    def incidents(self) -> DataFrame:
-        """The rejected or corrected rows of all entities, from which both logs are cut."""
-        spark = self.flights.rows.sparkSession
-        return union_all(for_each(spark, Cleaner.incidents, self.cleaners.values()))
+    def _of_all_entities(self, rows: Callable[[Cleaner], DataFrame]) -> DataFrame:
+        return union_all(for_each(self.flights.rows.sparkSession, rows, self.cleaners.values()))
 
 
 def quarantine_rows(incidents: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 from datetime import datetime
 from typing import ClassVar
 
@@ -21,11 +22,30 @@ from aerosift.operators.rules import (
     correction_events,
     explain_rejections,
 )
+from aerosift.session import utc_now
 from aerosift.sources.tables import Tables
 
 
+@dataclass(frozen=True)
+class CleaningOptions:
+    """How to clean, and how much of the result will be read.
+
+    Rows are compared only with rows that agree in the ``scope`` columns. An empty scope cleans
+    everything together; ``("run_id",)`` cleans many deliveries in one go, each on its own.
+
+    Filling the gaps of payments needs the clean bookings, which are then computed up front with
+    the ``booking_columns``. Without ``fill_payments`` that work is skipped, and clean payments
+    have no amount and no method.
+    """
+
+    scope: Sequence[str] = ()
+    fill_payments: bool = True
+    booking_columns: Sequence[str] = ("*",)
+    processed_at: datetime = field(default_factory=utc_now)
+
+
 def stripped_rows(raw: DataFrame, entity: Entity) -> DataFrame:
-    """Raw rows as ``row_id``, lineage and stripped cells, with the cells as sent in ``original``."""
+    """Raw rows as ``row_id``, lineage and stripped cells. ``original`` has the cells as sent."""
     cells = ", ".join(entity.cells)
     rows = raw.selectExpr(
         f"{entity.row_id} AS row_id", *LINEAGE, f"struct({cells}) AS original", *entity.cells
@@ -34,48 +54,53 @@ def stripped_rows(raw: DataFrame, entity: Entity) -> DataFrame:
 
 
 class Cleaner(ABC):
-    """Sorts the raw rows of one entity into accepted and rejected, and notes what it changed.
-
-    Rows are compared only with rows that agree in the ``scope`` columns. An empty scope cleans
-    everything together; ``("run_id",)`` cleans many deliveries in one go, each on its own.
-    """
+    """Sorts the raw rows of one entity into accepted and rejected, and notes what it changed."""
 
     entity: ClassVar[Entity]
     columns: ClassVar[Sequence[str]]
     rules: ClassVar[Sequence[Rule]]
     corrections: ClassVar[Sequence[Correction]]
 
-    def __init__(self, tables: Tables, scope: Sequence[str] = ()) -> None:
+    def __init__(self, tables: Tables, options: CleaningOptions) -> None:
         self.tables = tables
-        self.scope = tuple(scope)
+        self.options = options
+        self.keys = [*options.scope, self.entity.key]
 
     @computed_once
     def rows(self) -> DataFrame:
         return stripped_rows(self.tables[self.entity.raw_table], self.entity)
 
-    @computed_once
-    def verdicts(self) -> DataFrame:
-        return self._judge()
+    @abstractmethod
+    def accepted(self) -> DataFrame:
+        """The clean table."""
 
     @abstractmethod
-    def _judge(self) -> DataFrame:
-        """Every raw row, typed and corrected, with ``issue_category`` if it is rejected."""
+    def verdicts(self) -> DataFrame:
+        """Typed rows with their ``issue_category``: at least all rejected or corrected ones."""
 
-    def accepted(self, processed_at: datetime) -> DataFrame:
-        """The clean table. A clean row's surrogate id is the id of the raw row it came from."""
-        return self.verdicts.where("issue_category IS NULL").selectExpr(
-            f"row_id AS {self.entity.clean_id}",
-            *LINEAGE,
-            f"{literal(processed_at)} AS processed_at",
-            *self.columns,
-        )
+    def rejected(self) -> DataFrame:
+        """The rejected rows, in one layout for all entities."""
+        return self._described(self.verdicts().where("issue_category IS NOT NULL"))
 
     def incidents(self) -> DataFrame:
-        """The rows that were rejected or corrected, in one layout for all entities."""
-        described = explain_rejections(self._eventful_rows(), self.rules).withColumn(
-            "corrections", correction_events(self.corrections, self.entity.key)
+        """Like ``rejected``, but with the corrected rows too, and everyone's ``corrections``."""
+        eventful = self._with_fills(self.verdicts()).where(
+            f"issue_category IS NOT NULL OR {any_correction(self.corrections)}"
         )
-        unpacked = described.selectExpr(
+        events = correction_events(self.corrections, self.entity.key)
+        return self._described(eventful.withColumn("corrections", events), "corrections")
+
+    def _with_fills(self, rows: DataFrame) -> DataFrame:
+        """Add any values for gaps that come from other rows."""
+        return rows
+
+    def _lineage(self) -> list[str]:
+        """The first columns of a clean row. Its surrogate id is that of the raw row it was."""
+        processed_at = f"{literal(self.options.processed_at)} AS processed_at"
+        return [f"row_id AS {self.entity.clean_id}", *LINEAGE, processed_at]
+
+    def _described(self, rows: DataFrame, *more_columns: str) -> DataFrame:
+        unpacked = explain_rejections(rows, self.rules).selectExpr(
             f"{literal(self.entity.name)} AS entity_name",
             "row_id",
             *LINEAGE,
@@ -83,13 +108,8 @@ class Cleaner(ABC):
             "issue_category",
             "severity",
             "reason",
-            "corrections",
+            *more_columns,
             "original.*",
         )
         cells = self.entity.cells
         return unpacked.withColumn("original_payload", json_payload(cells)).drop(*cells)
-
-    def _eventful_rows(self) -> DataFrame:
-        return self.verdicts.where(
-            f"issue_category IS NOT NULL OR {any_correction(self.corrections)}"
-        )

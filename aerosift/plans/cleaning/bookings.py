@@ -2,51 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerosift.concurrency import computed_once
 from aerosift.functions.cells import as_date, strip_cells
-from aerosift.model import BOOKINGS, PAYMENTS
-from aerosift.operators.dedup import duplicate_members, flag_repeats
+from aerosift.model import BOOKINGS, LINEAGE, PAYMENTS
+from aerosift.operators.dedup import best_per_key, duplicate_groups, flag_repeats
 from aerosift.operators.joins import lookup
-from aerosift.operators.rules import Correction, Rule, any_correction, apply_rules
+from aerosift.operators.rules import Correction, Rule, apply_rules
+from aerosift.plans.cleaning.amounts import AMOUNT_SUMS, amount_sums
 from aerosift.plans.cleaning.base import Cleaner
 from aerosift.sources.scratch import materialize
 
 CONFLICT_SELECTION = "BOOKING_CONFLICT_SELECTION"
 
+# Among the versions of a booking the greatest value wins: the latest day; on that day a
+# cancellation; then a confirmation, if the booking has any payment; then the row loaded last.
+PREFERENCE = """struct(booked_on,
+                       upper(status) <=> 'CANCELLED' AS cancelled,
+                       upper(status) <=> 'CONFIRMED' AND payments IS NOT NULL AS confirmed,
+                       row_id)"""
 
-def elect_survivors(
-    versions: DataFrame, payments: DataFrame, scope: Sequence[str] = (), carry: Sequence[str] = ()
-) -> DataFrame:
-    """Per booking id: the ``version_count``, and the ``survivor_id`` and its ``carry`` columns.
-
-    ``versions`` are stripped and dated rows without exact copies. The latest booking date wins.
-    On the same day a cancellation wins, then a confirmation if the booking has a payment, then
-    the row loaded last. One aggregate elects a winner for both the paid and the unpaid case, so
-    payments are joined to one row per booking and not to its versions.
-    """
-    keys = [*scope, "booking_id"]
-    ranked = versions.selectExpr(
-        *keys,
-        "booking_date",
-        "upper(status) <=> 'CANCELLED' AS cancelled",
-        "upper(status) <=> 'CONFIRMED' AS confirmed",
-        f"struct({', '.join(['row_id AS survivor_id', *carry])}) AS version",
-    )
-    elections = ranked.groupBy(*keys).agg(
-        F.expr("max((booking_date, cancelled, confirmed, version)).version AS winner_if_paid"),
-        F.expr("max((booking_date, cancelled, version)).version AS winner_if_unpaid"),
-        F.expr("count(booking_date) AS version_count"),
-    )
-    return (
-        elections.join(payments.groupBy(*keys).count(), keys, "left")
-        .withColumn("winner", F.expr("if(count > 0, winner_if_paid, winner_if_unpaid)"))
-        .select(*keys, "version_count", "winner.*")
-    )
+_IS_INVALID = "booking_id IS NULL OR booked_on IS NULL"
+_HAS_LOWER_CASE_PASSPORT = "passport_number != upper(passport_number)"
 
 
 class BookingCleaner(Cleaner):
@@ -65,15 +44,11 @@ class BookingCleaner(Cleaner):
     rules = (
         Rule(
             "excluded_booking_record",
-            "is_excluded",
+            "is_blank OR is_repeat",
             "the row is blank, or an exact copy of an earlier one",
             "info",
         ),
-        Rule(
-            "invalid_booking_record",
-            "booking_id IS NULL OR booked_on IS NULL",
-            "the row has no booking id or no readable date",
-        ),
+        Rule("invalid_booking_record", _IS_INVALID, "the row has no id or no readable date"),
         Rule(
             "booking_id_conflict",
             "row_id != survivor_id",
@@ -85,8 +60,8 @@ class BookingCleaner(Cleaner):
         Correction(
             rule="'BOOKING_PASSPORT_CASE'",
             action="normalize",
-            applies_when="""(issue_category IS NULL OR issue_category = 'booking_id_conflict')
-                            AND passport_number != upper(passport_number)""",
+            applies_when=f"""(issue_category IS NULL OR issue_category = 'booking_id_conflict')
+                             AND {_HAS_LOWER_CASE_PASSPORT}""",
             before="passport_number",
             after="upper(passport_number)",
             reason="passport numbers are stored in upper case",
@@ -101,39 +76,55 @@ class BookingCleaner(Cleaner):
         ),
     )
 
+    def accepted(self) -> DataFrame:
+        return self.survivors.drop(*AMOUNT_SUMS)
+
     @computed_once
-    def _contests(self) -> DataFrame:
-        """The elections of ids on several rows: a small table that settles every booking."""
-        raw, keys = self.tables[BOOKINGS.raw_table], [*self.scope, "booking_id"]
-        sent = raw.select(*keys, BOOKINGS.row_id, F.struct(*BOOKINGS.cells).alias("original"))
+    def survivors(self) -> DataFrame:
+        """The clean bookings, with the ``amount_sums`` of the payments that were looked up anyway.
+
+        Copies collapse in one shuffle and versions in another. Each is reduced before it, so
+        neither a row sent a billion times nor an id on a billion rows meets in one task.
+        """
+        scope = self.options.scope
+        origin = [column for column in (BOOKINGS.row_id, *LINEAGE) if column not in scope]
         versions = (
-            duplicate_members(strip_cells(sent, ["booking_id"]), keys)
-            .groupBy(*keys, "original")
-            .agg(F.min(BOOKINGS.row_id).alias("row_id"))
-            .select(*keys, "row_id", "original.booking_date", "original.status")
+            self.tables[BOOKINGS.raw_table]
+            .groupBy(*scope, *BOOKINGS.cells)
+            .agg(*(F.expr(f"min_by({name}, {BOOKINGS.row_id}) AS {name}") for name in origin))
+            .withColumnRenamed(BOOKINGS.row_id, "row_id")
         )
-        dated = strip_cells(versions, ["booking_date", "status"]).withColumn(
-            "booking_date", as_date("booking_date")
+        ranked = self._with_preference(_dated(strip_cells(versions, BOOKINGS.cells)))
+        clean = (
+            best_per_key(ranked, self.keys, [F.desc("preference")])
+            .where(f"NOT ({_IS_INVALID})")
+            .selectExpr(*self._lineage(), *self.columns, *AMOUNT_SUMS)
         )
-        payments = strip_cells(self.tables[PAYMENTS.raw_table], ["booking_id"])
-        return materialize(elect_survivors(dated, payments, self.scope))
+        if not self.options.fill_payments:
+            return clean
+        wanted = {*self.keys, "flight_id", *AMOUNT_SUMS, *self.options.booking_columns}
+        return materialize(clean[[c for c in clean.columns if c in wanted or "*" in wanted]])
 
-    def _judge(self) -> DataFrame:
-        # Blank rows and copies also fail one of the later rules, so the accepted rows are known
-        # without comparing all cells again. Only rejected rows need to be told apart.
-        dated = self.rows.withColumns(
-            {"booked_on": as_date("booking_date"), "is_excluded": F.lit(False)}
+    def verdicts(self) -> DataFrame:
+        # A valid row that has its id to itself is accepted without comparing it to any other.
+        counted = lookup(_dated(self.rows), duplicate_groups(self.rows, self.keys), self.keys)
+        doubtful = materialize(
+            counted.where(f"row_count > 1 OR {_IS_INVALID} OR {_HAS_LOWER_CASE_PASSPORT}")
         )
-        return apply_rules(lookup(dated, self._contests, [*self.scope, "booking_id"]), self.rules)
-
-    def _eventful_rows(self) -> DataFrame:
-        # Winners of a contest come along, since a rejected row may be a copy of one.
-        involved = materialize(
-            self.verdicts.where(
-                "issue_category IS NOT NULL OR survivor_id IS NOT NULL"
-                f" OR {any_correction(self.corrections)}"
-            )
+        is_blank = f"coalesce({', '.join(BOOKINGS.cells)}) IS NULL"
+        flagged = flag_repeats(doubtful, [*self.options.scope, "original"], "row_id")
+        rivals = self._with_preference(flagged.where("row_count > 1 AND NOT is_repeat"))
+        contests = rivals.groupBy(*self.keys).agg(
+            F.expr("max(preference).row_id AS survivor_id"),
+            F.expr("count(booked_on) AS version_count"),
         )
-        excluded = F.expr(f"is_repeat OR coalesce({', '.join(BOOKINGS.cells)}) IS NULL")
-        flagged = flag_repeats(involved, [*self.scope, "original"], "row_id")
-        return apply_rules(flagged.withColumn("is_excluded", excluded), self.rules)
+        decided = lookup(flagged, contests, self.keys)
+        return apply_rules(decided.withColumn("is_blank", F.expr(is_blank)), self.rules)
+
+    def _with_preference(self, versions: DataFrame) -> DataFrame:
+        paid = amount_sums(self.tables[PAYMENTS.raw_table], "booking_id", self.options.scope)
+        return lookup(versions, paid, self.keys).withColumn("preference", F.expr(PREFERENCE))
+
+
+def _dated(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("booked_on", as_date("booking_date"))

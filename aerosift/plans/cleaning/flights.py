@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aerosift.functions.cells import as_time, carrier_prefix, strip_cells
 from aerosift.model import FLIGHTS, MAX_FLIGHT_MINUTES
-from aerosift.operators.dedup import flag_repeats
+from aerosift.operators.dedup import first_records, flag_repeats
 from aerosift.operators.joins import lookup
 from aerosift.operators.rules import Correction, Rule, apply_rules
 from aerosift.plans.cleaning.base import Cleaner
@@ -77,6 +77,10 @@ class FlightCleaner(Cleaner):
         ),
     )
 
-    def _judge(self) -> DataFrame:
-        flagged = flag_repeats(self.rows, [*self.scope, "flight_id"], "row_id")
-        return judge_flights(flagged, self.tables)
+    def accepted(self) -> DataFrame:
+        firsts = first_records(self.rows, self.keys, "row_id")
+        passed = judge_flights(firsts, self.tables).where("issue_category IS NULL")
+        return passed.selectExpr(*self._lineage(), *self.columns)
+
+    def verdicts(self) -> DataFrame:
+        return judge_flights(flag_repeats(self.rows, self.keys, "row_id"), self.tables)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from aerosift.functions.cells import as_date, as_number
 from aerosift.model import MAX_AGE, PASSENGERS
-from aerosift.operators.dedup import flag_repeats
+from aerosift.operators.dedup import first_records, flag_repeats
 from aerosift.operators.rules import Correction, Rule, apply_rules
 from aerosift.plans.cleaning.base import Cleaner
 
@@ -52,8 +52,14 @@ class PassengerCleaner(Cleaner):
         ),
     )
 
-    def _judge(self) -> DataFrame:
-        typed = self.rows.withColumns(
-            {"years": as_number("age"), "born_on": as_date("date_of_birth")}
-        )
-        return apply_rules(flag_repeats(typed, [*self.scope, "passenger_id"], "row_id"), self.rules)
+    def accepted(self) -> DataFrame:
+        firsts = first_records(self._typed(), self.keys, "row_id")
+        passed = apply_rules(firsts, self.rules).where("issue_category IS NULL")
+        return passed.selectExpr(*self._lineage(), *self.columns)
+
+    def verdicts(self) -> DataFrame:
+        return apply_rules(flag_repeats(self._typed(), self.keys, "row_id"), self.rules)
+
+    def _typed(self) -> DataFrame:
+        readings = {"years": as_number("age"), "born_on": as_date("date_of_birth")}
+        return self.rows.withColumns(readings)

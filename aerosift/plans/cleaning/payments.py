@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerosift.concurrency import computed_once
-from aerosift.functions.cells import EXACT_NUMBER, as_decimal, strip_cells
+from aerosift.concurrency import computed_once, side_by_side
+from aerosift.functions.cells import as_decimal
 from aerosift.model import FLIGHTS, PAYMENTS
-from aerosift.operators.dedup import flag_repeats, last_per_key
-from aerosift.operators.imputation import impute_hierarchical_mean, most_frequent
+from aerosift.operators.dedup import flag_repeats, repeated_keys
 from aerosift.operators.joins import attach, lookup
 from aerosift.operators.rules import Correction, Rule, apply_rules
-from aerosift.plans.cleaning.base import Cleaner
+from aerosift.plans.cleaning.amounts import booking_estimates, flight_routes, payment_defaults
+from aerosift.plans.cleaning.base import Cleaner, CleaningOptions
 from aerosift.plans.cleaning.bookings import BookingCleaner
-from aerosift.sources.scratch import materialize
+from aerosift.sources.scratch import lookup_table, materialize
 from aerosift.sources.tables import Tables
 
 # The id under which a payment counts. A payment without a booking gets none, so it blocks nobody.
@@ -69,45 +67,64 @@ class PaymentCleaner(Cleaner):
         ),
     )
 
-    def __init__(self, tables: Tables, bookings: BookingCleaner, scope: Sequence[str] = ()) -> None:
-        super().__init__(tables, scope)
+    def __init__(self, tables: Tables, options: CleaningOptions, bookings: BookingCleaner) -> None:
+        super().__init__(tables, options)
+        self.keys = [*options.scope, "payment_key"]
         self._bookings = bookings
 
-    @computed_once
+    def prepare(self) -> None:
+        """Compute, side by side, the small tables that payments are looked up in."""
+        spark = self.tables[PAYMENTS.raw_table].sparkSession
+        side_by_side(spark, lambda: self._fills, lambda: self._repeated_keys)
+
+    def accepted(self) -> DataFrame:
+        if not self.options.fill_payments:
+            passed = self.verdicts().where("issue_category IS NULL")
+            return passed.selectExpr(*self._lineage(), "payment_key AS payment_id", "booking_id")
+        self.prepare()
+        passed = self._with_fills(self.verdicts().where("issue_category IS NULL"))
+        return passed.selectExpr(*self._lineage(), *self.columns)
+
+    def verdicts(self) -> DataFrame:
+        flagged = flag_repeats(self._keyed, self.keys, "row_id", self._repeated_keys)
+        return apply_rules(flagged, self.rules)
+
+    def incidents(self) -> DataFrame:
+        self.prepare()
+        return super().incidents()
+
     def estimates(self) -> DataFrame:
-        """Per ``row_id`` without a usable amount: an ``estimate``, and the ``level`` it is from.
-
-        Means cover every raw amount that is a number, also on payments that are then rejected.
-        """
-        levels = {
-            "PAYMENT_AMOUNT_FLIGHT_MEAN": [*self.scope, "flight_id"],
-            "PAYMENT_AMOUNT_ROUTE_MEAN": [*self.scope, "route"],
-            "PAYMENT_AMOUNT_GLOBAL_MEAN": self.scope,
-        }
-        totals = materialize(self._totals_by_flight())
-        gaps = totals.where("row_id IS NOT NULL").drop("total", "n")
-        return impute_hierarchical_mean(gaps, totals, levels).select("row_id", "estimate", "level")
-
-    def _totals_by_flight(self) -> DataFrame:
-        """One pass over all payments: known amounts summed per flight, each gap on its own row."""
-        by_booking, by_flight = [*self.scope, "booking_id"], [*self.scope, "flight_id"]
-        flights = self._bookings.verdicts.where("issue_category IS NULL")
-        amounts = self.rows.withColumn("amount", as_decimal("amount", EXACT_NUMBER))
-        totals = (
-            lookup(amounts, flights.select(*by_booking, "flight_id"), by_booking)
-            .groupBy(*by_flight, F.expr("if(amount IS NULL, row_id, NULL) AS row_id"))
-            .agg(F.expr("sum(amount) AS total"), F.expr("count(amount) AS n"))
-        )
-        routes = strip_cells(self.tables[FLIGHTS.raw_table], ["flight_id"]).withColumn(
-            "route", F.struct("source", "destination")
+        """Per ``row_id`` without a usable amount: an ``estimate``, and the ``level`` it is from."""
+        gaps = self._keyed.where("stated_amount IS NULL")
+        return self._with_fills(gaps).select("row_id", "estimate", "level")
+
+    def _with_fills(self, rows: DataFrame) -> DataFrame:
+        by_booking, defaults = self._fills
+        filled = attach(lookup(rows, by_booking, self._bookings.keys), defaults, self.options.scope)
+        return filled.selectExpr(
+            "* EXCEPT (estimate, level)",
+            "coalesce(estimate, overall_mean) AS estimate",
+            """CASE WHEN stated_amount IS NULL AND overall_mean IS NOT NULL
+                    THEN coalesce(level, 'PAYMENT_AMOUNT_GLOBAL_MEAN') END AS level""",
         )
-        return lookup(totals, last_per_key(routes, by_flight, "route", FLIGHTS.row_id), by_flight)
 
-    def _judge(self) -> DataFrame:
-        keyed = self.rows.withColumns(
-            {"payment_key": F.expr(PAYMENT_KEY), "stated_amount": as_decimal("amount")}
+    @computed_once
+    def _keyed(self) -> DataFrame:
+        readings = {"payment_key": F.expr(PAYMENT_KEY), "stated_amount": as_decimal("amount")}
+        return self.rows.withColumns(readings)
+
+    @computed_once
+    def _repeated_keys(self) -> DataFrame:
+        return lookup_table(repeated_keys(self._keyed, self.keys, "row_id"))
+
+    @computed_once
+    def _fills(self) -> tuple[DataFrame, DataFrame]:
+        payments, flights = self.tables[PAYMENTS.raw_table], self.tables[FLIGHTS.raw_table]
+        scope = self.options.scope
+        bookings, routes, defaults = side_by_side(
+            payments.sparkSession,
+            lambda: self._bookings.survivors,
+            lambda: lookup_table(flight_routes(flights, scope)),
+            lambda: materialize(payment_defaults(payments, scope)),
         )
-        flagged = flag_repeats(keyed, [*self.scope, "payment_key"], "row_id")
-        usual = most_frequent(self.rows, "payment_method", "usual_method", self.scope)
-        filled = attach(flagged.join(self.estimates, "row_id", "left"), usual, self.scope)
-        return apply_rules(filled, self.rules)
+        return lookup_table(booking_estimates(bookings, routes, scope)), defaults

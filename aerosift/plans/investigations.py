@@ -26,7 +26,7 @@ from aerosift.operators.dedup import (
 from aerosift.operators.joins import fan_out, flag_members, lookup, orphans, union_all
 from aerosift.operators.outliers import flag_outliers, moments, pool_moments, reach, spread
 from aerosift.plans.gold import ROUTE
-from aerosift.sources.scratch import materialize
+from aerosift.sources.scratch import lookup_table, materialize
 from aerosift.sources.tables import Tables
 
 UNKNOWN_AIRPORT = "<unknown>"
@@ -138,6 +138,14 @@ def raw_amounts(raw_payments: DataFrame) -> DataFrame:
     return amounts.where("amount IS NOT NULL")
 
 
+def raw_amount_outliers(raw_payments: DataFrame) -> DataFrame:
+    """The raw payments that lie far above the mean of all raw amounts."""
+    flagged = flag_outliers(raw_amounts(raw_payments), "amount", AMOUNT_SIGMAS, sample=True)
+    return flagged.where("is_outlier").selectExpr(
+        PAYMENTS.row_id, "booking_id", "amount", "mean AS overall_mean", "stddev AS overall_stddev"
+    )
+
+
 def raw_route_amount_outliers(raw: Tables) -> DataFrame:
     """The raw payments that lie far above the mean of a route that they can be traced to.
 
@@ -155,7 +163,7 @@ def raw_route_amount_outliers(raw: Tables) -> DataFrame:
         .groupBy("booking_id", *statistics)
         .agg(F.expr("sum(booking_rows * flight_rows) AS copies"))
     )
-    return _exceeding(payments, "amount", materialize(booked_limits), "booking_id").selectExpr(
+    return _exceeding(payments, "amount", lookup_table(booked_limits), "booking_id").selectExpr(
         PAYMENTS.row_id, "route", "amount", "copies", "mean AS route_mean", "stddev AS route_stddev"
     )
 
@@ -181,7 +189,8 @@ def _route_limits(legs: DataFrame, raw_flights: DataFrame) -> DataFrame:
     flown = materialize(flown.fillna({"route": nowhere, "flight_rows": 1}))
     statistics = spread(pool_moments(flown, ["route"], "flight_rows"), ["route"], sample=True)
     limits = statistics.withColumn("threshold", F.expr(f"mean + {reach(AMOUNT_SIGMAS)}"))
-    return materialize(lookup(flown.select("flight_id", "route", "flight_rows"), limits, ["route"]))
+    ways = flown.select("flight_id", "route", "flight_rows")
+    return lookup_table(lookup(ways, limits, ["route"]))
 
 
 def _exceeding(rows: DataFrame, value: str, limits: DataFrame, key: str) -> DataFrame:
@@ -200,7 +209,7 @@ def passport_conflict_groups(clean_bookings: DataFrame) -> DataFrame:
     uses = materialize(clean_bookings.select("passenger_id", "passport_number").dropna().distinct())
     shared = duplicate_groups(uses, ["passport_number"], F.expr("min(passenger_id) AS b"))
     links = lookup(uses, shared, ["passport_number"], "inner").selectExpr("passenger_id AS a", "b")
-    linked = materialize(connected_components(links).withColumnRenamed("node", "passenger_id"))
+    linked = connected_components(links).withColumnRenamed("node", "passenger_id")
     groups = (
         lookup(uses, linked, ["passenger_id"], "inner")
         .groupBy("component")

@@ -7,25 +7,26 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerosift.concurrency import for_each
+from aerosift.concurrency import for_each, side_by_side
 from aerosift.model import ENTITIES
 from aerosift.plans import gold
 from aerosift.plans.cleaning import Cleaning
-from aerosift.sources.scratch import materialize
+from aerosift.sources.scratch import scratch_table
 from aerosift.sources.tables import TableFolder, Tables
 
 
 class Layers(Mapping[str, DataFrame]):
     """The given tables, plus clean and gold tables that are planned when first asked for.
 
-    A derived table is computed again by every plan that reads it, unless it is kept.
+    A derived table is computed again by every plan that reads it, unless it is kept. For the
+    options, see ``CleaningOptions``.
     """
 
-    def __init__(self, spark: SparkSession, given: Tables) -> None:
+    def __init__(self, spark: SparkSession, given: Tables, **options: object) -> None:
         self._spark = spark
         self._given = given
         self._derived: dict[str, DataFrame] = {}
-        self.cleaning = Cleaning(given)
+        self.cleaning = Cleaning(given, **options)
         self._recipes: dict[str, Callable[[], DataFrame]] = {
             **{entity.clean_table: partial(self.cleaning.accepted, entity) for entity in ENTITIES},
             "dim_flights": lambda: gold.dim_flights(self["clean_flights"]),
@@ -39,8 +40,33 @@ class Layers(Mapping[str, DataFrame]):
         }
 
     @classmethod
-    def of_folder(cls, spark: SparkSession, folder: str) -> Layers:
-        return cls(spark, TableFolder(spark, folder))
+    def of_folder(cls, spark: SparkSession, folder: str, **options: object) -> Layers:
+        return cls(spark, TableFolder(spark, folder), **options)
+
+    @classmethod
+    def without_amounts(cls, spark: SparkSession, folder: str) -> Layers:
+        """The cheaper layers for questions that are not about the amounts or methods paid."""
+        return cls.of_folder(spark, folder, fill_payments=False)
+
+    @classmethod
+    def for_reports(cls, spark: SparkSession, given: Tables | str, *kept: str) -> Layers:
+        """Layers with just the clean columns that gold needs, from tables or from their folder.
+
+        Bookings and payments are prepared at once, and meanwhile the named tables are ``kept``.
+        """
+        tables = given if isinstance(given, Mapping) else TableFolder(spark, given)
+        layers = cls(spark, tables, booking_columns=gold.CLEAN_INPUTS["clean_bookings"])
+        side_by_side(
+            spark,
+            layers.cleaning.payments.prepare,
+            lambda: layers.keep(**{name: gold.CLEAN_INPUTS[name] for name in kept}),
+        )
+        return layers
+
+    @classmethod
+    def for_gold_checks(cls, spark: SparkSession, given: Tables | str) -> Layers:
+        """``for_reports``, for plans that read every clean table several times."""
+        return cls.for_reports(spark, given, "clean_flights", "clean_passengers", "clean_payments")
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._recipes:
@@ -61,8 +87,11 @@ class Layers(Mapping[str, DataFrame]):
     def keep(self, *whole: str, **columns: Sequence[str]) -> Layers:
         """Compute derived tables now and once: some ``whole``, others cut down to ``columns``."""
         wanted = {**dict.fromkeys(whole, ("*",)), **columns}
-        kept = for_each(self._spark, lambda name: materialize(self[name][[*wanted[name]]]), wanted)
-        self._derived.update(zip(wanted, kept))
+
+        def compute(name: str) -> DataFrame:
+            return scratch_table(self[name].select(*wanted[name]))
+
+        self._derived.update(zip(wanted, for_each(self._spark, compute, wanted)))
         return self
 
     def facts(self, *columns: str) -> DataFrame:

@@ -17,7 +17,8 @@ from aerosift.functions.cells import MONEY_TOTAL
 from aerosift.functions.literals import literal, nth, one_of, quoted
 from aerosift.functions.ratios import ratio, ratio_or_zero
 from aerosift.operators.calendar import calendar, drill_down
-from aerosift.operators.dedup import ranked_top
+from aerosift.operators.census import per_table
+from aerosift.operators.dedup import top_per_key
 from aerosift.operators.joins import add_up, attach, union_all
 from aerosift.operators.sketches import distinct_estimate, distinct_sketch
 from aerosift.plans.gold import ROUTE
@@ -63,6 +64,9 @@ class Visual(NamedTuple):
     by: str | None = None
 
 
+BOOKING_AXES = ("booking_date", "airline", "route", "status", "payment_category")
+FLIGHT_AXES = ("airline", "route", "source", "destination")
+
 EXECUTIVE_PAGE = (
     *(Visual(card, card) for card in KPI_CARDS),
     Visual("bookings_by_date", "total_bookings", "booking_date"),
@@ -101,19 +105,22 @@ def measures(*names: str) -> list[str]:
     return [f"{MEASURES[name]} AS {name}" for name in names]
 
 
+def selected(rows: DataFrame, selection: Selection) -> DataFrame:
+    """The rows of a gold table that a selection keeps. Pass them to a page to slice the page."""
+    return rows.where(_predicate(selection))
+
+
 def executive_page(facts: DataFrame, passengers: DataFrame, flights: DataFrame) -> DataFrame:
-    by_fact = ("booking_date", "airline", "route", "status", "payment_category")
     return report_page(
         EXECUTIVE_PAGE,
-        breakdown(facts, BOOKING_SUMS, by_fact),
+        breakdown(facts, BOOKING_SUMS, BOOKING_AXES),
         breakdown(passengers, PASSENGER_SUMS, ["age_group"]),
         breakdown(flights, FLIGHT_SUMS, []),
     )
 
 
 def operations_page(flights: DataFrame) -> DataFrame:
-    by_flight = ("airline", "route", "source", "destination")
-    return report_page(OPERATIONS_PAGE, breakdown(flights, FLIGHT_SUMS, by_flight))
+    return report_page(OPERATIONS_PAGE, breakdown(flights, FLIGHT_SUMS, FLIGHT_AXES))
 
 
 def breakdown(rows: DataFrame, sums: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -200,19 +207,17 @@ def daily_traffic(flights: DataFrame) -> DataFrame:
 
 def top_routes(rankings: Mapping[str, DataFrame], limit: int = 10) -> DataFrame:
     """For each named table, the routes with the most rows and their share of all routed rows."""
-
-    def ranking(name: str) -> DataFrame:
-        routes = rankings[name].where("route IS NOT NULL").groupBy("route").count()
-        total = routes.selectExpr("sum(count) AS total")
-        return attach(ranked_top(routes, "count", "route", limit), total).selectExpr(
-            f"{literal(name)} AS ranked_by",
-            "place",
-            "route",
-            "count AS route_count",
-            f"{ratio('count', 'total')} AS share",
-        )
-
-    return union_all(map(ranking, rankings))
+    routed = per_table({name: rows.select("route").dropna() for name, rows in rankings.items()})
+    routes = materialize(routed.groupBy("table_name", "route").count())
+    totals = routes.groupBy("table_name").agg(F.expr("sum(count) AS total"))
+    best = top_per_key(routes, ["table_name"], [F.desc("count"), "route"], limit)
+    return best.join(totals, "table_name").selectExpr(
+        "table_name AS ranked_by",
+        "place",
+        "route",
+        "count AS route_count",
+        f"{ratio('count', 'total')} AS share",
+    )
 
 
 def travellers_by_airline_and_month(facts: DataFrame) -> DataFrame:
@@ -264,9 +269,9 @@ def _sliced(rows: DataFrame, selections: Mapping[str, Selection], sums: Sequence
         f"if({_predicate(selection)}, {literal(name)}, NULL)"
         for name, selection in selections.items()
     )
-    selected = rows.selectExpr(f"explode(array({matches})) AS selection", *sums)
+    repeated = rows.selectExpr(f"explode(array({matches})) AS selection", *sums)
     names = small_table(rows.sparkSession, [(name,) for name in selections], "selection string")
-    return add_up(union_all([selected.where("selection IS NOT NULL"), names]), ["selection"])
+    return add_up(union_all([repeated.where("selection IS NOT NULL"), names]), ["selection"])
 
 
 def _predicate(selection: Selection) -> str:

@@ -27,6 +27,7 @@ from aerosift.model import (
 from aerosift.operators.dedup import broken_dependencies, duplicate_groups
 from aerosift.operators.joins import add_up, coverage, key_counts, union_all
 from aerosift.operators.tally import Check, Probe, tally
+from aerosift.plans.gold import CLEAN_INPUTS
 from aerosift.plans.investigations import route_payment_outliers
 from aerosift.plans.issues import NATIONAL_ID_PATTERN
 from aerosift.plans.lineage import stored_counts
@@ -35,12 +36,32 @@ from aerosift.sources.tables import Tables, active_reference, small_table
 
 PASS, WARNING, FAIL = "PASS", "WARNING", "FAIL"
 
+# The business columns that the checks look at.
+CHECKED_COLUMNS = {
+    "clean_flights": CLEAN_INPUTS["clean_flights"],
+    "clean_bookings": (*CLEAN_INPUTS["clean_bookings"], "passport_number", "emergency_contact_phone"),
+    "clean_passengers": (*CLEAN_INPUTS["clean_passengers"], "email", "phone", "aadhaar_id"),
+    "clean_payments": ("payment_id", "booking_id", "amount"),
+}
+
 # Validation only asks whether a phone number could be dialled; profiling is stricter.
 DIALLABLE_PATTERN = r"[0-9+ ()-]{7,}"
 
 UNEXPECTED_STATUS = f"status IS NULL OR upper(status) NOT IN {one_of(BOOKING_STATUSES)}"
 
 
+def _empty(*columns: str) -> str:
+    """A predicate: any of the columns is null, empty or only spaces."""
+    return " OR ".join(f"{column} IS NULL OR trim({column}) = ''" for column in columns)
+
+
+_TRACE_GAPS = {
+    **{c: _empty(c) for c in ("entity_name", "issue_category", "reason", "run_id", "batch_id")},
+    "original_payload": "original_payload IS NULL",
+}
+_UNTRACEABLE = " OR ".join(_TRACE_GAPS.values())
+
+
 def count_checks(probes: Sequence[Probe]) -> DataFrame:
     return tally({"checks": probes}).selectExpr("name AS check_name", "total AS check_value")
 
@@ -59,9 +80,7 @@ def findings(tables: Tables, today: date, expected_counts: DataFrame | None = No
             "flights": flight_probes(tables),
             "bookings": booking_probes(tables),
             "passengers": passenger_probes(tables, today),
-            "quarantine": [
-                Probe(tables["quarantine_records"], Check("untraceable", _untraceable()))
-            ],
+            "quarantine": [Probe(tables["quarantine_records"], Check("untraceable", _UNTRACEABLE))],
         }
     )
     checks = materialize(
@@ -222,10 +241,27 @@ def audit_rollup(audit_log: DataFrame) -> DataFrame:
 def quarantine_rollup(quarantine: DataFrame) -> DataFrame:
     return quarantine.groupBy("entity_name", "issue_category").agg(
         F.expr("count(*) AS record_count"),
-        F.expr(f"count_if({_untraceable()}) AS untraceable_count"),
+        F.expr(f"count_if({_UNTRACEABLE}) AS untraceable_count"),
+    )
+
+
+def untraceable_records(quarantine: DataFrame) -> DataFrame:
+    """The quarantined records that cannot be traced to their source, and what each one lacks."""
+    gaps = ", ".join(f"if({lacks}, '{name}', NULL)" for name, lacks in sorted(_TRACE_GAPS.items()))
+    return quarantine.where(_UNTRACEABLE).selectExpr(
+        "quarantine_id", "entity_name", "run_id", f"concat_ws(', ', {gaps}) AS missing_fields"
     )
 
 
+def payment_multiplicity(clean: Tables) -> DataFrame:
+    """How many clean bookings have each number of payments, from none upwards."""
+    sides = key_counts("booking_id", booked=clean["clean_bookings"], paid=clean["clean_payments"])
+    bookings = sides.where("booked > 0").selectExpr(
+        "paid AS payments_per_booking", "booked AS booking_count", "paid AS payment_count"
+    )
+    return add_up(bookings, ["payments_per_booking"])
+
+
 def layer_counts(tables: Tables, quarantine: DataFrame) -> DataFrame:
     """Per entity and run: its raw, clean and quarantined rows, each counted in their own table."""
     marks = [
@@ -280,15 +316,5 @@ def _booking_state_probe(tables: Tables) -> Probe:
     return Probe(conflicts, Check("booking_conflicts", label=WARNING))
 
 
-def _empty(*columns: str) -> str:
-    """A predicate: any of the columns is null, empty or only spaces."""
-    return " OR ".join(f"{column} IS NULL OR trim({column}) = ''" for column in columns)
-
-
 def _undiallable(phone: str) -> str:
     return f"NOT {matches(phone, DIALLABLE_PATTERN)}"
-
-
-def _untraceable() -> str:
-    origin = _empty("entity_name", "issue_category", "reason", "run_id", "batch_id")
-    return f"original_payload IS NULL OR {origin}"

@@ -12,7 +12,7 @@ from aerosift.model import BOOKINGS, FLIGHTS, PASSENGERS, PAYMENTS, Entity
 from aerosift.operators.census import per_table
 from aerosift.operators.joins import add_up
 from aerosift.plans import validation
-from aerosift.plans.cleaning import Cleaning, audit_rows, quarantine_rows
+from aerosift.plans.cleaning import Cleaning
 from aerosift.plans.layers import Layers
 from aerosift.sources.tables import TableFolder, overlay
 from aerosift.sources.warehouse import Warehouse
@@ -42,19 +42,19 @@ def clean_payments(spark: SparkSession, folder: str) -> DataFrame:
 
 def impute_payment_amounts(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate every unusable amount by its flight's, its route's or the overall mean."""
-    return Cleaning(TableFolder(spark, folder)).payments.estimates.selectExpr(
+    return Cleaning(TableFolder(spark, folder)).payments.estimates().selectExpr(
         f"row_id AS {PAYMENTS.row_id}", "estimate AS imputed_amount", "level AS rule_identifier"
     )
 
 
 def quarantine_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every rejected raw row, with the first rule that it failed and its original content."""
-    return quarantine_rows(Cleaning(TableFolder(spark, folder)).incidents())
+    return Cleaning(TableFolder(spark, folder)).quarantine()
 
 
 def audit_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Every value that cleaning filled in or changed, and every conflict that it decided."""
-    events = audit_rows(Cleaning(TableFolder(spark, folder)).incidents())
+    events = Cleaning(TableFolder(spark, folder)).audit()
     return events.select(
         "entity_name",
         "row_id",
@@ -69,8 +69,8 @@ def audit_corrections(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_layers(spark: SparkSession, folder: str) -> DataFrame:
     """Show, per entity and run, that clean and quarantined rows add up to the raw ones."""
-    layers = Layers.of_folder(spark, folder)
-    return validation.reconcile_layers(layers, quarantine_rows(layers.cleaning.incidents()))
+    layers = Layers.without_amounts(spark, folder)
+    return validation.reconcile_layers(layers, layers.cleaning.quarantine())
 
 
 def clean_raw_layer(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,6 +97,6 @@ def clean_latest_run(spark: SparkSession, folder: str, passes: int = 2) -> DataF
 
 
 def _accepted(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
-    rows = Cleaning(TableFolder(spark, folder)).accepted(entity)
+    rows = Cleaning(TableFolder(spark, folder), fill_payments=entity == PAYMENTS).accepted(entity)
     business_columns = rows.columns[rows.columns.index(entity.key) :]
     return rows.select(*business_columns, "run_id", "source_row_num")

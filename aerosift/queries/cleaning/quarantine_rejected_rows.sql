@@ -12,7 +12,7 @@ SELECT entity_name, verdicts.row_id, verdicts.run_id, batch_id, source_row_num,
            'invalid_flight_time': 'the times give no duration from 0 to 720 minutes',
            'missing_airport': 'the route lacks an airport',
            'excluded_booking_record': 'the row is blank, or an exact copy of an earlier one',
-           'invalid_booking_record': 'the row has no booking id or no readable date',
+           'invalid_booking_record': 'the row has no id or no readable date',
            'booking_id_conflict': 'another version of this booking was preferred',
            'invalid_or_duplicate_passenger_id':
                'the row has no passenger id, or an earlier row has it',

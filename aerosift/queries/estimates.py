@@ -22,7 +22,7 @@ def approx_frequent_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_travellers_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate how many different people booked, by airline and month and with subtotals."""
-    facts = Layers.of_folder(spark, folder).facts(
+    facts = Layers.without_amounts(spark, folder).facts(
         "airline", "booking_date", "passenger_id", "flight_match_status"
     )
     return reports.travellers_by_airline_and_month(facts)
@@ -30,4 +30,5 @@ def approx_travellers_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_route_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate each route's quartiles and 99th percentile, which outliers cannot distort."""
-    return reports.route_amount_quantiles(payments_by_route(Layers.of_folder(spark, folder)))
+    payments = payments_by_route(Layers.for_reports(spark, folder, "clean_flights"))
+    return reports.route_amount_quantiles(payments)

@@ -8,13 +8,14 @@ from aerosift.jobs import export
 from aerosift.jobs import gold as job
 from aerosift.plans import gold
 from aerosift.plans.layers import Layers
-from aerosift.sources.scratch import scratch_folder
+from aerosift.sources.scratch import materialize, scratch_folder
 from aerosift.sources.warehouse import Warehouse
 
 
 def dim_flights(spark: SparkSession, folder: str) -> DataFrame:
     """The flight dimension, with routes, dates and a flag on unusual durations."""
-    return Layers.of_folder(spark, folder).keep("clean_flights")["dim_flights"]
+    flights = Layers.of_folder(spark, folder)["clean_flights"]
+    return gold.dim_flights(materialize(flights.select(*gold.CLEAN_INPUTS["clean_flights"])))
 
 
 def dim_passengers(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,12 +25,12 @@ def dim_passengers(spark: SparkSession, folder: str) -> DataFrame:
 
 def booking_payment_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The number, total and methods of the payments of every booking, paid or not."""
-    return Layers.of_folder(spark, folder)["booking_payment_summary"]
+    return Layers.for_reports(spark, folder)["booking_payment_summary"]
 
 
 def fact_bookings(spark: SparkSession, folder: str) -> DataFrame:
     """The booking fact: every booking with its flight, its passenger's age and its payments."""
-    return Layers.of_folder(spark, folder)["fact_bookings"]
+    return Layers.for_reports(spark, folder, "clean_flights", "clean_passengers")["fact_bookings"]
 
 
 def duration_anomaly_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,13 +40,13 @@ def duration_anomaly_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_integrity(spark: SparkSession, folder: str) -> DataFrame:
     """Check that gold keys are unique, and that gold accounts for every clean payment."""
-    layers = Layers.of_folder(spark, folder).keep(**gold.CLEAN_INPUTS)
+    layers = Layers.for_gold_checks(spark, folder)
     return gold.gold_integrity(gold.payment_census(layers), gold.gold_census(layers))
 
 
 def rebuild_gold_layer(spark: SparkSession, folder: str, builds: int = 2) -> DataFrame:
     """Rehearse a first build of the gold tables and a rebuild, and describe what is published."""
-    clean = Layers.of_folder(spark, folder).keep(**gold.CLEAN_INPUTS)
+    clean = Layers.for_gold_checks(spark, folder)
     warehouse = Warehouse.temporary(spark)
     for _ in range(builds):
         check = job.rebuild_gold_layer(clean, warehouse)
@@ -57,5 +58,5 @@ def rebuild_gold_layer(spark: SparkSession, folder: str, builds: int = 2) -> Dat
 
 def export_reporting_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Rehearse the CSV export, read the files back, and describe what a recipient would find."""
-    exports = export.reporting_exports(Layers.of_folder(spark, folder))
+    exports = export.reporting_exports(Layers.for_reports(spark, folder))
     return export.export_summary(export.export_csv(spark, exports, scratch_folder(spark, "export")))

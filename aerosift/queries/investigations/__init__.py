@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aerosift.model import LINK_COLUMNS
 from aerosift.plans import investigations
 from aerosift.plans.layers import Layers
 from aerosift.sources.tables import TableFolder
@@ -26,7 +27,13 @@ def dependency_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_rows(spark: SparkSession, folder: str) -> DataFrame:
     """List the clean bookings and payments without a clean parent, and why it is missing."""
-    return investigations.orphan_rows(Layers.of_folder(spark, folder))
+    layers = Layers.without_amounts(spark, folder).keep(**LINK_COLUMNS)
+    return investigations.orphan_rows(layers)
+
+
+def raw_amount_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """List the raw payments that are over three sample deviations above the overall mean."""
+    return investigations.raw_amount_outliers(TableFolder(spark, folder)["raw_payments"])
 
 
 def raw_route_amount_outliers(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,10 +43,10 @@ def raw_route_amount_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 def route_payment_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """List the clean payments that are over three deviations above their route's mean."""
-    return investigations.route_payment_outliers(Layers.of_folder(spark, folder))
+    return investigations.route_payment_outliers(Layers.for_reports(spark, folder, "clean_flights"))
 
 
 def passport_conflict_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group the passengers whose passports are mixed up, so that each tangle is handled once."""
-    bookings = Layers.of_folder(spark, folder)["clean_bookings"]
+    bookings = Layers.without_amounts(spark, folder)["clean_bookings"]
     return investigations.passport_conflict_groups(bookings)

@@ -102,7 +102,7 @@ def migrate_core_tables(spark: SparkSession, folder: str, attempts: int = 2) ->
 
 def migrate_gold_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Rehearse filling an empty replica with the gold tables, and compare the two row by row."""
-    clean = Layers.of_folder(spark, folder).keep(**gold.CLEAN_INPUTS)
+    clean = Layers.for_gold_checks(spark, folder)
     target = Warehouse.temporary(spark)
     with Warehouse.temporary(spark).transaction() as store:
         write_gold_tables(clean, store)

@@ -11,6 +11,7 @@ from aerosift.operators.calendar import calendar
 from aerosift.plans import reports
 from aerosift.plans.layers import Layers
 from aerosift.plans.reports import Between, Selection
+from aerosift.queries.gold import dim_flights
 
 # The saved slicer settings: the two largest airlines, the main season and the trunk route.
 _AIRLINES = ("Veldrani Air", "Kestavo Wings")
@@ -34,27 +35,39 @@ FLIGHT_SELECTIONS = _alone_and_combined(
     airline={"airline": _AIRLINES}, dates={"flight_date": _SEASON}, route={"route": _ROUTES}
 )
 
-_REPORTED_FACTS = ("booking_date", "airline", "route", "payment_category", "total_payment_amount")
-
 
 def executive_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """Every card and chart of the executive page: bookings, passengers and revenue."""
-    star = Layers.of_folder(spark, folder)
-    facts = star.facts(*_REPORTED_FACTS, "status")
-    return reports.executive_page(facts, star["dim_passengers"], star["dim_flights"])
+    return executive_dashboard_under_slicers(spark, folder, selection={})
 
 
 def flight_operations_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """Every card and chart of the operations page: flights, durations and anomalies."""
-    star = Layers.of_folder(spark, folder).keep("clean_flights")
-    return reports.operations_page(star["dim_flights"])
+    return reports.operations_page(dim_flights(spark, folder))
+
+
+def executive_dashboard_under_slicers(
+    spark: SparkSession, folder: str, selection: Selection = BOOKING_SELECTIONS["combined"]
+) -> DataFrame:
+    """The executive page for a selection of bookings. Passenger and flight figures stay whole."""
+    star = Layers.for_reports(spark, folder, "clean_flights")
+    columns = sorted({*reports.BOOKING_AXES, *selection, "total_payment_amount"})
+    facts = reports.selected(star.facts(*columns), selection)
+    return reports.executive_page(facts, star["dim_passengers"], star["dim_flights"])
+
+
+def flight_operations_under_slicers(
+    spark: SparkSession, folder: str, selection: Selection = FLIGHT_SELECTIONS["dates"]
+) -> DataFrame:
+    """The operations page for a selection of flights. Anomalies are judged among all flights."""
+    return reports.operations_page(reports.selected(dim_flights(spark, folder), selection))
 
 
 def kpis_under_booking_slicers(
     spark: SparkSession, folder: str, selections: Mapping[str, Selection] = BOOKING_SELECTIONS
 ) -> DataFrame:
     """The KPI cards for each selection of bookings. Passenger and flight totals stay whole."""
-    star = Layers.of_folder(spark, folder)
+    star = Layers.for_reports(spark, folder, "clean_flights")
     sliced = {column for selection in selections.values() for column in selection}
     facts = star.facts(*sorted(sliced | {"total_payment_amount"}))
     return reports.kpis_by_booking_selection(
@@ -66,7 +79,7 @@ def kpis_under_flight_slicers(
     spark: SparkSession, folder: str, selections: Mapping[str, Selection] = FLIGHT_SELECTIONS
 ) -> DataFrame:
     """The KPI cards for each selection of flights. Only the passenger total stays whole."""
-    star = Layers.of_folder(spark, folder)
+    star = Layers.for_reports(spark, folder, "clean_flights")
     facts = star.facts("flight_id", "total_payment_amount")
     return reports.kpis_by_flight_selection(
         facts, star["dim_passengers"], star["dim_flights"], selections
@@ -75,25 +88,25 @@ def kpis_under_flight_slicers(
 
 def revenue_by_age_group(spark: SparkSession, folder: str) -> DataFrame:
     """Passengers, bookings and revenue by age group and gender."""
-    star = Layers.of_folder(spark, folder)
+    star = Layers.for_reports(spark, folder)
     facts = star.facts("passenger_id", "total_payment_amount")
     return reports.measures_by_passenger(facts, star["dim_passengers"], ["age_group", "gender"])
 
 
 def top_routes(spark: SparkSession, folder: str) -> DataFrame:
     """The ten routes with the most bookings, and the ten with the most flights."""
-    star = Layers.of_folder(spark, folder).keep("clean_flights")
+    star = Layers.without_amounts(spark, folder)
     return reports.top_routes({"bookings": star.facts("route"), "flights": star["dim_flights"]})
 
 
 def booking_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """Every day of the years from the first booking to the last, with its month and quarter."""
-    return calendar(Layers.of_folder(spark, folder)["clean_bookings"], "booking_date")
+    return calendar(Layers.without_amounts(spark, folder)["clean_bookings"], "booking_date")
 
 
 def date_hierarchy_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Bookings and revenue overall and by year, quarter, month and day of booking."""
-    facts = Layers.of_folder(spark, folder).facts("booking_date", "total_payment_amount")
+    facts = Layers.for_reports(spark, folder).facts("booking_date", "total_payment_amount")
     return reports.bookings_by_period(facts)
 
 

@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 
 def learned_amount_imputation(spark: SparkSession, folder: str) -> DataFrame:
     """Predict every raw payment's amount from its flight, beside the mean of its route."""
-    predictions = predict_amounts(amount_examples(Layers.of_folder(spark, folder)))
+    predictions = predict_amounts(amount_examples(Layers.without_amounts(spark, folder)))
     log.info("mean absolute error of amounts: %s", predictions.scores.asDict())
     return predictions.rows
 

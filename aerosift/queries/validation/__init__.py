@@ -6,20 +6,27 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aerosift.concurrency import side_by_side
 from aerosift.jobs import validation as job
-from aerosift.model import ENTITIES
+from aerosift.model import LINK_COLUMNS
 from aerosift.plans import validation
-from aerosift.plans.cleaning import quarantine_rows
 from aerosift.plans.layers import Layers
+from aerosift.plans.validation import CHECKED_COLUMNS
 from aerosift.queries import AS_OF
-from aerosift.sources.tables import TableFolder
+from aerosift.sources.scratch import materialize
+from aerosift.sources.tables import TableFolder, Tables, overlay
 from aerosift.sources.warehouse import Warehouse
 
 
 def validate_clean_layer(spark: SparkSession, folder: str, today: date = AS_OF) -> DataFrame:
     """Rehearse the whole validation job, and return its checks and its overall verdict."""
-    layers = Layers.of_folder(spark, folder).keep(*(entity.clean_table for entity in ENTITIES))
-    rejected = quarantine_rows(layers.cleaning.incidents())
+    with_runs = {name: ("run_id", *columns) for name, columns in CHECKED_COLUMNS.items()}
+    layers = Layers.of_folder(spark, folder, booking_columns=with_runs["clean_bookings"])
+    _, rejected = side_by_side(
+        spark,
+        lambda: layers.keep(**with_runs),
+        lambda: materialize(layers.cleaning.quarantine().select("entity_name", "run_id")),
+    )
     return job.validate_clean_layer(layers, Warehouse.temporary(spark), today, rejected=rejected)
 
 
@@ -35,33 +42,35 @@ def expected_counts_gate(
 
 def flight_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Check the ids, airlines, times and airports of clean flights."""
-    layers = Layers.of_folder(spark, folder).keep("clean_flights")
+    layers = _with_kept(spark, folder, "clean_flights")
     return validation.count_checks(validation.flight_probes(layers))
 
 
 def booking_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Check the ids, dates, statuses, passports, seats and contact phones of clean bookings."""
-    return validation.count_checks(validation.booking_probes(Layers.of_folder(spark, folder)))
+    layers = _with_kept(spark, folder, "clean_bookings")
+    return validation.count_checks(validation.booking_probes(layers))
 
 
 def passenger_checks(spark: SparkSession, folder: str, today: date = AS_OF) -> DataFrame:
     """Check the ids, ages, genders, contact details and birth dates of clean passengers."""
-    layers = Layers.of_folder(spark, folder)
+    layers = _with_kept(spark, folder, "clean_passengers")
     return validation.count_checks(validation.passenger_probes(layers, today))
 
 
 def payment_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Check how clean payments spread over bookings, and count orphans and odd amounts."""
-    layers = Layers.of_folder(spark, folder).keep(
-        clean_bookings=("booking_id", "flight_id"),
-        clean_payments=("payment_id", "booking_id", "amount"),
+    layers = Layers.of_folder(spark, folder, booking_columns=["flight_id"]).keep(
+        clean_flights=("flight_id", "source", "destination"),
+        clean_payments=CHECKED_COLUMNS["clean_payments"],
     )
     return validation.count_checks(validation.payment_probes(layers))
 
 
 def relationship_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Count the references between clean tables that resolve, dangle or are missing."""
-    return validation.relationship_checks(Layers.of_folder(spark, folder))
+    layers = Layers.without_amounts(spark, folder).keep(**LINK_COLUMNS)
+    return validation.relationship_checks(layers)
 
 
 def audit_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,3 +81,18 @@ def audit_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Count the stored rejections by entity and category, and those that cannot be traced."""
     return validation.quarantine_rollup(TableFolder(spark, folder)["quarantine_records"])
+
+
+def untraceable_quarantine_records(spark: SparkSession, folder: str) -> DataFrame:
+    """List the stored rejections that cannot be traced, with the fields to restore on each."""
+    return validation.untraceable_records(TableFolder(spark, folder)["quarantine_records"])
+
+
+def payment_multiplicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the clean bookings by their number of payments, to show how common instalments are."""
+    return validation.payment_multiplicity(Layers.without_amounts(spark, folder))
+
+
+def _with_kept(spark: SparkSession, folder: str, name: str) -> Tables:
+    layers = Layers.without_amounts(spark, folder)
+    return overlay(layers, {name: materialize(layers[name].select(*CHECKED_COLUMNS[name]))})

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from aerosift.errors import Refused
-from aerosift.sources.files import FileSystem
+from aerosift.sources.files import FileSystem, without_globs
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+BROADCAST_LIMIT = 32 * 1024 * 1024
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -18,6 +20,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def lookup_table(rows: DataFrame, broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
+    """``materialize`` one side of a join, and have it broadcast if it turns out to be small.
+
+    Spark only guesses the size of a computed table, and would shuffle the other side before it
+    finds out. Here the size is measured, as JSON text, while the rows are written. Beyond the
+    limit the join is an ordinary shuffled one. Pass the result straight to a join.
+    """
+    measured = Observation()
+    size = F.expr("sum(octet_length(to_json(struct(*)))) AS size")
+    table = materialize(rows.observe(measured, size))
+    return F.broadcast(table) if (measured.get["size"] or 0) <= broadcast_limit else table
+
+
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet: readers can skip columns, and Spark knows the size."""
+    path = f"{scratch_folder(rows.sparkSession, 'table')}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(without_globs(path))
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder that all executors can reach. It lasts as long as the application."""
     shared = _shared_folder(spark)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from aerosift.errors import MissingTable
 from aerosift.model import SCHEMAS
 from aerosift.sources.files import FileSystem, without_globs
 
@@ -41,7 +42,7 @@ class TableFolder(Mapping[str, DataFrame]):
         if name not in self._opened:
             path = f"{self._folder}/{name}{_SUFFIX}"
             if not self._files.exists(path):
-                raise KeyError(f"no table {name} in {self._folder}")
+                raise MissingTable(f"no table {name} in {self._folder}")
             reader = self._spark.read
             if name in self._schemas:
                 reader = reader.schema(self._schemas[name])

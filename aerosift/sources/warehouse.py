@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from aerosift.concurrency import for_each
-from aerosift.errors import ConcurrentWrite, Refused
+from aerosift.errors import ConcurrentWrite, MissingTable, Refused
 from aerosift.operators.joins import lookup, union_all
 from aerosift.session import utc_now
 from aerosift.sources.files import FileSystem, without_globs
@@ -132,6 +132,8 @@ class Snapshot(Mapping[str, DataFrame]):
         self._opened: dict[tuple[str, Sequence[Part]], DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in self.tables:
+            raise MissingTable(f"no table {name} in {self.warehouse.location}")
         return self.read(*self.tables[name])
 
     def __contains__(self, name: object) -> bool:

@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aerosift.functions.cells import as_date, pick_cells, strip_cells
+from aerosift.functions.cells import as_date, strip_cells
 from aerosift.functions.payloads import content_key
 from aerosift.model import BOOKINGS
-from aerosift.operators.joins import members
-from aerosift.plans.cleaning.bookings import elect_survivors
+from aerosift.operators.joins import lookup, members
+from aerosift.plans.cleaning.amounts import amount_sums
+from aerosift.plans.cleaning.bookings import PREFERENCE
 from aerosift.sources.warehouse import Transaction, Warehouse
 from aerosift.streaming.increments import POLL_SECONDS, fold_stream
 
 BOOKING_VERSIONS = "booking_versions"
 CURRENT_BOOKINGS = "current_bookings"
 
-_SHOWN = ("passenger_id", "flight_id", "booking_date", "status", "seat_number")
+_VERSION = ("passenger_id", "flight_id", "booked_on", "status", "seat_number")
 
 
 def keep_current_bookings(
@@ -31,30 +32,34 @@ def keep_current_bookings(
     Losing versions must be remembered too, in ``booking_versions``: a copy of one must not count
     again, and an earlier copy of the winner moves it back in load order, so that a loser may win.
     """
+    paid = amount_sums(raw_payments, "booking_id")
 
     def fold(transaction: Transaction, increment: DataFrame) -> None:
         had_versions = BOOKING_VERSIONS in transaction
-        versions = arrived = transaction.append(BOOKING_VERSIONS, _valid_versions(increment))
+        versions = arrived = transaction.append(BOOKING_VERSIONS, _versions(increment))
         if had_versions:
             versions = members(transaction[BOOKING_VERSIONS], arrived, ["booking_id"])
-        distinct = versions.groupBy("booking_id", "content", *_SHOWN).agg(
-            F.expr("min(row_id) AS row_id")
-        )
-        survivors = elect_survivors(distinct, pick_cells(raw_payments, "booking_id"), carry=_SHOWN)
-        current = survivors.selectExpr(
-            "booking_id", "survivor_id AS raw_booking_id", *_SHOWN, "version_count"
-        )
-        upserted = transaction.append(CURRENT_BOOKINGS, current)
+        upserted = transaction.append(CURRENT_BOOKINGS, _survivors(versions, paid))
         transaction.supersede(CURRENT_BOOKINGS, upserted, ["booking_id"])
 
     return fold_stream(raw_bookings, warehouse, CURRENT_BOOKINGS, fold, poll_seconds)
 
 
-def _valid_versions(raw: DataFrame) -> DataFrame:
-    """The rows that can compete. A hash stands in for the cells, so no personal data is kept."""
+def _versions(raw: DataFrame) -> DataFrame:
+    """What must be remembered of a row. A hash stands in for its cells and their personal data."""
     hashed = raw.withColumn("content", F.unhex(content_key(BOOKINGS.cells)))
-    dated = strip_cells(hashed, ["booking_id", *_SHOWN]).withColumn(
-        "booking_date", as_date("booking_date")
+    dated = strip_cells(hashed, BOOKINGS.cells).withColumn("booked_on", as_date("booking_date"))
+    return dated.selectExpr(f"{BOOKINGS.row_id} AS row_id", "booking_id", "content", *_VERSION)
+
+
+def _survivors(versions: DataFrame, paid: DataFrame) -> DataFrame:
+    valid = versions.dropna(subset=["booking_id", "booked_on"])
+    rivals = valid.groupBy("booking_id", "content", *_VERSION).agg(F.expr("min(row_id) AS row_id"))
+    winner = f"max_by((row_id, {', '.join(_VERSION)}), {PREFERENCE}) AS winner"
+    return (
+        lookup(rivals, paid, ["booking_id"])
+        .groupBy("booking_id")
+        .agg(F.expr(winner), F.expr("count(*) AS version_count"))
+        .select("booking_id", "winner.*", "version_count")
+        .withColumnsRenamed({"row_id": BOOKINGS.row_id, "booked_on": "booking_date"})
     )
-    versions = dated.selectExpr(f"{BOOKINGS.row_id} AS row_id", "booking_id", "content", *_SHOWN)
-    return versions.dropna(subset=["booking_id", "booking_date"])

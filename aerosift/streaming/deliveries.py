@@ -18,7 +18,7 @@ from aerosift.errors import BadDelivery
 from aerosift.jobs.cleaning import store_cleaning
 from aerosift.jobs.ledger import Run, find_runs, record_runs
 from aerosift.model import ENTITIES, SUCCEEDED
-from aerosift.plans.cleaning import PER_RUN, Cleaning
+from aerosift.plans.cleaning import Cleaning
 from aerosift.session import utc_now
 from aerosift.sources.files import FileSystem, without_globs
 from aerosift.sources.tables import Tables, overlay, small_table
@@ -77,9 +77,10 @@ def _store(
     transaction: Transaction, names: Mapping[str, str], raw: Tables, references: Tables
 ) -> None:
     spark, run_ids, started_at = transaction.warehouse.spark, list(names), utc_now()
+    cleaning = Cleaning(overlay(references, raw), scope=["run_id"])
     side_by_side(
         spark,
-        lambda: store_cleaning(Cleaning(overlay(references, raw), PER_RUN), transaction, run_ids),
+        lambda: store_cleaning(cleaning, transaction, run_ids),
         lambda: for_each(spark, lambda table: transaction.append(table, raw[table], run_ids), raw),
     )
     runs = [Run(run_id, names[run_id], None, started_at, utc_now(), SUCCEEDED) for run_id in names]
