@@ -57,9 +57,14 @@ class TableFolder(Mapping[str, DataFrame]):
         return sum(1 for _ in self)
 
 
+class _Overlay(ChainMap):
+    def __missing__(self, name: str) -> DataFrame:
+        return self.maps[-1][name]
+
+
 def overlay(tables: Tables, replacements: Tables) -> Tables:
     """All tables of both. Where both have a name, the replacement counts."""
-    return ChainMap(replacements, tables)
+    return _Overlay(replacements, tables)
 
 
 def small_table(

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -61,6 +62,32 @@ def as_dict(frame: DataFrame, key: str, value: str) -> dict:
     return dict(pairs)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def executed_plan(frame: DataFrame) -> str:
+    """The physical plan, as adaptive execution left it if the frame has been collected."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def files_in(folder: Path | str) -> dict[Path, int]:
+    """Every file below a folder with its size, to show that nothing was written."""
+    root = Path(str(folder).removeprefix("file:"))
+    return {path: path.stat().st_size for path in root.rglob("*") if path.is_file()}
+
+
 def open_database(folder: Path | str, raw_filter: str = "true") -> duckdb.DuckDBPyConnection:
     """The folder's tables as views. The raw ones show only rows that pass the filter."""
     database = duckdb.connect()
