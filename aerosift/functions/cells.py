@@ -29,11 +29,10 @@ NUMBER_PATTERN = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 NUMBER_LIMIT = 1e9
 _SHORT_NUMBER_PATTERN = r"-?[0-9]{1,8}+(?:\.[0-9]*+)?"
 
-# A time: yyyy-MM-dd, yyyy/MM/dd or MM/dd/yyyy, then optionally a clock, within these years.
-DATE_PATTERN = r"[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4}"
-CLOCK_PATTERN = r"[0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,6})?)?"
-FIRST_YEAR = 1678
-LAST_YEAR = 2261
+# A time: yyyy-MM-dd, yyyy/MM/dd or MM/dd/yyyy in the years 1678 to 2261, then optionally a clock.
+_YEAR = r"(?:2[01]\d\d|1[7-9]\d\d|16[89]\d|167[89]|22[0-5]\d|226[01])"
+DATE_PATTERN = rf"{_YEAR}-\d\d-\d\d|{_YEAR}/\d\d/\d\d|\d\d/\d\d/{_YEAR}"
+CLOCK_PATTERN = r"\d\d:\d\d(?::\d\d(?:\.\d{1,6})?)?"
 
 MONEY = "decimal(12,2)"
 MONEY_TOTAL = "decimal(24,2)"
@@ -86,17 +85,11 @@ def as_decimal(column: str, decimal_type: str = MONEY) -> Column:
 
 def as_time(column: str) -> Column:
     """The cell as a timestamp without zone. A date alone means midnight."""
-    cell = quoted(column)
-    month_first = f"substring({cell}, 3, 1) = '/'"
-    year = f"substring({cell}, if({month_first}, 7, 1), 4)"
-    year_first = f"""if({month_first},
-        concat(substring({cell}, 7, 4), '/', substring({cell}, 1, 5), substring({cell}, 11)),
-        {cell})"""
-    return F.expr(
-        f"""CASE WHEN {matches(column, f"(?:{DATE_PATTERN})(?:[ T]{CLOCK_PATTERN})?")}
-                  AND {year} >= '{FIRST_YEAR}' AND {year} <= '{LAST_YEAR}'
-            THEN try_cast(replace({year_first}, '/', '-') AS timestamp_ntz) END"""
-    )
+    well_formed = literal(rf"\A(?:{DATE_PATTERN})(?:[ T]{CLOCK_PATTERN})?\z")
+    month_first, year_first = literal(r"\A(../..)/(....)"), literal("$2/$1")
+    text = f"regexp_extract({quoted(column)}, {well_formed}, 0)"
+    text = f"replace(regexp_replace({text}, {month_first}, {year_first}), '/', '-')"
+    return F.expr(f"try_cast({text} AS timestamp_ntz)")
 
 
 def as_date(column: str) -> Column:

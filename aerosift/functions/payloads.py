@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from aerosift.functions.literals import literal, quoted
+from aerosift.functions.literals import literal, one_of, quoted
 
 # The control characters that JSON has no short escape for and whose code has a hex letter.
 _LETTERED_ESCAPES = (0x0B, 0x0E, 0x0F, 0x1A, 0x1B, 0x1C, 0x1D, 0x1E, 0x1F)
@@ -46,18 +45,20 @@ def _plain_object(cells: Sequence[str]) -> str:
 
 
 def _escaped_object(cells: Sequence[str]) -> str:
-    """Spark's own JSON, with spaces put around the keys and hex escapes turned to lower case."""
-    payload = f"to_json(struct({', '.join(map(quoted, cells))}), map('ignoreNullFields', 'false'))"
-    # Inside values all quotes are escaped, so these patterns match nothing but the keys.
-    key = '"(?:' + "|".join(map(re.escape, cells)) + ')":'
-    for pattern, spaced in ((f"[{{,]{key}", "$0 "), (f",({key})", ", $1")):
-        payload = f"regexp_replace({payload}, {literal(pattern)}, {literal(spaced)})"
+    """Spark escapes each value, and its hex escapes are then turned to lower case.
+
+    The lambda functions also give the payload a generated method of its own. Inlined into its
+    stage, it would make that too long for the JVM ever to compile.
+    """
+    keys, values = one_of(f'"{cell}": ' for cell in cells), ", ".join(map(quoted, cells))
+    member = "(key, value) -> concat(key, btrim(to_json(array(value)), '[]'))"
+    members = f"array_join(zip_with(array{keys}, array({values}), {member}), ', ')"
     # Escaped backslashes step aside first, behind a character that JSON text cannot hold.
     swaps = [
         ("\\\\", "\x01"),
         *((f"\\u{code:04X}", f"\\u{code:04x}") for code in _LETTERED_ESCAPES),
         ("\x01", "\\\\"),
     ]
-    for old, new in swaps:
-        payload = f"replace({payload}, {literal(old)}, {literal(new)})"
-    return payload
+    listed = ", ".join(f"array{one_of(swap)}" for swap in swaps)
+    lowered = f"reduce(array({listed}), {members}, (text, swap) -> replace(text, swap[0], swap[1]))"
+    return f"concat('{{', {lowered}, '}}')"

@@ -15,10 +15,12 @@ def ratio_or_zero(dividend: str, divisor: str) -> str:
 def hundredths(dividend: str, count: str) -> str:
     """An exact quotient, rounded half away from zero to two decimals. Null if the count is 0.
 
-    A decimal division followed by ``round`` would be rounded twice.
+    A decimal division followed by ``round`` would be rounded twice. It is also about twenty times
+    slower than the integer one, so decimals are divided only beyond the range of a bigint.
     """
-    steps = f"(abs({dividend}) * 200BD + {count}) DIV (2 * nullif({count}, 0))"
-    return f"if({dividend} < 0, -0.01, 0.01) * ({steps})"
+    halves, divisor = f"abs({dividend}) * 200BD + {count}", f"(2 * nullif({count}, 0))"
+    steps = f"coalesce(try_cast({halves} AS bigint) DIV {divisor}, ({halves}) DIV {divisor})"
+    return f"if({dividend} < 0, -0.01, 0.01) * {steps}"
 
 
 def percentage(part: str, whole: str, decimal_type: str) -> str:

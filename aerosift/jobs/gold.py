@@ -39,10 +39,11 @@ class GoldCheck(NamedTuple):
 
 
 def rebuild_gold_layer(clean: Tables, warehouse: Warehouse, *, strict: bool = False) -> GoldCheck:
-    """Write all four tables anew in today's layout, check them, and publish them if they pass.
+    """Write all four tables anew, check them, and publish them together if they pass.
 
     Otherwise readers keep the previous four. Either way the outcome is added to ``gold_builds``.
-    A ``strict`` rebuild also fails on payments for unknown bookings.
+    A ``strict`` rebuild also fails on payments for unknown bookings. Publishing sets each table's
+    layout, so it creates missing tables and gives an older flight dimension its anomaly columns.
     """
     with warehouse.transaction() as transaction:
         write_gold_tables(clean, transaction)

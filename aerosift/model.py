@@ -45,13 +45,15 @@ class Entity:
     """One sheet of a delivery.
 
     ``row_id`` names the raw table's surrogate id, which is unique and rises in load order.
-    ``cells`` are the business columns, all text; the first is the business id.
+    ``cells`` are the business columns, all text; the first is the business id. ``typed_cells``
+    is their layout in the clean table, whose surrogate id is ``clean_id``.
     """
 
     name: str
     row_id: str
     clean_id: str
     cells: tuple[str, ...]
+    typed_cells: str
 
     @property
     def key(self) -> str:
@@ -72,6 +74,11 @@ class Entity:
             f"{self.row_id} bigint, {_LINEAGE_SCHEMA}, ingestion_timestamp timestamp_ntz, {cells}"
         )
 
+    @property
+    def clean_schema(self) -> str:
+        origin = f"{self.clean_id} bigint, {_LINEAGE_SCHEMA}, processed_at timestamp_ntz"
+        return f"{origin}, {self.typed_cells}"
+
 
 FLIGHTS = Entity(
     name="flights",
@@ -86,6 +93,10 @@ FLIGHTS = Entity(
         "arrival_time",
         "duration",
     ),
+    typed_cells=(
+        "flight_id string, airline string, source string, destination string, "
+        "departure_time timestamp_ntz, arrival_time timestamp_ntz, duration_minutes decimal(8,2)"
+    ),
 )
 BOOKINGS = Entity(
     name="bookings",
@@ -102,6 +113,11 @@ BOOKINGS = Entity(
         "emergency_contact_name",
         "emergency_contact_phone",
     ),
+    typed_cells=(
+        "booking_id string, passenger_id string, flight_id string, booking_date date, "
+        "status string, passport_number string, seat_number string, "
+        "emergency_contact_name string, emergency_contact_phone string"
+    ),
 )
 PASSENGERS = Entity(
     name="passengers",
@@ -118,12 +134,20 @@ PASSENGERS = Entity(
         "aadhaar_id",
         "date_of_birth",
     ),
+    typed_cells=(
+        "passenger_id string, first_name string, last_name string, age int, gender string, "
+        "email string, phone string, aadhaar_id string, date_of_birth date"
+    ),
 )
 PAYMENTS = Entity(
     name="payments",
     row_id="raw_payment_row_id",
     clean_id="clean_payment_id",
     cells=("payment_id", "booking_id", "amount", "payment_method"),
+    typed_cells=(
+        "payment_id string, booking_id string, amount decimal(12,2), payment_method string, "
+        "source_key_missing boolean"
+    ),
 )
 
 # In the order in which a delivery is loaded and its batches are numbered.
@@ -189,11 +213,7 @@ SCHEMAS = {
     ),
     "quarantine_records": _QUARANTINE_SCHEMA,
     "replica_quarantine": _QUARANTINE_SCHEMA,
-    "replica_flights": (
-        f"clean_flight_id bigint, {_LINEAGE_SCHEMA}, processed_at timestamp_ntz, "
-        "flight_id string, airline string, source string, destination string, "
-        "departure_time timestamp_ntz, arrival_time timestamp_ntz, duration_minutes decimal(8,2)"
-    ),
+    "replica_flights": FLIGHTS.clean_schema,
     "airline_prefix_reference": (
         "airline_prefix string, airline_name string, active boolean, "
         "effective_from timestamp_ntz, effective_to timestamp_ntz"

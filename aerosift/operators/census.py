@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aerosift.functions.literals import literal
+from aerosift.functions.literals import literal, quoted
 from aerosift.functions.payloads import content_key
 from aerosift.operators.joins import key_counts, union_all
+from aerosift.sources.tables import small_table
+
+Label = TypeVar("Label")
 
 
 def per_table(figures: Mapping[str, DataFrame]) -> DataFrame:
@@ -29,17 +33,35 @@ def row_counts(tables: Mapping[str, DataFrame], names: Iterable[str]) -> dict[st
     return counts
 
 
-def key_census(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row: ``row_count``, distinct ``key_count``, and the ``duplicate_keys`` among them."""
-    return (
-        rows.groupBy(*keys)
+class KeyCensus(NamedTuple):
+    """``duplicate_keys`` are on several rows. ``least_id`` is known only for a bigint key."""
+
+    row_count: int = 0
+    duplicate_keys: int = 0
+    least_id: int | None = None
+
+
+def key_censuses(keys: Mapping[Label, DataFrame]) -> dict[Label, KeyCensus]:
+    """Count the repeats in several frames, each of which has only key columns, in one shuffle."""
+
+    def uniform(rows: DataFrame) -> str:
+        kinds = [kind for _, kind in rows.dtypes]
+        if kinds in (["bigint"], ["string"]):
+            return f"{quoted(rows.columns[0])} AS {kinds[0]}_key"
+        return "to_json(struct(*)) AS string_key"
+
+    labels = list(keys)
+    numbered = [rows.selectExpr(f"{n} AS slot", uniform(rows)) for n, rows in enumerate(keys.values())]
+    layout = small_table(numbered[0].sparkSession, [], "slot int, bigint_key long, string_key string")
+    censuses = (
+        union_all([layout, *numbered])
+        .groupBy(*layout.columns)
         .count()
-        .selectExpr(
-            "coalesce(sum(count), 0) AS row_count",
-            "count(*) AS key_count",
-            "count_if(count > 1) AS duplicate_keys",
-        )
+        .groupBy("slot")
+        .agg(F.sum("count"), F.expr("count_if(count > 1)"), F.min("bigint_key"))
     )
+    found = {labels[slot]: KeyCensus(*figures) for slot, *figures in censuses.collect()}
+    return {label: found.get(label, KeyCensus()) for label in labels}
 
 
 def differing_rows(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerosift.operators.joins import lookup
 from aerosift.sources.scratch import lookup_table, materialize
 
+# A task looks at this many Arrow batches of edges at a time: a million edges by default.
+BATCHES_AT_ONCE = 100
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected edges ``(a, b)``: each linked ``node`` and a ``component`` label.
 
-    The label is one of the component's nodes. In every step, each node merges into whichever of
-    itself and its neighbours has the smallest hash. That shrinks any graph by a constant factor,
-    so a chain of n nodes takes about log n ever cheaper steps. A hub costs no more than other
-    nodes, because neighbours are reduced by a partial aggregate and never listed.
+    The label is one of the component's nodes. In every step, each node merges into the node with
+    the smallest hash that some task can reach from it, which is at least the best of its
+    neighbours. That shrinks any graph by a constant factor, so a chain of n nodes takes at most
+    about log n ever cheaper steps. The edges of a hub are spread over many tasks.
     """
     remaining = _without_loops(edges)
     merges = []
@@ -23,9 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merge = lookup_table(_representatives(remaining, seed=len(merges)))
         merges.append(merge)
         remaining = _without_loops(_follow(_follow(remaining, "a", merge), "b", merge))
-    if not merges:
-        return remaining.selectExpr("a AS node", "a AS component")
-    labels = merges.pop()
+    labels = merges.pop() if merges else remaining.toDF("node", "component")
     for merge in reversed(merges):
         labels = _follow(merge, "component", labels)
     return materialize(labels)
@@ -36,12 +42,25 @@ def _without_loops(edges: DataFrame) -> DataFrame:
 
 
 def _representatives(edges: DataFrame, seed: int) -> DataFrame:
-    ends = edges.selectExpr(
-        "explode(array(a, b)) AS node",
-        f"if(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b) AS nearby",
-    )
-    return ends.groupBy("node").agg(
-        F.expr(f"min_by(nearby, xxhash64({seed}, nearby)) AS component")
+    def best_reachable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while some := list(islice(batches, BATCHES_AT_ONCE)):
+            ends = pa.concat_arrays([batch[end] for end in "ab" for batch in some])
+            hashes = np.concatenate([batch[f"hash_{end}"] for end in "ab" for batch in some])
+            by_hash = np.argsort(hashes)
+            nodes = ends.take(by_hash).dictionary_encode()
+            a, b = nodes.indices.to_numpy()[np.argsort(by_hash)].reshape(2, -1)
+            best = np.arange(len(nodes.dictionary))
+            while (best[a] != best[b]).any():
+                np.minimum.at(best, np.maximum(best[a], best[b]), np.minimum(best[a], best[b]))
+                while (best != best[best]).any():
+                    best = best[best]
+            yield pa.record_batch({"a": nodes.dictionary, "b": nodes.dictionary.take(best)})
+
+    hashed = edges.withColumns({f"hash_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
+    neighbourhoods = hashed.withColumn("centre", F.least("hash_a", "hash_b"))
+    reached = neighbourhoods.hint("rebalance", "centre").mapInArrow(best_reachable, edges.schema)
+    return reached.groupBy(F.col("a").alias("node")).agg(
+        F.min_by("b", F.xxhash64(F.lit(seed), "b")).alias("component")
     )
 
 

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerosift.functions.literals import quoted
+from aerosift.functions.literals import one_of, quoted
 
 
 def lookup(
@@ -103,6 +103,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
+def with_every(rows: DataFrame, column: str, values: Iterable[str | None]) -> DataFrame:
+    """Add an otherwise null row for each value, so that groups without rows still get sums."""
+    listed = f"CAST(array{one_of(values)} AS array<string>)"
+    return union_all([rows, rows.sparkSession.sql(f"SELECT explode({listed}) AS {quoted(column)}")])
+
+
 def add_up(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Sum all other columns per group, under their own names. An empty sum is 0."""
     amounts = [quoted(column) for column in rows.columns if column not in by]

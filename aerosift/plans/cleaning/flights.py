@@ -20,7 +20,7 @@ RULES = (
     Rule("missing_airline", "airline IS NULL", "no airline, and no active prefix names one"),
     Rule(
         "invalid_flight_time",
-        f"seconds IS NULL OR seconds < 0 OR seconds > {MAX_FLIGHT_MINUTES * 60}",
+        f"micros IS NULL OR micros < 0 OR micros > {MAX_FLIGHT_MINUTES * 60_000_000}",
         f"the times give no duration from 0 to {MAX_FLIGHT_MINUTES} minutes",
         "review",
     ),
@@ -32,17 +32,18 @@ def judge_flights(rows: DataFrame, tables: Tables) -> DataFrame:
     """Type stripped flight rows that already carry ``is_repeat``, and apply the rules."""
     keyed = rows.withColumn("prefix", F.upper(carrier_prefix()))
     timed = keyed.withColumns({time: as_time(time) for time in ("departure_time", "arrival_time")})
+    seconds = "CAST(arrival_time - departure_time AS decimal(18,6))"
+    timed = timed.withColumn("micros", F.expr(f"bigint({seconds} * 1000000)"))
     typed = lookup(timed, _airlines_by_prefix(rows, tables), ["prefix"]).selectExpr(
         "* EXCEPT (airline, source, destination, prefix, prefix_airline)",
         "coalesce(airline, prefix_airline) AS airline",
         "airline IS NULL AND prefix_airline IS NOT NULL AS airline_filled",
         "upper(source) AS source",
         "upper(destination) AS destination",
-        "CAST(arrival_time - departure_time AS decimal(18,6)) AS seconds",
-    )
-    return apply_rules(typed, RULES).withColumn(
-        "duration_minutes", F.expr("try_cast(seconds / 60 AS decimal(8,2))")
     )
+    # In hundredths of a minute, half up. Dividing decimals instead would cost more than parsing.
+    minutes = F.expr("(micros + 300000) DIV 600000 * 0.01").try_cast("decimal(8,2)")
+    return apply_rules(typed, RULES).withColumn("duration_minutes", minutes)
 
 
 def _airlines_by_prefix(rows: DataFrame, tables: Tables) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from aerosift.errors import Refused
 from aerosift.functions.cells import MONEY_TOTAL
+from aerosift.functions.literals import one_of
 from aerosift.functions.ratios import ratio_or_zero
 from aerosift.model import DURATION_SIGMAS, GOLD_KEYS, PERSONAL_COLUMNS
 from aerosift.operators.census import per_table
-from aerosift.operators.joins import add_up, attach, lookup, union_all
+from aerosift.operators.joins import add_up, attach, lookup, union_all, with_every
 from aerosift.operators.outliers import flag_outliers, moments, spread
 from aerosift.sources.tables import Tables
 
@@ -57,6 +58,8 @@ PAYMENT_COLUMNS = (
     "payment_category",
 )
 
+_PAID_TABLES = ("booking_payment_summary", "fact_bookings")
+
 # The rows of each gold table that deserve a second look.
 _FLAGGED = {
     "dim_flights": "duration_anomaly_flag = 1",
@@ -199,26 +202,33 @@ def duration_anomaly_summary(flights: DataFrame) -> DataFrame:
 
 
 def gold_census(gold: Tables) -> DataFrame:
-    """One row per gold table: its rows, keys, flagged rows and, where it has any, payments."""
-
-    def census(name: str) -> DataFrame:
-        key = GOLD_KEYS[name]
-        figures = ["1 AS row_count", f"int({_FLAGGED[name]}) AS flagged_count"]
-        if "total_payment_amount" in gold[name].columns:
-            figures += [
-                "total_payment_amount AS payment_total",
-                "int(payment_category = 'MULTIPLE_PAYMENTS') AS multi_payment_count",
-            ]
-        per_key = add_up(gold[name].selectExpr(key, *figures), [key]).selectExpr(
-            f"* EXCEPT ({key})",
-            f"int({key} IS NOT NULL) AS key_count",
-            "int(row_count > 1) AS duplicate_keys",
-            f"int(row_count > 1 OR {key} IS NULL) AS bad_keys",
+    """One row per gold table: its rows, keys, flagged rows and, but for dimensions, payments."""
+    paid = {
+        "payment_total": "total_payment_amount",
+        "multi_payment_count": "int(payment_category = 'MULTIPLE_PAYMENTS')",
+    }
+
+    def figures(name: str) -> DataFrame:
+        return gold[name].selectExpr(
+            f"{GOLD_KEYS[name]} AS key",
+            "1 AS row_count",
+            f"int({_FLAGGED[name]}) AS flagged_count",
+            *(f"{figure} AS {column}" for column, figure in paid.items() if name in _PAID_TABLES),
         )
-        return add_up(per_key)
 
-    figures = per_table({name: census(name) for name in GOLD_KEYS})
-    return figures.withColumn("payment_total", F.col("payment_total").cast(MONEY_TOTAL))
+    per_key = add_up(per_table({name: figures(name) for name in GOLD_KEYS}), ["table_name", "key"])
+    judged = per_key.selectExpr(
+        "* EXCEPT (key)",
+        "int(key IS NOT NULL) AS key_count",
+        "int(row_count > 1) AS duplicate_keys",
+        "int(row_count > 1 OR key IS NULL) AS bad_keys",
+    )
+    has_payments = f"table_name IN {one_of(_PAID_TABLES)}"
+    return add_up(with_every(judged, "table_name", GOLD_KEYS), ["table_name"]).selectExpr(
+        f"* EXCEPT ({', '.join(paid)})",
+        f"if({has_payments}, CAST(payment_total AS {MONEY_TOTAL}), NULL) AS payment_total",
+        f"if({has_payments}, multi_payment_count, NULL) AS multi_payment_count",
+    )
 
 
 def payment_census(clean: Tables) -> DataFrame:

@@ -19,11 +19,10 @@ from aerosift.functions.ratios import ratio, ratio_or_zero
 from aerosift.operators.calendar import calendar, drill_down
 from aerosift.operators.census import per_table
 from aerosift.operators.dedup import top_per_key
-from aerosift.operators.joins import add_up, attach, union_all
+from aerosift.operators.joins import add_up, attach, union_all, with_every
 from aerosift.operators.sketches import distinct_estimate, distinct_sketch
 from aerosift.plans.gold import ROUTE
 from aerosift.sources.scratch import materialize
-from aerosift.sources.tables import small_table
 
 # What one row of a gold table adds to each sum.
 BOOKING_SUMS = ("1 AS bookings", "total_payment_amount AS revenue")
@@ -132,8 +131,7 @@ def breakdown(rows: DataFrame, sums: Sequence[str], columns: Sequence[str]) -> D
 
 def report_page(visuals: Sequence[Visual], *breakdowns: DataFrame) -> DataFrame:
     """One row per ``visual`` and ``label``, from a single aggregation. Cards always appear."""
-    overall = breakdowns[0].sparkSession.sql("SELECT string(NULL) AS dimension")
-    totals = add_up(union_all([*breakdowns, overall]), ["dimension", "label"])
+    totals = add_up(with_every(union_all(breakdowns), "dimension", [None]), ["dimension", "label"])
     figures = ", ".join(
         f"{literal(name)}, string({literal(by)}), double({MEASURES[measure]})"
         for name, measure, by in visuals
@@ -232,12 +230,11 @@ def travellers_by_airline_and_month(facts: DataFrame) -> DataFrame:
         "bookings",
         "travellers",
     )
-    overall = facts.sparkSession.sql("SELECT 0L AS bookings")
     return (
-        union_all([levels, overall])
+        with_every(levels, "airline", [None])
         .groupBy("airline", "booking_month")
         .agg(
-            F.expr("sum(bookings) AS booking_count"),
+            F.expr("coalesce(sum(bookings), 0) AS booking_count"),
             distinct_estimate("travellers").alias("traveller_estimate"),
         )
     )
@@ -270,8 +267,8 @@ def _sliced(rows: DataFrame, selections: Mapping[str, Selection], sums: Sequence
         for name, selection in selections.items()
     )
     repeated = rows.selectExpr(f"explode(array({matches})) AS selection", *sums)
-    names = small_table(rows.sparkSession, [(name,) for name in selections], "selection string")
-    return add_up(union_all([repeated.where("selection IS NOT NULL"), names]), ["selection"])
+    matching = repeated.where("selection IS NOT NULL")
+    return add_up(with_every(matching, "selection", selections), ["selection"])
 
 
 def _predicate(selection: Selection) -> str:

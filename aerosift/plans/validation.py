@@ -25,14 +25,14 @@ from aerosift.model import (
     Entity,
 )
 from aerosift.operators.dedup import broken_dependencies, duplicate_groups
-from aerosift.operators.joins import add_up, coverage, key_counts, union_all
+from aerosift.operators.joins import add_up, coverage, key_counts, union_all, with_every
 from aerosift.operators.tally import Check, Probe, tally
 from aerosift.plans.gold import CLEAN_INPUTS
 from aerosift.plans.investigations import route_payment_outliers
 from aerosift.plans.issues import NATIONAL_ID_PATTERN
 from aerosift.plans.lineage import stored_counts
 from aerosift.sources.scratch import materialize
-from aerosift.sources.tables import Tables, active_reference, small_table
+from aerosift.sources.tables import Tables, active_reference
 
 PASS, WARNING, FAIL = "PASS", "WARNING", "FAIL"
 
@@ -285,9 +285,7 @@ def reconcile_layers(tables: Tables, quarantine: DataFrame) -> DataFrame:
 
 
 def with_every_entity(rows: DataFrame) -> DataFrame:
-    """Add an otherwise null row per entity, so that entities without rows still get their sums."""
-    names = [(entity.name,) for entity in ENTITIES]
-    return union_all([rows, small_table(rows.sparkSession, names, "entity_name string")])
+    return with_every(rows, "entity_name", (entity.name for entity in ENTITIES))
 
 
 def _raw_count_probe(tables: Tables, expected: DataFrame | None) -> Probe:

@@ -86,6 +86,7 @@ def clean_latest_run(spark: SparkSession, folder: str, passes: int = 2) -> DataF
     tables = TableFolder(spark, folder)
     logs = {name: tables[name] for name in ("audit_log", "quarantine_records")}
     warehouse = Warehouse.temporary(spark, logs)
+    job.create_output_tables(warehouse)
     try:
         for _ in range(passes):
             job.clean_latest_run(tables, warehouse)

@@ -49,9 +49,8 @@ def rebuild_gold_layer(spark: SparkSession, folder: str, builds: int = 2) -> Dat
     clean = Layers.for_gold_checks(spark, folder)
     warehouse = Warehouse.temporary(spark)
     for _ in range(builds):
-        check = job.rebuild_gold_layer(clean, warehouse)
-        check.require()
-    return check.census.select(
+        job.rebuild_gold_layer(clean, warehouse).require()
+    return gold.gold_census(warehouse.snapshot()).select(
         "table_name", "row_count", "key_count", "flagged_count", "payment_total"
     )
 

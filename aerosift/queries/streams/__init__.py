@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerosift.jobs.cleaning import cleaning_summary
 from aerosift.model import BOOKINGS, FLIGHTS, PAYMENTS
-from aerosift.sources.tables import TableFolder, small_table
+from aerosift.sources.tables import TableFolder
 from aerosift.sources.warehouse import Warehouse
 from aerosift.streaming.bookings import CURRENT_BOOKINGS, keep_current_bookings
 from aerosift.streaming.deliveries import watch_deliveries
@@ -60,11 +60,5 @@ def watch_deliveries_stream(spark: SparkSession, folder: str) -> DataFrame:
     tables, warehouse = TableFolder(spark, folder), Warehouse.temporary(spark)
     drain = partial(watch_deliveries, references=tables, warehouse=warehouse, poll_seconds=None)
     replay_deliveries(spark, tables, drain)
-    stored = warehouse.snapshot()
-    nothing = small_table(
-        spark,
-        [],
-        """run_id string, entity_name string, raw_count bigint, clean_count bigint,
-           quarantined_count bigint, correction_count bigint""",
-    )
-    return cleaning_summary(stored).select(*nothing.columns) if stored else nothing
+    summary = cleaning_summary(warehouse.snapshot())
+    return summary.selectExpr("run_id", "* EXCEPT (run_id, audit_count)")

@@ -179,9 +179,10 @@ class Transaction(Snapshot):
         self._base = base
         self._written: dict[str, list[Part]] = defaultdict(list)
 
-    def create(self, name: str, schema: StructType) -> None:
+    def create(self, name: str, schema: StructType | str) -> None:
         """Add an empty table, unless there is one of that name."""
-        self.tables.setdefault(name, Table(schema.toNullable()))
+        struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.tables.setdefault(name, Table(struct.toNullable()))
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make the table hold just these rows, in their layout."""

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aerosift.concurrency import for_each, side_by_side
 from aerosift.errors import BadDelivery
-from aerosift.jobs.cleaning import store_cleaning
+from aerosift.jobs.cleaning import create_output_tables, store_cleaning
 from aerosift.jobs.ledger import Run, find_runs, record_runs
 from aerosift.model import ENTITIES, SUCCEEDED
 from aerosift.plans.cleaning import Cleaning
@@ -41,6 +41,10 @@ def watch_deliveries(
     """
     spark = warehouse.spark
     FileSystem(spark, inbox).make_folder(f"{inbox}/{ANNOUNCEMENTS}")
+    create_output_tables(warehouse)
+    with warehouse.transaction() as first:
+        for entity in ENTITIES:
+            first.create(entity.raw_table, entity.raw_schema)
     announcements = (
         spark.readStream.schema(ANNOUNCEMENT_SCHEMA)
         .options(mode="FAILFAST", maxFilesPerTrigger=MAX_ANNOUNCEMENTS_PER_INCREMENT)

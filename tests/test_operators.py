@@ -114,12 +114,14 @@ def test_rows_are_numbered_without_gaps_across_partitions(spark):
     assert [number for _, _, number in numbered] == [*range(1, 101), *range(1, 901)]
 
 
-def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
+@pytest.mark.parametrize("settings", [{}, MANY_PARTITIONS])
+def test_components_of_a_long_chain_a_hub_and_a_ring(spark, settings):
     chain = random.Random(2).sample(range(1000, 2000), 300)
     groups = [chain, list(range(100)), [500, 501, 502]]
     edges = [*zip(chain, chain[1:]), *((0, leaf) for leaf in range(100))]
     edges += [(500, 501), (501, 502), (502, 500), (501, 500), (900, 900)]
-    labelled = connected_components(small_table(spark, edges, "a int, b int"))
+    with session_settings(spark, settings):
+        labelled = connected_components(small_table(spark, edges, "a int, b int"))
     found = labelled.groupBy("component").agg(F.expr("sort_array(collect_list(node)) AS nodes"))
     assert rows_of(found, "nodes") == sorted((sorted(group),) for group in groups)
 
@@ -160,7 +162,14 @@ def test_copies_of_a_table_are_compared_by_content(children):
     changed = children.withColumn("k", F.expr("if(id = 4, '', k)")).where("id != 1")
     assert rows_of(census.differing_rows(children, children)) == [(0,)]
     assert rows_of(census.differing_rows(children, changed)) == [(3,)]
-    assert rows_of(census.key_census(children, ["k"])) == [(5, 3, 2)]
+    ids = children.selectExpr("bigint(id) AS id")
+    keys = {"text": children.select("k"), "both": children, "ids": ids, "none": ids.limit(0)}
+    assert census.key_censuses(keys) == {
+        "text": (5, 2, None),
+        "both": (5, 0, None),
+        "ids": (5, 0, 1),
+        "none": (0, 0, None),
+    }
     assert census.row_counts({"a": children}, ["a", "b"]) == {"a": 5, "b": 0}
 
 
