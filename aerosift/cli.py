@@ -31,6 +31,7 @@ from aerosift.streaming.deliveries import watch_deliveries
 from aerosift.streaming.increments import POLL_SECONDS
 
 SCOPES = {"core": CORE_TABLES, "gold": GOLD_TABLES, "all": (*CORE_TABLES, *GOLD_TABLES)}
+MIGRATIONS = {"core": migration.migrate_core_tables, "gold": migration.migrate_gold_tables}
 SHOWN_ROWS = 100
 
 log = logging.getLogger(__name__)
@@ -127,8 +128,7 @@ def _export(warehouse: Warehouse, options: Namespace) -> None:
 def _migrate(warehouse: Warehouse, options: Namespace) -> None:
     """Fill an empty replica."""
     source, replica = cleaning.current_tables(warehouse), _replica(warehouse, options)
-    job = migration.migrate_core_tables if options.scope == "core" else migration.migrate_gold_tables
-    for copy in job(source, replica, preflight=options.preflight):
+    for copy in MIGRATIONS[options.scope](source, replica, preflight=options.preflight):
         log.info("%s", copy)
 
 
@@ -174,7 +174,8 @@ def _run(warehouse: Warehouse, options: Namespace) -> None:
 def _watch(warehouse: Warehouse, options: Namespace) -> None:
     """Store and clean the deliveries that are announced in an inbox."""
     poll_seconds = None if options.once else options.every
-    watch_deliveries(options.inbox, warehouse.snapshot(), warehouse, poll_seconds).awaitTermination()
+    query = watch_deliveries(options.inbox, warehouse.snapshot(), warehouse, poll_seconds)
+    query.awaitTermination()
 
 
 def _show(warehouse: Warehouse, options: Namespace) -> None:
@@ -187,6 +188,12 @@ def _show(warehouse: Warehouse, options: Namespace) -> None:
         print(name, *stored.folders(name), sep="\n    ")
 
 
+def _unused(warehouse: Warehouse, options: Namespace) -> None:
+    """List the data folders that can be deleted once no job and no reader is running."""
+    for folder in warehouse.unused_folders():
+        print(folder)
+
+
 def _replica(warehouse: Warehouse, options: Namespace) -> Warehouse:
     return Warehouse(warehouse.spark, options.replica)
 
@@ -234,13 +241,14 @@ def _parser() -> ArgumentParser:
     )
     watch = command(_watch, "inbox", once="process what has been announced, and end")
     command(_show).add_argument("table", nargs="?")
+    command(_unused)
 
     for loading in (csv, workbooks, run):
         loading.add_argument("--batch-size", type=int, default=ingestion.BATCH_SIZE)
     for dated in (profile, validate):
         dated.add_argument("--today", type=date.fromisoformat, default=utc_now().date())
     validate.add_argument("--expected-counts", help="a CSV of table_name, run_id, expected_count")
-    migrate.add_argument("--scope", choices=["core", "gold"], required=True)
+    migrate.add_argument("--scope", choices=MIGRATIONS, required=True)
     synchronise.add_argument("--scope", choices=SCOPES, default="all")
     run.add_argument("--replica", help="the folder of the replica; without it nothing is synced")
     run.add_argument("--every", type=float, metavar="SECONDS", help="keep polling the source")

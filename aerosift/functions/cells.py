@@ -27,7 +27,8 @@ WHITE_SPACE = "".join(
 # A number: digits with an optional sign, decimal point and exponent, below this magnitude.
 NUMBER_PATTERN = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 NUMBER_LIMIT = 1e9
-_SHORT_NUMBER_PATTERN = r"-?[0-9]{1,8}+(?:\.[0-9]*+)?"
+# Nearly all numbers look like this, and so are within the limit without being measured.
+_SHORT_NUMBER = r"-?[0-9]{1,8}+(?:\.[0-9]*+)?"
 
 # A time: yyyy-MM-dd, yyyy/MM/dd or MM/dd/yyyy in the years 1678 to 2261, then optionally a clock.
 _YEAR = r"(?:2[01]\d\d|1[7-9]\d\d|16[89]\d|167[89]|22[0-5]\d|226[01])"
@@ -75,12 +76,10 @@ def as_number(column: str) -> Column:
 def as_decimal(column: str, decimal_type: str = MONEY) -> Column:
     """The cell as an exact number, rounded half away from zero to the scale of the type."""
     cell = quoted(column)
-    # Most numbers are plainly within the limit. Rescaling 1e-999999999 would take a billion digits.
-    return F.expr(
-        f"""try_cast(CASE WHEN {matches(column, _SHORT_NUMBER_PATTERN)} THEN {cell}
-                          WHEN {_is_number(column)}
-                          THEN if(try_cast({cell} AS double) = 0, '0', {cell}) END AS {decimal_type})"""
-    )
+    # Rescaling a zero such as 1e-999999999 would build a billion digits.
+    tamed = f"if(try_cast({cell} AS double) = 0, '0', {cell})"
+    unusual = f"CASE WHEN {_is_number(column)} THEN {tamed} END"
+    return F.expr(f"if({matches(column, _SHORT_NUMBER)}, {cell}, {unusual})").try_cast(decimal_type)
 
 
 def as_time(column: str) -> Column:
@@ -102,6 +101,12 @@ def pick_cells(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.select(*(stripped(column).alias(column) for column in columns))
 
 
+def nan_to_null(rows: DataFrame) -> DataFrame:
+    """Spell every missing number as null, for destinations that have no NaN."""
+    floating = [name for name, kind in rows.dtypes if kind in ("float", "double")]
+    return rows.withColumns({name: F.when(~F.isnan(name), F.col(name)) for name in floating})
+
+
 def carrier_prefix(column: str = "flight_id") -> Column:
     """The first two characters of a flight id, which name its carrier."""
     return F.substring(column, 1, 2)

@@ -94,7 +94,7 @@ def add_anomaly_columns(warehouse: Warehouse) -> list[str]:
 
 
 def append_new_flights(warehouse: Warehouse, flights: DataFrame) -> None:
-    """Load the flights that the stored dimension does not have yet. Stored rows stay as they are."""
+    """Load the flights that the stored dimension lacks. Stored rows stay as they are."""
     with warehouse.transaction() as transaction:
         unknown = flights.join(transaction["dim_flights"], "flight_id", "left_anti")
         transaction.append("dim_flights", unknown)

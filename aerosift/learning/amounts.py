@@ -28,13 +28,12 @@ class Effect(NamedTuple):
     prior_payments: float
 
 
-# Airlines fly different routes, so these two are fitted twice to tell their effects apart.
+# From coarse to fine, so that a rare route starts from the fares of flights as long as its own.
 EFFECTS = (
     Effect((), 0),
     Effect(("half_hours",), 2),
     Effect(("airline",), 2),
     Effect(("source", "destination"), 2),
-    Effect(("airline",), 10),
     Effect(("airline", "source", "destination"), 20),
 )
 _FEATURES = ("airline", "source", "destination", "half_hours")
@@ -44,7 +43,7 @@ _LOG_UNIT = 1e6
 
 
 class AmountPredictions(NamedTuple):
-    """``scores`` has ``holdout_rows`` and the mean absolute ``model_error`` and ``baseline_error``."""
+    """``scores`` has ``holdout_rows``, and the mean absolute errors of model and baseline."""
 
     rows: DataFrame
     scores: Row
@@ -117,7 +116,7 @@ def _with_fares(profiles: DataFrame) -> DataFrame:
     for columns, prior in EFFECTS:
         step = f"try_divide(sum(log_total - fares * log_fare), sum(fares) + {prior}D)"
         steps = fitted.groupBy(*columns).agg(F.expr(f"coalesce(bigint({step}), 0) AS step"))
-        stepped = lookup(fitted, steps, columns, match_nulls=True) if columns else attach(fitted, steps)
+        stepped = attach(fitted, steps, columns, match_nulls=True)
         fitted = materialize(stepped.withColumn("log_fare", F.expr("log_fare + step")).drop("step"))
     return fitted.selectExpr(*_FEATURES, f"round(exp(log_fare / {_LOG_UNIT}D), 2) AS fare")
 

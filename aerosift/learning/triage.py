@@ -74,7 +74,8 @@ def suggest_decisions(quarantine: DataFrame, holdout_from: datetime) -> Triage:
         "avg(int(suggested_decision = review_decision)) AS model_accuracy",
         "avg(int(baseline_decision = review_decision)) AS baseline_accuracy",
     )
-    return Triage(suggested, rules.withColumn("trait", F.expr(nth(TRAITS, "trait"))), scores.first())
+    readable_rules = rules.withColumn("trait", F.expr(nth(TRAITS, "trait")))
+    return Triage(suggested, readable_rules, scores.first())
 
 
 def _majorities(votes: DataFrame, *by: str) -> DataFrame:
@@ -111,15 +112,11 @@ def _apply_rules(records: DataFrame, rules: DataFrame, votes: DataFrame) -> Data
         rules.select("issue_category", "trait").distinct(), "issue_category"
     )
     verdict = "struct(decision, confidence)"
+    usual = categories.selectExpr("issue_category", "trait", f"{verdict} AS usual")
+    ruled = rules.selectExpr("issue_category", "value", f"{verdict} AS ruled")
     rows = attach(records, everywhere.selectExpr(f"{verdict} AS overall"))
-    rows = lookup(
-        rows, categories.selectExpr("issue_category", "trait", f"{verdict} AS usual"), ["issue_category"]
-    )
-    rows = lookup(
-        rows.withColumn("value", F.get("traits", "trait")),
-        rules.selectExpr("issue_category", "value", f"{verdict} AS ruled"),
-        ["issue_category", "value"],
-    )
+    rows = lookup(rows, usual, ["issue_category"]).withColumn("value", F.get("traits", "trait"))
+    rows = lookup(rows, ruled, ["issue_category", "value"])
     return rows.selectExpr(
         "quarantine_id",
         "row_role",

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple, TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aerosift.functions.literals import literal, quoted
 from aerosift.functions.payloads import content_key
 from aerosift.operators.joins import key_counts, union_all
-from aerosift.sources.tables import small_table
 
 Label = TypeVar("Label")
 
@@ -34,7 +33,7 @@ def row_counts(tables: Mapping[str, DataFrame], names: Iterable[str]) -> dict[st
 
 
 class KeyCensus(NamedTuple):
-    """``duplicate_keys`` are on several rows. ``least_id`` is known only for a bigint key."""
+    """``duplicate_keys`` are on several rows; neighbouring bigint ids may count as one of them."""
 
     row_count: int = 0
     duplicate_keys: int = 0
@@ -42,26 +41,38 @@ class KeyCensus(NamedTuple):
 
 
 def key_censuses(keys: Mapping[Label, DataFrame]) -> dict[Label, KeyCensus]:
-    """Count the repeats in several frames, each of which has only key columns, in one shuffle."""
-
-    def uniform(rows: DataFrame) -> str:
-        kinds = [kind for _, kind in rows.dtypes]
-        if kinds in (["bigint"], ["string"]):
-            return f"{quoted(rows.columns[0])} AS {kinds[0]}_key"
-        return "to_json(struct(*)) AS string_key"
-
-    labels = list(keys)
-    numbered = [rows.selectExpr(f"{n} AS slot", uniform(rows)) for n, rows in enumerate(keys.values())]
-    layout = small_table(numbered[0].sparkSession, [], "slot int, bigint_key long, string_key string")
-    censuses = (
-        union_all([layout, *numbered])
-        .groupBy(*layout.columns)
-        .count()
-        .groupBy("slot")
-        .agg(F.sum("count"), F.expr("count_if(count > 1)"), F.min("bigint_key"))
+    """Look for repeats in several frames, each of which has only key columns, in one shuffle.
+
+    Ids come in runs, so they travel as the bits of 64-bit words and not one by one.
+    """
+
+    def uniform(slot: int, rows: DataFrame) -> DataFrame:
+        key, kinds = quoted(rows.columns[0]), [kind for _, kind in rows.dtypes]
+        if kinds == ["bigint"]:
+            return rows.selectExpr(f"{slot} AS slot", "string(NULL) AS text", f"{key} AS id")
+        text = key if kinds == ["string"] else "to_json(struct(*))"
+        return rows.selectExpr(f"{slot} AS slot", f"{text} AS text", "bigint(NULL) AS id")
+
+    words = (
+        union_all(uniform(slot, rows) for slot, rows in enumerate(keys.values()))
+        .groupBy("slot", "text", word_of("id"))
+        .agg(F.expr("count(*) AS size"), distinct_in_word("id").alias("ids"), F.expr("min(id) id"))
     )
-    found = {labels[slot]: KeyCensus(*figures) for slot, *figures in censuses.collect()}
-    return {label: found.get(label, KeyCensus()) for label in labels}
+    censuses = words.groupBy("slot").agg(
+        F.sum("size"), F.expr("count_if(size > greatest(ids, 1))"), F.min("id")
+    )
+    found = {slot: KeyCensus(*figures) for slot, *figures in censuses.collect()}
+    return {label: found.get(slot, KeyCensus()) for slot, label in enumerate(keys)}
+
+
+def word_of(column: str) -> Column:
+    """The group of 64 consecutive integers that a bigint belongs to."""
+    return F.shiftright(column, 6)
+
+
+def distinct_in_word(column: str) -> Column:
+    """An aggregate for groups within one ``word_of``: their distinct values, counted as bits."""
+    return F.expr(f"bit_count(bit_or(shiftleft(1L, int({quoted(column)} & 63))))")
 
 
 def differing_rows(left: DataFrame, right: DataFrame) -> DataFrame:

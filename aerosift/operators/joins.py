@@ -87,13 +87,15 @@ def coverage(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     )
 
 
-def attach(rows: DataFrame, statistics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def attach(
+    rows: DataFrame, statistics: DataFrame, by: Sequence[str] = (), *, match_nulls: bool = False
+) -> DataFrame:
     """Give each row the statistics of its group, or of the whole table if ``by`` is empty.
 
     Whole-table statistics are one row, which arrives as a scalar subquery and needs no join.
     """
     if by:
-        return lookup(rows, statistics, by)
+        return lookup(rows, statistics, by, match_nulls=match_nulls)
     packed = rows.withColumn("_statistics", statistics.selectExpr("struct(*)").scalar())
     return packed.selectExpr("* EXCEPT (_statistics)", "_statistics.*")
 

@@ -79,15 +79,15 @@ class PaymentCleaner(Cleaner):
 
     def accepted(self) -> DataFrame:
         if not self.options.fill_payments:
-            passed = self.verdicts().where("issue_category IS NULL")
-            return passed.selectExpr(*self._lineage(), "payment_key AS payment_id", "booking_id")
+            ids = ("payment_key AS payment_id", "booking_id")
+            return self._judged().where("issue_category IS NULL").selectExpr(*self._lineage(), *ids)
         self.prepare()
-        passed = self._with_fills(self.verdicts().where("issue_category IS NULL"))
+        passed = self._with_fills(self._judged().where("issue_category IS NULL"))
         return passed.selectExpr(*self._lineage(), *self.columns)
 
     def verdicts(self) -> DataFrame:
-        flagged = flag_repeats(self._keyed, self.keys, "row_id", self._repeated_keys)
-        return apply_rules(flagged, self.rules)
+        has_gap = "payment_id IS NULL OR payment_method IS NULL OR stated_amount IS NULL"
+        return self._judged().where(f"issue_category IS NOT NULL OR {has_gap}")
 
     def incidents(self) -> DataFrame:
         self.prepare()
@@ -98,6 +98,10 @@ class PaymentCleaner(Cleaner):
         gaps = self._keyed.where("stated_amount IS NULL")
         return self._with_fills(gaps).select("row_id", "estimate", "level")
 
+    def _judged(self) -> DataFrame:
+        flagged = flag_repeats(self._keyed, self.keys, "row_id", self._repeated_keys)
+        return apply_rules(flagged, self.rules)
+
     def _with_fills(self, rows: DataFrame) -> DataFrame:
         by_booking, defaults = self._fills
         filled = attach(lookup(rows, by_booking, self._bookings.keys), defaults, self.options.scope)

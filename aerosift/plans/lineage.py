@@ -9,7 +9,7 @@ from aerosift.functions.cells import as_number, as_time, strip_cells
 from aerosift.functions.literals import literal, nth
 from aerosift.functions.payloads import json_payload, record_hash
 from aerosift.model import COMPLETED_WITH_ERRORS, ENTITIES, FIRST_DATA_LINE, SUCCEEDED, Entity
-from aerosift.operators.census import per_table
+from aerosift.operators.census import distinct_in_word, per_table, word_of
 from aerosift.operators.joins import attach, flag_members, union_all
 from aerosift.operators.numbering import number_rows
 from aerosift.sources.tables import Tables
@@ -73,8 +73,8 @@ def batch_manifest(raw: Tables) -> DataFrame:
         for position, entity in enumerate(ENTITIES)
     )
     # Distinct line numbers are counted as bits, 64 to a word, so that only words are shuffled.
-    words = lines.groupBy(*batch, F.expr("shiftright(source_row_num, 6) AS word")).agg(
-        F.expr("bit_or(shiftleft(1L, int(source_row_num & 63))) AS present"),
+    words = lines.groupBy(*batch, word_of("source_row_num")).agg(
+        distinct_in_word("source_row_num").alias("present"),
         F.expr("min(source_row_num) AS first_line"),
         F.expr("max(source_row_num) AS last_line"),
         F.expr("count(*) AS row_count"),
@@ -84,7 +84,7 @@ def batch_manifest(raw: Tables) -> DataFrame:
         F.expr("min(first_line) AS source_row_start"),
         F.expr("max(last_line) AS source_row_end"),
         F.expr("sum(row_count) AS row_count"),
-        F.expr("max(last_line) - min(first_line) + 1 - sum(bit_count(present)) AS missing_rows"),
+        F.expr("max(last_line) - min(first_line) + 1 - sum(present) AS missing_rows"),
         F.expr("min(started_at) AS started_at"),
     )
     load_order = ("sheet", "source_row_start", "batch_id")

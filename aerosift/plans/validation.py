@@ -39,7 +39,11 @@ PASS, WARNING, FAIL = "PASS", "WARNING", "FAIL"
 # The business columns that the checks look at.
 CHECKED_COLUMNS = {
     "clean_flights": CLEAN_INPUTS["clean_flights"],
-    "clean_bookings": (*CLEAN_INPUTS["clean_bookings"], "passport_number", "emergency_contact_phone"),
+    "clean_bookings": (
+        *CLEAN_INPUTS["clean_bookings"],
+        "passport_number",
+        "emergency_contact_phone",
+    ),
     "clean_passengers": (*CLEAN_INPUTS["clean_passengers"], "email", "phone", "aadhaar_id"),
     "clean_payments": ("payment_id", "booking_id", "amount"),
 }
@@ -91,8 +95,8 @@ def findings(tables: Tables, today: date, expected_counts: DataFrame | None = No
             f"if(total > 0 OR label IS NULL, label, '{PASS}') AS severity",
         )
     )
-    doubtful = """CASE check_name WHEN 'airport_reference_available' THEN check_value = 0
-                  ELSE check_name IN ('ambiguous_prefixes', 'untraceable') AND check_value > 0 END"""
+    doubtful = """check_name = 'airport_reference_available' AND check_value = 0
+                  OR check_name IN ('ambiguous_prefixes', 'untraceable') AND check_value > 0"""
     overall = checks.selectExpr(
         "'overall' AS section",
         "'status' AS check_name",
@@ -289,7 +293,8 @@ def with_every_entity(rows: DataFrame) -> DataFrame:
 
 
 def _raw_count_probe(tables: Tables, expected: DataFrame | None) -> Probe:
-    failed = counts_gate(tables, expected).where(f"status = '{FAIL}' AND run_status = '{SUCCEEDED}'")
+    gate = counts_gate(tables, expected)
+    failed = gate.where(f"status = '{FAIL}' AND run_status = '{SUCCEEDED}'")
     checks = (Check(e.raw_table, f"table_name = '{e.raw_table}'", label=FAIL) for e in ENTITIES)
     return Probe(failed, *checks)
 

@@ -2,7 +2,8 @@ WITH counts AS (
     SELECT
         (SELECT count(flight_id) FROM (
             SELECT flight_id FROM flight_rows GROUP BY ALL HAVING count(*) > 1)) AS duplicate_ids,
-        count(DISTINCT flight_id) FILTER (NOT regexp_full_match(flight_id, '[A-Za-z0-9]+')) AS malformed_ids,
+        count(DISTINCT flight_id) FILTER (NOT regexp_full_match(flight_id, '[A-Za-z0-9]+'))
+            AS malformed_ids,
         (SELECT count(prefix) FROM (
             SELECT flight_id[:2] AS prefix FROM flight_rows
             GROUP BY ALL HAVING count(DISTINCT sent.airline) > 1)) AS ambiguous_prefixes,

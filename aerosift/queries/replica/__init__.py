@@ -109,7 +109,8 @@ def migrate_gold_tables(spark: SparkSession, folder: str) -> DataFrame:
     create_missing_tables(store, target, GOLD_TABLES)
     copies = migration.migrate_gold_tables(overlay(clean, store), target)
     copied = target.snapshot()
-    sizes = small_table(spark, [copy[:2] for copy in copies], "table_name string, source_count long")
+    sent = [(copy.table_name, copy.source_count) for copy in copies]
+    sizes = small_table(spark, sent, "table_name string, source_count bigint")
     differences = per_table({name: differing_rows(store[name], copied[name]) for name in GOLD_KEYS})
     is_exact = "source_count = row_count AND duplicate_keys = 0 AND differing_rows = 0"
     return (

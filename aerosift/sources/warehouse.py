@@ -95,6 +95,14 @@ class Warehouse:
         with self.transaction() as transaction:
             transaction.replace_all(tables)
 
+    def unused_folders(self) -> list[str]:
+        """The data folders of earlier commits and of stopped or running jobs. None is removed."""
+        current = self.snapshot()
+        used = {folder for name in current for folder in current.folders(name)}
+        tables = (entry.path for entry in self.files.entries(self.location) if entry.is_folder)
+        found = (entry.path for table in tables for entry in self.files.entries(table))
+        return [folder for folder in found if folder not in used]
+
     def commit(self, base: Snapshot, changed: Snapshot) -> None:
         """Apply the difference between two states, unless somebody changed those tables first."""
         tables = _changes(base.tables, changed.tables)
@@ -146,7 +154,7 @@ class Snapshot(Mapping[str, DataFrame]):
         return len(self.tables)
 
     def folders(self, name: str) -> list[str]:
-        """Where the table's files are. Folders that no table names here belong to the past."""
+        """Where the table's files are."""
         return [self._path(part) for part in self.tables[name].parts]
 
     def read(self, schema: StructType, parts: Sequence[Part]) -> DataFrame:
@@ -242,8 +250,14 @@ class Transaction(Snapshot):
 
     def commit(self) -> None:
         """Make the changes so far visible. The transaction can go on afterwards."""
-        self._written.clear()
-        self.warehouse.commit(self._base, self)
+        try:
+            self.warehouse.commit(self._base, self)
+        except ConcurrentWrite:
+            self.roll_back()
+            raise
+        finally:
+            # After any other error the commit may have happened, so its folders must stay.
+            self._written.clear()
         self._base = Snapshot(self.warehouse, self.version, self.tables, self.progress)
 
     def roll_back(self, *names: str) -> None:

@@ -41,7 +41,7 @@ def keep_payment_states(
 
     def fold(transaction: Transaction, increment: DataFrame) -> None:
         arrived = increment.where("payment_key IS NOT NULL")
-        journal = transaction.get(PAYMENT_JOURNAL, arrived.limit(0))
+        journal = transaction.get(PAYMENT_JOURNAL, arrived.where("false"))
         entries = transaction.append(PAYMENT_JOURNAL, _journal_entries(arrived, journal))
         paid = entries.selectExpr(
             "booking_id",
@@ -49,10 +49,9 @@ def keep_payment_states(
             "if(amount IS NULL, sign, 0) AS unreadable_amounts",
             "if(sign < 0, -amount, amount) AS received_total",
         )
-        booked = increment.where("payment_key IS NULL").selectExpr("booking_id", "1 AS booking_rows")
-        sums = add_up(
-            with_stored(union_all([booked, paid]), transaction, PAYMENT_STATES), ["booking_id"]
-        )
+        bookings = increment.where("payment_key IS NULL")
+        changes = union_all([bookings.selectExpr("booking_id", "1 AS booking_rows"), paid])
+        sums = add_up(with_stored(changes, transaction, PAYMENT_STATES), ["booking_id"])
         states = sums.where("booking_rows > 0 OR payment_count > 0").selectExpr(
             "* EXCEPT (received_total)",
             f"CAST(received_total AS {MONEY_TOTAL}) AS received_total",

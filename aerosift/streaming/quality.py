@@ -8,11 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aerosift.functions.cells import as_date, strip_cells
 from aerosift.plans.validation import UNEXPECTED_STATUS
+from aerosift.session import session_settings
 from aerosift.sources.warehouse import Warehouse
 from aerosift.streaming.increments import POLL_SECONDS, start
 
 WEEKLY_QUALITY = "weekly_booking_quality"
 LATE_AFTER_DAYS = 60
+STATE_PARTITIONS = 4
 
 
 def weekly_quality(raw_bookings: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
@@ -42,4 +44,6 @@ def monitor_quality(
         warehouse.publish({WEEKLY_QUALITY: weeks})
 
     writer = weekly_quality(raw_bookings).writeStream.outputMode("complete").foreachBatch(publish)
-    return start(writer, warehouse, WEEKLY_QUALITY, poll_seconds)
+    # A stream copies this setting when it starts, and writes a state file per partition and batch.
+    with session_settings(warehouse.spark, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}):
+        return start(writer, warehouse, WEEKLY_QUALITY, poll_seconds)

@@ -49,7 +49,7 @@ def replay_rows(
             if storage.exists(pending):
                 storage.move(pending, arrived)
             else:
-                raw[entity.raw_table].limit(0).write.parquet(arrived)
+                raw[entity.raw_table].where("false").write.parquet(arrived)
         drain(*streams).awaitTermination()
 
 

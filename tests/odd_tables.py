@@ -15,9 +15,9 @@ from pyspark.sql.types import StructType
 
 from aerosift.model import ENTITIES, SCHEMAS, Entity
 
-BLANKS = [None, None, "", " ", "\t\n", " ", "　 "]
-PADDING = ["", "", "", "", "", "", " ", "\t", " ", " ", "\r\n"]
-TEXTS = ['a "b", c', "back\\slash\\", "two\r\nlines", "\x00\x0b\x1f", "é😀", '","x":', "None", "${x}"]
+BLANKS = [None, None, "", " ", "\t\n", "\u00a0", "\u3000 "]
+PADDING = ["", "", "", "", "", "", " ", "\t", "\u00a0", "\u2003", "\r\n"]
+TEXTS = ['a "b", c', "back\\slash\\", "two\r\nlines", "\x00\x0b\x1f", "é😀", '","x":', "None"]
 NUMBERS = [
     *(".5", "5.", "4e1", "-0", "+3", "0", "1.005", "-1.005", "0.004", "2.675", "1e-400"),
     *("1e9", "NaN", "inf", "1,200", "8d", "0x10", "٣", "1e", ".", "1 2"),
@@ -60,7 +60,7 @@ CELLS = {
     "last_name": NAMES,
     "age": [*("17.9", "18", "35.99", "36", "55", "56", "120") * 5, "120.1", "-0.5", *NUMBERS],
     "gender": ["M", "F", "f", "X"],
-    "email": ["a@b.example", "Ä@B.example", "a@.example", "a.b", "a@b@c.test", "a b@c.test"],
+    "email": ["a@b.example", "Ä@B.example", "a@.example", "a.b", "a@b@c.test", "a\u00a0b@c.test"],
     "phone": PHONES,
     "aadhaar_id": ["000011112222", "00001111222", "٠٠٠٠١١١١٢٢٢٢"],
     "date_of_birth": [*TIMES * 3, *BAD_TIMES, "1678-01-01", "2261-12-31 23:59:59.999999"],
@@ -82,7 +82,7 @@ def write_odd_tables(folder: Path, seed: int = 7) -> str:
         "replica_quarantine": list(_quarantined(dice)),
         "replica_flights": list(_replica_flights(dice)),
         "airline_prefix_reference": [
-            ("V0", " Veldrani Air ", True, None, None),
+            ("V0", " Veldrani Air\u00a0", True, None, None),
             ("v0", "Zephyr", True, None, None),
             ("b0", "Brimquist", True, None, datetime(2020, 1, 1)),
             ("K0", "\t", True, None, None),

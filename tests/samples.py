@@ -39,7 +39,11 @@ def small_delivery() -> dict[str, list[dict]]:
         "flights": [flight("V01"), flight("V02", airline="Kestavo Wings"), flight("V01")],
         "bookings": [booking("B1"), booking("B2", passport_number="zq1"), booking("B3"), {}],
         "passengers": [passenger("P1"), passenger("P2", age="old")],
-        "payments": [payment("T1", "B1", "100"), payment("T2", "B1", "50"), payment("T3", "B2", "")],
+        "payments": [
+            payment("T1", "B1", "100"),
+            payment("T2", "B1", "50"),
+            payment("T3", "B2", ""),
+        ],
     }
 
 
@@ -68,7 +72,9 @@ def sheet_rows(sheets: Mapping[str, Sequence[Mapping]]) -> dict[str, str]:
     }
 
 
-def write_workbook(path: Path, sheets: Mapping[str, str], strings: str = "", styles: str = "") -> str:
+def write_workbook(
+    path: Path, sheets: Mapping[str, str], strings: str = "", styles: str = ""
+) -> str:
     """An .xlsx file from the XML of each sheet's rows."""
     titles = "".join(f'<sheet name="{name}" r:id="r{n}"/>' for n, name in enumerate(sheets))
     links = "".join(f'<Relationship Id="r{n}" Target="s{n}.xml"/>' for n in range(len(sheets)))

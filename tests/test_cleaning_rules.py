@@ -32,7 +32,7 @@ def test_flight_rules_apply_in_order_and_a_rejected_first_row_still_blocks(spark
         {"airline_prefix": "V0", "airline_name": " Listed Air ", "active": True},
         {"airline_prefix": "K0", "airline_name": "Gone Air", "active": False},
     )
-    cleaning = Cleaning({**raw_tables(spark, flights=flights), "airline_prefix_reference": prefixes})
+    cleaning = Cleaning(raw_tables(spark, flights=flights) | {"airline_prefix_reference": prefixes})
 
     assert rejections(cleaning.flights) == {
         1: "invalid_critical_identifier",

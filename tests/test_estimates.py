@@ -25,8 +25,8 @@ def assert_close_to_distinct_counts(estimated, values):
 
 def test_column_cardinalities(spark, larger_folder):
     values = defaultdict(list)
-    cells = select(larger_folder, "'raw_' || entity_name, column_name, run_id, stripped", "raw_cells")
-    for table, column, run_id, value in cells:
+    columns = "'raw_' || entity_name, column_name, run_id, stripped"
+    for table, column, run_id, value in select(larger_folder, columns, "raw_cells"):
         for run in (run_id, None):
             values[table, column, run].append(value)
     estimated = estimates.approx_column_cardinality(spark, larger_folder).collect()
@@ -80,8 +80,9 @@ def test_route_quantiles(spark, larger_folder):
 
 def test_passport_groups(spark, odd_folder):
     named = "passenger_id IS NOT NULL AND passport_number IS NOT NULL"
+    uses = select(odd_folder, "passenger_id, passport_number", "clean_bookings", named)
     groups: list[tuple[set, set]] = []
-    for who, passport in select(odd_folder, "passenger_id, passport_number", "clean_bookings", named):
+    for who, passport in uses:
         linked = [group for group in groups if who in group[0] or passport in group[1]]
         groups = [group for group in groups if group not in linked]
         people, passports = zip(({who}, {passport}), *linked)

@@ -16,8 +16,9 @@ from aerosift.functions import cells
 from aerosift.functions.literals import literal, quoted
 from aerosift.functions.payloads import content_key, json_payload, record_hash
 from aerosift.functions.ratios import hundredths, percentage, ratio_or_zero
+from aerosift.session import session_settings
 from aerosift.sources.tables import small_table
-from tests.support import as_dict, rows_of, session_settings
+from tests.support import as_dict, rows_of
 
 AWKWARD_TEXT = st.text(st.sampled_from('"\\,:{}[]abu0BF$\' \n\x00\x0b\x1f\x7f\xa0é😀'), max_size=9)
 

@@ -18,15 +18,16 @@ from aerosift.operators.components import connected_components
 from aerosift.operators.numbering import number_rows
 from aerosift.operators.sketches import frequent_values
 from aerosift.operators.tally import Check, Probe, tally
+from aerosift.session import session_settings
 from aerosift.sources.tables import small_table
-from tests.support import as_dict, rows_of, session_settings
+from tests.support import as_dict, rows_of
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 @pytest.fixture
 def children(spark):
-    return small_table(spark, [(1, "a"), (2, "a"), (3, "b"), (4, None), (5, None)], "id int, k string")
+    return small_table(spark, list(enumerate(["a", "a", "b", None, None], 1)), "id int, k string")
 
 
 @pytest.fixture
@@ -61,6 +62,12 @@ def test_the_first_record_wins_and_null_is_no_key(children):
     assert rows_of(dedup.duplicate_members(children, ["k"]), "id") == [(1,), (2,), (4,), (5,)]
 
 
+def test_keys_ignore_case_and_accents_if_their_column_is_collated_so(spark):
+    names = small_table(spark, [(1, "Aéro"), (2, "AERO"), (3, "Aero2")], "id int, name string")
+    collated = names.withColumn("name", F.collate("name", "UNICODE_CI_AI"))
+    assert rows_of(dedup.flag_repeats(collated, ["name"], "id").where("is_repeat"), "id") == [(2,)]
+
+
 def test_ties_for_the_last_place_go_by_name(spark):
     scores = small_table(spark, [("b", 1), ("c", 2), ("a", 1)], "name string, score bigint")
     assert rows_of(dedup.ranked_top(scores, "score", "name", 2)) == [(1, "c", 2), (2, "a", 1)]

@@ -12,9 +12,10 @@ from aerosift.operators.dedup import flag_repeats
 from aerosift.operators.joins import lookup
 from aerosift.plans.cleaning import Cleaning
 from aerosift.queries.gold import dim_passengers
+from aerosift.session import session_settings
 from aerosift.sources.scratch import lookup_table, materialize, scratch_folder
 from aerosift.sources.tables import TableFolder
-from tests.support import executed_plan, session_settings
+from tests.support import executed_plan
 
 # Nothing is small enough to broadcast, and a few kilobytes make a large partition.
 AS_IF_HUGE = {

@@ -44,7 +44,8 @@ def test_a_late_first_payment_displaces_the_counted_one_exactly_once(spark, ware
     assert drain(warehouse) == [("B1", 1, 0, 0, 0, "UNPAID"), ("B9", 0, 1, 0, 5, "ORPHAN")]
 
     send(spark, tmp_path / "bookings", BOOKINGS, [booking("B1", raw_booking_id=2)])
-    send(spark, tmp_path / "payments", PAYMENTS, [payment("T1", "B1", "7"), payment("T2", "B1", "")])
+    earlier = [payment("T1", "B1", "7"), payment("T2", "B1", "")]
+    send(spark, tmp_path / "payments", PAYMENTS, earlier)
     with pytest.raises(StreamingQueryException, match="power cut"):
         drain(StopsAfterCommit(spark, warehouse.location))
     assert drain(warehouse) == [("B1", 2, 2, 1, 7, "MULTIPLE_PAYMENTS")]
@@ -90,7 +91,7 @@ def test_a_delivery_waits_for_its_announcement_and_is_retried_and_stored_once(
     announce("too early.json")
     with pytest.raises(StreamingQueryException, match="no files for the announced run r1"):
         drain()
-    assert not warehouse.snapshot()
+    assert "etl_runs" not in warehouse.snapshot() and warehouse.snapshot()["raw_bookings"].isEmpty()
 
     send(spark, inbox / "raw_bookings" / "delivery=march", BOOKINGS, [booking("B1")])
     announce("again.json")

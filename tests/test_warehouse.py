@@ -24,6 +24,7 @@ def test_tables_appear_together_and_old_snapshots_stay_readable(warehouse, rows)
 
     assert sorted(warehouse.snapshot()) == ["a", "b"]
     assert rows_of(before["a"]) == [("r", 1)]
+    assert warehouse.unused_folders() == before.folders("a")
     with pytest.raises(MissingTable):
         before["b"]
 
