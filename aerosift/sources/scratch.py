@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -11,7 +12,7 @@ from aerosift.errors import Refused
 from aerosift.sources.files import FileSystem, without_globs
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-BROADCAST_LIMIT = 32 * 1024 * 1024
+BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -20,17 +21,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def lookup_table(rows: DataFrame, broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
+def lookup_table(rows: DataFrame) -> DataFrame:
     """``materialize`` one side of a join, and have it broadcast if it turns out to be small.
 
     Spark only guesses the size of a computed table, and would shuffle the other side before it
-    finds out. Here the size is measured, as JSON text, while the rows are written. Beyond the
-    limit the join is an ordinary shuffled one. Pass the result straight to a join.
+    finds out. Here the size is measured while the rows are written, and held against the
+    session's own broadcast threshold. Beyond that, the join is an ordinary shuffled one.
     """
     measured = Observation()
-    size = F.expr("sum(octet_length(to_json(struct(*)))) AS size")
-    table = materialize(rows.observe(measured, size))
-    return F.broadcast(table) if (measured.get["size"] or 0) <= broadcast_limit else table
+    row_bytes = f"octet_length(string(struct(*))) + {8 * len(rows.columns)}"
+    table = materialize(rows.observe(measured, F.expr(f"coalesce(sum({row_bytes}), 0) AS size")))
+    is_small = measured.get["size"] <= _broadcast_threshold(rows.sparkSession)
+    return F.broadcast(table) if is_small else table
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
@@ -46,6 +48,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return FileSystem(spark, shared).new_temporary_folder(shared, label)
 
 
+def _broadcast_threshold(spark: SparkSession) -> int:
+    setting = spark.conf.get(BROADCAST_SETTING).lower()
+    number, unit = re.search(r"(-?\d+)([kmgt]?)", setting).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t"].index(unit)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """The folder in ``spark.checkpoint.dir``. Only a one-machine session may go without."""
     context = spark.sparkContext

@@ -57,13 +57,12 @@ def test_a_hot_booking_is_split_and_reduced_before_its_versions_meet(spark, hot_
     assert "row_number(), 1, Partial" in executed_plan(seats)
 
 
-def test_only_a_table_measured_to_be_small_is_broadcast(spark, hot_rows):
-    keys = spark.range(1000).selectExpr("id AS key")
-    with session_settings(spark, AS_IF_HUGE):
-        small = executed_plan(lookup(hot_rows, lookup_table(keys), ["key"]))
-        large = executed_plan(lookup(hot_rows, lookup_table(keys, broadcast_limit=1000), ["key"]))
-    assert "BroadcastHashJoin" in small
-    assert "BroadcastHashJoin" not in large
+@pytest.mark.parametrize(("threshold", "broadcasts"), [("1MB", True), ("8k", False), ("-1", False)])
+def test_only_a_table_measured_to_be_small_is_broadcast(spark, hot_rows, threshold, broadcasts):
+    few_of_many = spark.range(10_000_000).where("id < 1000").selectExpr("id AS key")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        plan = executed_plan(lookup(hot_rows, lookup_table(few_of_many), ["key"]))
+    assert ("BroadcastHashJoin" in plan) == broadcasts
 
 
 def test_the_passenger_dimension_does_not_even_read_personal_data(spark, odd_folder):
