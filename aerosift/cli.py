@@ -9,8 +9,9 @@ import logging
 import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from aerosift.errors import AerosiftError, BadDelivery, CheckFailed, Refused
@@ -18,6 +19,7 @@ from aerosift.jobs import cleaning, export, ingestion, migration, sync
 from aerosift.jobs.end_to_end import EndToEnd
 from aerosift.jobs.gold import rebuild_gold_layer
 from aerosift.jobs.profiling import profile_raw_layer
+from aerosift.jobs.suggestions import store_suggestions
 from aerosift.jobs.validation import overall_status, validate_clean_layer
 from aerosift.model import REFERENCE_TABLES
 from aerosift.plans import reports
@@ -117,6 +119,11 @@ def _report(warehouse: Warehouse, options: Namespace) -> None:
         _print(stored.where(stored.visual.isin(*reports.MEASURES)).drop("label"))
 
 
+def _suggest(warehouse: Warehouse, options: Namespace) -> None:
+    """Store learned suggestions for unusable amounts and undecided quarantine records."""
+    _print(store_suggestions(cleaning.current_tables(warehouse), warehouse, options.holdout_from))
+
+
 def _export(warehouse: Warehouse, options: Namespace) -> None:
     """Export the clean data as CSV, without personal data."""
     data_sets = export.reporting_exports(cleaning.current_tables(warehouse))
@@ -172,10 +179,18 @@ def _run(warehouse: Warehouse, options: Namespace) -> None:
 
 
 def _watch(warehouse: Warehouse, options: Namespace) -> None:
-    """Store and clean the deliveries that are announced in an inbox."""
+    """Store and clean the deliveries that are announced in an inbox, and retry after failures."""
     poll_seconds = None if options.once else options.every
-    query = watch_deliveries(options.inbox, warehouse.snapshot(), warehouse, poll_seconds)
-    query.awaitTermination()
+    while True:
+        query = watch_deliveries(options.inbox, warehouse.snapshot(), warehouse, poll_seconds)
+        try:
+            query.awaitTermination()
+            return
+        except StreamingQueryException as error:
+            if options.once:
+                raise CheckFailed(f"a delivery could not be stored: {error}") from error
+            log.exception("a delivery could not be stored, and will be tried again")
+            time.sleep(max(options.every, 1))
 
 
 def _show(warehouse: Warehouse, options: Namespace) -> None:
@@ -232,6 +247,9 @@ def _parser() -> ArgumentParser:
     validate = command(_validate)
     command(_gold, strict="also refuse if some payment belongs to no booking")
     command(_report)
+    command(_suggest).add_argument(
+        "holdout_from", type=datetime.fromisoformat, help="test on decisions from this day on"
+    )
     command(_export, "folder")
     command(_create_replica, "replica")
     migrate = command(_migrate, "replica", preflight=only_check)

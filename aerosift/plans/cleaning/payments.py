@@ -86,6 +86,7 @@ class PaymentCleaner(Cleaner):
         return passed.selectExpr(*self._lineage(), *self.columns)
 
     def verdicts(self) -> DataFrame:
+        # Only rows with a gap can be corrected, so the others are spared the lookup of fills.
         has_gap = "payment_id IS NULL OR payment_method IS NULL OR stated_amount IS NULL"
         return self._judged().where(f"issue_category IS NOT NULL OR {has_gap}")
 

@@ -204,9 +204,9 @@ def daily_traffic(flights: DataFrame) -> DataFrame:
 
 
 def top_routes(rankings: Mapping[str, DataFrame], limit: int = 10) -> DataFrame:
-    """For each named table, the routes with the most rows and their share of all routed rows."""
-    routed = per_table({name: rows.select("route").dropna() for name, rows in rankings.items()})
-    routes = materialize(routed.groupBy("table_name", "route").count())
+    """For each named table of ``route`` and ``count``: the busiest routes, and their shares."""
+    routed = per_table({name: rows.select("route", "count") for name, rows in rankings.items()})
+    routes = materialize(add_up(routed.where("route IS NOT NULL"), ["table_name", "route"]))
     totals = routes.groupBy("table_name").agg(F.expr("sum(count) AS total"))
     best = top_per_key(routes, ["table_name"], [F.desc("count"), "route"], limit)
     return best.join(totals, "table_name").selectExpr(

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerosift.operators.calendar import calendar
 from aerosift.plans import reports
+from aerosift.plans.gold import with_flight
 from aerosift.plans.layers import Layers
 from aerosift.plans.reports import Between, Selection
 from aerosift.queries.gold import dim_flights
@@ -96,7 +97,9 @@ def revenue_by_age_group(spark: SparkSession, folder: str) -> DataFrame:
 def top_routes(spark: SparkSession, folder: str) -> DataFrame:
     """The ten routes with the most bookings, and the ten with the most flights."""
     star = Layers.without_amounts(spark, folder)
-    return reports.top_routes({"bookings": star.facts("route"), "flights": star["dim_flights"]})
+    flights = star["dim_flights"]
+    bookings = with_flight(star["clean_bookings"].groupBy("flight_id").count(), flights)
+    return reports.top_routes({"bookings": bookings, "flights": flights.groupBy("route").count()})
 
 
 def booking_calendar(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from aerosift import cli
 from aerosift.errors import BadDelivery
 from aerosift.jobs import end_to_end
 from aerosift.jobs.end_to_end import EndToEnd
+from aerosift.queries import __main__ as query_command
 from tests.samples import (
     booking,
     payment,
@@ -77,11 +78,14 @@ def test_the_commands_one_after_another(spark, warehouse, replica, odd_folder, t
         ("clean",),
         ("gold", "--strict"),
         ("report",),
+        ("suggest", "2025-01-01"),
         ("export", tmp_path / "out"),
         ("create-replica", replica.location),
         ("migrate", replica.location, "--scope", "gold"),
         ("sync", replica.location, "--scope", "gold"),
+        ("watch", tmp_path / "inbox", "--once"),
         ("show", "etl_runs"),
+        ("unused",),
     ):
         assert aerosift(*command) == 0, command
     assert aerosift("migrate", replica.location, "--scope", "gold") == 1
@@ -94,3 +98,10 @@ def test_the_commands_one_after_another(spark, warehouse, replica, odd_folder, t
         "total_revenue": 225,
     }
     assert "succeeded" in capsys.readouterr().out
+
+
+def test_a_query_can_be_run_by_name(spark, odd_folder, tmp_path, capsys):
+    query_command.main([])
+    assert "top_routes" in capsys.readouterr().out
+    query_command.main(["audit_rollup", odd_folder, "--output", str(tmp_path / "out")], spark)
+    assert rows_of(spark.read.parquet(str(tmp_path / "out")), "sum(event_count)") == [(120,)]
