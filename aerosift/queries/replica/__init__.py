@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from aerosift.concurrency import side_by_side
+from aerosift.concurrency import for_each, side_by_side
 from aerosift.errors import Refused
 from aerosift.jobs import migration
 from aerosift.jobs.gold import write_gold_tables
@@ -18,6 +20,8 @@ from aerosift.sources.scratch import materialize
 from aerosift.sources.tables import TableFolder, Tables, overlay, small_table
 from aerosift.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def quarantine_sync_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Say for each quarantined record whether a sync would update the replica or add to it."""
@@ -47,10 +51,13 @@ def upsert_flights_by_key(spark: SparkSession, folder: str) -> DataFrame:
         lambda: Warehouse.temporary(spark, {"clean_flights": tables["clean_flights"]}).snapshot(),
         lambda: Warehouse.temporary(spark, {"clean_flights": before}),
     )
-    sync_tables(store, target, [CLEAN_TABLES[FLIGHTS]])
+    [synced] = sync_tables(store, target, [CLEAN_TABLES[FLIGHTS]])
+    if synced.duplicate_keys:
+        log.error("the replica holds %d flight ids or row ids twice", synced.duplicate_keys)
+    earlier = before.selectExpr("clean_flight_id", "true AS was_there")
     return (
         target.snapshot()["clean_flights"]
-        .join(before.selectExpr("flight_id", "true AS was_there"), "flight_id", "left")
+        .join(earlier, "clean_flight_id", "left")
         .join(store["clean_flights"].selectExpr("flight_id", "true AS sent"), "flight_id", "left")
         .selectExpr(
             "flight_id",
@@ -112,10 +119,11 @@ def migrate_gold_tables(spark: SparkSession, folder: str) -> DataFrame:
     sent = [(copy.table_name, copy.source_count) for copy in copies]
     sizes = small_table(spark, sent, "table_name string, source_count bigint")
     differences = per_table({name: differing_rows(store[name], copied[name]) for name in GOLD_KEYS})
+    census, differences = for_each(spark, materialize, [gold.gold_census(copied), differences])
     is_exact = "source_count = row_count AND duplicate_keys = 0 AND differing_rows = 0"
     return (
-        sizes.join(materialize(gold.gold_census(copied)), "table_name")
-        .join(materialize(differences), "table_name")
+        sizes.join(census, "table_name")
+        .join(differences, "table_name")
         .selectExpr(
             "table_name",
             "source_count",
