@@ -32,6 +32,12 @@ def row_counts(tables: Mapping[str, DataFrame], names: Iterable[str]) -> dict[st
     return counts
 
 
+def next_id(tables: Mapping[str, DataFrame], name: str, id_column: str) -> int:
+    """The first id above all that a table has. An empty or absent table starts at 1."""
+    last_id = tables[name].agg(F.max(id_column)).first()[0] if name in tables else None
+    return 1 if last_id is None else last_id + 1
+
+
 class KeyCensus(NamedTuple):
     """``duplicate_keys`` are on several rows; neighbouring bigint ids may count as one of them."""
 

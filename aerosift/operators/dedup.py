@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from aerosift.functions.literals import quoted
 from aerosift.operators.joins import lookup
+from aerosift.sources.scratch import lookup_table
 
 
 def duplicate_groups(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -19,7 +20,7 @@ def duplicate_groups(rows: DataFrame, keys: Sequence[str], *aggregates: Column)
 
 def duplicate_members(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Every row that shares its key, the first too, with its group's figures. Null equals null."""
-    groups = duplicate_groups(rows, keys, *aggregates)
+    groups = lookup_table(duplicate_groups(rows, keys, *aggregates))
     return lookup(rows, groups, keys, "inner", match_nulls=True)
 
 

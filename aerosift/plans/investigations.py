@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerosift.concurrency import for_each
 from aerosift.functions.cells import as_number, carrier_prefix, pick_cells, strip_cells, stripped
 from aerosift.functions.literals import literal
+from aerosift.functions.payloads import content_key
 from aerosift.model import (
     AMOUNT_SIGMAS,
     BOOKINGS,
@@ -56,10 +58,12 @@ def key_conflicts(repeated: DataFrame, entity: Entity) -> DataFrame:
 
 
 def duplicate_key_conflicts(raw: Tables) -> DataFrame:
-    return union_all(
-        key_conflicts(rows_of_repeated_ids(raw[entity.raw_table], entity), entity)
-        for entity in ENTITIES
-    )
+    """The ``key_conflicts`` of all entities."""
+
+    def conflicts(entity: Entity) -> DataFrame:
+        return key_conflicts(rows_of_repeated_ids(raw[entity.raw_table], entity), entity)
+
+    return union_all(for_each(raw["raw_flights"].sparkSession, conflicts, ENTITIES))
 
 
 def nulls_as_empty(raw_bookings: DataFrame) -> DataFrame:
@@ -69,8 +73,8 @@ def nulls_as_empty(raw_bookings: DataFrame) -> DataFrame:
 
 def exact_duplicate_bookings(raw_bookings: DataFrame) -> DataFrame:
     """Every raw booking that equals another one in all cells, with its group's first row."""
-    first = F.min(BOOKINGS.row_id).alias("first_row_id")
-    copies = duplicate_members(nulls_as_empty(raw_bookings), BOOKINGS.cells, first)
+    hashed = nulls_as_empty(raw_bookings).withColumn("content", content_key(BOOKINGS.cells))
+    copies = duplicate_members(hashed, ["content"], F.min(BOOKINGS.row_id).alias("first_row_id"))
     return copies.selectExpr(BOOKINGS.row_id, "first_row_id", "row_count AS group_size")
 
 

@@ -22,27 +22,27 @@ log = logging.getLogger(__name__)
 
 def clean_flights(spark: SparkSession, folder: str) -> DataFrame:
     """One typed row per flight: its first record, if that has an airline, times and a route."""
-    return _accepted(spark, folder, FLIGHTS)
+    return _accepted(Cleaning(TableFolder(spark, folder), fill_payments=False), FLIGHTS)
 
 
 def clean_passengers(spark: SparkSession, folder: str) -> DataFrame:
     """One typed row per passenger: the first record, if its age and birth date are usable."""
-    return _accepted(spark, folder, PASSENGERS)
+    return _accepted(Cleaning(TableFolder(spark, folder), fill_payments=False), PASSENGERS)
 
 
 def clean_bookings(spark: SparkSession, folder: str) -> DataFrame:
     """One typed row per booking: the version that wins by date, status and load order."""
-    return _accepted(spark, folder, BOOKINGS)
+    return _accepted(Cleaning(TableFolder(spark, folder), fill_payments=False), BOOKINGS)
 
 
 def clean_payments(spark: SparkSession, folder: str) -> DataFrame:
     """One typed row per payment id, with missing ids, amounts and methods filled in."""
-    return _accepted(spark, folder, PAYMENTS)
+    return _accepted(_payment_cleaning(spark, folder), PAYMENTS)
 
 
 def impute_payment_amounts(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate every unusable amount by its flight's, its route's or the overall mean."""
-    return Cleaning(TableFolder(spark, folder)).payments.estimates().selectExpr(
+    return _payment_cleaning(spark, folder).payments.estimates().selectExpr(
         f"row_id AS {PAYMENTS.row_id}", "estimate AS imputed_amount", "level AS rule_identifier"
     )
 
@@ -54,8 +54,7 @@ def quarantine_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Every value that cleaning filled in or changed, and every conflict that it decided."""
-    events = Cleaning(TableFolder(spark, folder)).audit()
-    return events.select(
+    return _payment_cleaning(spark, folder).audit().select(
         "entity_name",
         "row_id",
         "rule_identifier",
@@ -97,7 +96,12 @@ def clean_latest_run(spark: SparkSession, folder: str, passes: int = 2) -> DataF
     return counts.withColumnRenamed("count", "row_count")
 
 
-def _accepted(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
-    rows = Cleaning(TableFolder(spark, folder), fill_payments=entity == PAYMENTS).accepted(entity)
+def _payment_cleaning(spark: SparkSession, folder: str) -> Cleaning:
+    """A cleaning that keeps no more of the bookings than it takes to fill payments."""
+    return Cleaning(TableFolder(spark, folder), booking_columns=())
+
+
+def _accepted(cleaning: Cleaning, entity: Entity) -> DataFrame:
+    rows = cleaning.accepted(entity)
     business_columns = rows.columns[rows.columns.index(entity.key) :]
     return rows.select(*business_columns, "run_id", "source_row_num")

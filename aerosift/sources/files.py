@@ -99,11 +99,11 @@ class FileSystem:
         self._fs.delete(self._path(folder), True)
 
     def new_temporary_folder(self, parent: str, label: str) -> str:
-        """Name a fresh folder under ``parent`` that is removed when the application ends."""
+        """Make a fresh folder under ``parent`` that is removed when the application ends."""
         folder = self._path(f"{parent}/{label}-{uuid.uuid4().hex}")
         self._fs.mkdirs(folder)
         self._fs.deleteOnExit(folder)
-        return folder.toString()
+        return self.qualified(folder.toString())
 
 
 def without_globs(path: str) -> str:

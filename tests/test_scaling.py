@@ -76,7 +76,7 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     kept = materialize(spark.range(3))
     assert "ReliableCheckpointRDD" in kept.rdd.toDebugString().decode()
     assert shared in spark.sparkContext.getCheckpointDir()
-    assert scratch_folder(spark, "test").startswith(shared)
+    assert scratch_folder(spark, "test").startswith(f"file:{shared}")
 
 
 def test_concurrent_readers_share_one_computation(spark):
