@@ -9,6 +9,7 @@ def ratio(dividend: str, divisor: str) -> str:
 
 
 def ratio_or_zero(dividend: str, divisor: str) -> str:
+    """The unrounded quotient, or 0 if the divisor is 0."""
     return f"coalesce({ratio(dividend, divisor)}, 0D)"
 
 

@@ -29,6 +29,8 @@ _HAS_LOWER_CASE_PASSPORT = "passport_number != upper(passport_number)"
 
 
 class BookingCleaner(Cleaner):
+    """Bookings with an unknown flight or passenger stay; validation counts them."""
+
     entity = BOOKINGS
     columns = (
         "booking_id",

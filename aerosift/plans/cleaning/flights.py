@@ -56,6 +56,8 @@ def _airlines_by_prefix(rows: DataFrame, tables: Tables) -> DataFrame:
 
 
 class FlightCleaner(Cleaner):
+    """The duration comes from the two times. The sheet's own duration cell is often a formula."""
+
     entity = FLIGHTS
     columns = (
         "flight_id",

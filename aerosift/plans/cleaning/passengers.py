@@ -12,6 +12,8 @@ from aerosift.plans.cleaning.base import Cleaner
 
 
 class PassengerCleaner(Cleaner):
+    """Contact details are kept whatever their format; validation counts the malformed ones."""
+
     entity = PASSENGERS
     columns = (
         "passenger_id",

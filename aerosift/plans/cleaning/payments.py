@@ -27,6 +27,8 @@ PAYMENT_KEY = """
 
 
 class PaymentCleaner(Cleaner):
+    """A booking may have several payments, and a payment may name an unknown booking."""
+
     entity = PAYMENTS
     columns = (
         "payment_key AS payment_id",

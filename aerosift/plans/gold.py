@@ -88,6 +88,7 @@ def dim_flights(clean_flights: DataFrame) -> DataFrame:
 
 
 def dim_passengers(clean_passengers: DataFrame) -> DataFrame:
+    """Passengers with their age group, and without anything that names or reaches them."""
     return clean_passengers.selectExpr(
         "passenger_id",
         "age",
@@ -125,6 +126,7 @@ def with_payments(bookings: DataFrame, totals: DataFrame) -> DataFrame:
 
 
 def payment_category(payment_count: str) -> str:
+    """SQL that turns a number of payments into its category."""
     return f"""CASE WHEN {payment_count} > 1 THEN 'MULTIPLE_PAYMENTS'
                     WHEN {payment_count} = 1 THEN 'SINGLE_PAYMENT' ELSE 'UNPAID' END"""
 
@@ -137,11 +139,13 @@ def with_flight(bookings: DataFrame, flights: DataFrame) -> DataFrame:
 
 
 def with_age_group(bookings: DataFrame, passengers: DataFrame) -> DataFrame:
+    """Add ``passenger_age_group``, which is null for bookings without a known passenger."""
     ages = passengers.selectExpr("passenger_id", "age_group AS passenger_age_group")
     return lookup(bookings, ages, ["passenger_id"])
 
 
 def booking_payment_summary(clean_bookings: DataFrame, totals: DataFrame) -> DataFrame:
+    """``PAYMENT_COLUMNS`` for every booking. Payments for unknown bookings count nowhere."""
     return with_payments(clean_bookings.select("booking_id"), totals)
 
 

@@ -101,6 +101,7 @@ Selection = Mapping[str, Sequence[str] | Between]
 
 
 def measures(*names: str) -> list[str]:
+    """Select expressions for the named ``MEASURES``, over rows that have the sums they need."""
     return [f"{MEASURES[name]} AS {name}" for name in names]
 
 
@@ -110,6 +111,7 @@ def selected(rows: DataFrame, selection: Selection) -> DataFrame:
 
 
 def executive_page(facts: DataFrame, passengers: DataFrame, flights: DataFrame) -> DataFrame:
+    """The figures of ``EXECUTIVE_PAGE``."""
     return report_page(
         EXECUTIVE_PAGE,
         breakdown(facts, BOOKING_SUMS, BOOKING_AXES),
@@ -119,6 +121,7 @@ def executive_page(facts: DataFrame, passengers: DataFrame, flights: DataFrame)
 
 
 def operations_page(flights: DataFrame) -> DataFrame:
+    """The figures of ``OPERATIONS_PAGE``."""
     return report_page(OPERATIONS_PAGE, breakdown(flights, FLIGHT_SUMS, FLIGHT_AXES))
 
 
@@ -179,6 +182,7 @@ def measures_by_passenger(facts: DataFrame, passengers: DataFrame, by: Sequence[
 
 
 def bookings_by_period(facts: DataFrame) -> DataFrame:
+    """Bookings and revenue at every drill level of the booking date."""
     return drill_down(facts.selectExpr("booking_date", *BOOKING_SUMS), "booking_date").selectExpr(
         "drill_level",
         "period",

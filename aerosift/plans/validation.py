@@ -67,6 +67,7 @@ _UNTRACEABLE = " OR ".join(_TRACE_GAPS.values())
 
 
 def count_checks(probes: Sequence[Probe]) -> DataFrame:
+    """One row per check, with the number of rows or groups that it found."""
     return tally({"checks": probes}).selectExpr("name AS check_name", "total AS check_value")
 
 
@@ -107,6 +108,7 @@ def findings(tables: Tables, today: date, expected_counts: DataFrame | None = No
 
 
 def flight_probes(tables: Tables) -> list[Probe]:
+    """Checks of clean flights, and of the prefix and airport data that they depend on."""
     flights = tables["clean_flights"]
     named = tables["raw_flights"].where("trim(flight_id) != ''")
     carriers = named.select(
@@ -131,6 +133,7 @@ def flight_probes(tables: Tables) -> list[Probe]:
 
 
 def booking_probes(tables: Tables) -> list[Probe]:
+    """Checks of clean bookings, cancelled ones included."""
     bookings = tables["clean_bookings"]
     passports = broken_dependencies(bookings, ["passport_number"], "passenger_id")
     seats = broken_dependencies(bookings, ["flight_id", "seat_number"], "passenger_id")
@@ -149,6 +152,7 @@ def booking_probes(tables: Tables) -> list[Probe]:
 
 
 def passenger_probes(tables: Tables, today: date) -> list[Probe]:
+    """Checks of clean passengers. A missing contact detail is no offence."""
     no_address = "instr(email, '@') = 0 OR locate('.', email, instr(email, '@') + 2) = 0"
     unborn = f"date_of_birth IS NULL OR date_of_birth > {literal(today)}"
     no_national_id = f"NOT {matches('aadhaar_id', NATIONAL_ID_PATTERN)}"
@@ -168,6 +172,7 @@ def passenger_probes(tables: Tables, today: date) -> list[Probe]:
 
 
 def payment_probes(tables: Tables) -> list[Probe]:
+    """Checks of clean payments, with their amounts as filled and rounded."""
     payments = tables["clean_payments"]
     return [
         Probe(
@@ -236,6 +241,7 @@ def require_counts(gate: DataFrame) -> None:
 
 
 def audit_rollup(audit_log: DataFrame) -> DataFrame:
+    """Audit events, and the distinct records they concern, by entity, rule and action."""
     return audit_log.groupBy("entity_name", "rule_identifier", "action").agg(
         F.expr("count(*) AS event_count"),
         F.expr("count(DISTINCT record_identifier) AS record_count"),
@@ -243,6 +249,7 @@ def audit_rollup(audit_log: DataFrame) -> DataFrame:
 
 
 def quarantine_rollup(quarantine: DataFrame) -> DataFrame:
+    """Quarantined records by entity and category, and how many of them cannot be traced."""
     return quarantine.groupBy("entity_name", "issue_category").agg(
         F.expr("count(*) AS record_count"),
         F.expr(f"count_if({_UNTRACEABLE}) AS untraceable_count"),
@@ -289,6 +296,7 @@ def reconcile_layers(tables: Tables, quarantine: DataFrame) -> DataFrame:
 
 
 def with_every_entity(rows: DataFrame) -> DataFrame:
+    """Make sure that entities without any rows still get their sums."""
     return with_every(rows, "entity_name", (entity.name for entity in ENTITIES))
 
 

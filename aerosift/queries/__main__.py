@@ -15,6 +15,7 @@ from aerosift.session import build_session
 
 
 def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query of this package, by name."""
     found = {}
     for info in pkgutil.iter_modules(queries.__path__):
         if info.name != "__main__":
@@ -24,6 +25,7 @@ def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the query that the arguments name, or list them all."""
     parser = ArgumentParser("python -m aerosift.queries")
     parser.add_argument("--master", help="a Spark master URL; leave it out under spark-submit")
     names = parser.add_subparsers(metavar="NAME")

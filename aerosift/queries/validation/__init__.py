@@ -18,7 +18,9 @@ from aerosift.sources.tables import TableFolder, Tables, overlay
 from aerosift.sources.warehouse import Warehouse
 
 
-def validate_clean_layer(spark: SparkSession, folder: str, today: date = AS_OF) -> DataFrame:
+def validate_clean_layer(
+    spark: SparkSession, folder: str, today: date = AS_OF, expected: DataFrame | None = None
+) -> DataFrame:
     """Rehearse the whole validation job, and return its checks and its overall verdict."""
     with_runs = {name: ("run_id", *columns) for name, columns in CHECKED_COLUMNS.items()}
     layers = Layers.of_folder(spark, folder, booking_columns=with_runs["clean_bookings"])
@@ -27,7 +29,7 @@ def validate_clean_layer(spark: SparkSession, folder: str, today: date = AS_OF)
         lambda: layers.keep(**with_runs),
         lambda: materialize(layers.cleaning.quarantine().select("entity_name", "run_id")),
     )
-    return job.validate_clean_layer(layers, Warehouse.temporary(spark), today, rejected=rejected)
+    return job.validate_clean_layer(layers, Warehouse.temporary(spark), today, expected, rejected)
 
 
 def expected_counts_gate(

@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 
 
 class Entry(NamedTuple):
+    """A file or folder in a listing."""
+
     path: str
     is_folder: bool
     size: int

@@ -12,6 +12,7 @@ as S3 or a plain disk, let only one application write to a warehouse at a time.
 from __future__ import annotations
 
 import json
+import re
 import threading
 import uuid
 from collections import defaultdict
@@ -32,6 +33,7 @@ from aerosift.sources.scratch import scratch_folder
 from aerosift.sources.tables import Tables, small_table
 
 _COMMIT_LOCK = threading.Lock()
+_PART_NAME = re.compile(r"\d{8}T\d{6}-[0-9a-f]{32}")
 
 
 class Part(NamedTuple):
@@ -43,6 +45,8 @@ class Part(NamedTuple):
 
 
 class Table(NamedTuple):
+    """A table's layout, and the folders that together hold its rows."""
+
     schema: StructType
     parts: Sequence[Part] = ()
 
@@ -100,8 +104,8 @@ class Warehouse:
         current = self.snapshot()
         used = {folder for name in current for folder in current.folders(name)}
         tables = (entry.path for entry in self.files.entries(self.location) if entry.is_folder)
-        found = (entry.path for table in tables for entry in self.files.entries(table))
-        return [folder for folder in found if folder not in used]
+        found = (entry for table in tables for entry in self.files.entries(table))
+        return [e.path for e in found if _PART_NAME.fullmatch(e.name) and e.path not in used]
 
     def commit(self, base: Snapshot, changed: Snapshot) -> None:
         """Apply the difference between two states, unless somebody changed those tables first."""

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from aerosift.errors import Refused
 from aerosift.model import Entity
 from aerosift.operators.joins import union_all
 from aerosift.sources.files import without_globs
@@ -50,7 +51,10 @@ def fold_stream(
 
     def apply(increment: DataFrame, number: int) -> None:
         with warehouse.transaction() as transaction:
-            if number > transaction.progress.get(name, -1):
+            stored = transaction.progress.get(name, -1)
+            if number < stored:
+                raise Refused(f"the checkpoint of {name} is older than the tables it belongs to")
+            if number > stored:
                 fold(transaction, increment)
                 transaction.progress[name] = number
 

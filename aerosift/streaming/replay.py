@@ -56,7 +56,10 @@ def replay_rows(
 def replay_deliveries(
     spark: SparkSession, raw: Tables, drain: Callable[[str], StreamingQuery], waves: int = 2
 ) -> None:
-    """Deliver every run of the raw tables to an inbox, which ``drain`` starts to watch."""
+    """Deliver every run of the raw tables to an inbox, which ``drain`` starts to watch.
+
+    Like a careless sender, each wave announces the deliveries of the earlier ones again.
+    """
     inbox = scratch_folder(spark, "inbox")
     name = F.sha2("run_id", 256).alias("delivery")
 
@@ -67,8 +70,9 @@ def replay_deliveries(
     for_each(spark, send, ENTITIES)
     runs = union_all(raw[entity.raw_table].select("run_id") for entity in ENTITIES).distinct()
     lines = sorted(line for (line,) in runs.select(F.to_json(F.struct("run_id", name))).collect())
+    announcement = ""
     for wave in range(waves):
-        announcement = "".join(f"{line}\n" for line in lines[wave::waves])
+        announcement += "".join(f"{line}\n" for line in lines[wave::waves])
         FileSystem(spark, inbox).publish(
             f"{inbox}/{ANNOUNCEMENTS}/wave-{wave}.json", announcement.encode()
         )
