@@ -176,12 +176,6 @@ RELATIONSHIPS = (
     Relationship(PAYMENTS, BOOKINGS),
 )
 
-# The columns of the child tables that take part in relationships.
-LINK_COLUMNS = {
-    "clean_bookings": ("booking_id", "flight_id", "passenger_id"),
-    "clean_payments": ("payment_id", "booking_id"),
-}
-
 # The reporting star: each table with its key.
 GOLD_KEYS = {
     "dim_flights": "flight_id",

@@ -62,29 +62,17 @@ def flag_members(rows: DataFrame, parents: DataFrame, keys: Sequence[str], flag:
     return lookup(rows, known, keys).withColumn(flag, F.isnotnull(flag))
 
 
-def key_counts(key: str, **sides: DataFrame) -> DataFrame:
-    """Per value of ``key``, null included: its number of rows on each side, named like the side.
+def key_counts(keys: Sequence[str], **sides: DataFrame) -> DataFrame:
+    """Per key, null included: its number of rows on each side, named like the side.
 
     This answers questions about matches, orphans and multiplicity in one shuffle of partial
     counts, where a join would move every row.
     """
     marked = union_all(
-        rows.selectExpr(quoted(key), *(f"{int(side == name)} AS {side}" for side in sides))
+        rows.selectExpr(*map(quoted, keys), *(f"{int(side == name)} AS {side}" for side in sides))
         for name, rows in sides.items()
     )
-    return add_up(marked, [key])
-
-
-def coverage(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """One row: the children's ``matched_count``, ``unmatched_count`` and null ``missing_count``."""
-    named = f"{quoted(key)} IS NOT NULL"
-    return add_up(
-        key_counts(key, children=children, parents=parents).selectExpr(
-            f"if({named} AND parents > 0, children, 0) AS matched_count",
-            f"if({named} AND parents = 0, children, 0) AS unmatched_count",
-            f"if({named}, 0, children) AS missing_count",
-        )
-    )
+    return add_up(marked, keys)
 
 
 def attach(

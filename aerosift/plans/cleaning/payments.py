@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aerosift.concurrency import computed_once, side_by_side
 from aerosift.functions.cells import as_decimal
 from aerosift.model import FLIGHTS, PAYMENTS
-from aerosift.operators.dedup import flag_repeats, repeated_keys
+from aerosift.operators.dedup import first_records, flag_repeats, repeated_keys
 from aerosift.operators.joins import attach, lookup
 from aerosift.operators.rules import Correction, Rule, apply_rules
 from aerosift.plans.cleaning.amounts import booking_estimates, flight_routes, payment_defaults
@@ -81,8 +81,9 @@ class PaymentCleaner(Cleaner):
 
     def accepted(self) -> DataFrame:
         if not self.options.fill_payments:
+            firsts = apply_rules(first_records(self._keyed, self.keys, "row_id"), self.rules)
             ids = ("payment_key AS payment_id", "booking_id")
-            return self._judged().where("issue_category IS NULL").selectExpr(*self._lineage(), *ids)
+            return firsts.where("issue_category IS NULL").selectExpr(*self._lineage(), *ids)
         self.prepare()
         passed = self._with_fills(self._judged().where("issue_category IS NULL"))
         return passed.selectExpr(*self._lineage(), *self.columns)

@@ -9,15 +9,7 @@ from aerosift.concurrency import for_each
 from aerosift.functions.cells import as_number, carrier_prefix, pick_cells, strip_cells, stripped
 from aerosift.functions.literals import literal
 from aerosift.functions.payloads import content_key
-from aerosift.model import (
-    AMOUNT_SIGMAS,
-    BOOKINGS,
-    ENTITIES,
-    PAYMENTS,
-    RELATIONSHIPS,
-    Entity,
-    Relationship,
-)
+from aerosift.model import AMOUNT_SIGMAS, BOOKINGS, ENTITIES, PAYMENTS, Entity
 from aerosift.operators.components import connected_components
 from aerosift.operators.dedup import (
     broken_dependencies,
@@ -25,7 +17,7 @@ from aerosift.operators.dedup import (
     duplicate_groups,
     duplicate_members,
 )
-from aerosift.operators.joins import fan_out, flag_members, lookup, orphans, union_all
+from aerosift.operators.joins import fan_out, lookup, union_all
 from aerosift.operators.outliers import flag_outliers, moments, pool_moments, reach, spread
 from aerosift.plans.gold import ROUTE
 from aerosift.sources.scratch import lookup_table, materialize
@@ -99,23 +91,6 @@ def dependency_violations(raw: Tables) -> DataFrame:
     )
 
 
-def orphan_rows(tables: Tables) -> DataFrame:
-    """Clean rows whose parent is not clean, because it was rejected or never came."""
-
-    def orphaned(link: Relationship) -> DataFrame:
-        children = tables[link.child.clean_table].select(link.child.key, link.key)
-        lost = orphans(children, tables[link.parent.clean_table], [link.key])
-        delivered = pick_cells(tables[link.parent.raw_table], link.key)
-        return flag_members(lost, delivered, [link.key], "delivered").selectExpr(
-            f"{literal(link.name)} AS relationship",
-            f"{link.child.key} AS child_id",
-            f"{link.key} AS missing_id",
-            "if(delivered, 'QUARANTINED', 'NEVER_DELIVERED') AS cause",
-        )
-
-    return union_all(map(orphaned, RELATIONSHIPS))
-
-
 def payments_by_route(clean: Tables) -> DataFrame:
     """The clean payments that have an amount, a clean booking and a clean flight."""
     payments = clean["clean_payments"].select("payment_id", "booking_id", "amount")

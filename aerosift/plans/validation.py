@@ -20,17 +20,17 @@ from aerosift.model import (
     MAX_AGE,
     MAX_FLIGHT_MINUTES,
     PASSENGERS,
-    RELATIONSHIPS,
     SUCCEEDED,
     Entity,
 )
 from aerosift.operators.dedup import broken_dependencies, duplicate_groups
-from aerosift.operators.joins import add_up, coverage, key_counts, union_all, with_every
+from aerosift.operators.joins import add_up, key_counts, union_all, with_every
 from aerosift.operators.tally import Check, Probe, tally
 from aerosift.plans.gold import CLEAN_INPUTS
 from aerosift.plans.investigations import route_payment_outliers
 from aerosift.plans.issues import NATIONAL_ID_PATTERN
 from aerosift.plans.lineage import stored_counts
+from aerosift.plans.links import clean_layer, coverage
 from aerosift.sources.scratch import materialize
 from aerosift.sources.tables import Tables, active_reference
 
@@ -184,7 +184,7 @@ def payment_probes(tables: Tables) -> list[Probe]:
             Check("negative_amounts", "amount < 0"),
         ),
         Probe(
-            key_counts("booking_id", booked=tables["clean_bookings"], paid=payments).dropna(),
+            key_counts(["booking_id"], booked=tables["clean_bookings"], paid=payments).dropna(),
             Check("bookings_with_zero_payments", "paid = 0", weight="booked"),
             Check("bookings_with_one_payment", "paid = 1", weight="booked"),
             Check("bookings_with_multiple_payments", "paid > 1"),
@@ -197,12 +197,7 @@ def payment_probes(tables: Tables) -> list[Probe]:
 
 def relationship_checks(clean: Tables) -> DataFrame:
     """How many clean rows name a clean parent, a parent that is not clean, or none."""
-    return union_all(
-        coverage(clean[link.child.clean_table], clean[link.parent.clean_table], link.key)
-        .withColumnRenamed("unmatched_count", "orphan_count")
-        .selectExpr(f"{literal(link.name)} AS relationship", "*")
-        for link in RELATIONSHIPS
-    )
+    return coverage(clean_layer(clean)).withColumnRenamed("unmatched_count", "orphan_count")
 
 
 def counts_gate(tables: Tables, expected: DataFrame | None = None) -> DataFrame:
@@ -266,7 +261,7 @@ def untraceable_records(quarantine: DataFrame) -> DataFrame:
 
 def payment_multiplicity(clean: Tables) -> DataFrame:
     """How many clean bookings have each number of payments, from none upwards."""
-    sides = key_counts("booking_id", booked=clean["clean_bookings"], paid=clean["clean_payments"])
+    sides = key_counts(["booking_id"], booked=clean["clean_bookings"], paid=clean["clean_payments"])
     bookings = sides.where("booked > 0").selectExpr(
         "paid AS payments_per_booking", "booked AS booking_count", "paid AS payment_count"
     )

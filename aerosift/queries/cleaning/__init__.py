@@ -6,14 +6,16 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aerosift.concurrency import side_by_side
 from aerosift.errors import NoSuccessfulRun
 from aerosift.jobs import cleaning as job
-from aerosift.model import BOOKINGS, FLIGHTS, PASSENGERS, PAYMENTS, Entity
+from aerosift.model import BOOKINGS, ENTITIES, FLIGHTS, PASSENGERS, PAYMENTS, Entity
 from aerosift.operators.census import per_table
 from aerosift.operators.joins import add_up
 from aerosift.plans import validation
 from aerosift.plans.cleaning import Cleaning
 from aerosift.plans.layers import Layers
+from aerosift.sources.scratch import materialize
 from aerosift.sources.tables import TableFolder, overlay
 from aerosift.sources.warehouse import Warehouse
 
@@ -69,7 +71,12 @@ def audit_corrections(spark: SparkSession, folder: str) -> DataFrame:
 def reconcile_layers(spark: SparkSession, folder: str) -> DataFrame:
     """Show, per entity and run, that clean and quarantined rows add up to the raw ones."""
     layers = Layers.without_amounts(spark, folder)
-    return validation.reconcile_layers(layers, layers.cleaning.quarantine())
+    _, rejected = side_by_side(
+        spark,
+        lambda: layers.keep(**{entity.clean_table: ["run_id"] for entity in ENTITIES}),
+        lambda: materialize(layers.cleaning.quarantine().select("entity_name", "run_id")),
+    )
+    return validation.reconcile_layers(layers, rejected)
 
 
 def clean_raw_layer(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerosift.model import LINK_COLUMNS
-from aerosift.plans import investigations
+from aerosift.plans import investigations, links
 from aerosift.plans.layers import Layers
 from aerosift.sources.tables import TableFolder
 
@@ -27,8 +26,11 @@ def dependency_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_rows(spark: SparkSession, folder: str) -> DataFrame:
     """List the clean bookings and payments without a clean parent, and why it is missing."""
-    layers = Layers.without_amounts(spark, folder).keep(**LINK_COLUMNS)
-    return investigations.orphan_rows(layers)
+    layers = Layers.without_amounts(spark, folder).keep(
+        clean_bookings=("booking_id", "flight_id", "passenger_id"),
+        clean_payments=("payment_id", "booking_id"),
+    )
+    return links.orphan_rows(links.clean_layer(layers), links.raw_layer(layers))
 
 
 def raw_amount_outliers(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerosift.concurrency import side_by_side
 from aerosift.jobs import validation as job
-from aerosift.model import LINK_COLUMNS
 from aerosift.plans import validation
 from aerosift.plans.layers import Layers
 from aerosift.plans.validation import CHECKED_COLUMNS
@@ -71,8 +70,7 @@ def payment_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 def relationship_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Count the references between clean tables that resolve, dangle or are missing."""
-    layers = Layers.without_amounts(spark, folder).keep(**LINK_COLUMNS)
-    return validation.relationship_checks(layers)
+    return validation.relationship_checks(Layers.without_amounts(spark, folder))
 
 
 def audit_rollup(spark: SparkSession, folder: str) -> DataFrame:

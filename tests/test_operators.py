@@ -47,7 +47,8 @@ def test_membership_never_multiplies_rows(children, parents):
     assert rows_of(joins.orphans(children, parents, ["k"]), "id") == [(3,)]
     flags = as_dict(joins.flag_members(children, parents, ["k"], "known"), "id", "known")
     assert flags == {1: True, 2: True, 3: False, 4: False, 5: False}
-    assert rows_of(joins.coverage(children, parents, "k")) == [(2, 1, 2)]
+    counts = joins.key_counts(["k"], children=children, parents=parents)
+    assert rows_of(counts) == [(None, 2, 1), ("a", 2, 2), ("b", 1, 0), ("c", 0, 1)]
 
 
 def test_fan_out_is_a_left_join(children, parents):
