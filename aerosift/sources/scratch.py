@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +64,6 @@ def _shared_folder(spark: SparkSession) -> str:
             raise Refused(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         local = f"file://{tempfile.gettempdir()}"
         folder = FileSystem(spark, local).new_temporary_folder(local, "aerosift")
-    if context.getCheckpointDir() is None:
+    if urlparse(folder).path.rstrip("/") not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(folder)
     return folder

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import time
+from unittest.mock import Mock
 
 import pytest
 
 from aerosift.concurrency import computed_once, for_each
+from aerosift.errors import Refused
 from aerosift.model import BOOKINGS
 from aerosift.operators.dedup import flag_repeats
 from aerosift.operators.joins import lookup
@@ -79,6 +81,14 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     assert scratch_folder(spark, "test").startswith(f"file:{shared}")
 
 
+def test_a_cluster_must_name_a_shared_folder():
+    cluster = Mock()
+    cluster.sparkContext.master = "yarn"
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(Refused, match="spark.checkpoint.dir"):
+        scratch_folder(cluster, "test")
+
+
 def test_concurrent_readers_share_one_computation(spark):
     class Slow:
         @computed_once
