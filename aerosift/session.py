@@ -16,8 +16,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # With thousands of partitions Spark averages block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    "spark.sql.parquet.compression.codec": "zstd",
     # Text grows about this much when Parquet is unpacked, which broadcast decisions must allow for.
-    "spark.sql.sources.fileCompressionFactor": "8",
+    "spark.sql.sources.fileCompressionFactor": "10",
     # Hash joins need no sort. Spark uses them only where every partition is measured to fit.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -10,6 +10,9 @@ from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+# Ids, hashes and payloads defeat Parquet's dictionaries, and trying costs a third of a write.
+PARQUET_OPTIONS = {"parquet.enable.dictionary": "false"}
+
 
 class Entry(NamedTuple):
     """A file or folder in a listing."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from aerosift.errors import Refused
-from aerosift.sources.files import FileSystem, without_globs
+from aerosift.sources.files import PARQUET_OPTIONS, FileSystem, without_globs
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
@@ -39,7 +39,7 @@ def lookup_table(rows: DataFrame) -> DataFrame:
 def scratch_table(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but as Parquet: readers can skip columns, and Spark knows the size."""
     path = f"{scratch_folder(rows.sparkSession, 'table')}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**PARQUET_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(without_globs(path))
 
 

@@ -28,7 +28,7 @@ from aerosift.concurrency import for_each
 from aerosift.errors import ConcurrentWrite, MissingTable, Refused
 from aerosift.operators.joins import lookup, union_all
 from aerosift.session import utc_now
-from aerosift.sources.files import FileSystem, without_globs
+from aerosift.sources.files import PARQUET_OPTIONS, FileSystem, without_globs
 from aerosift.sources.scratch import scratch_folder
 from aerosift.sources.tables import Tables, small_table
 
@@ -59,13 +59,13 @@ class Warehouse:
         spark: SparkSession,
         location: str,
         file_format: str = "parquet",
-        options: Mapping[str, str] | None = None,
+        options: Mapping[str, str] = PARQUET_OPTIONS,
     ) -> None:
         self.spark = spark
         self.files = FileSystem(spark, str(location))
         self.location = self.files.qualified(str(location))
         self.file_format = file_format
-        self.options = dict(options or {})
+        self.options = dict(options)
 
     @classmethod
     def temporary(cls, spark: SparkSession, tables: Tables | None = None) -> Warehouse:

@@ -7,14 +7,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aerosift.concurrency import for_each
 from aerosift.model import ENTITIES, Entity
 from aerosift.operators.joins import union_all
-from aerosift.sources.files import FileSystem
+from aerosift.sources.files import PARQUET_OPTIONS, FileSystem
 from aerosift.sources.scratch import scratch_folder
 from aerosift.sources.tables import Tables
 from aerosift.streaming.deliveries import ANNOUNCEMENTS
@@ -37,7 +37,7 @@ def replay_rows(
 
     def prepare(entity: Entity) -> None:
         rows = raw[entity.raw_table].withColumn("wave", F.pmod(F.xxhash64(entity.row_id), waves))
-        rows.write.partitionBy("wave").parquet(f"{folder}/pending/{entity.name}")
+        _write_by(rows, "wave", f"{folder}/pending/{entity.name}")
         storage.make_folder(f"{folder}/inbox/{entity.name}")
 
     for_each(spark, prepare, entities)
@@ -65,7 +65,7 @@ def replay_deliveries(
 
     def send(entity: Entity) -> None:
         rows = raw[entity.raw_table].select("*", name)
-        rows.write.partitionBy("delivery").parquet(f"{inbox}/{entity.raw_table}")
+        _write_by(rows, "delivery", f"{inbox}/{entity.raw_table}")
 
     for_each(spark, send, ENTITIES)
     runs = union_all(raw[entity.raw_table].select("run_id") for entity in ENTITIES).distinct()
@@ -77,3 +77,7 @@ def replay_deliveries(
             f"{inbox}/{ANNOUNCEMENTS}/wave-{wave}.json", announcement.encode()
         )
         drain(inbox).awaitTermination()
+
+
+def _write_by(rows: DataFrame, column: str, folder: str) -> None:
+    rows.write.options(**PARQUET_OPTIONS).partitionBy(column).parquet(folder)
