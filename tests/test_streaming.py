@@ -16,6 +16,7 @@ from aerosift.streaming.bookings import CURRENT_BOOKINGS, keep_current_bookings
 from aerosift.streaming.deliveries import watch_deliveries
 from aerosift.streaming.increments import read_raw_stream
 from aerosift.streaming.payments import PAYMENT_STATES, keep_payment_states
+from aerosift.streaming.quality import WEEKLY_QUALITY, monitor_quality
 from tests.samples import booking, payment
 from tests.support import assert_same_rows, open_database, raw_rows, raw_tables, rows_of
 
@@ -65,6 +66,23 @@ def test_an_earlier_copy_of_the_winner_lets_a_loser_win(spark, warehouse, tmp_pa
     assert drain((1, "2B")) == [("1A", 2)]
 
 
+def test_a_polling_stream_corrects_old_weeks_as_rows_arrive(spark, warehouse, tmp_path):
+    def arrive(*dates):
+        send(spark, tmp_path / "in", BOOKINGS, [booking("B1", booking_date=day) for day in dates])
+        query.processAllAvailable()
+        weeks = warehouse.snapshot()[WEEKLY_QUALITY]
+        return rows_of(weeks, "string(week_start)", "late_rows", "future_rows")
+
+    (tmp_path / "in").mkdir()
+    stream = read_raw_stream(spark, BOOKINGS, str(tmp_path / "in"))
+    query = monitor_quality(stream, warehouse, poll_seconds=1.5)
+    try:
+        assert arrive("2025-03-02", "2030-01-07") == [("2025-02-24", 1, 0), ("2030-01-07", 0, 1)]
+        assert arrive("2025-02-24") == [("2025-02-24", 2, 0), ("2030-01-07", 0, 1)]
+    finally:
+        query.stop()
+
+
 def test_each_watched_delivery_is_cleaned_as_if_it_were_alone(spark, odd_folder):
     expected = []
     for run_id in ("r1", "r 2/é", "r3"):
