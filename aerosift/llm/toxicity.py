@@ -3,7 +3,7 @@
 Abuse often names a group, so a plain classifier learns that the name itself is toxic. Here every
 labelled sentence that has an identity term is paired with versions in which another term stands
 in its place, and any change in the score is penalised (counterfactual logit pairing, Garg et al.,
-2019). The model is a sparse logistic regression on the words and word stems that a text holds.
+2019). The model is a logistic regression on the counts of telling words and word stems.
 No weight is negative, so no amount of harmless text can hide a toxic passage.
 
 Spark counts the terms and builds the pairs. The fit sees only a bounded sample over a bounded
@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from aerosift.llm.examples import labelled_examples
 from aerosift.llm.frames import text_of
-from aerosift.llm.tasks import Words, distinct, offsets_of, ship_package, sliced, spans, with_scores
+from aerosift.llm.tasks import Words, offsets_of, ship_package, sliced, spans, with_scores
 
 # Neutral English names of groups of people. Those on one line can stand in for each other.
 IDENTITY_TERMS = tuple(
@@ -50,6 +51,12 @@ NOBODY_IN_PARTICULAR = "people"
 # A word also counts as its first letters, so that its inflections share their evidence.
 STEM_LETTERS = (4, 5, 6, 7)
 
+# A term's evidence grows with its occurrences in a text up to this many.
+FULL_COUNT = 3
+
+# The G statistic that chance reaches once in ten thousand times.
+SIGNIFICANCE = 15.1
+
 _SENTENCE_END = r"[.!?\n]+"
 _NO_LETTERS = r"[^\p{L}\p{N}\p{M}]+"
 _STEPS = 600
@@ -71,8 +78,8 @@ class ToxicityClassifier:
         *,
         max_examples: int = 20_000,
         max_terms: int = 4096,
-        counterfactual_penalty: float = 1.0,
-        sparsity: float = 0.5,
+        counterfactual_penalty: float = 5.0,
+        shrinkage: float = 3.0,
         identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
         seed: int = 0,
         label_col: str = "toxic",
@@ -81,11 +88,11 @@ class ToxicityClassifier:
     ) -> ToxicityClassifier:
         """Learn from at most ``max_examples`` labelled documents, up to half of them toxic.
 
-        The ``max_terms`` terms most surely linked to toxicity are candidates, and ``sparsity`` is
-        the L1 penalty that chooses among them. ``counterfactual_penalty`` weighs each sentence's
-        mean squared change of logit against the loss of one example. Identity terms are single
-        words in lower case. Null, contradictory and unmatched labels are ignored. Without toxic
-        examples, every text scores 0.
+        The model weighs the ``max_terms`` terms most surely linked to toxicity. ``shrinkage`` is
+        the L2 penalty on their weights, and both labels count equally. ``counterfactual_penalty``
+        weighs a sentence's mean squared change of logit against the loss of one example. Identity
+        terms are single words in lower case. Null, contradictory and unmatched labels are
+        ignored. Without toxic examples, every text scores 0.
         """
         ship_package(documents.sparkSession)
         examples = labelled_examples(
@@ -106,7 +113,7 @@ class ToxicityClassifier:
             _held_terms(examples, terms),
             _swap_penalties(examples, terms, identity_terms, counterfactual_penalty),
             # A term that clean texts hold almost as often must earn its place.
-            sparsity / log_ratios**2,
+            shrinkage / log_ratios**2,
         )
         return cls(terms.filter(weights > 0), weights[weights > 0], bias)
 
@@ -122,20 +129,19 @@ class ToxicityClassifier:
         return with_scores(documents, text_of(text_col), self.score_texts, threshold)
 
     def score_texts(self, texts: pa.Array) -> np.ndarray:
-        owners, held = _occurrences(texts, self.terms)[1:]
-        return _sigmoid(self.bias + np.bincount(owners, self.weights[held], len(texts)))
+        owners, held, counts = _occurrences(texts, self.terms)[1:]
+        return _sigmoid(self.bias + np.bincount(owners, self.weights[held] * counts, len(texts)))
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The lower-cased runs of letters and digits, and which text holds which of them."""
+    """The distinct lower-cased runs of letters and digits, and each occurrence's text and run."""
     words = Words.of(texts)
-    owners, spellings = _distinct_pairs(words.owners, words.codes)
     runs = pc.split_pattern_regex(pc.utf8_lower(words.spellings), _NO_LETTERS)
     is_token = pc.not_equal(runs.flatten(), "")
     tokens = runs.flatten().filter(is_token).dictionary_encode()
     counts = np.bincount(pc.list_parent_indices(runs).filter(is_token), minlength=len(runs))
-    held = tokens.indices.to_numpy()[spans(offsets_of(counts)[spellings], counts[spellings])]
-    return tokens.dictionary, np.repeat(owners, counts[spellings]), held
+    held = tokens.indices.to_numpy()[spans(offsets_of(counts)[words.codes], counts[words.codes])]
+    return tokens.dictionary, np.repeat(words.owners, counts[words.codes]), held
 
 
 def _forms(tokens: pa.Array) -> pa.Array:
@@ -154,20 +160,18 @@ def _positions(forms: pa.Array, terms: pa.Array) -> np.ndarray:
     return found.reshape(len(STEM_LETTERS) + 1, len(forms) // (len(STEM_LETTERS) + 1))
 
 
-def _occurrences(texts: pa.Array, terms: pa.Array | None) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The given terms, or else all that occur, and which text holds which of them."""
+def _occurrences(
+    texts: pa.Array, terms: pa.Array | None
+) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The given terms, or else all that occur; and which text holds which of them, how often."""
     tokens, owners, held = _tokens(texts)
     forms = _forms(tokens)
     terms = forms.drop_null().unique() if terms is None else terms
     positions = _positions(forms, terms)
     matters = (positions >= 0).any(axis=0)[held]
     owners, held = np.broadcast_arrays(owners[matters], positions[:, held[matters]])
-    return terms, *_distinct_pairs(owners[held >= 0], held[held >= 0])
-
-
-def _distinct_pairs(owners: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = distinct(owners << 32 | held)
-    return pairs >> 32, pairs & 0xFFFFFFFF
+    pairs, counts = np.unique(owners[held >= 0] << 32 | held[held >= 0], return_counts=True)
+    return terms, pairs >> 32, pairs & 0xFFFFFFFF, np.minimum(counts, FULL_COUNT)
 
 
 def _telling_terms(
@@ -177,40 +181,46 @@ def _telling_terms(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text"):
-            terms, owners, held = _occurrences(batch["text"], None)
+            terms, owners, held, _ = _occurrences(batch["text"], None)
             is_toxic = batch["label"].to_numpy()[owners] == 1
             holders = (np.bincount(held[side], minlength=len(terms)) for side in (is_toxic, ~is_toxic))
             yield pa.record_batch([terms, *holders], ["term", "toxic", "clean"])
 
     total = toxic + clean
     ratio = f"(toxic / {toxic} + 1 / {total}) / (clean / {max(clean, 1)} + 1 / {total})"
-    surplus = f"(toxic - (toxic + clean) * {toxic} / {total}) / sqrt(toxic + clean)"
+    evidence = " + ".join(
+        f"IF({seen} > 0, 2 * {seen} * ln({seen} * {total} / ((toxic + clean) * {size})), 0)"
+        for seen, size in (("toxic", toxic), ("clean", clean))
+    )
     best = (
         examples.select("text", "label")
         .mapInArrow(count, "term string, toxic long, clean long")
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .selectExpr("term", f"ln({ratio}) AS log_ratio", f"{surplus} AS surplus")
+        .selectExpr("term", f"ln({ratio}) AS log_ratio", f"{evidence} AS evidence")
         .where("log_ratio > 0")
-        .orderBy(F.desc("surplus"), "term")
+        .orderBy(F.desc("evidence"), "term")
         .limit(limit)
         .collect()
     )
+    # A handful of examples makes no term significant, and then the best ones must do.
+    best = [row for row in best if row.evidence >= min(SIGNIFICANCE, best[0].evidence / 3)]
     return pa.array([row.term for row in best], pa.string()), np.array([r.log_ratio for r in best])
 
 
 def _held_terms(examples: DataFrame, terms: pa.Array) -> pa.Table:
-    """Each example's ``label``, and the positions of the terms that it holds."""
+    """Each example's ``label``, and the positions of its terms, each as often as it counts."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text"):
-            owners, held = _occurrences(batch["text"], terms)[1:]
-            offsets = offsets_of(np.bincount(owners, minlength=len(batch)))
-            lists = pa.ListArray.from_arrays(offsets, held.astype(np.int32))
+            owners, held, counts = _occurrences(batch["text"], terms)[1:]
+            offsets = offsets_of(np.bincount(owners.repeat(counts), minlength=len(batch)))
+            lists = pa.ListArray.from_arrays(offsets, held.repeat(counts).astype(np.int32))
             yield batch.drop_columns("text").append_column("held", lists)
 
     keyed = examples.selectExpr("xxhash64(doc_id) AS key", "label", "text")
-    return keyed.mapInArrow(find, "key long, label double, held array<int>").toArrow().sort_by("key")
+    found = keyed.mapInArrow(find, "key long, label double, held array<int>")
+    return found.toArrow().sort_by("key")
 
 
 def _swap_penalties(
@@ -231,14 +241,16 @@ def _swap_penalties(
         cells = Counter()
         for batch in sliced(batches, "text"):
             for sentence, terms_of in _sentences_naming(batch["text"], identities, terms):
-                original = set().union(*map(terms_of.get, sentence))
-                for identity in sentence & stand_ins.keys():
-                    rest = set().union(*map(terms_of.get, sentence - {identity}))
+                original = _term_counts(sentence, terms_of)
+                for identity in stand_ins.keys() & sentence:
+                    share = strength / len(stand_ins[identity])
                     for stand_in in stand_ins[identity]:
-                        changed = original ^ (rest | terms_of[stand_in])
-                        for row, column in ((a, b) for a in changed for b in changed):
-                            sign = 1 if (row in original) == (column in original) else -1
-                            cells[row, column] += sign * strength / len(stand_ins[identity])
+                        swapped = [stand_in if token == identity else token for token in sentence]
+                        change = _term_counts(swapped, terms_of)
+                        change.subtract(original)
+                        changed = [term for term in change if change[term]]
+                        for row, column in product(changed, changed):
+                            cells[row, column] += share * change[row] * change[column]
         if cells:
             rows, columns = map(list, zip(*cells))
             yield pa.record_batch({"row": rows, "column": columns, "value": list(cells.values())})
@@ -249,21 +261,27 @@ def _swap_penalties(
 
 def _sentences_naming(
     texts: pa.Array, identities: pa.Array, terms: pa.Array
-) -> Iterator[tuple[set[str], dict[str, set[int]]]]:
-    """The tokens of each sentence that has an identity term, and the terms behind any token."""
+) -> Iterator[tuple[list[str], dict[str, set[int]]]]:
+    """The tokens that matter in each sentence with an identity term, and each token's terms."""
     tokens, owners, held = _tokens(pc.split_pattern_regex(texts, _SENTENCE_END).flatten())
     is_identity = pc.is_in(tokens, identities).to_numpy(zero_copy_only=False)
     naming = np.isin(owners, owners[is_identity[held]])
     spoken = tokens.take(held[naming]).to_numpy(zero_copy_only=False)
-    needed = [*{*spoken, *identities.to_pylist(), NOBODY_IN_PARTICULAR}]
+    names = set(identities.to_pylist())
+    needed = [*{*spoken, *names, NOBODY_IN_PARTICULAR}]
     positions = _positions(_forms(pa.array(needed)), terms).T.tolist()
     terms_of = {token: set(found) - {-1} for token, found in zip(needed, positions)}
     for sentence in np.split(spoken, np.flatnonzero(np.diff(owners[naming])) + 1):
-        yield set(sentence), terms_of
+        yield [token for token in sentence if terms_of[token] or token in names], terms_of
+
+
+def _term_counts(sentence: list[str], terms_of: dict[str, set[int]]) -> Counter[int]:
+    counts = Counter(term for token in sentence for term in terms_of[token])
+    return Counter({term: min(count, FULL_COUNT) for term, count in counts.items()})
 
 
 def _minimise(examples: pa.Table, swaps: pa.Table, costs: np.ndarray) -> tuple[np.ndarray, float]:
-    """Minimise logistic loss + ``w'Qw`` + ``costs . w`` over weights from 0, and a free bias.
+    """Minimise logistic loss + ``w'Qw`` + ``costs . w² / 2`` over weights from 0, and a bias.
 
     This is accelerated projected gradient descent. Each weight's step comes from an upper bound
     on the curvature, so there is no rate to tune.
@@ -275,13 +293,14 @@ def _minimise(examples: pa.Table, swaps: pa.Table, costs: np.ndarray) -> tuple[n
     held = np.append(pc.list_flatten(examples["held"]), np.full(len(texts), size - 1))
     rows, columns, values = (swaps[name].to_numpy() for name in ("row", "column", "value"))
     costs, floor = np.append(costs, 0), np.append(np.zeros(size - 1), -np.inf)
-    curvature = np.bincount(held, np.bincount(owners)[owners] / 4, size)
+    emphasis = np.where(labels == 1, max((labels == 0).sum(), 1) / labels.sum(), 1)
+    curvature = np.bincount(held, (np.bincount(owners) * emphasis)[owners] / 4, size) + costs
     curvature += 2 * np.bincount(rows, np.abs(values), size)
 
     weights = ahead = np.zeros(size)
     for step in range(_STEPS):
-        errors = _sigmoid(np.bincount(owners, ahead[held])) - labels
-        gradient = np.bincount(held, errors[owners], size) + costs
+        errors = (_sigmoid(np.bincount(owners, ahead[held])) - labels) * emphasis
+        gradient = np.bincount(held, errors[owners], size) + costs * ahead
         gradient += 2 * np.bincount(rows, values * ahead[columns], size)
         moved = np.maximum(ahead - gradient / curvature, floor)
         weights, ahead = moved, moved + step / (step + 3) * (moved - weights)

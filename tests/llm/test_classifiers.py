@@ -45,14 +45,14 @@ def quality(spark) -> QualityClassifier:
     return QualityClassifier.fit(*labelled(spark, examples, "quality"), max_examples=300)
 
 
-def fit_toxicity(spark, penalty: float) -> ToxicityClassifier:
+def fit_toxicity(spark, **settings: float) -> ToxicityClassifier:
     tables = labelled(spark, [toxicity_example(n) for n in range(600)], "toxic")
-    return ToxicityClassifier.fit(*tables, identity_terms=GROUPS, counterfactual_penalty=penalty)
+    return ToxicityClassifier.fit(*tables, identity_terms=GROUPS, **settings)
 
 
 @pytest.fixture(scope="module")
 def toxicity(spark) -> ToxicityClassifier:
-    return fit_toxicity(spark, penalty=1.0)
+    return fit_toxicity(spark)
 
 
 def test_quality_is_right_on_unseen_texts_with_a_bounded_model(quality):
@@ -80,7 +80,7 @@ def test_an_insult_is_found_at_the_very_end_of_a_long_text(toxicity):
 
 def test_swapping_identity_terms_ends_false_alarms_on_neutral_mentions(spark, toxicity):
     mentions = pa.array([f"The {group} opened a library." for group in GROUPS[0]])
-    assert fit_toxicity(spark, penalty=0.0).score_texts(mentions)[0] > 0.7
+    assert fit_toxicity(spark, counterfactual_penalty=0.0).score_texts(mentions)[0] > 0.7
     fair = toxicity.score_texts(mentions)
     assert fair.max() < 0.2 and np.ptp(fair) < 0.02
     assert toxicity.score_texts(pa.array(["Zorvans are snarfling"]))[0] > 0.7
