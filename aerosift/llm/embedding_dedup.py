@@ -131,7 +131,8 @@ def _search_all_shards(nodes: DataFrame, threshold: float, search: GraphSearch)
         f"int(pmod(digest_0, {shards})) AS shard", "digest_1", "node", "copies", "vector"
     )
     schema = f"{dealt.schema.toDDL()}, neighbours array<int>, island long"
-    graphs = stage(dealt.repartitionById(shards, "shard").groupBy("shard").applyInArrow(build, schema))
+    by_shard = dealt.repartitionById(shards, "shard").groupBy("shard")
+    graphs = stage(by_shard.applyInArrow(build, schema))
     later, earlier = F.greatest("shard", "other"), F.least("shard", "other")
     return (
         graphs.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))

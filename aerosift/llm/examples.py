@@ -28,7 +28,8 @@ def labelled_examples(
     """
     texts = documents.select(column(id_col).alias("doc_id"), text_of(text_col).alias("text"))
     agreed = (
-        labels.select(column(id_col).alias("doc_id"), column(label_col).cast("double").alias("label"))
+        labels.select(column(id_col), column(label_col).cast("double"))
+        .toDF("doc_id", "label")
         .where("label IN (0, 1)")
         .groupBy("doc_id")
         .agg(F.avg("label").alias("label"))
@@ -36,6 +37,6 @@ def labelled_examples(
     )
     usable = stage(members(agreed, texts, ["doc_id"]))
     strata = [usable.where(f"label = {label}") for label in (0, 1)] if balanced else [usable]
-    chosen = union_all(bounded_sample(rows, "doc_id", limit // len(strata), seed) for rows in strata)
+    chosen = union_all(bounded_sample(ids, "doc_id", limit // len(strata), seed) for ids in strata)
     examples = texts.join(F.broadcast(chosen), "doc_id")
     return stage(examples.groupBy("doc_id", "label").agg(F.max("text").alias("text")))

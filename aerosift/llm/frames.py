@@ -84,11 +84,8 @@ def running_total(
     sums its own part, and only one subtotal per group and partition meets the others. ``rows``
     are read twice.
     """
-    placed = stage(
-        rows.orderBy(*by, *order).withColumns(
-            {"_value": value, "_part": F.spark_partition_id(), "_at": F.monotonically_increasing_id()}
-        )
-    )
+    place = {"_part": F.spark_partition_id(), "_at": F.monotonically_increasing_id()}
+    placed = stage(rows.orderBy(*by, *order).withColumns({"_value": value, **place}))
     subtotals = placed.groupBy(*by, "_part").agg(F.sum("_value").alias("_value"))
     bases = subtotals.select(*by, "_part", _sum_before(by, "_part").alias("_base"))
     within = placed.withColumn("before", _sum_before([*by, "_part"], "_at"))

@@ -82,7 +82,8 @@ class Graph:
             beams[nearest] = chosen | 1
             if (done := chosen & 1 == 1).any():
                 finished[walking[done]] = beams[done]
-                walking, beams, queries, chosen = (x[~done] for x in (walking, beams, queries, chosen))
+                walking, queries = walking[~done], queries[~done]
+                beams, chosen = beams[~done], chosen[~done]
             reached = links[(chosen & 0xFFFFFFFF) >> 1]
         vacant = finished == _VACANT
         cosines = 2 - (finished >> 32).astype(np.int32).view(np.float32)
@@ -119,7 +120,8 @@ class Graph:
         for start in range(0, len(nodes), _WALKING_AT_ONCE):
             part = slice(start, start + _WALKING_AT_ONCE)
             some = candidates[part]
-            cosines = np.where(some == NO_NODE, -np.inf, self._cosines(self.vectors[nodes[part]], some))
+            cosines = self._cosines(self.vectors[nodes[part]], some)
+            cosines[some == NO_NODE] = -np.inf
             order = np.argsort(-cosines, axis=1)
             some, cosines = (np.take_along_axis(x, order, axis=1) for x in (some, cosines))
             vectors = self.vectors.take(some, axis=0)

@@ -120,7 +120,8 @@ def _with_weights(
     sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]
 ) -> DataFrame:
     if isinstance(weights, Mapping):
-        named = small_table(sources.sparkSession, list(weights.items()), "source string, weight double")
+        schema = "source string, weight double"
+        named = small_table(sources.sparkSession, list(weights.items()), schema)
         return lookup(sources, named, ["source"], match_nulls=True).fillna({"weight": 0.0})
     ranked = running_total(sources, F.lit(1), by=[], order=[F.asc_nulls_last("source")])
     cycle = F.lit([float(weight) for weight in weights])

@@ -211,14 +211,10 @@ class MultiIndex:
         blocks = probes.groupBy("shard").agg(
             F.ceil(F.count("*") / self.settings.block_queries).alias("blocks")
         )
-        cells = {"cell": np.arange(len(starts) - 1), "start": starts[:-1], "size": self.cell_sizes}
-        shards = self.entries.join(F.broadcast(spark.createDataFrame(pa.table(cells))), "cell").selectExpr(
-            "vec_id", "vector", "cell", f"(start + pmod(xxhash64(vec_id), size)) DIV {shard_rows} AS shard"
-        )
         asking = lookup(probes, blocks, ["shard"], "inner").selectExpr(
-            "shard AS asked", "pmod(xxhash64(query_id), blocks) AS block", "query_id", "vector", "cells"
+            "* EXCEPT (shard)", "shard AS asked", "pmod(xxhash64(query_id), blocks) AS block"
         )
-        asked = lookup(shards, blocks, ["shard"], "inner").selectExpr(
+        asked = lookup(self._in_shards(shard_rows), blocks, ["shard"], "inner").selectExpr(
             "* EXCEPT (blocks)", "explode(sequence(0, blocks - 1)) AS block"
         )
         tasks = asking.groupBy("asked", "block").cogroup(asked.groupBy("shard", "block"))
@@ -254,6 +250,14 @@ class MultiIndex:
                 seen += sizes[cell]
         return int(np.quantile(depths or [self.size], recall, method="higher"))
 
+    def _in_shards(self, shard_rows: int) -> DataFrame:
+        """The entries with their ``shard``. A hash places each one within its cell's stretch."""
+        sizes = self.cell_sizes
+        layout = {"cell": np.arange(len(sizes)), "start": offsets_of(sizes)[:-1], "size": sizes}
+        cells = F.broadcast(self.entries.sparkSession.createDataFrame(pa.table(layout)))
+        shard = f"(start + pmod(xxhash64(vec_id), size)) DIV {shard_rows} AS shard"
+        return self.entries.join(cells, "cell").selectExpr("vec_id", "vector", "cell", shard)
+
 
 def _probes(
     queries: pa.RecordBatch, codebooks: Codebooks, bounds: list[int], shard_rows: int, length: int

@@ -97,7 +97,8 @@ class QualityClassifier:
         if len(self.labels):
             latent = _unit(weights @ self.basis)
             for start in range(0, len(texts), BLOCK_TEXTS):
-                scores[start : start + BLOCK_TEXTS] = self._vote(latent[start : start + BLOCK_TEXTS])
+                block = slice(start, start + BLOCK_TEXTS)
+                scores[block] = self._vote(latent[block])
         return np.where(weights.any(axis=1), scores, 0.0)
 
     def _vote(self, block: np.ndarray) -> np.ndarray:
@@ -106,7 +107,8 @@ class QualityClassifier:
         needed = np.partition(cosines, last, axis=1)[:, last, None]
         texts, voters = np.nonzero(cosines > np.maximum(needed - _TIE, _TIE))
         votes = cosines[texts, voters]
-        good, cast = (np.bincount(texts, v, len(block)) for v in (votes * self.labels[voters], votes))
+        good = np.bincount(texts, votes * self.labels[voters], len(block))
+        cast = np.bincount(texts, votes, len(block))
         return np.divide(good, cast, out=np.full(len(block), self.labels.mean()), where=cast > 0)
 
 

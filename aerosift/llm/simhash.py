@@ -40,7 +40,8 @@ def cut(parts: int) -> list[range]:
 
 def bits_of(fingerprint: str, positions: range) -> Column:
     """The bits at some consecutive positions, as a number."""
-    return F.shiftrightunsigned(F.shiftleft(fingerprint, BITS - positions.stop), BITS - len(positions))
+    at_the_top = F.shiftleft(fingerprint, BITS - positions.stop)
+    return F.shiftrightunsigned(at_the_top, BITS - len(positions))
 
 
 def distance(left: str, right: str) -> Column:

@@ -65,7 +65,9 @@ def _escape_limits(needs: np.ndarray, blocks: np.ndarray, lengths: np.ndarray) -
     return cost.argmin(axis=1).astype(np.uint8)
 
 
-def _pack(codes: np.ndarray, needs: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _pack(
+    codes: np.ndarray, needs: np.ndarray, lengths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Fill each word with as many codes as fit. All streams advance together, a word per step."""
     best = _greedy_selectors(needs)
     chosen = np.full(len(codes), _SELECTORS, np.uint8)

@@ -90,7 +90,8 @@ class Words(NamedTuple):
         blank = np.flatnonzero(codes == pc.index(encoded.dictionary, "").as_py())
         if blank.size:
             owners = np.searchsorted(np.cumsum(counts), blank, "right")
-            codes, counts = np.delete(codes, blank), counts - np.bincount(owners, minlength=len(texts))
+            counts -= np.bincount(owners, minlength=len(texts))
+            codes = np.delete(codes, blank)
         return cls(encoded.dictionary, codes, counts)
 
     @property

@@ -65,7 +65,8 @@ def write_token_files(
     data = coded.withColumn("part", F.spark_partition_id())
     data.write.options(**_FILE_OPTIONS).parquet(f"{folder}/data")
 
-    parts = _data(documents.sparkSession, folder).groupBy("part").agg(F.sum("n_tokens").alias("size"))
+    stored = _data(documents.sparkSession, folder)
+    parts = stored.groupBy("part").agg(F.sum("n_tokens").alias("size"))
     base = F.sum("size").over(Window.orderBy("part")) - F.col("size")
     parts.select("part", base.alias("base")).write.parquet(f"{folder}/index")
 

@@ -183,7 +183,8 @@ def _telling_terms(
         for batch in sliced(batches, "text"):
             terms, owners, held, _ = _occurrences(batch["text"], None)
             is_toxic = batch["label"].to_numpy()[owners] == 1
-            holders = (np.bincount(held[side], minlength=len(terms)) for side in (is_toxic, ~is_toxic))
+            sides = held[is_toxic], held[~is_toxic]
+            holders = (np.bincount(side, minlength=len(terms)) for side in sides)
             yield pa.record_batch([terms, *holders], ["term", "toxic", "clean"])
 
     total = toxic + clean

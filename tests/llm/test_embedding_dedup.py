@@ -37,7 +37,7 @@ def test_links_and_components_match_brute_force(spark):
     linked = (units @ units.T >= 0.95) & ~np.eye(len(units), dtype=bool)
     group_of = corpus.groups(range(len(units)), np.argwhere(linked).tolist())
     table = corpus.embeddings(spark, enumerate(vectors))
-    rows = near_duplicate_vectors(table, 0.95, GraphSearch(shard_rows=500)).orderBy("vec_id").collect()
+    rows = sorted(near_duplicate_vectors(table, 0.95, GraphSearch(shard_rows=500)).collect())
     assert [row.n_links for row in rows] == linked.sum(axis=1).tolist()
     assert [row.component_id for row in rows] == [min(group) for group in group_of.values()]
     assert all(row.kept == (row.vec_id == row.component_id) for row in rows)

@@ -62,7 +62,8 @@ def test_the_mix_repeats_whole_rows_as_planned_however_they_are_partitioned(spar
     assert mixed.columns == table.columns
     mixed, plan = mixed.collect(), plan_mix(table, Mixture((5, 2, 1))).collect()
     assert corpus.keeps_clashing_columns(mixed)
-    assert Counter(r.doc_id for r in mixed) == Counter(r.doc_id for r in plan for _ in range(r.copies))
+    planned = Counter(row.doc_id for row in plan for _ in range(row.copies))
+    assert Counter(row.doc_id for row in mixed) == planned
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])

@@ -27,7 +27,7 @@ def true_neighbours(vectors: np.ndarray, query: int, k: int) -> list[int]:
 
 def test_the_heap_visits_all_cells_by_summed_distance():
     first, second = np.random.default_rng(0).random(7), np.random.default_rng(1).random(5)
-    assert [*multi_sequence(first, second)] == np.argsort((first[:, None] + second).ravel()).tolist()
+    assert [*multi_sequence(first, second)] == [*np.argsort(first[:, None] + second, axis=None)]
 
 
 def test_recall_and_exact_scores(spark):

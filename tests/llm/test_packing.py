@@ -76,7 +76,8 @@ def test_pieces_and_sequences_hold_all_ids_of_odd_rows(spark):
     packing = pack_documents(table, DocumentTokenizer(spark, corpus.tokenizer_path(), 0), 256)
     pieces = packing.pieces.collect()
     assert Counter(
-        (p.doc_id, p.piece, p.start, p.length, *np.frombuffer(p.ids, "<u2").tolist()) for p in pieces
+        (p.doc_id, p.piece, p.start, p.length, *np.frombuffer(p.ids, "<u2").tolist())
+        for p in pieces
     ) == Counter(
         (doc_id, start // 256, start, len(ids[start : start + 256]), *ids[start : start + 256])
         for doc_id, ids in ((doc_id, corpus.plain_ids(text, 0)) for doc_id, text, _ in rows)

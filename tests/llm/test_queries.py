@@ -24,7 +24,8 @@ def texts(spark, sample_folder) -> dict[int, str]:
 
 
 @pytest.mark.parametrize(
-    "query, label", [(queries.quality_classifier, "quality"), (queries.toxicity_classifier, "toxic")]
+    "query, label",
+    [(queries.quality_classifier, "quality"), (queries.toxicity_classifier, "toxic")],
 )
 def test_held_out_labels_are_predicted_and_never_read(spark, larger_folder, tmp_path, query, label):
     tables = TableFolder(spark, larger_folder)
@@ -66,7 +67,8 @@ def test_the_decisions_of_every_stage_take_effect_on_real_and_odd_rows(spark, sa
     given = TableFolder(spark, sample_folder)["documents"]
     odd = corpus.documents(spark, corpus.ODD_DOCUMENTS).withColumn("n_chars", F.length("text"))
     docs = given.union(given.where("doc_id < 20")).unionByName(odd, allowMissingColumns=True)
-    docs = corpus.with_clashing_columns(docs.withColumns({"score": F.lit(5), "removed_lines": F.lit(5)}))
+    like_results = {"score": F.lit(5), "removed_lines": F.lit(5)}
+    docs = corpus.with_clashing_columns(docs.withColumns(like_results))
     layout, seen = docs.dtypes, []
     for _, apply in corpus_pipeline.STAGES:
         assert docs.dtypes == layout
