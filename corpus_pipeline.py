@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerosift.llm import queries
-from aerosift.llm.frames import column, stage, unpacked
+from aerosift.llm.frames import column, unpacked
 from aerosift.llm.line_dedup import drop_repeated_lines, has_content
 from aerosift.llm.mixing import mix_sources
 from aerosift.llm.packing import sequences
 from aerosift.llm.simhash_dedup import drop_near_duplicates
 from aerosift.session import build_session
+from aerosift.sources.files import PARQUET_OPTIONS, FileSystem, without_globs
+from aerosift.sources.scratch import scratch_folder
 from aerosift.sources.tables import TableFolder
 
 
@@ -71,9 +73,14 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a folder that also holds their ``labels``."""
-    docs = TableFolder(spark, sf_dir)["documents"]
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    docs, previous = TableFolder(spark, sf_dir)["documents"], None
+    scratch = scratch_folder(spark, "pipeline")
+    for name, apply in STAGES:
+        output = f"{scratch}/{name}"
+        apply(spark, docs, sf_dir).write.options(**PARQUET_OPTIONS).parquet(output)
+        if previous:
+            FileSystem(spark, scratch).remove(previous)
+        docs, previous = spark.read.parquet(without_globs(output)), output
     return docs
 
 
