@@ -45,9 +45,12 @@ def fan_out(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame
     return union_all([lookup(table, rows, keys, "inner"), misses])
 
 
-def members(rows: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
+def members(
+    rows: DataFrame, parents: DataFrame, keys: Sequence[str], *, match_nulls: bool = False
+) -> DataFrame:
     """The rows whose key some parent has."""
-    return lookup(rows, parents.select(*keys).distinct(), keys, "left_semi")
+    known = parents.select(*keys).distinct()
+    return lookup(rows, known, keys, "left_semi", match_nulls=match_nulls)
 
 
 def orphans(rows: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:

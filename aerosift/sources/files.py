@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
+import io
 import re
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from typing import NamedTuple
-from urllib.parse import unquote
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+from aerosift.errors import Refused
+
 # Ids, hashes and payloads defeat Parquet's dictionaries, and trying costs a third of a write.
-PARQUET_OPTIONS = {"parquet.enable.dictionary": "false"}
+# These columns have few values, and their dictionaries let readers skip row groups.
+_CODED_COLUMNS = ("run_id", "source_file", "entity_name", "status", "airline", "payment_category")
+PARQUET_OPTIONS = {
+    "parquet.enable.dictionary": "false",
+    **{f"parquet.enable.dictionary#{column}": "true" for column in _CODED_COLUMNS},
+}
 
 
 class Entry(NamedTuple):
@@ -32,7 +42,10 @@ class FileSystem:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._jvm = spark._jvm
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        try:
+            self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        except Py4JJavaError as error:
+            raise Refused(f"cannot open {location}: {error.java_exception.getMessage()}") from error
 
     def qualified(self, path: str) -> str:
         """The path in full, so that two spellings of one place compare equal."""
@@ -72,13 +85,14 @@ class FileSystem:
         with closing(self._fs.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes())
 
-    def read_start(self, path: str, size: int) -> bytes:
-        """The first bytes of a file's text, unpacked if its suffix names a compression."""
+    @contextmanager
+    def open_text(self, path: str) -> Iterator[io.TextIOBase]:
+        """A file's lines, read on demand and unpacked if its suffix names a compression."""
         codecs = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
         codec = codecs(self._fs.getConf()).getCodec(self._path(path))
         stored = self._fs.open(self._path(path))
         with closing(codec.createInputStream(stored) if codec else stored) as stream:
-            return bytes(stream.readNBytes(size))
+            yield io.TextIOWrapper(_JavaBytes(stream), "utf-8-sig", "replace", newline="")
 
     def publish(self, path: str, content: bytes) -> bool:
         """Make a new file appear complete, by renaming a draft. False if the path is taken."""
@@ -111,14 +125,27 @@ class FileSystem:
         return self.qualified(folder.toString())
 
 
+class _JavaBytes(io.RawIOBase):
+    def __init__(self, stream: JavaObject) -> None:
+        self._stream = stream
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: bytearray) -> int:
+        chunk = self._stream.readNBytes(len(buffer))
+        buffer[: len(chunk)] = chunk
+        return len(chunk)
+
+
 def without_globs(path: str) -> str:
     """Escape a listed path, which Spark's readers would otherwise take for a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
 def listed_path(uri: str) -> str:
-    """Spell a scan's ``_metadata.file_path`` as listings do."""
-    return unquote(uri).replace(":///", ":/", 1)
+    """An expression that spells a scan's ``_metadata.file_path`` as listings do."""
+    return f"regexp_replace(url_decode(replace({uri}, '+', '%2B')), '^([^/]+:)///', '$1/')"
 
 
 def _natural_key(name: str) -> list[str | int]:

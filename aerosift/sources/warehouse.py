@@ -15,8 +15,8 @@ import json
 import re
 import threading
 import uuid
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections import ChainMap, defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -29,57 +29,74 @@ from aerosift.errors import ConcurrentWrite, MissingTable, Refused
 from aerosift.operators.joins import lookup, union_all
 from aerosift.session import utc_now
 from aerosift.sources.files import PARQUET_OPTIONS, FileSystem, without_globs
-from aerosift.sources.scratch import scratch_folder
+from aerosift.sources.scratch import lookup_table, scratch_folder
 from aerosift.sources.tables import Tables, small_table
 
+# So many parts of one level are compacted into one of the next.
+PARTS_PER_LEVEL = 8
+
 _COMMIT_LOCK = threading.Lock()
 _PART_NAME = re.compile(r"\d{8}T\d{6}-[0-9a-f]{32}")
 
 
 class Part(NamedTuple):
-    """The folder of one write, the runs it holds if known, and those replaced since."""
+    """The folder of one write, the runs it holds if known, and those replaced since.
+
+    ``level`` counts the compactions that its rows have been through.
+    """
 
     folder: str
     runs: Sequence[str] | None = None
     replaced_runs: Sequence[str] = ()
+    level: int = 0
+
+    @property
+    def content_id(self) -> str:
+        """Stays the same for as long as the part shows the same rows."""
+        return f"{self.folder}#{len(self.replaced_runs)}"
 
 
 class Table(NamedTuple):
-    """A table's layout, and the folders that together hold its rows."""
+    """A table's declared layout, and the folders that together hold its rows.
+
+    In a replica, ``mirrored`` has the content ids of the source's parts that the table is known to
+    match. Any change to the table forgets them.
+    """
 
     schema: StructType
     parts: Sequence[Part] = ()
+    mirrored: Sequence[str] = ()
 
 
 class Warehouse:
-    """The tables under ``location``, as Parquet unless another Spark file format is given."""
+    """The Parquet tables under ``location``."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        file_format: str = "parquet",
-        options: Mapping[str, str] = PARQUET_OPTIONS,
-    ) -> None:
+    def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.files = FileSystem(spark, str(location))
         self.location = self.files.qualified(str(location))
-        self.file_format = file_format
-        self.options = dict(options)
+        self._seen_version = 0
 
     @classmethod
     def temporary(cls, spark: SparkSession, tables: Tables | None = None) -> Warehouse:
         """A warehouse in shared scratch space that starts with copies of ``tables``."""
         warehouse = cls(spark, scratch_folder(spark, "warehouse"))
-        warehouse.publish(tables or {})
+        with warehouse.transaction() as transaction:
+            transaction.replace_all(tables or {})
         return warehouse
 
     def snapshot(self) -> Snapshot:
-        """All tables as of the newest commit."""
-        newest = self.files.last_match(f"{without_globs(self.location)}/_commits/*.json")
-        if newest is None:
-            return Snapshot(self, 0, {}, {})
-        commit = json.loads(self.files.read_bytes(newest))
+        """All tables as of the newest commit. Only the first call lists the commits."""
+        version = self._seen_version
+        if not version:
+            newest = self.files.last_match(f"{without_globs(self.location)}/_commits/*.json")
+            if newest is None:
+                return Snapshot(self, 0, {}, {})
+            version = int(newest.rpartition("/")[2].removesuffix(".json"))
+        while self.files.exists(self._commit_path(version + 1)):
+            version += 1
+        self._seen_version = version
+        commit = json.loads(self.files.read_bytes(self._commit_path(version)))
         tables = {name: _table_from_json(table) for name, table in commit["tables"].items()}
         return Snapshot(self, commit["version"], tables, commit["progress"])
 
@@ -95,8 +112,9 @@ class Warehouse:
         transaction.commit()
 
     def publish(self, tables: Tables) -> None:
-        """Create or replace the given tables together."""
+        """Create or replace the given tables together, declared exactly as their rows are."""
         with self.transaction() as transaction:
+            transaction.tables.update({name: Table(tables[name].schema) for name in tables})
             transaction.replace_all(tables)
 
     def unused_folders(self) -> list[str]:
@@ -122,10 +140,13 @@ class Warehouse:
                     "tables": {name: _table_to_json(table) for name, table in merged.items()},
                     "progress": {**latest.progress, **progress},
                 }
-                path = f"{self.location}/_commits/{commit['version']:012d}.json"
+                path = self._commit_path(commit["version"])
                 if self.files.publish(path, json.dumps(commit, indent=1).encode()):
                     return
 
+    def _commit_path(self, version: int) -> str:
+        return f"{self.location}/_commits/{version:012d}.json"
+
 
 class Snapshot(Mapping[str, DataFrame]):
     """The tables of one commit. ``progress`` has the last increment stored by each stream."""
@@ -146,7 +167,7 @@ class Snapshot(Mapping[str, DataFrame]):
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self.tables:
             raise MissingTable(f"no table {name} in {self.warehouse.location}")
-        return self.read(*self.tables[name])
+        return self.read(self.tables[name].schema, self.tables[name].parts)
 
     def __contains__(self, name: object) -> bool:
         return name in self.tables
@@ -161,20 +182,27 @@ class Snapshot(Mapping[str, DataFrame]):
         """Where the table's files are."""
         return [self._path(part) for part in self.tables[name].parts]
 
+    def declared_schema(self, name: str) -> StructType:
+        """The table's layout with its NOT NULL columns, which Spark's file readers do not show."""
+        return self.tables[name].schema
+
+    def mirrored(self, name: str) -> set[str]:
+        """The content ids of the source's parts that a replica's table is known to match."""
+        return set(self.tables[name].mirrored)
+
     def read(self, schema: StructType, parts: Sequence[Part]) -> DataFrame:
         """The visible rows of some parts of a table."""
         key = (schema.json(), tuple(parts))
         if key not in self._opened:
-            alike = defaultdict(list)
+            spark, alike = self.warehouse.spark, defaultdict(list)
             for part in parts:
                 alike[part.replaced_runs].append(without_globs(self._path(part)))
             scans = [self._scan(schema, paths, replaced) for replaced, paths in alike.items()]
-            self._opened[key] = union_all(scans or [small_table(self.warehouse.spark, [], schema)])
+            self._opened[key] = union_all(scans or [small_table(spark, [], schema.toNullable())])
         return self._opened[key]
 
     def _scan(self, schema: StructType, paths: list[str], replaced: Sequence[str]) -> DataFrame:
-        warehouse = self.warehouse
-        rows = warehouse.spark.read.load(paths, warehouse.file_format, schema, **warehouse.options)
+        rows = self.warehouse.spark.read.schema(schema).parquet(*paths)
         if replaced:
             return rows.where(F.isnull("run_id") | ~F.col("run_id").isin(*replaced))
         return rows
@@ -192,13 +220,16 @@ class Transaction(Snapshot):
         self._written: dict[str, list[Part]] = defaultdict(list)
 
     def create(self, name: str, schema: StructType | str) -> None:
-        """Add an empty table, unless there is one of that name."""
+        """Add an empty table, unless there is one of that name. Writes must heed its NOT NULLs."""
         struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.tables.setdefault(name, Table(struct.toNullable()))
+        self.tables.setdefault(name, Table(struct))
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        """Make the table hold just these rows, in their layout."""
-        self.tables[name] = Table(rows.schema.toNullable(), (self._write(name, rows, None),))
+        """Make the table hold just these rows. If their layout is new, it allows nulls anywhere."""
+        same_layout = name in self and _types(self.tables[name].schema) == _types(rows.schema)
+        schema = self.tables[name].schema if same_layout else rows.schema.toNullable()
+        schema = StructType([schema[column] for column in rows.columns])
+        self.tables[name] = Table(schema, (self._write(name, schema, rows),))
 
     def replace_all(self, tables: Tables, names: Iterable[str] | None = None) -> None:
         """``replace`` the named tables, or all that are given, side by side."""
@@ -207,31 +238,65 @@ class Transaction(Snapshot):
 
     def append(self, name: str, rows: DataFrame, runs: Sequence[str] | None = None) -> DataFrame:
         """Add rows, and return them as stored. Naming their ``runs`` lets readers skip them."""
-        self.create(name, rows.schema)
-        schema, parts = self.tables[name]
+        self.create(name, rows.schema.toNullable())
+        schema, parts, _ = self.tables[name]
         if _types(rows.schema) != _types(schema):
             raise Refused(f"{name} is {schema.simpleString()}, not {rows.schema.simpleString()}")
-        part = self._write(name, rows.select(*schema.names), runs)
+        part = self._write(name, schema, rows, runs)
         self.tables[name] = Table(schema, (*parts, part))
         return self.read(schema, [part])
 
     def replace_runs(self, name: str, rows: DataFrame, runs: Sequence[str]) -> DataFrame:
         """``append``, in place of the rows these runs had. No other run's rows are rewritten."""
-        self.create(name, rows.schema)
-        schema, parts = self.tables[name]
+        self.create(name, rows.schema.toNullable())
+        schema, parts, _ = self.tables[name]
         remaining = (_without_runs(part, runs) for part in parts)
         self.tables[name] = Table(schema, tuple(part for part in remaining if part))
         return self.append(name, rows, runs)
 
+    def retract(self, name: str) -> None:
+        """Take back the table's last append, also a committed one."""
+        schema, parts, _ = self.tables[name]
+        self.tables[name] = Table(schema, parts[:-1])
+
     def supersede(self, name: str, newer: DataFrame, keys: Sequence[str]) -> None:
-        """Drop the committed rows whose key is in ``newer``. Rows appended since then stay."""
-        schema, parts = self.tables[name]
+        """Drop the committed rows whose key is in ``newer``. Rows appended since then stay.
+
+        Only the parts that hold such a key are rewritten.
+        """
+        schema, parts, _ = self.tables[name]
         committed = [part for part in parts if part not in self._written[name]]
-        if committed:
-            older = self.read(schema, committed)
-            kept = lookup(older, newer.select(*keys), keys, "left_anti", match_nulls=True)
-            appended = [part for part in parts if part not in committed]
-            self.tables[name] = Table(schema, (self._write(name, kept, None), *appended))
+        if not committed:
+            return
+        gone = lookup_table(newer.select(*keys))
+        stored = self._scan(schema, [without_globs(self._path(part)) for part in committed], ())
+        folder = F.expr("element_at(split(_metadata.file_path, '/'), -2) AS _folder")
+        hits = lookup(stored.select(*keys, folder), gone, keys, "left_semi", match_nulls=True)
+        folders = {f"{name}/{found}" for (found,) in hits.select("_folder").distinct().collect()}
+        if touched := [part for part in committed if part.folder in folders]:
+            kept = lookup(self.read(schema, touched), gone, keys, "left_anti", match_nulls=True)
+            rewritten = self._write(name, schema, kept, _runs_of(touched))
+            self.tables[name] = Table(schema, (rewritten, *(p for p in parts if p not in touched)))
+
+    def compact(
+        self, name: str, merge: Callable[[Sequence[Part]], DataFrame] | None = None
+    ) -> None:
+        """Merge the newest parts whenever they fill a level, as the digits of a counter carry.
+
+        After n appends the table has about log n parts, and no row was rewritten more often.
+        ``merge`` gives the rows that stand for some parts; by default all their rows do.
+        """
+        schema, parts, _ = self.tables[name]
+        older, newest = parts[:-PARTS_PER_LEVEL], parts[-PARTS_PER_LEVEL:]
+        if len(newest) == PARTS_PER_LEVEL and len({part.level for part in newest}) == 1:
+            rows = merge(newest) if merge else self.read(schema, newest)
+            merged = self._write(name, schema, rows, _runs_of(newest))
+            self.tables[name] = Table(schema, (*older, merged._replace(level=newest[0].level + 1)))
+            self.compact(name, merge)
+
+    def mark_mirrored(self, name: str, parts: Sequence[Part]) -> None:
+        """Note that the table now matches these parts of its source."""
+        self.tables[name] = self.tables[name]._replace(mirrored=tuple(p.content_id for p in parts))
 
     def add_columns(self, name: str, columns: str, defaults: Mapping[str, str]) -> list[str]:
         """Add those of the declared columns that the table lacks, and return their names.
@@ -239,7 +304,7 @@ class Transaction(Snapshot):
         No file is rewritten: Spark's reader fills in the SQL default where a file has no such
         column, as it does after ``ALTER TABLE ... ADD COLUMN ... DEFAULT``.
         """
-        schema, parts = self.tables[name]
+        schema, parts, _ = self.tables[name]
         missing = [field for field in StructType.fromDDL(columns) if field.name not in schema.names]
         added = [
             StructField(
@@ -273,22 +338,37 @@ class Transaction(Snapshot):
             for part in self._written.pop(name, []):
                 self.warehouse.files.remove(self._path(part))
 
-    def _write(self, name: str, rows: DataFrame, runs: Sequence[str] | None) -> Part:
+    def _write(
+        self, name: str, schema: StructType, rows: DataFrame, runs: Sequence[str] | None = None
+    ) -> Part:
         folder = f"{name}/{utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
         part = Part(folder, None if runs is None else tuple(runs))
         self._written[name].append(part)
-        rows.write.save(self._path(part), self.warehouse.file_format, **self.warehouse.options)
+        required = {
+            field.name: F.coalesce(field.name, F.raise_error(f"{name}.{field.name} is NOT NULL"))
+            for field in schema
+            if not field.nullable
+        }
+        checked = rows.select(*schema.names).withColumns(required)
+        checked.write.options(**PARQUET_OPTIONS).parquet(self._path(part))
         return part
 
 
-def rows_of_run(tables: Tables, name: str, run_id: str) -> DataFrame:
-    """One run's rows of a table. In a warehouse, the folders of other runs are not even listed."""
+def holder_of(tables: Tables, name: str) -> Tables:
+    """The mapping that a table really comes from, below any overlays."""
+    while isinstance(tables, ChainMap):
+        tables = next((layer for layer in tables.maps if name in layer), tables.maps[-1])
+    return tables
+
+
+def rows_of_run(tables: Tables, name: str, *run_ids: str) -> DataFrame:
+    """Some runs' rows of a table. In a warehouse, the folders of others are not even listed."""
     if isinstance(tables, Snapshot):
-        schema, parts = tables.tables[name]
-        rows = tables.read(schema, [p for p in parts if p.runs is None or run_id in p.runs])
+        (schema, parts, _), wanted = tables.tables[name], set(run_ids)
+        rows = tables.read(schema, [p for p in parts if p.runs is None or wanted & set(p.runs)])
     else:
         rows = tables[name]
-    return rows.where(F.col("run_id") == run_id)
+    return rows.where(F.col("run_id").isin(*run_ids))
 
 
 def _without_runs(part: Part, runs: Sequence[str]) -> Part | None:
@@ -300,6 +380,12 @@ def _without_runs(part: Part, runs: Sequence[str]) -> Part | None:
     return part._replace(replaced_runs=tuple(sorted(replaced)))
 
 
+def _runs_of(parts: Sequence[Part]) -> list[str] | None:
+    if any(part.runs is None for part in parts):
+        return None
+    return sorted({run for part in parts for run in part.runs if run not in part.replaced_runs})
+
+
 def _changes(before: Mapping[str, object], after: Mapping[str, object]) -> dict:
     return {name: value for name, value in after.items() if before.get(name) != value}
 
@@ -309,7 +395,8 @@ def _types(schema: StructType) -> dict[str, str]:
 
 
 def _table_to_json(table: Table) -> dict:
-    return {"parts": [part._asdict() for part in table.parts], "schema": table.schema.json()}
+    parts = [part._asdict() for part in table.parts]
+    return {"parts": parts, "schema": table.schema.json(), "mirrored": table.mirrored}
 
 
 def _table_from_json(table: Mapping) -> Table:
@@ -318,7 +405,9 @@ def _table_from_json(table: Mapping) -> Table:
             part["folder"],
             None if part["runs"] is None else tuple(part["runs"]),
             tuple(part["replaced_runs"]),
+            part.get("level", 0),
         )
         for part in table["parts"]
     )
-    return Table(StructType.fromJson(json.loads(table["schema"])), parts)
+    schema = StructType.fromJson(json.loads(table["schema"]))
+    return Table(schema, parts, tuple(table.get("mirrored", ())))
