@@ -6,12 +6,14 @@ text that an earlier projection has stripped, so that a cell is stripped once ho
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerosift.functions.literals import literal, quoted
+from aerosift.errors import Refused
+from aerosift.functions.literals import literal, one_of, quoted
 
 # The code points with the Unicode White_Space property. Spark's own trim removes only U+0020.
 WHITE_SPACE = "".join(
@@ -30,11 +32,23 @@ NUMBER_LIMIT = 1e9
 # Nearly all numbers look like this, and so are within the limit without being measured.
 _SHORT_NUMBER = r"-?[0-9]{1,8}+(?:\.[0-9]*+)?"
 
-# A time: yyyy-MM-dd, yyyy/MM/dd or MM/dd/yyyy in the years 1678 to 2261, then optionally a clock.
+# A time: a date in the years 1678 to 2261, by default in these formats, then optionally a clock.
+DATE_FORMATS = ("yyyy-MM-dd", "yyyy/MM/dd", "MM/dd/yyyy")
 _YEAR = r"(?:2[01]\d\d|1[7-9]\d\d|16[89]\d|167[89]|22[0-5]\d|226[01])"
 DATE_PATTERN = rf"{_YEAR}-\d\d-\d\d|{_YEAR}/\d\d/\d\d|\d\d/\d\d/{_YEAR}"
 CLOCK_PATTERN = r"\d\d:\d\d(?::\d\d(?:\.\d{1,6})?)?"
 
+# The fields that a date format may have, and what each of them matches.
+_MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
+_DATE_FIELDS = {
+    "yyyy": _YEAR,
+    "MMM": f"(?i:{'|'.join(_MONTHS)})",
+    "MM": r"\d\d",
+    "M": r"\d\d?",
+    "dd": r"\d\d",
+    "d": r"\d\d?",
+}
+
 MONEY = "decimal(12,2)"
 MONEY_TOTAL = "decimal(24,2)"
 # Sums of this type do not depend on the order of the rows, as sums of doubles do.
@@ -82,8 +96,15 @@ def as_decimal(column: str, decimal_type: str = MONEY) -> Column:
     return F.expr(f"if({matches(column, _SHORT_NUMBER)}, {cell}, {unusual})").try_cast(decimal_type)
 
 
-def as_time(column: str) -> Column:
-    """The cell as a timestamp without zone. A date alone means midnight."""
+def as_time(column: str, formats: Sequence[str] = DATE_FORMATS) -> Column:
+    """The cell as a timestamp without zone, by the first format that reads it as a real time.
+
+    A date alone means midnight. A format has ``yyyy``, one of ``M``, ``MM`` or ``MMM`` (an English
+    month's three letters, in any case), and ``d`` or ``dd``, between any other signs.
+    """
+    if tuple(formats) != DATE_FORMATS:
+        return F.coalesce(*(as_time_in(column, date_format) for date_format in formats))
+    # No cell fits two of the usual formats, so they can share one match.
     well_formed = literal(rf"\A(?:{DATE_PATTERN})(?:[ T]{CLOCK_PATTERN})?\z")
     month_first, year_first = literal(r"\A(../..)/(....)"), literal("$2/$1")
     text = f"regexp_extract({quoted(column)}, {well_formed}, 0)"
@@ -91,9 +112,27 @@ def as_time(column: str) -> Column:
     return F.expr(f"try_cast({text} AS timestamp_ntz)")
 
 
-def as_date(column: str) -> Column:
+def as_time_in(column: str, date_format: str) -> Column:
+    """``as_time`` for a single format. Raises ``Refused`` if that is none."""
+    pieces = re.split("(y+|M+|d+)", date_format)
+    fields = pieces[1::2]
+    if sorted(field[0] for field in fields) != ["M", "d", "y"] or set(fields) - _DATE_FIELDS.keys():
+        raise Refused(f"{date_format!r} is not a date format")
+    date = "".join(f"({_DATE_FIELDS[p]})" if p in fields else re.escape(p) for p in pieces)
+    cell, whole = quoted(column), literal(rf"\A{date}((?:[ T]{CLOCK_PATTERN})?)\z")
+    part = {
+        field[0]: f"regexp_extract({cell}, {whole}, {group})"
+        for group, field in enumerate([*fields, "clock"], start=1)
+    }
+    if "MMM" in fields:
+        part["M"] = f"array_position(array{one_of(_MONTHS)}, lower({part['M']}))"
+    text = f"concat({part['y']}, '-', {part['M']}, '-', {part['d']}, {part['c']})"
+    return F.expr(f"CASE WHEN {cell} RLIKE {whole} THEN try_cast({text} AS timestamp_ntz) END")
+
+
+def as_date(column: str, formats: Sequence[str] = DATE_FORMATS) -> Column:
     """The calendar day of ``as_time``."""
-    return as_time(column).cast("date")
+    return as_time(column, formats).cast("date")
 
 
 def pick_cells(rows: DataFrame, *columns: str) -> DataFrame:

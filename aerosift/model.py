@@ -17,6 +17,9 @@ GENDERS = ("M", "F")
 MAX_AGE = 120
 MAX_FLIGHT_MINUTES = 720
 
+# The cells that hold a date or a time.
+TIME_CELLS = ("departure_time", "arrival_time", "booking_date", "date_of_birth")
+
 # How many standard deviations from the mean make an amount, or a flight's duration, unusual.
 AMOUNT_SIGMAS = 3
 DURATION_SIGMAS = 2

@@ -7,17 +7,25 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aerosift.functions.cells import DATE_FORMATS
 from aerosift.jobs import profiling as job
+from aerosift.jobs.ingestion import open_new_workbooks
+from aerosift.jobs.ledger import ledger_of
+from aerosift.model import ENTITIES
 from aerosift.operators.tally import Probe
 from aerosift.plans import issues, profiling
 from aerosift.queries import AS_OF
 from aerosift.sources.tables import TableFolder
 from aerosift.sources.warehouse import Warehouse
 
+# The ways in which branch offices write dates, in order of preference.
+BRANCH_DATE_FORMATS = (*DATE_FORMATS, "dd/MM/yyyy", "MMM d yyyy", "yyyyMMdd")
+
 
 def profile_raw_layer(spark: SparkSession, folder: str, today: date = AS_OF) -> DataFrame:
     """Rehearse the whole profiling job, and return the issues it found, with examples."""
-    return job.profile_raw_layer(TableFolder(spark, folder), Warehouse.temporary(spark), today)
+    stored = job.profile_raw_layer(TableFolder(spark, folder), Warehouse.temporary(spark), today)
+    return stored.drop("column_name")
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,6 +65,17 @@ def profile_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.metrics(TableFolder(spark, folder))
 
 
+def profile_time_formats(
+    spark: SparkSession, folder: str, formats: Sequence[str] = BRANCH_DATE_FORMATS
+) -> DataFrame:
+    """Show which date formats each new workbook uses, and its ambiguous and unreadable cells."""
+    inbox = TableFolder(spark, folder)["delivery_workbooks"]
+    _, usable, decoded = open_new_workbooks(inbox, ledger_of(spark, {}))
+    sheets = (decoded.read(entity).records for entity in ENTITIES)
+    usage = profiling.time_format_usage(sheets, "delivery", formats)
+    return usage.join(usable, "delivery", "left_semi").withColumnRenamed("delivery", "workbook_id")
+
+
 def reference_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Count the raw bookings and payments whose flight, passenger or booking was delivered."""
     return profiling.reference_coverage(TableFolder(spark, folder))

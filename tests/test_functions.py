@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from aerosift.errors import Refused
 from aerosift.functions import cells
 from aerosift.functions.literals import literal, quoted
 from aerosift.functions.payloads import content_key, json_payload, record_hash
@@ -107,3 +108,19 @@ def test_ratios(spark):
         ratio_or_zero("1", "0"),
     )
     assert rows_of(figures) == [(Decimal("0.13"), 0, 0, Decimal("-0.03"), 0)]
+
+
+def test_times_are_read_by_the_first_format_that_gives_a_real_one(spark):
+    readings = {
+        "03/09/2025": "2025-03-09 00:00:00",
+        "13/02/2026T07:30": "2026-02-13 07:30:00",
+        "JAN 5 2026 10:00:00.5": "2026-01-05 10:00:00.5",
+        "20260105": "2026-01-05 00:00:00",
+        **dict.fromkeys(["31/02/2026", "3/9/2025", "January 5 2026", "16000105", "2025-03-09"]),
+    }
+    table = small_table(spark, [(cell,) for cell in readings], "cell string")
+    formats = ("MM/dd/yyyy", "dd/MM/yyyy", "MMM d yyyy", "yyyyMMdd")
+    read = table.select("cell", cells.as_time("cell", formats).cast("string"))
+    assert dict(read.collect()) == readings
+    with pytest.raises(Refused, match="not a date format"):
+        cells.as_time("cell", ["yy-MM-dd"])
