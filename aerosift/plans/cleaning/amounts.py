@@ -16,8 +16,6 @@ from aerosift.operators.dedup import last_per_key
 from aerosift.operators.imputation import commonest, impute_hierarchical_mean, mean_in_cents
 from aerosift.operators.joins import add_up, lookup
 
-AMOUNT_SUMS = ("payments", "n", "total")
-
 
 def amount_sums(raw_payments: DataFrame, cell: str, scope: Sequence[str] = ()) -> DataFrame:
     """Per stripped value of a cell: its ``payments``, and the ``total`` of ``n`` usable amounts."""
@@ -42,21 +40,22 @@ def flight_routes(raw_flights: DataFrame, scope: Sequence[str] = ()) -> DataFram
 
 
 def booking_estimates(
-    bookings: DataFrame, routes: DataFrame, scope: Sequence[str] = ()
+    bookings: DataFrame, sums: DataFrame, routes: DataFrame, scope: Sequence[str] = ()
 ) -> DataFrame:
     """For each booking with an unusable amount: the mean of its flight, or else of its route.
 
-    ``bookings`` are clean and carry their ``amount_sums``.
+    ``bookings`` are the clean ones, and ``sums`` the ``amount_sums`` by booking id.
     """
     by_flight = [*scope, "flight_id"]
-    flown = bookings.where("flight_id IS NOT NULL AND payments > 0")
+    flown = bookings.where("flight_id IS NOT NULL").join(sums, [*scope, "booking_id"])
     totals = lookup(add_up(flown.select(*by_flight, "total", "n"), by_flight), routes, by_flight)
-    gaps = lookup(flown.where("payments > n").select(*by_flight, "booking_id"), routes, by_flight)
     levels = {
         "PAYMENT_AMOUNT_FLIGHT_MEAN": by_flight,
         "PAYMENT_AMOUNT_ROUTE_MEAN": [*scope, "route"],
     }
-    return impute_hierarchical_mean(gaps, totals, levels).drop("flight_id", "route")
+    per_flight = impute_hierarchical_mean(totals, totals, levels).drop("route", "total", "n")
+    gaps = flown.where("payments > n").select(*by_flight, "booking_id")
+    return lookup(gaps, per_flight, by_flight).drop("flight_id")
 
 
 def payment_defaults(raw_payments: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

@@ -9,12 +9,14 @@ from datetime import datetime
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from aerosift.concurrency import computed_once
-from aerosift.functions.cells import strip_cells
+from aerosift.functions.cells import DATE_FORMATS, strip_cells
 from aerosift.functions.literals import literal
 from aerosift.functions.payloads import json_payload
 from aerosift.model import LINEAGE, Entity
+from aerosift.operators.joins import lookup, members, union_all
 from aerosift.operators.rules import (
     Correction,
     Rule,
@@ -23,6 +25,7 @@ from aerosift.operators.rules import (
     explain_rejections,
 )
 from aerosift.session import utc_now
+from aerosift.sources.scratch import lookup_table
 from aerosift.sources.tables import Tables
 
 
@@ -36,11 +39,17 @@ class CleaningOptions:
     Filling the gaps of payments needs the clean bookings, which are then computed up front with
     the ``booking_columns``. Without ``fill_payments`` that work is skipped, and clean payments
     have no amount and no method.
+
+    ``earlier`` has the raw tables and the clean bookings of runs that have been cleaned already.
+    New rows are judged after those, and means span both. Earlier rows keep their outcome, except
+    that a clean booking competes with its new versions. Times are read by the ``date_formats``.
     """
 
     scope: Sequence[str] = ()
     fill_payments: bool = True
     booking_columns: Sequence[str] = ("*",)
+    earlier: Tables | None = None
+    date_formats: Sequence[str] = DATE_FORMATS
     processed_at: datetime = field(default_factory=utc_now)
 
 
@@ -68,7 +77,7 @@ class Cleaner(ABC):
 
     @computed_once
     def rows(self) -> DataFrame:
-        return stripped_rows(self.tables[self.entity.raw_table], self.entity)
+        return self._read(self.tables)
 
     @abstractmethod
     def accepted(self) -> DataFrame:
@@ -90,6 +99,27 @@ class Cleaner(ABC):
         events = correction_events(self.corrections, self.entity.key)
         return self._described(eventful.withColumn("corrections", events), "corrections")
 
+    def _read(self, tables: Tables) -> DataFrame:
+        return stripped_rows(tables[self.entity.raw_table], self.entity)
+
+    def _all_raw(self, entity: Entity) -> DataFrame:
+        """The rows that are being cleaned, and any earlier ones."""
+        layers = (self.tables, self.options.earlier)
+        return union_all(tables[entity.raw_table] for tables in layers if tables is not None)
+
+    def _after_earlier(self, rows: DataFrame) -> DataFrame:
+        """Set ``is_repeat`` also where an earlier run had the key."""
+        if self.options.earlier is None:
+            return rows
+        flagged = lookup(rows, self._taken_keys, self.keys)
+        return flagged.withColumn("is_repeat", F.expr("is_repeat OR taken <=> true")).drop("taken")
+
+    @computed_once
+    def _taken_keys(self) -> DataFrame:
+        earlier = self._read(self.options.earlier).select(*self.keys)
+        taken = members(earlier, self.rows, self.keys).distinct()
+        return lookup_table(taken.withColumn("taken", F.lit(True)))
+
     def _with_fills(self, rows: DataFrame) -> DataFrame:
         """Add any values for gaps that come from other rows."""
         return rows

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from aerosift.concurrency import computed_once
 from aerosift.functions.cells import as_date, strip_cells
-from aerosift.model import BOOKINGS, LINEAGE, PAYMENTS
-from aerosift.operators.dedup import best_per_key, duplicate_groups, flag_repeats
-from aerosift.operators.joins import lookup
+from aerosift.functions.payloads import content_key
+from aerosift.model import BOOKINGS, PAYMENTS
+from aerosift.operators.dedup import best_per_key, duplicate_groups
+from aerosift.operators.joins import flag_members, lookup, members, union_all
 from aerosift.operators.rules import Correction, Rule, apply_rules
-from aerosift.plans.cleaning.amounts import AMOUNT_SUMS, amount_sums
 from aerosift.plans.cleaning.base import Cleaner
-from aerosift.sources.scratch import materialize
+from aerosift.sources.scratch import lookup_table, scratch_table
+from aerosift.sources.tables import Tables
 
 CONFLICT_SELECTION = "BOOKING_CONFLICT_SELECTION"
 
@@ -21,15 +22,21 @@ CONFLICT_SELECTION = "BOOKING_CONFLICT_SELECTION"
 # cancellation; then a confirmation, if the booking has any payment; then the row loaded last.
 PREFERENCE = """struct(booked_on,
                        upper(status) <=> 'CANCELLED' AS cancelled,
-                       upper(status) <=> 'CONFIRMED' AND payments IS NOT NULL AS confirmed,
+                       upper(status) <=> 'CONFIRMED' AND is_paid AS confirmed,
                        row_id)"""
 
 _IS_INVALID = "booking_id IS NULL OR booked_on IS NULL"
 _HAS_LOWER_CASE_PASSPORT = "passport_number != upper(passport_number)"
+_BEFORE_ALL_ROWS = -(2**63)
 
 
 class BookingCleaner(Cleaner):
-    """Bookings with an unknown flight or passenger stay; validation counts them."""
+    """Bookings with an unknown flight or passenger stay; validation counts them.
+
+    Only the few rows whose id repeats are compared, and by a hash of their cells. The whole rows
+    meet the outcome in a single join. Copies and versions are both reduced before their shuffle,
+    so neither a row sent a billion times nor an id on a billion rows gathers in one task.
+    """
 
     entity = BOOKINGS
     columns = (
@@ -63,7 +70,7 @@ class BookingCleaner(Cleaner):
             rule="'BOOKING_PASSPORT_CASE'",
             action="normalize",
             applies_when=f"""(issue_category IS NULL OR issue_category = 'booking_id_conflict')
-                             AND {_HAS_LOWER_CASE_PASSPORT}""",
+                             AND {_HAS_LOWER_CASE_PASSPORT} AND NOT was_clean""",
             before="passport_number",
             after="upper(passport_number)",
             reason="passport numbers are stored in upper case",
@@ -79,54 +86,97 @@ class BookingCleaner(Cleaner):
     )
 
     def accepted(self) -> DataFrame:
-        return self.survivors.drop(*AMOUNT_SUMS)
+        return self._survivors
 
-    @computed_once
-    def survivors(self) -> DataFrame:
-        """The clean bookings, with the ``amount_sums`` of the payments that were looked up anyway.
-
-        Copies collapse in one shuffle and versions in another. Each is reduced before it, so
-        neither a row sent a billion times nor an id on a billion rows meets in one task.
-        """
-        scope = self.options.scope
-        origin = [column for column in (BOOKINGS.row_id, *LINEAGE) if column not in scope]
-        versions = (
-            self.tables[BOOKINGS.raw_table]
-            .groupBy(*scope, *BOOKINGS.cells)
-            .agg(*(F.expr(f"min_by({name}, {BOOKINGS.row_id}) AS {name}") for name in origin))
-            .withColumnRenamed(BOOKINGS.row_id, "row_id")
-        )
-        ranked = self._with_preference(_dated(strip_cells(versions, BOOKINGS.cells)))
-        clean = (
-            best_per_key(ranked, self.keys, [F.desc("preference")])
-            .where(f"NOT ({_IS_INVALID})")
-            .selectExpr(*self._lineage(), *self.columns, *AMOUNT_SUMS)
-        )
-        if not self.options.fill_payments:
-            return clean
-        wanted = {*self.keys, "flight_id", *AMOUNT_SUMS, *self.options.booking_columns}
-        return materialize(clean[[c for c in clean.columns if c in wanted or "*" in wanted]])
+    def flights_booked(self) -> DataFrame:
+        """The ``flight_id`` of every booking that is clean in the end, earlier ones included."""
+        booked = self._survivors.select(*self.keys, "flight_id")
+        if self.options.earlier is None:
+            return booked
+        earlier = self.options.earlier[BOOKINGS.clean_table].select(*booked.columns)
+        return booked.union(earlier.join(booked, self.keys, "left_anti"))
 
     def verdicts(self) -> DataFrame:
-        # A valid row that has its id to itself is accepted without comparing it to any other.
-        counted = lookup(_dated(self.rows), duplicate_groups(self.rows, self.keys), self.keys)
-        doubtful = materialize(
-            counted.where(f"row_count > 1 OR {_IS_INVALID} OR {_HAS_LOWER_CASE_PASSPORT}")
+        contests = self._decisions.where("row_id = survivor_id").drop("row_id", "was_clean")
+        decided = lookup(self._dated(self.rows), contests, self.keys, match_nulls=True)
+        doubtful = decided.where(
+            f"survivor_id IS NOT NULL OR {_IS_INVALID} OR {_HAS_LOWER_CASE_PASSPORT}"
         )
-        is_blank = f"coalesce({', '.join(BOOKINGS.cells)}) IS NULL"
-        flagged = flag_repeats(doubtful, [*self.options.scope, "original"], "row_id")
-        rivals = self._with_preference(flagged.where("row_count > 1 AND NOT is_repeat"))
-        contests = rivals.groupBy(*self.keys).agg(
-            F.expr("max(preference).row_id AS survivor_id"),
-            F.expr("count(booked_on) AS version_count"),
+        versions = self._decisions.where("NOT was_clean").selectExpr("row_id", "true AS is_version")
+        flags = {
+            "is_blank": F.coalesce(*BOOKINGS.cells).isNull(),
+            "is_repeat": F.expr("survivor_id IS NOT NULL AND is_version IS NULL"),
+            "was_clean": F.lit(False),
+        }
+        judged = apply_rules(lookup(doubtful, versions, ["row_id"]).withColumns(flags), self.rules)
+        if self.options.earlier is None:
+            return judged
+        challenged = self._decisions.where("was_clean AND version_count > 1").drop(*self.keys)
+        holders = lookup(self._read(self.options.earlier), challenged, ["row_id"], "inner")
+        return union_all([judged, apply_rules(holders, self.rules[-1:])])
+
+    @computed_once
+    def _survivors(self) -> DataFrame:
+        is_shared = self.options.fill_payments
+        winners = self._decisions.where("row_id = survivor_id") if is_shared else self._winners()
+        clean = (
+            lookup(self._dated(self.rows), winners.select(*self.keys, "survivor_id"), self.keys)
+            .where(f"NOT ({_IS_INVALID}) AND (survivor_id IS NULL OR survivor_id = row_id)")
+            .selectExpr(*self._lineage(), *self.columns)
         )
-        decided = lookup(flagged, contests, self.keys)
-        return apply_rules(decided.withColumn("is_blank", F.expr(is_blank)), self.rules)
+        if not is_shared:
+            return clean
+        wanted = {*self.keys, "flight_id", *self.options.booking_columns}
+        return scratch_table(clean[[c for c in clean.columns if c in wanted or "*" in wanted]])
 
-    def _with_preference(self, versions: DataFrame) -> DataFrame:
-        paid = amount_sums(self.tables[PAYMENTS.raw_table], "booking_id", self.options.scope)
-        return lookup(versions, paid, self.keys).withColumn("preference", F.expr(PREFERENCE))
+    @computed_once
+    def _decisions(self) -> DataFrame:
+        """For each of the ``_versions``: its id's survivor, and how many versions competed."""
+        counts = self._versions.groupBy(*self.keys).agg(F.count("booked_on").alias("version_count"))
+        contests = lookup(self._winners(), counts, self.keys, match_nulls=True)
+        versions = self._versions.select(*self.keys, "row_id", "was_clean")
+        return lookup_table(lookup(versions, contests, self.keys, match_nulls=True))
 
+    def _winners(self) -> DataFrame:
+        best = best_per_key(self._versions, self.keys, [F.expr(PREFERENCE).desc()])
+        return best.select(*self.keys, F.col("row_id").alias("survivor_id"))
 
-def _dated(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("booked_on", as_date("booking_date"))
+    @computed_once
+    def _versions(self) -> DataFrame:
+        """The first copy of each different row whose id repeats, with what ranks it."""
+        ranked_by = [*self.keys, "booked_on", "status"]
+
+        def hashed(tables: Tables) -> DataFrame:
+            dated = self._dated(with_content_hash(tables[BOOKINGS.raw_table]))
+            return dated.select(*ranked_by, "content", "row_id")
+
+        rows, earlier = hashed(self.tables), self.options.earlier
+        if earlier is not None:
+            sent = hashed(earlier).withColumn("row_id", F.lit(_BEFORE_ALL_ROWS))
+            clean = earlier[BOOKINGS.clean_table].selectExpr(
+                *self.keys, "booking_date AS booked_on", "status", f"{BOOKINGS.clean_id} AS row_id"
+            )
+            known = members(union_all([sent, clean]), rows, self.keys, match_nulls=True)
+            rows = union_all([rows, known])
+        firsts = (
+            lookup(rows, duplicate_groups(rows, self.keys), self.keys, "semi", match_nulls=True)
+            .groupBy(*ranked_by, "content")
+            .agg(F.min("row_id").alias("row_id"))
+            .select(*ranked_by, "row_id", F.isnull("content").alias("was_clean"))
+        )
+        if earlier is not None:
+            # Earlier raw rows have absorbed their copies. They shrink to one row that cannot win.
+            competes = F.col("row_id") != _BEFORE_ALL_ROWS
+            ranks = {name: F.when(competes, F.col(name)) for name in ("booked_on", "status")}
+            firsts = firsts.withColumns(ranks).distinct()
+        payments = strip_cells(self._all_raw(PAYMENTS), ["booking_id"])
+        return flag_members(firsts, payments, self.keys, "is_paid")
+
+    def _dated(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("booked_on", as_date("booking_date", self.options.date_formats))
+
+
+def with_content_hash(raw: DataFrame) -> DataFrame:
+    """Stripped bookings with their ``row_id``, and a ``content`` that is equal for exact copies."""
+    hashed = raw.withColumn("content", F.unhex(content_key(BOOKINGS.cells)))
+    return strip_cells(hashed, BOOKINGS.cells).withColumnRenamed(BOOKINGS.row_id, "row_id")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerosift.functions.cells import as_time, carrier_prefix, strip_cells
+from aerosift.functions.cells import DATE_FORMATS, as_time, carrier_prefix, strip_cells
 from aerosift.model import FLIGHTS, MAX_FLIGHT_MINUTES
 from aerosift.operators.dedup import first_records, flag_repeats
 from aerosift.operators.joins import lookup
@@ -28,10 +30,12 @@ RULES = (
 )
 
 
-def judge_flights(rows: DataFrame, tables: Tables) -> DataFrame:
+def judge_flights(
+    rows: DataFrame, tables: Tables, formats: Sequence[str] = DATE_FORMATS
+) -> DataFrame:
     """Type stripped flight rows that already carry ``is_repeat``, and apply the rules."""
     keyed = rows.withColumn("prefix", F.upper(carrier_prefix()))
-    timed = keyed.withColumns({time: as_time(time) for time in ("departure_time", "arrival_time")})
+    timed = keyed.withColumns({t: as_time(t, formats) for t in ("departure_time", "arrival_time")})
     seconds = "CAST(arrival_time - departure_time AS decimal(18,6))"
     timed = timed.withColumn("micros", F.expr(f"bigint({seconds} * 1000000)"))
     typed = lookup(timed, _airlines_by_prefix(rows, tables), ["prefix"]).selectExpr(
@@ -82,8 +86,11 @@ class FlightCleaner(Cleaner):
 
     def accepted(self) -> DataFrame:
         firsts = first_records(self.rows, self.keys, "row_id")
-        passed = judge_flights(firsts, self.tables).where("issue_category IS NULL")
+        passed = self._judged(firsts).where("issue_category IS NULL")
         return passed.selectExpr(*self._lineage(), *self.columns)
 
     def verdicts(self) -> DataFrame:
-        return judge_flights(flag_repeats(self.rows, self.keys, "row_id"), self.tables)
+        return self._judged(flag_repeats(self.rows, self.keys, "row_id"))
+
+    def _judged(self, rows: DataFrame) -> DataFrame:
+        return judge_flights(self._after_earlier(rows), self.tables, self.options.date_formats)

@@ -55,13 +55,15 @@ class PassengerCleaner(Cleaner):
     )
 
     def accepted(self) -> DataFrame:
-        firsts = first_records(self._typed(), self.keys, "row_id")
-        passed = apply_rules(firsts, self.rules).where("issue_category IS NULL")
-        return passed.selectExpr(*self._lineage(), *self.columns)
+        judged = self._judged(first_records(self._typed(), self.keys, "row_id"))
+        return judged.where("issue_category IS NULL").selectExpr(*self._lineage(), *self.columns)
 
     def verdicts(self) -> DataFrame:
-        return apply_rules(flag_repeats(self._typed(), self.keys, "row_id"), self.rules)
+        return self._judged(flag_repeats(self._typed(), self.keys, "row_id"))
 
     def _typed(self) -> DataFrame:
-        readings = {"years": as_number("age"), "born_on": as_date("date_of_birth")}
-        return self.rows.withColumns(readings)
+        born_on = as_date("date_of_birth", self.options.date_formats)
+        return self.rows.withColumns({"years": as_number("age"), "born_on": born_on})
+
+    def _judged(self, rows: DataFrame) -> DataFrame:
+        return apply_rules(self._after_earlier(rows), self.rules)

@@ -11,7 +11,12 @@ from aerosift.model import FLIGHTS, PAYMENTS
 from aerosift.operators.dedup import first_records, flag_repeats, repeated_keys
 from aerosift.operators.joins import attach, lookup
 from aerosift.operators.rules import Correction, Rule, apply_rules
-from aerosift.plans.cleaning.amounts import booking_estimates, flight_routes, payment_defaults
+from aerosift.plans.cleaning.amounts import (
+    amount_sums,
+    booking_estimates,
+    flight_routes,
+    payment_defaults,
+)
 from aerosift.plans.cleaning.base import Cleaner, CleaningOptions
 from aerosift.plans.cleaning.bookings import BookingCleaner
 from aerosift.sources.scratch import lookup_table, materialize
@@ -81,9 +86,9 @@ class PaymentCleaner(Cleaner):
 
     def accepted(self) -> DataFrame:
         if not self.options.fill_payments:
-            firsts = apply_rules(first_records(self._keyed, self.keys, "row_id"), self.rules)
-            ids = ("payment_key AS payment_id", "booking_id")
-            return firsts.where("issue_category IS NULL").selectExpr(*self._lineage(), *ids)
+            firsts = self._after_earlier(first_records(self.rows, self.keys, "row_id"))
+            passed = apply_rules(firsts, self.rules).where("issue_category IS NULL")
+            return passed.selectExpr(*self._lineage(), "payment_key AS payment_id", "booking_id")
         self.prepare()
         passed = self._with_fills(self._judged().where("issue_category IS NULL"))
         return passed.selectExpr(*self._lineage(), *self.columns)
@@ -99,12 +104,12 @@ class PaymentCleaner(Cleaner):
 
     def estimates(self) -> DataFrame:
         """Per ``row_id`` without a usable amount: an ``estimate``, and the ``level`` it is from."""
-        gaps = self._keyed.where("stated_amount IS NULL")
+        gaps = self.rows.where("stated_amount IS NULL")
         return self._with_fills(gaps).select("row_id", "estimate", "level")
 
     def _judged(self) -> DataFrame:
-        flagged = flag_repeats(self._keyed, self.keys, "row_id", self._repeated_keys)
-        return apply_rules(flagged, self.rules)
+        flagged = flag_repeats(self.rows, self.keys, "row_id", self._repeated_keys)
+        return apply_rules(self._after_earlier(flagged), self.rules)
 
     def _with_fills(self, rows: DataFrame) -> DataFrame:
         by_booking, defaults = self._fills
@@ -116,23 +121,23 @@ class PaymentCleaner(Cleaner):
                     THEN coalesce(level, 'PAYMENT_AMOUNT_GLOBAL_MEAN') END AS level""",
         )
 
-    @computed_once
-    def _keyed(self) -> DataFrame:
+    def _read(self, tables: Tables) -> DataFrame:
         readings = {"payment_key": F.expr(PAYMENT_KEY), "stated_amount": as_decimal("amount")}
-        return self.rows.withColumns(readings)
+        return super()._read(tables).withColumns(readings)
 
     @computed_once
     def _repeated_keys(self) -> DataFrame:
-        return lookup_table(repeated_keys(self._keyed, self.keys, "row_id"))
+        return lookup_table(repeated_keys(self.rows, self.keys, "row_id"))
 
     @computed_once
     def _fills(self) -> tuple[DataFrame, DataFrame]:
-        payments, flights = self.tables[PAYMENTS.raw_table], self.tables[FLIGHTS.raw_table]
+        payments, flights = self._all_raw(PAYMENTS), self._all_raw(FLIGHTS)
         scope = self.options.scope
-        bookings, routes, defaults = side_by_side(
+        bookings, sums, routes, defaults = side_by_side(
             payments.sparkSession,
-            lambda: self._bookings.survivors,
+            self._bookings.flights_booked,
+            lambda: materialize(amount_sums(payments, "booking_id", scope)),
             lambda: lookup_table(flight_routes(flights, scope)),
             lambda: materialize(payment_defaults(payments, scope)),
         )
-        return lookup_table(booking_estimates(bookings, routes, scope)), defaults
+        return lookup_table(booking_estimates(bookings, sums, routes, scope)), defaults

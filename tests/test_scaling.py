@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import time
 from unittest.mock import Mock
 
@@ -59,6 +60,14 @@ def test_a_hot_booking_is_split_and_reduced_before_its_versions_meet(spark, hot_
     assert "row_number(), 1, Partial" in executed_plan(seats)
 
 
+def test_whole_bookings_are_shuffled_only_once(spark, odd_folder):
+    with session_settings(spark, AS_IF_HUGE):
+        clean = Cleaning(TableFolder(spark, odd_folder), fill_payments=False).accepted(BOOKINGS)
+        plan = spark._jvm.PythonSQLUtils.explainString(clean._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    assert sum("emergency_contact_name" in columns for columns in shuffled) == 1
+
+
 @pytest.mark.parametrize(("threshold", "broadcasts"), [("1MB", True), ("8k", False), ("-1", False)])
 def test_only_a_table_measured_to_be_small_is_broadcast(spark, hot_rows, threshold, broadcasts):
     few_of_many = spark.range(10_000_000).where("id < 1000").selectExpr("id AS key")
