@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerosift.errors import CheckFailed
@@ -23,19 +23,21 @@ from aerosift.model import (
     SUCCEEDED,
     Entity,
 )
-from aerosift.operators.dedup import broken_dependencies, duplicate_groups
+from aerosift.operators.dedup import broken_dependencies
 from aerosift.operators.joins import add_up, key_counts, union_all, with_every
 from aerosift.operators.tally import Check, Probe, tally
 from aerosift.plans.gold import CLEAN_INPUTS
 from aerosift.plans.investigations import route_payment_outliers
 from aerosift.plans.issues import NATIONAL_ID_PATTERN
 from aerosift.plans.lineage import stored_counts
-from aerosift.plans.links import clean_layer, coverage
+from aerosift.plans.links import clean_layer, collated, coverage
 from aerosift.sources.scratch import materialize
 from aerosift.sources.tables import Tables, active_reference
 
 PASS, WARNING, FAIL = "PASS", "WARNING", "FAIL"
 
+EXPECTED_COUNTS_SCHEMA = "table_name string, run_id string, expected_count bigint"
+
 # The business columns that the checks look at.
 CHECKED_COLUMNS = {
     "clean_flights": CLEAN_INPUTS["clean_flights"],
@@ -71,20 +73,31 @@ def count_checks(probes: Sequence[Probe]) -> DataFrame:
     return tally({"checks": probes}).selectExpr("name AS check_name", "total AS check_value")
 
 
-def findings(tables: Tables, today: date, expected_counts: DataFrame | None = None) -> DataFrame:
+def findings(
+    tables: Tables,
+    today: date,
+    expected_counts: DataFrame | None = None,
+    collation: str | None = None,
+) -> DataFrame:
     """All checks by section, and the ``overall`` status that follows from them.
 
-    Checks that decide the status have a severity. The others are there to be read.
+    Checks that decide the status have a severity. The others are there to be read. Each table is
+    grouped by its id once, for all sections. The key checks compare ids under a ``collation`` such
+    as UNICODE_CI_AI if one is named, and otherwise exactly.
     """
+    ids = {entity: _id_counts(tables, entity) for entity in ENTITIES}
+    ids[BOOKINGS] = _booking_ids(tables)
+    keys = {e: _id_counts(tables, e, collation) for e in ENTITIES} if collation else ids
+    conflicts = Check("booking_conflicts", "has_several_states", label=WARNING)
     counted = tally(
         {
             "raw_counts": [_raw_count_probe(tables, expected_counts)],
-            "keys": [_key_probe(tables, entity) for entity in ENTITIES],
-            "states": [_booking_state_probe(tables)],
-            "payments": payment_probes(tables),
-            "flights": flight_probes(tables),
-            "bookings": booking_probes(tables),
-            "passengers": passenger_probes(tables, today),
+            "keys": [_key_probe(keys[entity], entity) for entity in ENTITIES],
+            "states": [Probe(ids[BOOKINGS], conflicts)],
+            "payments": payment_probes(tables, ids[BOOKINGS]),
+            "flights": flight_probes(tables, ids[FLIGHTS]),
+            "bookings": booking_probes(tables, ids[BOOKINGS]),
+            "passengers": passenger_probes(tables, today, ids[PASSENGERS]),
             "quarantine": [Probe(tables["quarantine_records"], Check("untraceable", _UNTRACEABLE))],
         }
     )
@@ -107,7 +120,7 @@ def findings(tables: Tables, today: date, expected_counts: DataFrame | None = No
     return union_all([checks, overall])
 
 
-def flight_probes(tables: Tables) -> list[Probe]:
+def flight_probes(tables: Tables, ids: DataFrame | None = None) -> list[Probe]:
     """Checks of clean flights, and of the prefix and airport data that they depend on."""
     flights = tables["clean_flights"]
     named = tables["raw_flights"].where("trim(flight_id) != ''")
@@ -126,13 +139,13 @@ def flight_probes(tables: Tables) -> list[Probe]:
             Check("duration_over_12_hours", f"duration_minutes > {MAX_FLIGHT_MINUTES}"),
             Check("same_source_destination", "source = destination"),
         ),
-        _repeated_id_probe(tables, FLIGHTS),
+        _repeated_id_probe(tables, FLIGHTS, ids),
         Probe(broken_dependencies(carriers, ["prefix"], "airline"), Check("ambiguous_prefixes")),
         Probe(airports.groupBy().count(), Check("airport_reference_available", "count > 0")),
     ]
 
 
-def booking_probes(tables: Tables) -> list[Probe]:
+def booking_probes(tables: Tables, ids: DataFrame | None = None) -> list[Probe]:
     """Checks of clean bookings, cancelled ones included."""
     bookings = tables["clean_bookings"]
     passports = broken_dependencies(bookings, ["passport_number"], "passenger_id")
@@ -145,13 +158,13 @@ def booking_probes(tables: Tables) -> list[Probe]:
             Check("unexpected_status_values", UNEXPECTED_STATUS),
             Check("emergency_contact_format_candidates", _undiallable("emergency_contact_phone")),
         ),
-        _repeated_id_probe(tables, BOOKINGS),
+        _repeated_id_probe(tables, BOOKINGS, ids),
         Probe(passports, Check("passport_conflicts")),
         Probe(seats, Check("seat_conflicts")),
     ]
 
 
-def passenger_probes(tables: Tables, today: date) -> list[Probe]:
+def passenger_probes(tables: Tables, today: date, ids: DataFrame | None = None) -> list[Probe]:
     """Checks of clean passengers. A missing contact detail is no offence."""
     no_address = "instr(email, '@') = 0 OR locate('.', email, instr(email, '@') + 2) = 0"
     unborn = f"date_of_birth IS NULL OR date_of_birth > {literal(today)}"
@@ -167,11 +180,11 @@ def passenger_probes(tables: Tables, today: date) -> list[Probe]:
             Check("invalid_phone_candidates", _undiallable("phone")),
             Check("invalid_national_id_candidates", no_national_id),
         ),
-        _repeated_id_probe(tables, PASSENGERS),
+        _repeated_id_probe(tables, PASSENGERS, ids),
     ]
 
 
-def payment_probes(tables: Tables) -> list[Probe]:
+def payment_probes(tables: Tables, ids: DataFrame | None = None) -> list[Probe]:
     """Checks of clean payments, with their amounts as filled and rounded."""
     payments = tables["clean_payments"]
     return [
@@ -184,7 +197,7 @@ def payment_probes(tables: Tables) -> list[Probe]:
             Check("negative_amounts", "amount < 0"),
         ),
         Probe(
-            key_counts(["booking_id"], booked=tables["clean_bookings"], paid=payments).dropna(),
+            _booking_ids(tables) if ids is None else ids,
             Check("bookings_with_zero_payments", "paid = 0", weight="booked"),
             Check("bookings_with_one_payment", "paid = 1", weight="booked"),
             Check("bookings_with_multiple_payments", "paid > 1"),
@@ -195,9 +208,10 @@ def payment_probes(tables: Tables) -> list[Probe]:
     ]
 
 
-def relationship_checks(clean: Tables) -> DataFrame:
+def relationship_checks(clean: Tables, collation: str | None = None) -> DataFrame:
     """How many clean rows name a clean parent, a parent that is not clean, or none."""
-    return coverage(clean_layer(clean)).withColumnRenamed("unmatched_count", "orphan_count")
+    counts = coverage(clean_layer(clean), collation)
+    return counts.withColumnRenamed("unmatched_count", "orphan_count")
 
 
 def counts_gate(tables: Tables, expected: DataFrame | None = None) -> DataFrame:
@@ -302,24 +316,45 @@ def _raw_count_probe(tables: Tables, expected: DataFrame | None) -> Probe:
     return Probe(failed, *checks)
 
 
-def _key_probe(tables: Tables, entity: Entity) -> Probe:
-    ids = tables[entity.clean_table].groupBy(entity.key).count()
-    return Probe(
-        ids.withColumn("is_blank", stripped(entity.key).isNull()),
-        Check(f"{entity.name}_missing", "is_blank", label=FAIL, weight="count"),
-        Check(f"{entity.name}_duplicates", "count > 1", label=FAIL),
+def _id_counts(tables: Tables, entity: Entity, collation: str | None = None) -> DataFrame:
+    """Per ``id`` of a clean table, null included: its ``count`` of rows and of ``blanks``."""
+    ids = tables[entity.clean_table].groupBy(collated(entity.key, collation).alias("id"))
+    return ids.agg(F.count("*").alias("count"), _blanks(entity))
+
+
+def _booking_ids(tables: Tables) -> DataFrame:
+    """``_id_counts`` of the bookings, with what their payments and their statuses add."""
+    # A status and a missing one hash apart, and numbers aggregate without a sort.
+    states = tables["clean_bookings"].selectExpr("booking_id", "xxhash64(status) AS state")
+    is_booking = F.isnotnull("state")
+    return (
+        union_all([states, tables["clean_payments"].select("booking_id")])
+        .groupBy(F.col("booking_id").alias("id"))
+        .agg(
+            F.count("state").alias("count"),
+            _blanks(BOOKINGS, is_booking),
+            F.count(F.when(is_booking, F.col("booking_id"))).alias("booked"),
+            F.count(F.when(~is_booking, F.col("booking_id"))).alias("paid"),
+            F.expr("min(state) < max(state) AS has_several_states"),
+        )
     )
 
 
-def _repeated_id_probe(tables: Tables, entity: Entity) -> Probe:
-    repeated = duplicate_groups(tables[entity.clean_table], [entity.key])
-    return Probe(repeated, Check(f"duplicate_{entity.key}_groups"))
+def _blanks(entity: Entity, among: Column | bool = True) -> Column:
+    return F.count_if(stripped(entity.key).isNull() & among).alias("blanks")
+
+
+def _key_probe(ids: DataFrame, entity: Entity) -> Probe:
+    return Probe(
+        ids,
+        Check(f"{entity.name}_missing", label=FAIL, weight="blanks"),
+        Check(f"{entity.name}_duplicates", "count > 1", label=FAIL),
+    )
 
 
-def _booking_state_probe(tables: Tables) -> Probe:
-    states = tables["clean_bookings"].select("booking_id", "status").distinct()
-    conflicts = duplicate_groups(states, ["booking_id"])
-    return Probe(conflicts, Check("booking_conflicts", label=WARNING))
+def _repeated_id_probe(tables: Tables, entity: Entity, ids: DataFrame | None) -> Probe:
+    ids = _id_counts(tables, entity) if ids is None else ids
+    return Probe(ids, Check(f"duplicate_{entity.key}_groups", "count > 1"))
 
 
 def _undiallable(phone: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerosift.concurrency import side_by_side
 from aerosift.jobs import validation as job
-from aerosift.plans import validation
+from aerosift.plans import links, validation
 from aerosift.plans.layers import Layers
 from aerosift.plans.validation import CHECKED_COLUMNS
 from aerosift.queries import AS_OF
@@ -73,6 +73,11 @@ def relationship_checks(spark: SparkSession, folder: str) -> DataFrame:
     return validation.relationship_checks(Layers.without_amounts(spark, folder))
 
 
+def key_collation_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the ids that collide, and the orphans that resolve, without case and accents."""
+    return links.collation_conflicts(links.clean_layer(Layers.without_amounts(spark, folder)))
+
+
 def audit_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Count the stored audit events, and the records they touch, by entity, rule and action."""
     return validation.audit_rollup(TableFolder(spark, folder)["audit_log"])
