@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerosift.plans import lineage
+from aerosift.plans.cleaning import Cleaning
+from aerosift.plans.tracing import booking_lineage
 from aerosift.sources.tables import TableFolder
 
 
@@ -26,3 +28,8 @@ def batch_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def run_ledger_report(spark: SparkSession, folder: str) -> DataFrame:
     """List the ingestion attempts with their rows, their repeats, and the one to clean next."""
     return lineage.run_ledger_report(TableFolder(spark, folder))
+
+
+def trace_booking_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """Trace every reported booking to its delivered lines, with their corrections or rejection."""
+    return booking_lineage(Cleaning(TableFolder(spark, folder), booking_columns=["passenger_id"]))
