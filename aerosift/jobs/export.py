@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from aerosift.concurrency import for_each
 from aerosift.functions.literals import literal, quoted
 from aerosift.operators.joins import union_all
 from aerosift.plans.gold import CLEAN_INPUTS, dim_passengers, without_personal_data
+from aerosift.session import utc_now
 from aerosift.sources.csv_files import CSV_OPTIONS
+from aerosift.sources.files import FileSystem, without_globs
 from aerosift.sources.tables import Tables
-from aerosift.sources.warehouse import Snapshot, Warehouse
 
 EXPORT_OPTIONS = {
     **CSV_OPTIONS,
@@ -34,15 +38,34 @@ def reporting_exports(clean: Tables) -> dict[str, DataFrame]:
     }
 
 
-def export_csv(spark: SparkSession, exports: Tables, folder: str) -> Snapshot:
-    """Write each data set to a dated folder of headed CSV, in place of its earlier export.
+def export_csv(spark: SparkSession, exports: Tables, folder: str) -> Tables:
+    """Write each data set as headed CSV to ``<folder>/<name>/``, and read it back from there.
 
-    The exports change together. The result reads them back, and its ``folders`` say where they
-    are. Raises ``Refused`` before writing anything if a column identifies a person.
+    The folders are put in place only once all of them are complete. An export that they replace
+    is kept under ``<folder>/_earlier/``, as nothing here deletes what it did not write. Raises
+    ``Refused`` before writing anything if a column identifies a person.
     """
-    destination = Warehouse(spark, folder, "csv", EXPORT_OPTIONS)
-    destination.publish({name: without_personal_data(rows) for name, rows in exports.items()})
-    return destination.snapshot()
+    checked = {name: without_personal_data(rows) for name, rows in exports.items()}
+    storage, stamp = FileSystem(spark, folder), f"{utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+    drafts, earlier = f"{folder}/_draft-{stamp}", f"{folder}/_earlier/{stamp}"
+
+    def write(name: str) -> None:
+        checked[name].write.options(**EXPORT_OPTIONS).csv(f"{drafts}/{name}")
+
+    def read(name: str) -> DataFrame:
+        reader = spark.read.options(**EXPORT_OPTIONS)
+        return reader.csv(without_globs(f"{folder}/{name}"), checked[name].schema)
+
+    try:
+        for_each(spark, write, checked)
+        for name in checked:
+            if storage.exists(f"{folder}/{name}"):
+                storage.make_folder(earlier)
+                storage.move(f"{folder}/{name}", f"{earlier}/{name}")
+            storage.move(f"{drafts}/{name}", f"{folder}/{name}")
+    finally:
+        storage.remove(drafts)
+    return {name: read(name) for name in checked}
 
 
 def export_summary(exports: Tables) -> DataFrame:
