@@ -23,7 +23,7 @@ def stream_first_flight_wins(spark: SparkSession, folder: str) -> DataFrame:
     tables, warehouse = TableFolder(spark, folder), Warehouse.temporary(spark)
     drain = partial(keep_first_flights, references=tables, warehouse=warehouse, poll_seconds=None)
     replay_rows(spark, tables, [FLIGHTS], drain)
-    return warehouse.snapshot()[FIRST_FLIGHTS]
+    return FIRST_FLIGHTS.current(warehouse.snapshot())
 
 
 def stream_booking_upserts(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,7 +36,7 @@ def stream_booking_upserts(spark: SparkSession, folder: str) -> DataFrame:
         poll_seconds=None,
     )
     replay_rows(spark, tables, [BOOKINGS], drain)
-    return warehouse.snapshot()[CURRENT_BOOKINGS]
+    return CURRENT_BOOKINGS.current(warehouse.snapshot())
 
 
 def stream_payment_matching(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +44,7 @@ def stream_payment_matching(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     drain = partial(keep_payment_states, warehouse=warehouse, poll_seconds=None)
     replay_rows(spark, TableFolder(spark, folder), [BOOKINGS, PAYMENTS], drain)
-    return warehouse.snapshot()[PAYMENT_STATES]
+    return PAYMENT_STATES.current(warehouse.snapshot())
 
 
 def stream_quality_monitor(spark: SparkSession, folder: str) -> DataFrame:

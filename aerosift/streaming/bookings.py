@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aerosift.functions.cells import as_date, strip_cells
-from aerosift.functions.payloads import content_key
+from aerosift.functions.cells import as_date, pick_cells
 from aerosift.model import BOOKINGS
-from aerosift.operators.joins import lookup, members
-from aerosift.plans.cleaning.amounts import amount_sums
-from aerosift.plans.cleaning.bookings import PREFERENCE
+from aerosift.operators.joins import flag_members, lookup
+from aerosift.plans.cleaning.bookings import PREFERENCE, with_content_hash
+from aerosift.sources.scratch import lookup_table
 from aerosift.sources.warehouse import Transaction, Warehouse
-from aerosift.streaming.increments import POLL_SECONDS, fold_stream
+from aerosift.streaming.increments import POLL_SECONDS, KeyedTable, fold_stream
 
 BOOKING_VERSIONS = "booking_versions"
-CURRENT_BOOKINGS = "current_bookings"
+PAID_BOOKINGS = "paid_bookings"
+CURRENT_BOOKINGS = KeyedTable("current_bookings", "booking_id")
 
 _VERSION = ("passenger_id", "flight_id", "booked_on", "status", "seat_number")
 
@@ -31,25 +31,28 @@ def keep_current_bookings(
 
     Losing versions must be remembered too, in ``booking_versions``: a copy of one must not count
     again, and an earlier copy of the winner moves it back in load order, so that a loser may win.
+    The payments are read once, with the first increment, and their ids kept in ``paid_bookings``.
     """
-    paid = amount_sums(raw_payments, "booking_id")
 
     def fold(transaction: Transaction, increment: DataFrame) -> None:
-        had_versions = BOOKING_VERSIONS in transaction
-        versions = arrived = transaction.append(BOOKING_VERSIONS, _versions(increment))
-        if had_versions:
-            versions = members(transaction[BOOKING_VERSIONS], arrived, ["booking_id"])
-        upserted = transaction.append(CURRENT_BOOKINGS, _survivors(versions, paid))
-        transaction.supersede(CURRENT_BOOKINGS, upserted, ["booking_id"])
+        if PAID_BOOKINGS not in transaction:
+            transaction.append(PAID_BOOKINGS, pick_cells(raw_payments, "booking_id").distinct())
+        arrived = transaction.append(BOOKING_VERSIONS, _versions(increment))
+        ids = lookup_table(arrived.select("booking_id").distinct())
+        versions, paid = (
+            lookup(transaction[name], ids, ["booking_id"], "left_semi")
+            for name in (BOOKING_VERSIONS, PAID_BOOKINGS)
+        )
+        CURRENT_BOOKINGS.upsert(transaction, _survivors(versions, paid))
+        transaction.compact(BOOKING_VERSIONS)
 
-    return fold_stream(raw_bookings, warehouse, CURRENT_BOOKINGS, fold, poll_seconds)
+    return fold_stream(raw_bookings, warehouse, CURRENT_BOOKINGS.name, fold, poll_seconds)
 
 
 def _versions(raw: DataFrame) -> DataFrame:
     """What must be remembered of a row. A hash stands in for its cells and their personal data."""
-    hashed = raw.withColumn("content", F.unhex(content_key(BOOKINGS.cells)))
-    dated = strip_cells(hashed, BOOKINGS.cells).withColumn("booked_on", as_date("booking_date"))
-    return dated.selectExpr(f"{BOOKINGS.row_id} AS row_id", "booking_id", "content", *_VERSION)
+    dated = with_content_hash(raw).withColumn("booked_on", as_date("booking_date"))
+    return dated.select("row_id", "booking_id", "content", *_VERSION)
 
 
 def _survivors(versions: DataFrame, paid: DataFrame) -> DataFrame:
@@ -57,7 +60,7 @@ def _survivors(versions: DataFrame, paid: DataFrame) -> DataFrame:
     rivals = valid.groupBy("booking_id", "content", *_VERSION).agg(F.expr("min(row_id) AS row_id"))
     winner = f"max_by((row_id, {', '.join(_VERSION)}), {PREFERENCE}) AS winner"
     return (
-        lookup(rivals, paid, ["booking_id"])
+        flag_members(rivals, paid, ["booking_id"], "is_paid")
         .groupBy("booking_id")
         .agg(F.expr(winner), F.expr("count(*) AS version_count"))
         .select("booking_id", "winner.*", "version_count")

@@ -1,8 +1,11 @@
 """Watch an inbox, and store and clean each complete delivery as a run of its own.
 
-A sender puts a delivery's raw rows as Parquet into ``<inbox>/<raw table>/delivery=<name>/``. When
-all files are there, it announces ``{"run_id": ..., "delivery": <name>}`` in a new JSON file under
+When all files of a delivery are there, its sender announces it in a new JSON file under
 ``<inbox>/complete/``. The stream follows the announcements, so it never sees half a delivery.
+
+- ``{"source": <path in the inbox>}`` announces a workbook, or a folder of CSV files.
+- ``{"run_id": ..., "delivery": <name>}`` announces raw rows that already have their lineage, as
+  Parquet in ``<inbox>/<raw table>/delivery=<name>/``.
 """
 
 from __future__ import annotations
@@ -15,18 +18,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aerosift.concurrency import for_each, side_by_side
 from aerosift.errors import BadDelivery
-from aerosift.jobs.cleaning import create_output_tables, store_cleaning
+from aerosift.jobs.cleaning import clean_run, create_output_tables, store_cleaning
+from aerosift.jobs.ingestion import ingest
 from aerosift.jobs.ledger import Run, find_runs, record_runs
-from aerosift.model import ENTITIES, SUCCEEDED
+from aerosift.model import ENTITIES, SUCCEEDED, Entity
+from aerosift.operators.census import next_id
+from aerosift.operators.merge import id_shift
 from aerosift.plans.cleaning import Cleaning
+from aerosift.plans.lineage import with_content
 from aerosift.session import utc_now
 from aerosift.sources.files import FileSystem, without_globs
 from aerosift.sources.tables import Tables, overlay, small_table
-from aerosift.sources.warehouse import Transaction, Warehouse
+from aerosift.sources.warehouse import Transaction, Warehouse, rows_of_run
 from aerosift.streaming.increments import POLL_SECONDS, fold_stream
 
 ANNOUNCEMENTS = "complete"
-ANNOUNCEMENT_SCHEMA = "run_id string, delivery string"
+ANNOUNCEMENT_SCHEMA = "run_id string, delivery string, source string"
 MAX_ANNOUNCEMENTS_PER_INCREMENT = 100
 
 
@@ -35,29 +42,43 @@ def watch_deliveries(
 ) -> StreamingQuery:
     """Append each announced delivery to the raw layer and clean it as if there were no other.
 
-    The deliveries of one increment share their Spark jobs and one commit, which also enters them
-    in the ledger. Runs that the ledger has are skipped. A failure records nothing and ends the
-    query, which tries the same deliveries again when it is restarted.
+    The Parquet deliveries of one increment share their Spark jobs and one commit, which also
+    enters them in the ledger. What the ledger has as succeeded is skipped. A failure records no
+    success and ends the query, which tries the same deliveries again when it is restarted.
     """
     spark = warehouse.spark
     FileSystem(spark, inbox).make_folder(f"{inbox}/{ANNOUNCEMENTS}")
     create_output_tables(warehouse)
     with warehouse.transaction() as first:
         for entity in ENTITIES:
-            first.create(entity.raw_table, entity.raw_schema)
+            layout = f"{entity.raw_schema}, record_hash string, raw_payload string"
+            first.create(entity.raw_table, layout)
     announcements = (
         spark.readStream.schema(ANNOUNCEMENT_SCHEMA)
         .options(mode="FAILFAST", maxFilesPerTrigger=MAX_ANNOUNCEMENTS_PER_INCREMENT)
         .json(without_globs(f"{inbox}/{ANNOUNCEMENTS}"))
     )
 
+    def take_files(increment: DataFrame) -> None:
+        for (source,) in increment.select("source").dropna().collect():
+            _ingest_and_clean(f"{inbox}/{source}", references, warehouse)
+
     def fold(transaction: Transaction, increment: DataFrame) -> None:
-        announced = dict(increment.collect())
+        announced = dict(increment.where("source IS NULL").drop("source").collect())
         known = find_runs(transaction, "run_id", announced)
         if new := {run_id: name for run_id, name in announced.items() if run_id not in known}:
             _store(transaction, new, _read_deliveries(spark, inbox, new), references)
 
-    return fold_stream(announcements, warehouse, "deliveries", fold, poll_seconds)
+    return fold_stream(announcements, warehouse, "deliveries", fold, poll_seconds, take_files)
+
+
+def _ingest_and_clean(source: str, references: Tables, warehouse: Warehouse) -> None:
+    run_id = ingest(warehouse, source).require_success().run_id
+    stored = warehouse.snapshot()
+    outputs = ["quarantine_records", *(entity.clean_table for entity in ENTITIES)]
+    if all(rows_of_run(stored, name, run_id).isEmpty() for name in outputs):
+        raw = {e.raw_table: rows_of_run(stored, e.raw_table, run_id) for e in ENTITIES}
+        clean_run(overlay(references, raw), warehouse, run_id)
 
 
 def _read_deliveries(spark: SparkSession, inbox: str, names: Mapping[str, str]) -> Tables:
@@ -81,11 +102,23 @@ def _store(
     transaction: Transaction, names: Mapping[str, str], raw: Tables, references: Tables
 ) -> None:
     spark, run_ids, started_at = transaction.warehouse.spark, list(names), utc_now()
-    cleaning = Cleaning(overlay(references, raw), scope=["run_id"])
+
+    def renumbered(entity: Entity) -> DataFrame:
+        """The sender counts its own row ids, which may be taken here."""
+        rows = raw[entity.raw_table]
+        last_id = next_id(transaction, entity.raw_table, entity.row_id) - 1
+        shift = id_shift(rows.agg(F.min(entity.row_id)).first()[0], last_id)
+        return rows.withColumn(entity.row_id, F.col(entity.row_id) + shift)
+
+    def append(entity: Entity) -> None:
+        transaction.append(entity.raw_table, with_content(own[entity.raw_table], entity), run_ids)
+
+    own = {e.raw_table: rows for e, rows in zip(ENTITIES, for_each(spark, renumbered, ENTITIES))}
+    cleaning = Cleaning(overlay(references, own), scope=["run_id"])
     side_by_side(
         spark,
         lambda: store_cleaning(cleaning, transaction, run_ids),
-        lambda: for_each(spark, lambda table: transaction.append(table, raw[table], run_ids), raw),
+        lambda: for_each(spark, append, ENTITIES),
     )
     runs = [Run(run_id, names[run_id], None, started_at, utc_now(), SUCCEEDED) for run_id in names]
     record_runs(transaction, runs)

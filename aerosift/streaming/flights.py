@@ -11,9 +11,9 @@ from aerosift.plans.cleaning.base import stripped_rows
 from aerosift.plans.cleaning.flights import judge_flights
 from aerosift.sources.tables import Tables
 from aerosift.sources.warehouse import Transaction, Warehouse
-from aerosift.streaming.increments import POLL_SECONDS, fold_stream, with_stored
+from aerosift.streaming.increments import POLL_SECONDS, KeyedTable, fold_stream
 
-FIRST_FLIGHTS = "first_flights"
+FIRST_FLIGHTS = KeyedTable("first_flights", "flight_id")
 
 
 def keep_first_flights(
@@ -39,7 +39,7 @@ def keep_first_flights(
             "if(issue_category IS NULL, duration_minutes, NULL) AS duration_minutes",
         )
         firsts = (
-            with_stored(judged, transaction, FIRST_FLIGHTS)
+            FIRST_FLIGHTS.with_stored(judged, transaction)
             .groupBy("flight_id")
             .agg(
                 F.expr("min(raw_flight_id) AS raw_flight_id"),
@@ -47,6 +47,6 @@ def keep_first_flights(
                 F.expr("min_by((outcome, airline, duration_minutes), raw_flight_id) AS verdict"),
             )
         )
-        transaction.replace(FIRST_FLIGHTS, firsts.selectExpr("* EXCEPT (verdict)", "verdict.*"))
+        FIRST_FLIGHTS.upsert(transaction, firsts.selectExpr("* EXCEPT (verdict)", "verdict.*"))
 
-    return fold_stream(raw_flights, warehouse, FIRST_FLIGHTS, fold, poll_seconds)
+    return fold_stream(raw_flights, warehouse, FIRST_FLIGHTS.name, fold, poll_seconds)

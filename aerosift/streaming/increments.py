@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from aerosift.errors import Refused
 from aerosift.model import Entity
-from aerosift.operators.joins import union_all
+from aerosift.operators.dedup import best_per_key
+from aerosift.operators.joins import lookup, union_all
 from aerosift.sources.files import without_globs
-from aerosift.sources.warehouse import Transaction, Warehouse
+from aerosift.sources.scratch import lookup_table
+from aerosift.sources.warehouse import Part, Snapshot, Transaction, Warehouse
 
 POLL_SECONDS = 30
 
@@ -42,14 +46,18 @@ def fold_stream(
     name: str,
     fold: Callable[[Transaction, DataFrame], None],
     poll_seconds: float | None,
+    prepare: Callable[[DataFrame], None] | None = None,
 ) -> StreamingQuery:
     """Let ``fold`` work each increment into the warehouse's tables.
 
     The increment's number is committed together with those tables. If Spark delivers it again
-    because the stream stopped just after that commit, it is recognised and left out.
+    because the stream stopped just after that commit, it is recognised and left out. ``prepare``
+    runs before that transaction, and must be safe to repeat.
     """
 
     def apply(increment: DataFrame, number: int) -> None:
+        if prepare:
+            prepare(increment)
         with warehouse.transaction() as transaction:
             stored = transaction.progress.get(name, -1)
             if number < stored:
@@ -61,7 +69,45 @@ def fold_stream(
     return start(rows.writeStream.foreachBatch(apply), warehouse, name, poll_seconds)
 
 
-def with_stored(rows: DataFrame, transaction: Transaction, name: str) -> DataFrame:
-    """The rows, and the same columns of a table that may not exist before the first increment."""
-    stored = [transaction[name].select(*rows.columns)] if name in transaction else []
-    return union_all([rows, *stored])
+def touched(stored: DataFrame, increment: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose key the increment has. If those keys are few, nothing is shuffled."""
+    return lookup(stored, lookup_table(increment.select(key).distinct()), [key], "left_semi")
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A stream's result, with one current row per key. Read it through ``current``.
+
+    An increment appends only the rows that it changes, and a key's newest row counts. Compaction
+    drops the overtaken rows from time to time.
+    """
+
+    name: str
+    key: str
+
+    def current(self, stored: Snapshot) -> DataFrame:
+        """The table's rows as of that snapshot."""
+        return self._alive(stored[self.name])
+
+    def with_stored(self, rows: DataFrame, stored: Snapshot) -> DataFrame:
+        """The rows, and the same columns of the current rows of their keys."""
+        if self.name not in stored:
+            return rows
+        earlier = self._alive(touched(stored[self.name], rows, self.key))
+        return union_all([rows, earlier.select(*rows.columns)])
+
+    def upsert(self, transaction: Transaction, rows: DataFrame, gone: str = "false") -> None:
+        """Make the rows the current ones of their keys, or remove the keys that are ``gone``."""
+        stamps = (f"{transaction.version + 1}L AS as_of_commit", f"{gone} AS is_gone")
+        transaction.append(self.name, rows.selectExpr("*", *stamps))
+
+        def merge(parts: Sequence[Part]) -> DataFrame:
+            return self._newest(transaction.read(transaction.declared_schema(self.name), parts))
+
+        transaction.compact(self.name, merge)
+
+    def _alive(self, rows: DataFrame) -> DataFrame:
+        return self._newest(rows).where("NOT is_gone").drop("as_of_commit", "is_gone")
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return best_per_key(rows, [self.key], [F.desc("as_of_commit")])

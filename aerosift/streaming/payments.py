@@ -13,10 +13,10 @@ from aerosift.plans.cleaning.base import stripped_rows
 from aerosift.plans.cleaning.payments import PAYMENT_KEY
 from aerosift.plans.gold import payment_category
 from aerosift.sources.warehouse import Transaction, Warehouse
-from aerosift.streaming.increments import POLL_SECONDS, fold_stream, with_stored
+from aerosift.streaming.increments import POLL_SECONDS, KeyedTable, fold_stream, touched
 
 PAYMENT_JOURNAL = "payment_journal"
-PAYMENT_STATES = "booking_payment_states"
+PAYMENT_STATES = KeyedTable("booking_payment_states", "booking_id")
 
 
 def keep_payment_states(
@@ -41,7 +41,9 @@ def keep_payment_states(
 
     def fold(transaction: Transaction, increment: DataFrame) -> None:
         arrived = increment.where("payment_key IS NOT NULL")
-        journal = transaction.get(PAYMENT_JOURNAL, arrived.where("false"))
+        journal = arrived.where("false")
+        if PAYMENT_JOURNAL in transaction:
+            journal = touched(transaction[PAYMENT_JOURNAL], arrived, "payment_key")
         entries = transaction.append(PAYMENT_JOURNAL, _journal_entries(arrived, journal))
         paid = entries.selectExpr(
             "booking_id",
@@ -51,16 +53,17 @@ def keep_payment_states(
         )
         bookings = increment.where("payment_key IS NULL")
         changes = union_all([bookings.selectExpr("booking_id", "1 AS booking_rows"), paid])
-        sums = add_up(with_stored(changes, transaction, PAYMENT_STATES), ["booking_id"])
-        states = sums.where("booking_rows > 0 OR payment_count > 0").selectExpr(
+        sums = add_up(PAYMENT_STATES.with_stored(changes, transaction), ["booking_id"])
+        states = sums.selectExpr(
             "* EXCEPT (received_total)",
             f"CAST(received_total AS {MONEY_TOTAL}) AS received_total",
             f"if(booking_rows = 0, 'ORPHAN', {payment_category('payment_count')}) AS payment_state",
         )
-        transaction.replace(PAYMENT_STATES, states)
+        PAYMENT_STATES.upsert(transaction, states, gone="booking_rows = 0 AND payment_count = 0")
+        transaction.compact(PAYMENT_JOURNAL)
 
     linked = events.where("booking_id IS NOT NULL")
-    return fold_stream(linked, warehouse, PAYMENT_STATES, fold, poll_seconds)
+    return fold_stream(linked, warehouse, PAYMENT_STATES.name, fold, poll_seconds)
 
 
 def _journal_entries(arrived: DataFrame, journal: DataFrame) -> DataFrame:

@@ -7,17 +7,28 @@ import json
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from aerosift.model import BOOKINGS, PAYMENTS
+from aerosift.jobs.cleaning import merge_new_runs
+from aerosift.jobs.ingestion import ingest
+from aerosift.model import BOOKINGS, FLIGHTS, PAYMENTS
 from aerosift.queries.sql import reference_sql
 from aerosift.queries.streams import watch_deliveries_stream
 from aerosift.sources.tables import small_table
 from aerosift.sources.warehouse import Warehouse
 from aerosift.streaming.bookings import CURRENT_BOOKINGS, keep_current_bookings
 from aerosift.streaming.deliveries import watch_deliveries
-from aerosift.streaming.increments import read_raw_stream
+from aerosift.streaming.flights import FIRST_FLIGHTS, keep_first_flights
+from aerosift.streaming.increments import KeyedTable, read_raw_stream
 from aerosift.streaming.payments import PAYMENT_STATES, keep_payment_states
 from aerosift.streaming.quality import WEEKLY_QUALITY, monitor_quality
-from tests.samples import booking, payment
+from tests.samples import (
+    booking,
+    flight,
+    payment,
+    sheet_rows,
+    small_delivery,
+    write_csv_delivery,
+    write_workbook,
+)
 from tests.support import assert_same_rows, open_database, raw_rows, raw_tables, rows_of
 
 
@@ -29,8 +40,8 @@ class StopsAfterCommit(Warehouse):
         raise OSError("power cut")
 
 
-def send(spark, folder, entity, cells):
-    rows = small_table(spark, raw_rows(entity, cells), entity.raw_schema)
+def send(spark, folder, entity, cells, **lineage):
+    rows = small_table(spark, raw_rows(entity, cells, **lineage), entity.raw_schema)
     rows.coalesce(1).write.mode("append").parquet(str(folder))
 
 
@@ -38,7 +49,7 @@ def test_a_late_first_payment_displaces_the_counted_one_exactly_once(spark, ware
     def drain(store):
         streams = [read_raw_stream(spark, e, str(tmp_path / e.name)) for e in (BOOKINGS, PAYMENTS)]
         keep_payment_states(*streams, store, poll_seconds=None).awaitTermination()
-        return rows_of(warehouse.snapshot()[PAYMENT_STATES])
+        return rows_of(PAYMENT_STATES.current(warehouse.snapshot()))
 
     send(spark, tmp_path / "bookings", BOOKINGS, [booking("B1")])
     send(spark, tmp_path / "payments", PAYMENTS, [payment("T1", "B9", "5", raw_payment_row_id=9)])
@@ -59,13 +70,59 @@ def test_an_earlier_copy_of_the_winner_lets_a_loser_win(spark, warehouse, tmp_pa
         stream = read_raw_stream(spark, BOOKINGS, str(tmp_path / "in"))
         payments = raw_tables(spark)["raw_payments"]
         keep_current_bookings(stream, payments, warehouse, poll_seconds=None).awaitTermination()
-        return rows_of(warehouse.snapshot()[CURRENT_BOOKINGS], "seat_number", "version_count")
+        current = CURRENT_BOOKINGS.current(warehouse.snapshot())
+        return rows_of(current, "seat_number", "version_count")
 
     assert drain((5, "1A"), (6, "2B")) == [("2B", 2)]
     assert drain((9, "1A")) == [("2B", 2)]
     assert drain((1, "2B")) == [("1A", 2)]
 
 
+def test_a_one_row_increment_writes_only_a_few_rows(spark, warehouse, tmp_path):
+    def arrive(numbers, first_id):
+        sheets = {
+            FLIGHTS: [flight(f"V{n}") for n in numbers],
+            BOOKINGS: [booking(f"B{n}", seat_number=str(first_id)) for n in numbers],
+            PAYMENTS: [payment(f"T{n + first_id}", f"B{n}", "5") for n in numbers],
+        }
+        for entity, cells in sheets.items():
+            send(spark, tmp_path / entity.name, entity, cells, first_id=first_id)
+        flights, bookings, payments = (
+            read_raw_stream(spark, entity, str(tmp_path / entity.name)) for entity in sheets
+        )
+        for query in (
+            keep_first_flights(flights, {}, warehouse, None),
+            keep_current_bookings(bookings, raw_tables(spark)["raw_payments"], warehouse, None),
+            keep_payment_states(bookings, payments, warehouse, None),
+        ):
+            query.awaitTermination()
+        return warehouse.snapshot()
+
+    before, after = arrive(range(3000), first_id=1), arrive([7], first_id=9000)
+    for name in after:
+        assert set(before.folders(name)) <= set(after.folders(name))
+        assert after[name].count() - before[name].count() <= 1
+    for table, twice in (
+        (FIRST_FLIGHTS, "collision_count = 1"),
+        (CURRENT_BOOKINGS, "version_count = 2"),
+        (PAYMENT_STATES, "received_total = 10"),
+    ):
+        assert rows_of(table.current(after), "count(*)", f"count_if({twice})") == [(3000, 1)]
+
+
+def test_compaction_keeps_few_parts_and_only_the_newest_rows(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("aerosift.sources.warehouse.PARTS_PER_LEVEL", 2)
+    table = KeyedTable("states", "key")
+    for step, key in enumerate("ababc"):
+        with warehouse.transaction() as transaction:
+            rows = small_table(spark, [(key, step)], "key string, step int")
+            table.upsert(transaction, rows, gone="step = 3")
+
+    stored = warehouse.snapshot()
+    assert rows_of(table.current(stored)) == [("a", 2), ("c", 4)]
+    assert (len(stored.folders("states")), stored["states"].count()) == (2, 3)
+
+
 def test_a_polling_stream_corrects_old_weeks_as_rows_arrive(spark, warehouse, tmp_path):
     def arrive(*dates):
         send(spark, tmp_path / "in", BOOKINGS, [booking("B1", booking_date=day) for day in dates])
@@ -118,3 +175,27 @@ def test_a_delivery_waits_for_its_announcement_and_is_retried_and_stored_once(
     assert rows_of(stored["raw_bookings"], "booking_id") == [("B1",)]
     assert rows_of(stored["clean_bookings"], "booking_id") == [("B1",)]
     assert stored.progress == {"deliveries": 1}
+
+
+@pytest.mark.parametrize("watch_first", [True, False])
+def test_watching_and_ingesting_share_one_raw_layer(spark, warehouse, tmp_path, watch_first):
+    inbox, sheets = tmp_path / "inbox", small_delivery()
+    send(spark, inbox / "raw_bookings" / "delivery=may", BOOKINGS, [booking("B1", seat_number="9")])
+    write_workbook(inbox / "june.xlsx", sheet_rows({**sheets, "bookings": [booking("B7")]}))
+    announced = [{"run_id": "r1", "delivery": "may"}, *[{"source": "june.xlsx"}] * 2]
+    (inbox / "complete").mkdir()
+    (inbox / "complete" / "all.json").write_text("\n".join(map(json.dumps, announced)))
+    steps = [
+        lambda: watch_deliveries(str(inbox), {}, warehouse, poll_seconds=None).awaitTermination(),
+        lambda: ingest(warehouse, write_csv_delivery(tmp_path / "april", sheets)),
+    ]
+    for step in steps if watch_first else reversed(steps):
+        step()
+
+    raw = warehouse.snapshot()["raw_bookings"]
+    figures = ("count(*)", f"count(DISTINCT {BOOKINGS.row_id})", "count(record_hash)")
+    assert rows_of(raw, *figures) == [(6, 6, 6)]
+    assert rows_of(warehouse.snapshot()["clean_bookings"], "booking_id") == [("B1",), ("B7",)]
+    assert len(merge_new_runs(warehouse)) == 3
+    merged = rows_of(warehouse.snapshot()["clean_bookings"], "booking_id")
+    assert merged == [("B1",), ("B2",), ("B3",), ("B7",)]
