@@ -5,16 +5,19 @@ The exit status is 0 on success, and 1 if a job refuses to run or one of its che
 
 from __future__ import annotations
 
+import json
 import logging
 import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from pathlib import Path
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from aerosift.errors import AerosiftError, BadDelivery, CheckFailed, Refused
+from aerosift.functions.cells import DATE_FORMATS
 from aerosift.jobs import cleaning, export, ingestion, migration, sync
 from aerosift.jobs.end_to_end import EndToEnd
 from aerosift.jobs.gold import rebuild_gold_layer
@@ -23,10 +26,12 @@ from aerosift.jobs.suggestions import store_suggestions
 from aerosift.jobs.validation import overall_status, validate_clean_layer
 from aerosift.model import REFERENCE_TABLES
 from aerosift.plans import reports
-from aerosift.plans.replica import CORE_TABLES, GOLD_TABLES
-from aerosift.plans.validation import FAIL
+from aerosift.plans.replica import CORE_TABLES, GOLD_TABLES, ROW_KEYS
+from aerosift.plans.validation import EXPECTED_COUNTS_SCHEMA, FAIL
 from aerosift.session import build_session, utc_now
 from aerosift.sources.csv_files import CsvDelivery
+from aerosift.sources.database import Database
+from aerosift.sources.database_replica import DatabaseReplica
 from aerosift.sources.tables import TableFolder
 from aerosift.sources.warehouse import Warehouse
 from aerosift.streaming.deliveries import watch_deliveries
@@ -65,24 +70,27 @@ def _load_references(warehouse: Warehouse, options: Namespace) -> None:
 def _ingest_csv(warehouse: Warehouse, options: Namespace) -> None:
     """Load a folder with the CSV files of the four entities as one run."""
     files = CsvDelivery(warehouse.spark, options.source, single_line=options.single_line)
-    _log_ingestion(ingestion.ingest_csv(warehouse, files, options.batch_size))
+    source, run, skipped = ingestion.ingest_csv(warehouse, files, options.batch_size)
+    log.info("%s %s run %s (%s)", source, "was in" if skipped else "is in", run.run_id, run.status)
 
 
 def _ingest_workbooks(warehouse: Warehouse, options: Namespace) -> None:
     """Load a workbook, or every workbook in a folder, as one run each."""
-    for outcome in ingestion.ingest_workbooks(warehouse, options.source, options.batch_size):
-        _log_ingestion(outcome)
+    _print(ingestion.ingest_workbooks(warehouse, options.source, options.batch_size))
 
 
 def _profile(warehouse: Warehouse, options: Namespace) -> None:
     """Profile the raw layer."""
-    _print(profile_raw_layer(warehouse.snapshot(), warehouse, options.today))
+    _print(profile_raw_layer(warehouse.snapshot(), warehouse, options.today, options.date_formats))
 
 
 def _clean(warehouse: Warehouse, options: Namespace) -> None:
-    """Clean the latest succeeded run, or all runs together."""
-    job = cleaning.clean_raw_layer if options.all_runs else cleaning.clean_latest_run
-    job(warehouse.snapshot(), warehouse)
+    """Clean the succeeded runs that are new, and merge them into the clean layer."""
+    if options.all_runs or options.latest_run:
+        job = cleaning.clean_raw_layer if options.all_runs else cleaning.clean_latest_run
+        job(warehouse.snapshot(), warehouse, options.date_formats)
+    else:
+        cleaning.merge_new_runs(warehouse, options.date_formats)
     _print(cleaning.cleaning_summary(warehouse.snapshot()))
 
 
@@ -90,10 +98,11 @@ def _validate(warehouse: Warehouse, options: Namespace) -> None:
     """Validate the raw counts and the clean layer."""
     expected = None
     if options.expected_counts:
-        schema = "table_name string, run_id string, expected_count bigint"
         reader = warehouse.spark.read.options(header=True, enforceSchema=False, mode="FAILFAST")
-        expected = reader.csv(options.expected_counts, schema)
-    findings = validate_clean_layer(warehouse.snapshot(), warehouse, options.today, expected)
+        expected = reader.csv(options.expected_counts, EXPECTED_COUNTS_SCHEMA)
+    findings = validate_clean_layer(
+        warehouse.snapshot(), warehouse, options.today, expected, collation=options.collation
+    )
     _print(findings)
     if overall_status(findings) == FAIL:
         raise CheckFailed("validation failed")
@@ -101,7 +110,7 @@ def _validate(warehouse: Warehouse, options: Namespace) -> None:
 
 def _gold(warehouse: Warehouse, options: Namespace) -> None:
     """Rebuild the reporting tables."""
-    check = rebuild_gold_layer(cleaning.current_tables(warehouse), warehouse, strict=options.strict)
+    check = rebuild_gold_layer(warehouse.snapshot(), warehouse, strict=options.strict)
     _print(check.census)
     check.require()
 
@@ -122,21 +131,21 @@ def _report(warehouse: Warehouse, options: Namespace) -> None:
 
 def _suggest(warehouse: Warehouse, options: Namespace) -> None:
     """Store learned suggestions for unusable amounts and undecided quarantine records."""
-    _print(store_suggestions(cleaning.current_tables(warehouse), warehouse, options.holdout_from))
+    _print(store_suggestions(warehouse.snapshot(), warehouse, options.holdout_from))
 
 
 def _export(warehouse: Warehouse, options: Namespace) -> None:
     """Export the clean data as CSV, without personal data."""
-    data_sets = export.reporting_exports(cleaning.current_tables(warehouse))
-    exports = export.export_csv(warehouse.spark, data_sets, options.folder)
-    for name in exports:
-        log.info("%s is in %s", name, *exports.folders(name))
+    data_sets = export.reporting_exports(warehouse.snapshot())
+    for name in export.export_csv(warehouse.spark, data_sets, options.folder):
+        log.info("wrote %s/%s", options.folder, name)
 
 
 def _migrate(warehouse: Warehouse, options: Namespace) -> None:
     """Fill an empty replica."""
-    source, replica = cleaning.current_tables(warehouse), _replica(warehouse, options)
-    for copy in MIGRATIONS[options.scope](source, replica, preflight=options.preflight):
+    source, replica = warehouse.snapshot(), _replica(warehouse, options)
+    migrate = MIGRATIONS[options.scope]
+    for copy in migrate(source, replica, dict(options.expect), preflight=options.preflight):
         log.info("%s", copy)
 
 
@@ -149,7 +158,7 @@ def _create_replica(warehouse: Warehouse, options: Namespace) -> None:
 
 def _sync(warehouse: Warehouse, options: Namespace) -> None:
     """Bring a replica up to date."""
-    source, replica = cleaning.current_tables(warehouse), _replica(warehouse, options)
+    source, replica = warehouse.snapshot(), _replica(warehouse, options)
     if options.preflight:
         sync.require_no_obstacle(sync.preflight(source, replica, SCOPES[options.scope]))
         return
@@ -166,14 +175,16 @@ def _run(warehouse: Warehouse, options: Namespace) -> None:
         profile=not options.skip_profiling,
         preflight=options.preflight,
         batch_size=options.batch_size,
+        single_line=options.single_line,
+        date_formats=options.date_formats,
     )
     while options.every is not None:
         try:
-            log.info("%s: %s", options.source, job.run(options.source).status)
+            log.info("%s: %s", options.source, job.run(options.source, dict(options.expect)).status)
         except BadDelivery as error:
             log.warning("%s", error)
         time.sleep(max(options.every, 1))
-    outcome = job.run(options.source)
+    outcome = job.run(options.source, dict(options.expect))
     if outcome.error:
         raise CheckFailed(f"the job stopped in the {outcome.failed_stage} stage")
     log.info("%s: %s", options.source, outcome.status)
@@ -210,13 +221,18 @@ def _unused(warehouse: Warehouse, options: Namespace) -> None:
         print(folder)
 
 
-def _replica(warehouse: Warehouse, options: Namespace) -> Warehouse:
-    return Warehouse(warehouse.spark, options.replica)
+def _replica(warehouse: Warehouse, options: Namespace) -> sync.Replica:
+    if not options.replica.startswith("jdbc:"):
+        return Warehouse(warehouse.spark, options.replica)
+    login = json.loads(options.login.read_text()) if options.login else None
+    return DatabaseReplica(Database(warehouse.spark, options.replica, login), ROW_KEYS)
 
 
-def _log_ingestion(outcome: ingestion.Ingestion) -> None:
-    verb = "was already in" if outcome.skipped else "is now in"
-    log.info("%s %s run %s (%s)", outcome.source, verb, outcome.run.run_id, outcome.run.status)
+def _table_count(text: str) -> tuple[str, int]:
+    table, count = text.split("=")
+    if table not in ROW_KEYS:
+        raise ValueError(text)
+    return table, int(count)
 
 
 def _print(summary: DataFrame) -> None:
@@ -240,11 +256,16 @@ def _parser() -> ArgumentParser:
         return arguments
 
     only_check = "make the checks, but write nothing"
+    splittable = "no CSV cell has a line break, so large files can be split"
     command(_load_references, "folder")
-    csv = command(_ingest_csv, "source", single_line="no cell has a line break; split large files")
+    csv = command(_ingest_csv, "source", single_line=splittable)
     workbooks = command(_ingest_workbooks, "source")
     profile = command(_profile)
-    command(_clean, all_runs="clean all runs together, and replace the whole clean layer")
+    clean = command(
+        _clean,
+        all_runs="clean all runs together, and replace the whole clean layer",
+        latest_run="clean only the latest run, as if there were no other",
+    )
     validate = command(_validate)
     command(_gold, strict="also refuse if some payment belongs to no booking")
     command(_report)
@@ -252,11 +273,15 @@ def _parser() -> ArgumentParser:
         "holdout_from", type=datetime.fromisoformat, help="test on decisions from this day on"
     )
     command(_export, "folder")
-    command(_create_replica, "replica")
+    create = command(_create_replica, "replica")
     migrate = command(_migrate, "replica", preflight=only_check)
     synchronise = command(_sync, "replica", preflight=only_check)
     run = command(
-        _run, "source", skip_profiling="leave out profiling", preflight="check the replica first"
+        _run,
+        "source",
+        skip_profiling="leave out profiling",
+        preflight="check the replica first",
+        single_line=splittable,
     )
     watch = command(_watch, "inbox", once="process what has been announced, and end")
     command(_show).add_argument("table", nargs="?")
@@ -266,10 +291,19 @@ def _parser() -> ArgumentParser:
         loading.add_argument("--batch-size", type=int, default=ingestion.BATCH_SIZE)
     for dated in (profile, validate):
         dated.add_argument("--today", type=date.fromisoformat, default=utc_now().date())
+    for reading in (profile, clean, run):
+        reading.add_argument("--date-formats", nargs="+", metavar="FORMAT", default=DATE_FORMATS)
+    for counting in (migrate, run):
+        counting.add_argument(
+            "--expect", nargs="+", metavar="TABLE=ROWS", type=_table_count, default=()
+        )
+    for copying in (create, migrate, synchronise, run):
+        copying.add_argument("--login", type=Path, help="a JSON file of JDBC connection properties")
+    validate.add_argument("--collation", help="compare keys under it, for example UNICODE_CI_AI")
     validate.add_argument("--expected-counts", help="a CSV of table_name, run_id, expected_count")
     migrate.add_argument("--scope", choices=MIGRATIONS, required=True)
     synchronise.add_argument("--scope", choices=SCOPES, default="all")
-    run.add_argument("--replica", help="the folder of the replica; without it nothing is synced")
+    run.add_argument("--replica", help="a folder or a JDBC URL; without it nothing is synced")
     run.add_argument("--every", type=float, metavar="SECONDS", help="keep polling the source")
     watch.add_argument("--every", type=float, metavar="SECONDS", default=POLL_SECONDS)
     return parser

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import logging
 import pkgutil
 from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
@@ -38,6 +39,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     if "query" not in options:
         parser.print_help()
         return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("aerosift").setLevel(logging.INFO)
     result = options.query(spark or build_session(options.master), options.folder)
     if options.output:
         result.write.parquet(options.output)

@@ -7,10 +7,14 @@ import pytest
 from aerosift import cli
 from aerosift.errors import BadDelivery
 from aerosift.jobs import end_to_end
+from aerosift.jobs.cleaning import merge_new_runs
 from aerosift.jobs.end_to_end import EndToEnd
+from aerosift.plans.validation import layer_counts
 from aerosift.queries import __main__ as query_command
 from tests.samples import (
     booking,
+    flight,
+    passenger,
     payment,
     sheet_rows,
     small_delivery,
@@ -66,6 +70,84 @@ def test_failure_restart_owed_sync_and_the_next_delivery(warehouse, replica, tmp
     ]
 
 
+def test_a_second_delivery_accounts_for_every_row(warehouse, replica, tmp_path):
+    march = small_delivery()
+    march["bookings"] += [
+        booking("B5", status="CANCELLED", passport_number="zq5"),
+        booking("B6", status="CONFIRMED"),
+        booking("B6", seat_number="holds"),
+    ]
+    april = {
+        "flights": [flight("V02", airline="Other Air"), flight("V03")],
+        "passengers": [passenger("P2"), passenger("P3")],
+        "bookings": [
+            booking("B5"),
+            booking("B2", booking_date="13/04/2025", flight_id="V03"),
+            booking("B6", status="CONFIRMED"),
+            booking("B3"),
+            {},
+        ],
+        "payments": [
+            payment("T1", "B1", "999"),
+            payment("T4", "B2", "7"),
+            payment("T5", "B2", "n/a"),
+            payment("T6", "B6", "n/a"),
+        ],
+    }
+    job = EndToEnd(warehouse, replica, profile=False, date_formats=("yyyy-MM-dd", "dd/MM/yyyy"))
+    for name, sheets in (("march", march), ("april", april)):
+        outcome = job.run(write_csv_delivery(tmp_path / name, sheets), {"raw_passengers": 2})
+        assert (outcome.status, outcome.validation) == ("SUCCESS", "WARNING")
+    assert job.run(str(tmp_path / "march")).status == "UNCHANGED"
+    assert merge_new_runs(warehouse, redo=outcome.run_id) == []
+
+    for stored in (warehouse.snapshot(), replica.snapshot()):
+        counts = layer_counts(stored, stored["quarantine_records"])
+        assert counts.where("raw_count = clean_count + quarantined_count").count() == 8
+        assert rows_of(stored["fact_bookings"], "booking_id", "flight_id", "status") == [
+            ("B1", "V01", "PENDING"),
+            ("B2", "V03", "PENDING"),
+            ("B3", "V01", "PENDING"),
+            ("B5", "V01", "CANCELLED"),
+            ("B6", "V01", "PENDING"),
+        ]
+        amounts = as_dict(stored["clean_payments"], "payment_id", "amount")
+        assert amounts == {"T1": 100, "T2": 50, "T3": 75, "T4": 7, "T5": 7, "T6": 383}
+        is_new = f"run_id = '{outcome.run_id}'"
+        named = stored["quarantine_records"].where(f"{is_new} OR record_identifier = 'B2'")
+        assert rows_of(named, "record_identifier", "issue_category", is_new) == [
+            (None, "excluded_booking_record", True),
+            ("B2", "booking_id_conflict", False),
+            ("B3", "excluded_booking_record", True),
+            ("B5", "booking_id_conflict", True),
+            ("B6", "excluded_booking_record", True),
+            ("P2", "invalid_or_duplicate_passenger_id", True),
+            ("T1", "duplicate_payment_id", True),
+            ("V02", "flight_id_collision", True),
+        ]
+        audited = stored["audit_log"].where("record_identifier = 'B5'")
+        assert rows_of(audited, "action", is_new) == [("normalize", False), ("select", True)]
+        assert rows_of(stored["audit_log"], "max(audit_id) = count(DISTINCT audit_id)") == [(True,)]
+
+
+def test_a_damaged_delivery_fails_every_time_and_spoils_no_other(warehouse, tmp_path):
+    damaged = write_csv_delivery(tmp_path / "damaged", small_delivery())
+    with open(f"{damaged}/payments.csv", "a") as payments:
+        payments.write("T9,B1,5,CARD,a made-up surplus field\n")
+    job = EndToEnd(warehouse, profile=False, single_line=True)
+    for _ in range(2):
+        outcome, stored = job.run(damaged), warehouse.snapshot()
+        assert (outcome.status, outcome.failed_stage) == ("FAILURE", "ingestion")
+        assert not {"clean_bookings", "fact_bookings", "completed_sources"} & set(stored)
+        assert stored["raw_payments"].count() == 3
+
+    two_lines = {**small_delivery(), "bookings": [booking("B1", seat_number="1\nA")]}
+    assert job.run(write_csv_delivery(tmp_path / "two lines", two_lines)).status == "FAILURE"
+    sound = job.run(write_csv_delivery(tmp_path / "sound", small_delivery()), {"raw_payments": 4})
+    assert (sound.status, sound.validation) == ("SUCCESS", "FAIL")
+    assert rows_of(warehouse.snapshot()["clean_payments"], "run_id") == [(sound.run_id,)] * 3
+
+
 def test_the_commands_one_after_another(spark, warehouse, replica, odd_folder, tmp_path, capsys):
     def aerosift(*arguments):
         return cli.main([warehouse.location, *map(str, arguments)], spark)
@@ -90,6 +172,11 @@ def test_the_commands_one_after_another(spark, warehouse, replica, odd_folder, t
         assert aerosift(*command) == 0, command
     assert aerosift("migrate", replica.location, "--scope", "gold") == 1
 
+    database = "jdbc:derby:memory:commands;create=true"
+    assert aerosift("create-replica", database) == 0
+    assert aerosift("migrate", database, "--scope", "gold", "--expect", "fact_bookings=4") == 1
+    assert aerosift("migrate", database, "--scope", "gold", "--expect", "fact_bookings=3") == 0
+
     cards = warehouse.snapshot()["executive_page"].where("visual LIKE 'total%'")
     assert as_dict(cards, "visual", "measure_value") == {
         "total_bookings": 3,
