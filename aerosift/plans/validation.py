@@ -187,6 +187,8 @@ def passenger_probes(tables: Tables, today: date, ids: DataFrame | None = None)
 def payment_probes(tables: Tables, ids: DataFrame | None = None) -> list[Probe]:
     """Checks of clean payments, with their amounts as filled and rounded."""
     payments = tables["clean_payments"]
+    if ids is None:
+        ids = key_counts(["booking_id"], booked=tables["clean_bookings"], paid=payments).dropna()
     return [
         Probe(
             payments,
@@ -197,7 +199,7 @@ def payment_probes(tables: Tables, ids: DataFrame | None = None) -> list[Probe]:
             Check("negative_amounts", "amount < 0"),
         ),
         Probe(
-            _booking_ids(tables) if ids is None else ids,
+            ids,
             Check("bookings_with_zero_payments", "paid = 0", weight="booked"),
             Check("bookings_with_one_payment", "paid = 1", weight="booked"),
             Check("bookings_with_multiple_payments", "paid > 1"),

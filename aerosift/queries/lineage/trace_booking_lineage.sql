@@ -12,7 +12,8 @@ WITH behind AS (
     UNION ALL
     SELECT booking_id, 'passengers', row_id, sent.batch_id, sent.source_file, sent.source_row_num
     FROM fact_bookings JOIN passenger_rows USING (passenger_id)
-    QUALIFY row_id = min(row_id) OVER (PARTITION BY passenger_id)
+    JOIN raw_passengers sent ON row_id = raw_passenger_id
+    QUALIFY row_id = min(row_id) OVER (PARTITION BY passenger_rows.passenger_id)
 ), applied AS (
     SELECT entity_name, row_id,
            string_agg(rule_identifier, ', ' ORDER BY rule_identifier) AS applied_rules
