@@ -88,6 +88,23 @@ def test_the_decisions_of_every_stage_take_effect_on_real_and_odd_rows(spark, sa
     assert sum(p.length for p in pieces) == sum(len(corpus.plain_ids(r.text, 0)) for r in mixed)
 
 
+@pytest.mark.parametrize(
+    "name, kept_ids",
+    [
+        ("line_dedup", [1, 2, 3, 7, 7, None]),
+        ("simhash_near_dedup", [1, 7, None]),
+        ("source_mix", [7, 7, 8, None]),
+        ("best_fit_packing", [1, 2, 3, 7, 7, 8, None]),
+    ],
+)
+def test_each_later_stage_handles_odd_rows_on_its_own(spark, sample_folder, name, kept_ids):
+    text, other = corpus.prose(1, 50), corpus.prose(2, 50)
+    rows = [(1, None), (2, ""), (3, " \n"), (7, text), (7, text), (8, text), (None, other)]
+    docs = corpus.with_clashing_columns(corpus.documents(spark, [(*row, None) for row in rows]))
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, sample_folder).collect()
+    assert Counter(row.doc_id for row in kept) == Counter(kept_ids)
+
+
 def test_an_empty_corpus_passes_through_the_pipeline(spark, sample_folder, tmp_path):
     for name in ("documents", "labels"):
         table = TableFolder(spark, sample_folder)[name]
