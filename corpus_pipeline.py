@@ -28,14 +28,20 @@ from aerosift.sources.tables import TableFolder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects, which includes null and empty texts."""
+    """Drop what the quality classifier rejects, which includes null and empty texts.
+
+    Only the text counts, so repeated rows stay or go together.
+    """
     rows = docs.select(F.struct("*").alias("row"), "text")
     scored = queries.fit_quality(spark, sf_dir).score(rows, queries.SCORE_THRESHOLD)
     return unpacked(scored.where("predicted = 1"))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one occurrence of each group of like lines. A document that loses all its words goes."""
+    """Keep one occurrence of each group of like lines. A document that loses all its words goes.
+
+    Null and empty texts stay as they are. Rows with the same id and text are cut alike.
+    """
     others = F.struct("*").dropFields("text").alias("row")
     cut = drop_repeated_lines(docs.select(others, "doc_id", "text"))
     is_whole = F.size("removed_lines") == 0
@@ -48,17 +54,26 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of close SimHash fingerprints."""
+    """Keep the document with the smallest id of each group of close SimHash fingerprints.
+
+    Null and empty texts are one group, repeated rows become one, and null ids come last.
+    """
     return drop_near_duplicates(docs, **queries.SIMHASH)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until every source has its share. Copies keep their id."""
+    """Leave out or repeat documents until every source has its share. Copies keep their id.
+
+    Texts without words go. A null source is a source, and repeated rows count separately.
+    """
     return mix_sources(docs, queries.MIXTURE)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of each copy, with its token ids and its place in a sequence."""
+    """One row per piece of each copy, with its token ids and its place in a sequence.
+
+    A null or empty text is a piece of its end id alone.
+    """
     return queries.packed_pieces(docs)
 
 
