@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from functools import lru_cache
-from itertools import chain, pairwise, repeat
+from itertools import pairwise, repeat
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -21,24 +22,32 @@ from aerosift.sources.files import FileSystem
 # A worker remembers the ids of this many spellings. Beyond that it keeps the most used quarter.
 REMEMBERED_WORDS = 600_000
 REMEMBERED_IDS = 8_000_000
-WORDS_PER_CALL = 2_000
 
 # Steps of a tokenizer that never look across white space, and the split that drops it.
-_WORDWISE_NORMALIZERS = (
+_WORDWISE_NORMALIZERS = [
     {"type": "NFC"},
-    {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-)
-_WORDWISE_SPLITS = (
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
-    {
-        "type": "Split",
-        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-        "behavior": "Removed",
-        "invert": True,
-    },
-)
+    {"type": "Lowercase"},
+]
+_BY_CHARACTER_CLASS = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
+_WORDWISE_SPLITS = ({"type": "Whitespace"}, {"type": "WhitespaceSplit"}, _BY_CHARACTER_CLASS)
+_AS_BYTES = {
+    "type": "ByteLevel",
+    "add_prefix_space": False,
+    "trim_offsets": True,
+    "use_regex": False,
+}
+
+# Latin and Cyrillic letters that are in normal form and have one lower case, then punctuation.
+_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-įı-ſЀ-џ]*)([!-&(-/:;?@]*)")
+
+# A byte-level model sees each byte as its Latin-1 character, and the invisible ones from U+0100 on.
+_BYTE_CHARACTERS = {b: 0x100 + n for n, b in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 
 
 class DocumentTokenizer:
@@ -88,13 +97,19 @@ def _encoder(definition: bytes) -> _TextEncoder:
     normalizer, splitter = settings["normalizer"], settings["pre_tokenizer"] or {}
     normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
     split, *after_split = splitter.get("pretokenizers") or [splitter]
-    wordwise = (
+    added = [token["content"] for token in settings["added_tokens"]]
+    if not (
         all(step in _WORDWISE_NORMALIZERS for step in normalizers)
         and split in _WORDWISE_SPLITS
-        and all(step["type"] == "ByteLevel" for step in after_split)
-        and all(token["content"].split() == [token["content"]] for token in settings["added_tokens"])
-    )
-    return (_WordEncoder if wordwise else _TextEncoder)(definition)
+        and after_split in ([], [_AS_BYTES])
+        and all(token.split() == [token] for token in added)
+    ):
+        return _TextEncoder(definition)
+    steps = [*normalizers, split, *after_split]
+    is_plain = steps == [*_WORDWISE_NORMALIZERS, _BY_CHARACTER_CLASS, _AS_BYTES]
+    if is_plain and not any(map(_PLAIN_WORD.fullmatch, added)):
+        return _PlainWordEncoder(definition)
+    return _WordEncoder(definition)
 
 
 class _TextEncoder:
@@ -106,8 +121,17 @@ class _TextEncoder:
         self._tokenizer.no_padding()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        each = [self._tokenizer.encode(text.as_py(), add_special_tokens=False).ids for text in texts]
-        return np.fromiter(chain(*each), np.uint32), offsets_of([len(ids) for ids in each])
+        return self._encode_each(texts.to_pylist())
+
+    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, offsets = [], [0]
+        for text in texts:
+            ids += self._ids_of(text)
+            offsets.append(len(ids))
+        return np.array(ids, np.uint32), np.array(offsets, np.int64)
+
+    def _ids_of(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
 class _WordEncoder(_TextEncoder):
@@ -134,15 +158,10 @@ class _WordEncoder(_TextEncoder):
         return ids, offsets_of(lengths)[offsets_of(words.counts)]
 
     def _learn(self, spellings: list[str]) -> range:
-        ids, lengths = [self._ids], [np.empty(0, np.int64)]
-        for start in range(0, len(spellings), WORDS_PER_CALL):
-            some = spellings[start : start + WORDS_PER_CALL]
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, np.uint32))
-            lengths.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
+        ids, offsets = self._encode_each(spellings)
         slots = range(len(self._slots), len(self._slots) + len(spellings))
-        self._offsets = np.append(self._offsets, len(self._ids) + np.cumsum(np.concatenate(lengths)))
-        self._ids = np.concatenate(ids)
+        self._offsets = np.append(self._offsets, len(self._ids) + offsets[1:])
+        self._ids = np.append(self._ids, ids)
         self._uses = np.append(self._uses, np.zeros(len(slots), np.int32))
         self._slots.update(zip(spellings, slots))
         return slots
@@ -153,3 +172,22 @@ class _WordEncoder(_TextEncoder):
         self._slots = {spellings[old]: new for new, old in enumerate(kept.tolist())}
         self._ids = self._ids[spans(self._offsets[kept], lengths)]
         self._offsets, self._uses = offsets_of(lengths), self._uses[kept] // 2
+
+
+class _PlainWordEncoder(_WordEncoder):
+    """Takes plain words straight to the tokenizer's model, past steps whose effect is evident.
+
+    Those steps keep track of offsets, and cost three times as much as the model does.
+    """
+
+    def __init__(self, definition: bytes) -> None:
+        super().__init__(definition)
+        self._tokenize = self._tokenizer.model.tokenize
+
+    def _ids_of(self, text: str) -> list[int]:
+        if not (plain := _PLAIN_WORD.fullmatch(text)):
+            return super()._ids_of(text)
+        letters, punctuation = plain[1].lower(), plain[2]
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+        return [token.id for run in (letters, punctuation) if run for token in self._tokenize(run)]

@@ -61,16 +61,23 @@ def test_batches_get_the_ids_of_the_plain_tokenizer(spark, monkeypatch, name):
     agrees()
 
 
+def test_every_letter_and_sign_is_encoded_as_by_the_plain_tokenizer(spark):
+    text = " ".join(f"{c} A{c}b Ab{c} é{c}. x.{c}" for c in map(chr, range(0x600)))
+    ids, _ = DocumentTokenizer(spark, corpus.tokenizer_path(), end_id=7).encode(pa.array([text]))
+    assert ids.tolist() == corpus.plain_ids(text, 7)
+
+
 def test_files_hold_every_document_whole_and_in_id_order(spark, tmp_path):
     rows = corpus.ODD_DOCUMENTS + [(300 - n, corpus.prose(n, 3 * n), "web") for n in range(200)]
     table = corpus.with_clashing_columns(corpus.documents(spark, rows))
+    tokenizer = DocumentTokenizer(spark, corpus.tokenizer_path(), 2)
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        write_token_files(table, DocumentTokenizer(spark, corpus.tokenizer_path(), 2), str(tmp_path))
+        write_token_files(table, tokenizer, str(tmp_path))
     stored = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
     assert Counter((r.doc_id, *np.frombuffer(r.ids, "<u4").tolist()) for r in stored) == Counter(
         (doc_id, *corpus.plain_ids(text, 2)) for doc_id, text, _ in rows
     )
-    assert [r.doc_id for r in stored] == sorted((r[0] for r in rows), key=lambda i: (i is None, i or 0))
+    assert [r.doc_id for r in stored] == [*sorted(r[0] for r in rows if r[0]), None, None]
     assert [r.start for r in stored] == [0, *np.cumsum([r.n_tokens for r in stored])[:-1]]
 
     longest = spark.read.parquet(str(tmp_path / "data")).orderBy("n_tokens").tail(1)[0]
