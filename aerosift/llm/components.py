@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from aerosift.llm.frames import stage
 from aerosift.operators.joins import lookup
 
+# The graph shrinks fast, and its last steps should not start thousands of empty tasks.
+EDGES_PER_TASK = 50_000
+
 
 def components(edges: DataFrame) -> DataFrame:
     """For undirected edges ``(a, b)``: each linked ``node``, and one of them as its ``component``.
@@ -18,16 +21,17 @@ def components(edges: DataFrame) -> DataFrame:
     """
     remaining = stage(edges.where("a != b").select("a", "b"))
     merges: list[DataFrame] = []
-    while not remaining.isEmpty():
-        seed = F.lit(len(merges) // 2)
+    while size := remaining.count():
+        seed, tasks = F.lit(len(merges) // 2), -(-size // EDGES_PER_TASK)
         better = F.when(F.xxhash64(seed, "a") < F.xxhash64(seed, "b"), F.col("a"))
         offers = remaining.select(
             F.explode(F.array("a", "b")).alias("node"), F.coalesce(better, "b").alias("offer")
         )
         best = F.min_by("offer", F.xxhash64(seed, "offer")).alias("component")
-        merges.append(stage(offers.groupBy("node").agg(best)))
+        merges.append(stage(offers.groupBy("node").agg(best).coalesce(tasks)))
         moved = relabel(relabel(remaining, "a", merges[-1]), "b", merges[-1]).where("a != b")
-        remaining = stage(moved.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        ordered = moved.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        remaining = stage(ordered.distinct().coalesce(tasks))
     if len(merges) < 2:
         return merges[0] if merges else remaining.toDF("node", "component")
     labels = merges.pop()
