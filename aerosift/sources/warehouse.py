@@ -246,13 +246,18 @@ class Transaction(Snapshot):
         self.tables[name] = Table(schema, (*parts, part))
         return self.read(schema, [part])
 
-    def replace_runs(self, name: str, rows: DataFrame, runs: Sequence[str]) -> DataFrame:
-        """``append``, in place of the rows these runs had. No other run's rows are rewritten."""
+    def replace_runs(
+        self, name: str, rows: DataFrame, runs: Sequence[str], *, with_others: bool = False
+    ) -> DataFrame:
+        """``append``, in place of the rows these runs had. No other run's rows are rewritten.
+
+        The new rows must belong to these runs, unless they come ``with_others``.
+        """
         self.create(name, rows.schema.toNullable())
         schema, parts, _ = self.tables[name]
         remaining = (_without_runs(part, runs) for part in parts)
         self.tables[name] = Table(schema, tuple(part for part in remaining if part))
-        return self.append(name, rows, runs)
+        return self.append(name, rows, None if with_others else runs)
 
     def retract(self, name: str) -> None:
         """Take back the table's last append, also a committed one."""

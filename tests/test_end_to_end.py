@@ -7,7 +7,7 @@ import pytest
 from aerosift import cli
 from aerosift.errors import BadDelivery
 from aerosift.jobs import end_to_end
-from aerosift.jobs.cleaning import merge_new_runs
+from aerosift.jobs.cleaning import clean_run, merge_new_runs
 from aerosift.jobs.end_to_end import EndToEnd
 from aerosift.plans.validation import layer_counts
 from aerosift.queries import __main__ as query_command
@@ -129,6 +129,10 @@ def test_a_second_delivery_accounts_for_every_row(warehouse, replica, tmp_path):
         assert rows_of(audited, "action", is_new) == [("normalize", False), ("select", True)]
         assert rows_of(stored["audit_log"], "max(audit_id) = count(DISTINCT audit_id)") == [(True,)]
 
+    clean_run(warehouse.snapshot(), warehouse, outcome.run_id)
+    counts = layer_counts(warehouse.snapshot(), warehouse.snapshot()["quarantine_records"])
+    assert counts.where("raw_count = clean_count + quarantined_count").count() == 8
+
 
 def test_a_damaged_delivery_fails_every_time_and_spoils_no_other(warehouse, tmp_path):
     damaged = write_csv_delivery(tmp_path / "damaged", small_delivery())
