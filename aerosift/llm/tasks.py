@@ -50,6 +50,8 @@ def slices(values: pa.Array) -> Iterator[slice]:
         stop = int(np.clip(fitting, start + 1, start + SLICE_ROWS))
         yield slice(start, stop)
         start = stop
+    # Workers outlive their tasks, and Arrow would hold on to its largest footprint.
+    pa.default_memory_pool().release_unused()
 
 
 def sliced(batches: Iterator[pa.RecordBatch], by: str) -> Iterator[pa.RecordBatch]:

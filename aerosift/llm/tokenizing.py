@@ -20,7 +20,7 @@ from aerosift.llm.tasks import Words, from_binary, offsets_of, ship_package, sli
 from aerosift.sources.files import FileSystem
 
 # A worker remembers the ids of this many spellings. Beyond that it keeps the most used quarter.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 250_000
 REMEMBERED_IDS = 8_000_000
 
 # Steps of a tokenizer that never look across white space, and the split that drops it.
