@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aerosift.jobs.ingestion import inbox_receipts, ingest_inbox
 from aerosift.plans import lineage
 from aerosift.plans.cleaning import Cleaning
 from aerosift.plans.tracing import booking_lineage
 from aerosift.sources.tables import TableFolder
+from aerosift.sources.warehouse import Warehouse
 
 
 def parse_raw_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,6 +22,13 @@ def record_hash_and_payload(spark: SparkSession, folder: str) -> DataFrame:
     return lineage.row_contents(TableFolder(spark, folder))
 
 
+def ingest_workbook_inbox(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the delivered workbooks, and say how many rows each file added, or why none."""
+    inbox, warehouse = TableFolder(spark, folder)["delivery_workbooks"], Warehouse.temporary(spark)
+    report = ingest_inbox(warehouse, inbox)
+    return inbox_receipts(inbox, report, warehouse.snapshot())
+
+
 def batch_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Reconstruct the ingestion batches from the raw rows, to find those that lost lines."""
     return lineage.batch_manifest(TableFolder(spark, folder))
