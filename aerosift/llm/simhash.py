@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -10,27 +10,59 @@ from pyspark.sql import functions as F
 
 BITS = 64
 
+# So many features are added up in the bytes of a few numbers before they reach the aggregate.
+_BUNDLE = 4
+_EVERY_BYTE = 0x0101010101010101
+
 # One 64-bit sum counts the votes for two bits, in its lower and its upper half.
 _BOTH_HALVES = (1 << 32) + 1
 
 
-def fingerprints(features: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
-    """One ``fingerprint`` for each group of ``(hash, weight)`` rows, beside further aggregates.
+def fingerprints(
+    rows: DataFrame,
+    by: Sequence[str],
+    size: Column,
+    feature: Callable[[Column], tuple[Column, Column]],
+) -> DataFrame:
+    """One ``fingerprint`` for each group of rows, and the number of its rows as ``copies``.
 
-    A bit is set if the hashes that have it hold over half the group's weight, which must stay
-    below 2³¹. The votes are summed where the features are made, so no feature is shuffled.
+    A row has ``size`` features, and ``feature`` gives the hash and weight of the one at a
+    position. A bit is set if the hashes that have it hold over half the group's weight, which
+    must stay below 2³¹. No single weight may pass 31. The votes are summed where the features
+    are made, so no feature is shuffled.
     """
-    lanes = range(BITS // 2)
-    votes = features.groupBy(*by).agg(
-        *(F.expr(f"sum((hash >> {k} & {_BOTH_HALVES}) * weight) AS _votes_{k}") for k in lanes),
+    starts = F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), F.lit(_BUNDLE))
+    slots, lanes, members = range(_BUNDLE), range(BITS // 2), []
+    for n in slots:
+        position = F.col("_start") + n
+        hashed, weight = feature(position)
+        weight = F.coalesce(F.when(position < size, weight), F.lit(0)).cast("long")
+        members += [hashed.alias(f"_hash_{n}"), weight.alias(f"_weight_{n}")]
+
+    def total(term: str) -> str:
+        return " + ".join(term.format(n=n) for n in slots)
+
+    bundles = rows.withColumn("_start", F.explode(starts)).select(*by, "_start", *members)
+    tallies = bundles.selectExpr(
+        *by,
+        "_start",
+        total("_weight_{n}") + " AS _weight",
+        *(
+            total(f"(_hash_{{n}} >> {k} & {_EVERY_BYTE}) * _weight_{{n}}") + f" AS _bytes_{k}"
+            for k in range(8)
+        ),
+    )
+    votes = tallies.groupBy(*by).agg(
+        *(
+            F.expr(f"sum(_bytes_{k % 8} >> {k - k % 8} & {0xFF * _BOTH_HALVES}) AS _votes_{k}")
+            for k in lanes
+        ),
         # Added to a count, this reaches bit 30 exactly if the count is a majority.
-        F.expr(f"({(1 << 30) - 1} - (sum(weight) >> 1)) * {_BOTH_HALVES} AS _bias"),
-        *more,
+        F.expr(f"({(1 << 30) - 1} - (sum(_weight) >> 1)) * {_BOTH_HALVES} AS _bias"),
+        F.expr("count_if(_start = 0) AS copies"),
     )
     bits = " | ".join(f"(((_votes_{k} + _bias) >> 30 & {_BOTH_HALVES}) << {k})" for k in lanes)
-    return votes.withColumn("fingerprint", F.expr(bits)).drop(
-        "_bias", *(f"_votes_{k}" for k in lanes)
-    )
+    return votes.select(*by, "copies", F.expr(bits).alias("fingerprint"))
 
 
 def cut(parts: int) -> list[range]:

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerosift.llm import simhash
@@ -131,15 +131,14 @@ def _members(rows: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     """Each distinct row with its number of ``copies``, its fingerprint and its ``component``."""
     if shingle_words < 1:
         raise ValueError("shingle_words must be positive")
+
+    def shingle(start: Column) -> tuple[Column, Column]:
+        words = (F.get("words", start + k) for k in range(shingle_words))
+        return F.xxhash64(F.concat_ws(" ", *words)), F.lit(1)
+
     lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
-    last_start = F.greatest(F.size("words") - shingle_words, F.lit(0))
-    shingle = F.concat_ws(" ", *(F.get("words", F.col("start") + k) for k in range(shingle_words)))
-    shingles = (
-        rows.withColumn("words", F.regexp_extract_all(lowered, F.lit(WORD), 0))
-        .withColumn("start", F.explode(F.sequence(F.lit(0), last_start)))
-        .withColumns({"hash": F.xxhash64(shingle), "weight": F.least(F.size("words"), F.lit(1))})
-    )
-    copies = F.count_if(F.col("start") == 0).alias("copies")
-    printed = stage(simhash.fingerprints(shingles, ["doc_id", *ROW_KEY], copies))
+    split = rows.withColumn("words", F.regexp_extract_all(lowered, F.lit(WORD), 0))
+    shingles = F.greatest(F.size("words") - shingle_words + 1, F.least(F.size("words"), F.lit(1)))
+    printed = stage(simhash.fingerprints(split, ["doc_id", *ROW_KEY], shingles, shingle))
     labels = components(close_fingerprints(printed, max_distance))
     return relabel(printed, "fingerprint", labels, into="component")
