@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import codecs
 import json
 import re
 import zlib
+from collections.abc import Iterable
 from functools import lru_cache
 from itertools import pairwise, repeat
+from operator import attrgetter
 from pathlib import Path
 from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -44,10 +48,13 @@ _AS_BYTES = {
 }
 
 # Latin and Cyrillic letters that are in normal form and have one lower case, then punctuation.
-_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-įı-ſЀ-џ]*)([!-&(-/:;?@]*)")
+_LETTERS = "".join(re.findall("[A-Za-zÀ-ÖØ-öø-įı-ſЀ-џ]", "".join(map(chr, range(0x460)))))
+_SIGNS = '!"#$%&()*+,./:;?@-'
+_PLAIN_WORD = f"^(?:[{_LETTERS}]+[{_SIGNS}]*|[{_SIGNS}]+)$"
 
 # A byte-level model sees each byte as its Latin-1 character, and the invisible ones from U+0100 on.
-_BYTE_CHARACTERS = {b: 0x100 + n for n, b in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+_INVISIBLE = {b: 0x100 + n for n, b in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+_BYTE_CHARACTERS = bytes(range(256)).decode("latin-1").translate(_INVISIBLE)
 
 
 class DocumentTokenizer:
@@ -107,7 +114,7 @@ def _encoder(definition: bytes) -> _TextEncoder:
         return _TextEncoder(definition)
     steps = [*normalizers, split, *after_split]
     is_plain = steps == [*_WORDWISE_NORMALIZERS, _BY_CHARACTER_CLASS, _AS_BYTES]
-    if is_plain and not any(map(_PLAIN_WORD.fullmatch, added)):
+    if is_plain and not any(re.match(_PLAIN_WORD, token) for token in added):
         return _PlainWordEncoder(definition)
     return _WordEncoder(definition)
 
@@ -121,14 +128,10 @@ class _TextEncoder:
         self._tokenizer.no_padding()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return self._encode_each(texts.to_pylist())
+        return self._encode_each(texts)
 
-    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, offsets = [], [0]
-        for text in texts:
-            ids += self._ids_of(text)
-            offsets.append(len(ids))
-        return np.array(ids, np.uint32), np.array(offsets, np.int64)
+    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return _in_a_row(map(self._ids_of, texts.to_pylist()))
 
     def _ids_of(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -145,25 +148,26 @@ class _WordEncoder(_TextEncoder):
         self._uses = np.empty(0, np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = Words.of(texts)
+        ids, offsets = _taken(*self._encode_spellings(words.spellings), words.codes)
+        return ids, offsets[offsets_of(words.counts)]
+
+    def _encode_spellings(self, spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         while len(self._slots) > REMEMBERED_WORDS or len(self._ids) > REMEMBERED_IDS:
             self._forget_rare_words()
-        words = Words.of(texts)
-        spellings = words.spellings.to_numpy(zero_copy_only=False)
-        slots = np.fromiter(map(self._slots.get, spellings, repeat(-1)), np.int64, len(spellings))
-        slots[slots < 0] = self._learn(spellings[slots < 0].tolist())
+        keys = spellings.to_numpy(zero_copy_only=False)
+        slots = np.fromiter(map(self._slots.get, keys, repeat(-1)), np.int64, len(keys))
+        is_new = slots < 0
+        slots[is_new] = self._remember(keys[is_new], *self._encode_each(spellings.filter(is_new)))
         self._uses[slots] += 1
-        starts = self._offsets[slots]
-        lengths = (self._offsets[slots + 1] - starts)[words.codes]
-        ids = self._ids[spans(starts[words.codes], lengths)]
-        return ids, offsets_of(lengths)[offsets_of(words.counts)]
-
-    def _learn(self, spellings: list[str]) -> range:
-        ids, offsets = self._encode_each(spellings)
-        slots = range(len(self._slots), len(self._slots) + len(spellings))
+        return _taken(self._ids, self._offsets, slots)
+
+    def _remember(self, spellings: np.ndarray, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        slots = np.arange(len(self._slots), len(self._slots) + len(spellings))
         self._offsets = np.append(self._offsets, len(self._ids) + offsets[1:])
         self._ids = np.append(self._ids, ids)
         self._uses = np.append(self._uses, np.zeros(len(slots), np.int32))
-        self._slots.update(zip(spellings, slots))
+        self._slots.update(zip(spellings, slots.tolist()))
         return slots
 
     def _forget_rare_words(self) -> None:
@@ -177,17 +181,41 @@ class _WordEncoder(_TextEncoder):
 class _PlainWordEncoder(_WordEncoder):
     """Takes plain words straight to the tokenizer's model, past steps whose effect is evident.
 
-    Those steps keep track of offsets, and cost three times as much as the model does.
+    Those steps keep track of offsets, and cost three times as much as the model does. A word's
+    lower-cased letters are remembered apart from its punctuation, so one entry serves all forms.
     """
 
-    def __init__(self, definition: bytes) -> None:
-        super().__init__(definition)
-        self._tokenize = self._tokenizer.model.tokenize
-
-    def _ids_of(self, text: str) -> list[int]:
-        if not (plain := _PLAIN_WORD.fullmatch(text)):
-            return super()._ids_of(text)
-        letters, punctuation = plain[1].lower(), plain[2]
-        if not letters.isascii():
-            letters = letters.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
-        return [token.id for run in (letters, punctuation) if run for token in self._tokenize(run)]
+    def _encode_spellings(self, spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        is_plain = pc.match_substring_regex(spellings, _PLAIN_WORD)
+        heads = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(spellings, _SIGNS)), spellings)
+        tails = pc.if_else(is_plain, pc.utf8_ltrim(spellings, _LETTERS), "")
+        parts = pa.concat_arrays([heads, tails]).dictionary_encode()
+        in_turn = parts.indices.to_numpy().reshape(2, -1).T.ravel()
+        ids, offsets = _taken(*super()._encode_spellings(parts.dictionary), in_turn)
+        return ids, offsets[::2]
+
+    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        parts = texts.to_numpy(zero_copy_only=False).tolist()
+        is_plain = pc.match_substring_regex(texts, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        joined, _ = codecs.charmap_decode(" ".join(parts).encode(), "strict", _BYTE_CHARACTERS)
+        as_bytes = joined.split(_BYTE_CHARACTERS[ord(" ")])
+        tokenize, id_of = self._tokenizer.model.tokenize, attrgetter("id")
+        return _in_a_row(
+            map(id_of, tokenize(spelled)) if plain else self._ids_of(part)
+            for part, spelled, plain in zip(parts, as_bytes, is_plain.tolist())
+        )
+
+
+def _in_a_row(runs: Iterable[Iterable[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of some runs, and the offsets that separate the runs."""
+    ids, offsets = [], [0]
+    for run in runs:
+        ids += run
+        offsets.append(len(ids))
+    return np.array(ids, np.uint32), np.array(offsets, np.int64)
+
+
+def _taken(ids: np.ndarray, offsets: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and offsets of the runs with the given numbers, in that order."""
+    lengths = np.diff(offsets)[runs]
+    return ids[spans(offsets[runs], lengths)], offsets_of(lengths)
