@@ -105,6 +105,20 @@ def test_each_later_stage_handles_odd_rows_on_its_own(spark, sample_folder, name
     assert Counter(row.doc_id for row in kept) == Counter(kept_ids)
 
 
+def test_a_near_copy_with_edits_in_several_lines_leaves_no_remnant(spark, sample_folder):
+    # The documents and the edits in the copy are made up.
+    lengths = [12, 20, 35, 55, 70, 90, 25, 40]
+    texts = {
+        doc_id: "\n".join(corpus.prose(100 * doc_id + n, words) for n, words in enumerate(lengths))
+        for doc_id in (1, 2, 3)
+    }
+    edits = [1, 2, 3, 4, 4, 5, 0, 0]
+    near_copy = "\n".join(map(corpus.edited, texts[1].split("\n"), range(len(edits)), edits))
+    docs = corpus.documents(spark, [*texts.items(), (4, near_copy)])
+    kept = dict(corpus_pipeline.STAGES)["line_dedup"](spark, docs, sample_folder)
+    assert dict(kept.select("doc_id", "text").collect()) == texts
+
+
 def test_an_empty_corpus_passes_through_the_pipeline(spark, sample_folder, tmp_path):
     for name in ("documents", "labels"):
         table = TableFolder(spark, sample_folder)[name]
