@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -15,6 +16,7 @@ from aerosift.llm.simhash_dedup import (
 )
 from aerosift.sources.tables import small_table
 from tests.llm import corpus
+from tests.support import executed_plan
 
 NEAR_COPIES = [(100 + n, corpus.edited(corpus.prose(n % 3, 900), n), "web") for n in range(45)]
 
@@ -61,6 +63,13 @@ def test_no_close_pair_is_missed_even_where_a_segment_is_crowded(spark, max_dist
     }
 
 
+def test_the_many_variants_of_a_small_table_are_not_broadcast(spark):
+    pairs = close_fingerprints(spark.range(2000).selectExpr("xxhash64(id) AS fingerprint"), 2)
+    assert pairs.collect() == []
+    joins = re.findall(r"(\w+Join) \[low#\w+, segment#\w+, bit#", executed_plan(pairs))
+    assert set(joins) == {"SortMergeJoin"}
+
+
 def test_exactly_one_whole_row_of_each_group_stays(spark):
     rows = corpus.ODD_DOCUMENTS + NEAR_COPIES
     table = corpus.with_clashing_columns(corpus.documents(spark, rows))
