@@ -6,7 +6,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from aerosift.llm.components import components
-from aerosift.llm.frames import bounded_sample, running_total
+from aerosift.llm.frames import bounded_sample, running_total, stage
 from aerosift.session import session_settings
 from aerosift.sources.tables import small_table
 from tests.llm.corpus import groups
@@ -24,6 +24,18 @@ def test_running_totals_continue_across_the_partitions_of_a_hot_group(spark):
     assert {row.n: row.before for row in found} == expected
 
 
+def test_a_table_that_is_small_only_when_packed_is_not_broadcast(spark):
+    plain_session = {
+        "spark.sql.sources.fileCompressionFactor": "1",
+        "spark.sql.autoBroadcastJoinThreshold": "200k",
+    }
+    with session_settings(spark, plain_session):
+        joined = spark.range(0, 200_000, 1, 20).join(stage(spark.range(30_000)), "id", "left")
+        tasks = stage(joined.select(F.spark_partition_id().alias("task")))
+    # A broadcast would leave the rows in their 20 partitions.
+    assert tasks.distinct().count() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_a_sample_is_bounded_and_does_not_depend_on_partitioning(spark):
     one, many = (bounded_sample(spark.range(0, 5000, 1, n), "id", 50, 1).collect() for n in (1, 7))
     assert len(one) == 50
