@@ -10,7 +10,7 @@ import pytest
 
 from aerosift.concurrency import computed_once, for_each
 from aerosift.errors import Refused
-from aerosift.model import BOOKINGS
+from aerosift.model import BOOKINGS, PAYMENTS
 from aerosift.operators.dedup import flag_repeats
 from aerosift.operators.joins import lookup
 from aerosift.plans.cleaning import Cleaning
@@ -68,6 +68,14 @@ def test_whole_bookings_are_shuffled_only_once(spark, odd_folder):
     assert sum("emergency_contact_name" in columns for columns in shuffled) == 1
 
 
+def test_only_payments_without_an_amount_look_for_an_estimate(spark, odd_folder, monkeypatch):
+    watched = Mock(wraps=lookup)
+    monkeypatch.setattr("aerosift.plans.cleaning.payments.lookup", watched)
+    Cleaning(TableFolder(spark, odd_folder), booking_columns=()).accepted(PAYMENTS)
+    looking = watched.call_args.args[0]
+    assert looking.select("stated_amount").distinct().collect() == [(None,)]
+
+
 @pytest.mark.parametrize(("threshold", "broadcasts"), [("1MB", True), ("8k", False), ("-1", False)])
 def test_only_a_table_measured_to_be_small_is_broadcast(spark, hot_rows, threshold, broadcasts):
     few_of_many = spark.range(10_000_000).where("id < 1000").selectExpr("id AS key")
