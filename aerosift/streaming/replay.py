@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from aerosift.concurrency import for_each
 from aerosift.model import ENTITIES, Entity
 from aerosift.operators.joins import union_all
-from aerosift.sources.files import PARQUET_OPTIONS, FileSystem
+from aerosift.sources.files import COMPACT_OPTIONS, FileSystem
 from aerosift.sources.scratch import scratch_folder
 from aerosift.sources.tables import Tables
 from aerosift.streaming.deliveries import ANNOUNCEMENTS
@@ -80,4 +80,4 @@ def replay_deliveries(
 
 
 def _write_by(rows: DataFrame, column: str, folder: str) -> None:
-    rows.write.options(**PARQUET_OPTIONS).partitionBy(column).parquet(folder)
+    rows.write.options(**COMPACT_OPTIONS).partitionBy(column).parquet(folder)

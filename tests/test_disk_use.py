@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import time
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 
 from aerosift.session import WRITE_SETTINGS, session_settings, writing
 from aerosift.sources.scratch import materialize
-from tests.support import files_in
+from aerosift.streaming.replay import replay_deliveries
+from tests.support import files_in, raw_tables
 
 
 @pytest.fixture(autouse=True)
@@ -56,3 +58,9 @@ def test_settings_last_until_the_last_overlapping_write_ends(spark):
 def test_warehouse_tables_are_compact(spark, warehouse):
     warehouse.publish({"numbers": spark.range(1000)})
     assert codecs_in(warehouse.location) == {"ZSTD"}
+
+
+def test_replayed_deliveries_are_compact(spark):
+    drain = Mock()
+    replay_deliveries(spark, raw_tables(spark, payments=[{"payment_id": "P1"}]), drain)
+    assert codecs_in(drain.call_args.args[0]) == {"ZSTD"}
