@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from aerosift.functions.literals import quoted
 from aerosift.operators.joins import lookup
+from aerosift.operators.sparse import SparseTable
 from aerosift.sources.scratch import lookup_table
 
 
@@ -30,15 +31,18 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame
 
 
 def flag_repeats(
-    rows: DataFrame, keys: Sequence[str], order: str, repeated: DataFrame | None = None
+    rows: DataFrame, keys: Sequence[str], order: str, repeated: SparseTable | None = None
 ) -> DataFrame:
     """First record wins: add ``is_repeat``, true where an earlier row has the same non-null key.
 
     ``order`` must be unique. Only the ``repeated_keys`` are joined back, and those are usually
     few; pass them in if they are at hand. With a struct of all cells as the key, this finds copies.
     """
-    repeated = repeated_keys(rows, keys, order) if repeated is None else repeated
-    return lookup(rows, repeated, keys).selectExpr(
+    if repeated is None:
+        matched = lookup(rows, repeated_keys(rows, keys, order), keys)
+    else:
+        matched = repeated.add_to(rows)
+    return matched.selectExpr(
         "* EXCEPT (first_record)", f"coalesce({quoted(order)} > first_record, false) AS is_repeat"
     )
 

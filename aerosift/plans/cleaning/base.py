@@ -16,6 +16,7 @@ from aerosift.functions.cells import DATE_FORMATS, strip_cells
 from aerosift.functions.literals import literal
 from aerosift.functions.payloads import json_payload
 from aerosift.model import LINEAGE, Entity
+from aerosift.operators.dedup import flag_repeats, repeated_keys
 from aerosift.operators.joins import lookup, members, union_all
 from aerosift.operators.rules import (
     Correction,
@@ -24,6 +25,7 @@ from aerosift.operators.rules import (
     correction_events,
     explain_rejections,
 )
+from aerosift.operators.sparse import SparseTable
 from aerosift.session import utc_now
 from aerosift.sources.scratch import lookup_table
 from aerosift.sources.tables import Tables
@@ -107,6 +109,14 @@ class Cleaner(ABC):
         layers = (self.tables, self.options.earlier)
         return union_all(tables[entity.raw_table] for tables in layers if tables is not None)
 
+    def _with_repeats(self, rows: DataFrame) -> DataFrame:
+        """Add ``is_repeat``: whether an earlier one of the rows being cleaned has the key."""
+        return flag_repeats(rows, self.keys, "row_id", self._repeated_keys)
+
+    @computed_once
+    def _repeated_keys(self) -> SparseTable:
+        return SparseTable(repeated_keys(self.rows, self.keys, "row_id"), self.keys)
+
     def _after_earlier(self, rows: DataFrame) -> DataFrame:
         """Set ``is_repeat`` also where an earlier run had the key."""
         if self.options.earlier is None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aerosift.concurrency import computed_once, side_by_side
 from aerosift.functions.cells import as_decimal
 from aerosift.model import FLIGHTS, PAYMENTS
-from aerosift.operators.dedup import first_records, flag_repeats, repeated_keys
+from aerosift.operators.dedup import first_records
 from aerosift.operators.joins import attach, lookup, union_all
 from aerosift.operators.rules import Correction, Rule, apply_rules
 from aerosift.plans.cleaning.amounts import (
@@ -111,8 +111,7 @@ class PaymentCleaner(Cleaner):
         return self._with_fills(gaps).select("row_id", "estimate", "level")
 
     def _judged(self) -> DataFrame:
-        flagged = flag_repeats(self.rows, self.keys, "row_id", self._repeated_keys)
-        return apply_rules(self._after_earlier(flagged), self.rules)
+        return apply_rules(self._after_earlier(self._with_repeats(self.rows)), self.rules)
 
     def _with_fills(self, rows: DataFrame) -> DataFrame:
         by_booking, defaults = self._fills
@@ -128,10 +127,6 @@ class PaymentCleaner(Cleaner):
         readings = {"payment_key": F.expr(PAYMENT_KEY), "stated_amount": as_decimal("amount")}
         return super()._read(tables).withColumns(readings)
 
-    @computed_once
-    def _repeated_keys(self) -> DataFrame:
-        return lookup_table(repeated_keys(self.rows, self.keys, "row_id"))
-
     @computed_once
     def _fills(self) -> tuple[DataFrame, DataFrame]:
         payments, flights = self._all_raw(PAYMENTS), self._all_raw(FLIGHTS)
