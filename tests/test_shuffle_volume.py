@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from aerosift.operators.merge import match_keys
 from aerosift.operators.numbering import number_rows
-from tests.shuffles import most_shuffled_rows
+from tests.shuffles import most_shuffled_bytes, most_shuffled_rows, without_broadcasts
 from tests.support import executed_plan
 
 
@@ -12,3 +13,12 @@ def test_numbered_rows_are_kept_as_parquet_and_not_shuffled(spark):
     assert sorted(numbered.collect()) == [(n, n + 1) for n in range(1000)]
     assert "FileScan parquet" in executed_plan(numbered)
     assert most_shuffled_rows(numbered, "id") == 0
+
+
+def test_a_sync_compares_rows_by_short_digests(spark):
+    source = spark.range(20_000).selectExpr("id", "id AS value")
+    target = spark.range(20_000).selectExpr("id", "nullif(id, 7) AS value")
+    with without_broadcasts(spark):
+        changed = match_keys(source, target, ["id"]).where("change != 'UNCHANGED'")
+        assert changed.collect() == [(7, None, "CHANGED")]
+    assert 0 < most_shuffled_bytes(changed, "_sent") < 32 * 20_000
