@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from aerosift.operators.merge import match_keys
 from aerosift.operators.numbering import number_rows
+from aerosift.sources.workbooks import find_workbooks
 from tests.shuffles import most_shuffled_bytes, most_shuffled_rows, without_broadcasts
 from tests.support import executed_plan
 
@@ -22,3 +23,13 @@ def test_a_sync_compares_rows_by_short_digests(spark):
         changed = match_keys(source, target, ["id"]).where("change != 'UNCHANGED'")
         assert changed.collect() == [(7, None, "CHANGED")]
     assert 0 < most_shuffled_bytes(changed, "_sent") < 32 * 20_000
+
+
+def test_workbooks_are_found_without_shuffling_their_content(spark, tmp_path):
+    # The bytes are made up, and no real workbook.
+    for name, content in {"a.xlsx": b"some", "b.xlsx": b"", "c.xlsx": b"more"}.items():
+        (tmp_path / name).write_bytes(content)
+    with without_broadcasts(spark):
+        found = find_workbooks(spark, str(tmp_path))
+        assert [row.content for row in sorted(found.collect())] == [b"some", b"", b"more"]
+    assert most_shuffled_rows(found, "content") == 0
