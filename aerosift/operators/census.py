@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aerosift.functions.literals import literal, quoted
-from aerosift.functions.payloads import content_key
+from aerosift.functions.payloads import content_digest
 from aerosift.operators.joins import key_counts, union_all
 
 Label = TypeVar("Label")
@@ -83,7 +83,7 @@ def distinct_in_word(column: str) -> Column:
 
 def differing_rows(left: DataFrame, right: DataFrame) -> DataFrame:
     """One row: the ``differing_rows`` on either side that have no equal row on the other."""
-    content = content_key(left.columns).alias("content")
+    content = content_digest(left.columns).alias("content")
     sides = key_counts(["content"], in_left=left.select(content), in_right=right.select(content))
     return sides.where("in_left = 0 OR in_right = 0").selectExpr(
         "coalesce(sum(in_left + in_right), 0) AS differing_rows"

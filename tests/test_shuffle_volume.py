@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from aerosift.operators.census import differing_rows
 from aerosift.operators.merge import match_keys
 from aerosift.operators.numbering import number_rows
 from aerosift.sources.workbooks import find_workbooks
@@ -33,3 +34,9 @@ def test_workbooks_are_found_without_shuffling_their_content(spark, tmp_path):
         found = find_workbooks(spark, str(tmp_path))
         assert [row.content for row in sorted(found.collect())] == [b"some", b"", b"more"]
     assert most_shuffled_rows(found, "content") == 0
+
+
+def test_copies_of_a_table_are_compared_by_short_digests(spark):
+    differences = differing_rows(spark.range(10_000), spark.range(1, 10_001))
+    assert differences.collect() == [(2,)]
+    assert 0 < most_shuffled_bytes(differences, "content") < 32 * 20_000
