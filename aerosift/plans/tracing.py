@@ -8,8 +8,8 @@ from aerosift.concurrency import for_each
 from aerosift.model import BOOKINGS, ENTITIES, LINEAGE, PAYMENTS, Entity
 from aerosift.operators.dedup import first_records
 from aerosift.operators.joins import lookup, union_all
+from aerosift.operators.sparse import SparseTable
 from aerosift.plans.cleaning import Cleaning
-from aerosift.sources.scratch import lookup_table
 
 _RULES = "array_join(array_sort(corrections.rule_identifier), ', ')"
 
@@ -25,12 +25,12 @@ def booking_lineage(cleaning: Cleaning) -> DataFrame:
     def lines_of(entity: Entity) -> DataFrame:
         cleaner = cleaning.cleaners[entity]
         events = cleaner.incidents().selectExpr("row_id", "issue_category", f"{_RULES} AS rules")
+        eventful = SparseTable(events, ["row_id"])
         if entity in (BOOKINGS, PAYMENTS):
-            rows = lookup(cleaner.rows, lookup_table(events), ["row_id"])
+            rows = eventful.add_to(cleaner.rows)
             behind = lookup(rows, bookings.select("booking_id"), ["booking_id"], "left_semi")
         else:
-            firsts = first_records(cleaner.rows, [entity.key], "row_id")
-            rows = lookup(firsts, lookup_table(events), ["row_id"])
+            rows = first_records(eventful.add_to(cleaner.rows), [entity.key], "row_id")
             behind = lookup(bookings.select("booking_id", entity.key), rows, [entity.key], "inner")
         return behind.selectExpr(
             "booking_id",

@@ -9,6 +9,7 @@ from aerosift.operators import sparse
 from aerosift.operators.joins import lookup
 from aerosift.operators.sparse import SparseTable
 from aerosift.plans.cleaning import Cleaning
+from aerosift.plans.tracing import booking_lineage
 from tests.samples import booking, flight, passenger, payment
 from tests.shuffles import most_shuffled_rows, without_broadcasts
 from tests.support import raw_tables, rows_of
@@ -51,3 +52,15 @@ def test_rows_whose_id_is_unique_are_judged_without_a_shuffle(spark, entity):
         rejected = Cleaning(tables).cleaners[entity].rejected()
         assert len(rejected.collect()) == 50
     assert 100 <= most_shuffled_rows(rejected, "original") < 200
+
+
+def test_lineage_adds_incidents_without_shuffling_the_other_rows(spark):
+    tables = raw_tables(
+        spark,
+        bookings=[booking("B1")],
+        passengers=[passenger(f"P{n % 950}") for n in range(1000)],
+    )
+    with without_broadcasts(spark):
+        lineage = booking_lineage(Cleaning({name: tables[name].coalesce(1) for name in tables}))
+        assert sorted(row.entity_name for row in lineage.collect()) == ["bookings", "passengers"]
+    assert 0 < most_shuffled_rows(lineage, "source_file") < 1000
