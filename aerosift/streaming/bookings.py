@@ -8,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aerosift.functions.cells import as_date, pick_cells
 from aerosift.model import BOOKINGS
-from aerosift.operators.joins import flag_members, lookup
+from aerosift.operators.joins import flag_members, key_counts
+from aerosift.operators.sparse import SparseTable
 from aerosift.plans.cleaning.bookings import PREFERENCE, with_content_hash
-from aerosift.sources.scratch import lookup_table
 from aerosift.sources.warehouse import Transaction, Warehouse
 from aerosift.streaming.increments import POLL_SECONDS, KeyedTable, fold_stream
 
@@ -38,12 +38,15 @@ def keep_current_bookings(
         if PAID_BOOKINGS not in transaction:
             transaction.append(PAID_BOOKINGS, pick_cells(raw_payments, "booking_id").distinct())
         arrived = transaction.append(BOOKING_VERSIONS, _versions(increment))
-        ids = lookup_table(arrived.select("booking_id").distinct())
+        counts = key_counts(["booking_id"], sent=arrived, known=transaction[BOOKING_VERSIONS])
+        ids = counts.where("sent > 0 AND known > 1").select("booking_id")
+        contested = SparseTable(ids, ["booking_id"])
         versions, paid = (
-            lookup(transaction[name], ids, ["booking_id"], "left_semi")
-            for name in (BOOKING_VERSIONS, PAID_BOOKINGS)
+            contested.matching(transaction[name]) for name in (BOOKING_VERSIONS, PAID_BOOKINGS)
         )
-        CURRENT_BOOKINGS.upsert(transaction, _survivors(versions, paid))
+        current = _survivors(versions, paid).unionByName(_unrivalled(contested.missing(arrived)))
+        names = {"row_id": BOOKINGS.row_id, "booked_on": "booking_date"}
+        CURRENT_BOOKINGS.upsert(transaction, current.withColumnsRenamed(names))
         transaction.compact(BOOKING_VERSIONS)
 
     return fold_stream(raw_bookings, warehouse, CURRENT_BOOKINGS.name, fold, poll_seconds)
@@ -55,6 +58,12 @@ def _versions(raw: DataFrame) -> DataFrame:
     return dated.select("row_id", "booking_id", "content", *_VERSION)
 
 
+def _unrivalled(versions: DataFrame) -> DataFrame:
+    """The only version of a booking wins if it is valid, and needs no shuffle to do so."""
+    valid = versions.dropna(subset=["booking_id", "booked_on"])
+    return valid.selectExpr("booking_id", "row_id", *_VERSION, "1L AS version_count")
+
+
 def _survivors(versions: DataFrame, paid: DataFrame) -> DataFrame:
     valid = versions.dropna(subset=["booking_id", "booked_on"])
     rivals = valid.groupBy("booking_id", "content", *_VERSION).agg(F.expr("min(row_id) AS row_id"))
@@ -64,5 +73,4 @@ def _survivors(versions: DataFrame, paid: DataFrame) -> DataFrame:
         .groupBy("booking_id")
         .agg(F.expr(winner), F.expr("count(*) AS version_count"))
         .select("booking_id", "winner.*", "version_count")
-        .withColumnsRenamed({"row_id": BOOKINGS.row_id, "booked_on": "booking_date"})
     )

@@ -14,6 +14,7 @@ from aerosift.queries.sql import reference_sql
 from aerosift.queries.streams import watch_deliveries_stream
 from aerosift.sources.tables import small_table
 from aerosift.sources.warehouse import Warehouse
+from aerosift.streaming import bookings as booking_stream
 from aerosift.streaming.bookings import CURRENT_BOOKINGS, keep_current_bookings
 from aerosift.streaming.deliveries import watch_deliveries
 from aerosift.streaming.flights import FIRST_FLIGHTS, keep_first_flights
@@ -199,3 +200,22 @@ def test_watching_and_ingesting_share_one_raw_layer(spark, warehouse, tmp_path,
     assert len(merge_new_runs(warehouse)) == 3
     merged = rows_of(warehouse.snapshot()["clean_bookings"], "booking_id")
     assert merged == [("B1",), ("B2",), ("B3",), ("B7",)]
+
+
+def test_only_bookings_with_several_versions_are_ranked(spark, warehouse, tmp_path, monkeypatch):
+    ranked, survivors = [], booking_stream._survivors
+
+    def counted(versions, paid):
+        ranked.append(versions.count())
+        return survivors(versions, paid)
+
+    monkeypatch.setattr(booking_stream, "_survivors", counted)
+    cells = [booking(f"B{n % 99}", seat_number=str(n)) for n in range(100)]
+    cells += [booking(None), booking("undated", booking_date=None)]
+    send(spark, tmp_path / "in", BOOKINGS, cells, first_id=1)
+    stream = read_raw_stream(spark, BOOKINGS, str(tmp_path / "in"))
+    payments = raw_tables(spark)["raw_payments"]
+    keep_current_bookings(stream, payments, warehouse, poll_seconds=None).awaitTermination()
+    current = CURRENT_BOOKINGS.current(warehouse.snapshot())
+    assert rows_of(current, "count(*)", "sum(version_count)") == [(99, 100)]
+    assert ranked == [2]
