@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from aerosift.model import ENTITIES
 from aerosift.operators.census import differing_rows
 from aerosift.operators.merge import match_keys
 from aerosift.operators.numbering import number_rows
+from aerosift.plans import links
 from aerosift.sources.workbooks import find_workbooks
 from tests.shuffles import most_shuffled_bytes, most_shuffled_rows, without_broadcasts
 from tests.support import executed_plan
@@ -40,3 +42,13 @@ def test_copies_of_a_table_are_compared_by_short_digests(spark):
     differences = differing_rows(spark.range(10_000), spark.range(1, 10_001))
     assert differences.collect() == [(2,)]
     assert 0 < most_shuffled_bytes(differences, "content") < 32 * 20_000
+
+
+def test_more_spellings_are_sorted_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(links, "SPELLINGS_PER_TASK", 10, raising=False)
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    spelling = "concat(if(id % 2 = 0, 'a', 'Á'), id DIV 2)"
+    rows = spark.range(tasks * 10 // 4).selectExpr(*(f"{spelling} AS {e.key}" for e in ENTITIES))
+    conflicts = links.collation_conflicts(dict.fromkeys(ENTITIES, rows))
+    assert [row.spelling_count for row in conflicts.collect()] == [2] * (tasks * 5)
+    assert conflicts.rdd.getNumPartitions() == tasks
