@@ -70,7 +70,8 @@ def write_gold_tables(clean: Tables, transaction: Transaction) -> None:
         "booking_payment_summary": gold.booking_payment_summary(bookings, totals),
     }
     transaction.replace_all({name: gold.without_personal_data(parts[name]) for name in parts})
-    facts = gold.fact_bookings(bookings, *(transaction[name] for name in parts))
+    flights, passengers, summaries = (transaction[name] for name in parts)
+    facts = gold.fact_bookings(bookings, flights, passengers, summaries, read_whole=True)
     transaction.replace("fact_bookings", gold.without_personal_data(facts))
 
 

@@ -11,7 +11,7 @@ from aerosift.functions.literals import one_of
 from aerosift.functions.ratios import ratio_or_zero
 from aerosift.model import DURATION_SIGMAS, GOLD_KEYS, PERSONAL_COLUMNS
 from aerosift.operators.census import per_table
-from aerosift.operators.joins import add_up, attach, lookup, union_all, with_every
+from aerosift.operators.joins import add_up, attach, clustered, lookup, union_all, with_every
 from aerosift.operators.outliers import flag_outliers, moments, spread
 from aerosift.sources.tables import Tables
 
@@ -150,11 +150,26 @@ def booking_payment_summary(clean_bookings: DataFrame, totals: DataFrame) -> Dat
 
 
 def fact_bookings(
-    clean_bookings: DataFrame, flights: DataFrame, passengers: DataFrame, totals: DataFrame
+    clean_bookings: DataFrame,
+    flights: DataFrame,
+    passengers: DataFrame,
+    totals: DataFrame,
+    *,
+    read_whole: bool = False,
 ) -> DataFrame:
-    """One row per booking. The flight is joined last, because it adds the most columns."""
-    facts = with_flight(with_payments(with_age_group(clean_bookings, passengers), totals), flights)
-    return facts.selectExpr(
+    """One row per booking. The flight is joined last, because it adds the most columns.
+
+    A fact that will be ``read_whole`` is ``clustered`` between its joins. For a reader of a few
+    columns that would not pay, as the columns to sort by would have to travel too.
+    """
+
+    def carried(rows: DataFrame, *codes: str) -> DataFrame:
+        order = ["status", "passenger_age_group", *codes, "booking_date"]
+        return clustered(rows, order) if read_whole else rows
+
+    aged = carried(with_age_group(clean_bookings, passengers))
+    paid = carried(with_payments(aged, totals), "payment_count", "payment_method_summary")
+    return with_flight(paid, flights).selectExpr(
         "booking_id",
         "passenger_id",
         "flight_id",
