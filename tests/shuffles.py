@@ -25,6 +25,12 @@ def most_shuffled_bytes(collected: DataFrame, column: str) -> int:
     return _largest(collected, column, "shuffleBytesWritten")
 
 
+def rows_shuffled_so_far(spark: SparkSession) -> int:
+    """All rows that a local session has shuffled, those for intermediate results included."""
+    executor = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor")
+    return executor.head().metricRegistry().counter("shuffleRecordsWritten").getCount()
+
+
 def _largest(collected: DataFrame, column: str, metric: str) -> int:
     def below(node: JavaObject) -> int:
         if node.nodeName() == "AdaptiveSparkPlan":
