@@ -71,7 +71,9 @@ def write_gold_tables(clean: Tables, transaction: Transaction) -> None:
     }
     transaction.replace_all({name: gold.without_personal_data(parts[name]) for name in parts})
     flights, passengers, summaries = (transaction[name] for name in parts)
-    facts = gold.fact_bookings(bookings, flights, passengers, summaries, read_whole=True)
+    # A booking that finds no summary counts as unpaid, so those of the unpaid need not travel.
+    paid = summaries.where("payment_count > 0")
+    facts = gold.fact_bookings(bookings, flights, passengers, paid, read_whole=True)
     transaction.replace("fact_bookings", gold.without_personal_data(facts))
 
 

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from unittest.mock import Mock
+
 import pytest
 
+from aerosift.jobs.gold import write_gold_tables
 from aerosift.plans import gold
 from tests.shuffles import most_shuffled_bytes, without_broadcasts
+from tests.support import rows_of
 
 BOOKINGS = 10_000
 
@@ -58,3 +62,13 @@ def test_facts_that_are_read_whole_travel_in_fewer_bytes(spark, clean):
         plain, whole = facts_of(clean), facts_of(clean, read_whole=True)
         assert sorted(whole.collect()) == sorted(plain.collect())
     assert most_shuffled_bytes(whole, "status") < 0.9 * most_shuffled_bytes(plain, "status")
+
+
+def test_only_the_summaries_of_paid_bookings_are_joined(clean, warehouse, monkeypatch):
+    watched = Mock(wraps=gold.fact_bookings)
+    monkeypatch.setattr(gold, "fact_bookings", watched)
+    with warehouse.transaction() as stored:
+        write_gold_tables(clean, stored)
+    assert watched.call_args.args[3].count() == BOOKINGS // 2
+    summaries = stored["booking_payment_summary"]
+    assert rows_of(stored["fact_bookings"], *summaries.columns) == rows_of(summaries)
