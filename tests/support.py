@@ -8,6 +8,7 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from aerosift.model import ENTITIES, SCHEMAS, Entity
@@ -72,6 +73,16 @@ def files_in(folder: Path | str) -> dict[Path, int]:
     return {path: path.stat().st_size for path in root.rglob("*") if path.is_file()}
 
 
+def tables_with_column(files: Iterable[Path], column: str) -> int:
+    """How many of the Parquet tables that the files belong to have the column."""
+    return len({path.parent for path in files if column in pq.read_schema(path).names})
+
+
+def scratch_files(spark: SparkSession) -> set[Path]:
+    """The Parquet files in the session's shared scratch space."""
+    return set(Path(spark.conf.get("spark.checkpoint.dir")).rglob("*.parquet"))
+
+
 def open_database(folder: Path | str, raw_filter: str = "true") -> duckdb.DuckDBPyConnection:
     """The folder's tables as views. The raw ones show only rows that pass the filter."""
     database = duckdb.connect()
