@@ -22,7 +22,8 @@ def validate_clean_layer(
 ) -> DataFrame:
     """Rehearse the whole validation job, and return its checks and its overall verdict."""
     with_runs = {name: ("run_id", *columns) for name, columns in CHECKED_COLUMNS.items()}
-    layers = Layers.of_folder(spark, folder, booking_columns=with_runs["clean_bookings"])
+    # Cleaning keeps the bookings itself, to fill the gaps of payments.
+    layers = Layers.of_folder(spark, folder, booking_columns=with_runs.pop("clean_bookings"))
     _, rejected = side_by_side(
         spark,
         lambda: layers.keep(**with_runs),
