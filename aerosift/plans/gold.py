@@ -58,6 +58,7 @@ PAYMENT_COLUMNS = (
     "payment_category",
 )
 
+_BOOKING_TOTAL = "decimal(14,2)"
 _PAID_TABLES = ("booking_payment_summary", "fact_bookings")
 
 # The rows of each gold table that deserve a second look.
@@ -114,11 +115,21 @@ def payment_totals(clean_payments: DataFrame) -> DataFrame:
 
 def with_payments(bookings: DataFrame, totals: DataFrame) -> DataFrame:
     """Add ``PAYMENT_COLUMNS``, from ``payment_totals`` or from a stored payment summary."""
+    return _with_payment_columns(_with_totals(bookings, totals))
+
+
+def _with_totals(bookings: DataFrame, totals: DataFrame) -> DataFrame:
     # Both sides have one row per booking, so no key is hot and the totals' shuffle can be reused.
-    return bookings.join(totals, "booking_id", "left").withColumns(
+    joined = bookings.join(totals, "booking_id", "left")
+    amount = F.col("total_payment_amount").cast(_BOOKING_TOTAL)
+    return joined.withColumn("total_payment_amount", amount)
+
+
+def _with_payment_columns(totalled: DataFrame) -> DataFrame:
+    return totalled.withColumns(
         {
             "payment_count": F.zeroifnull("payment_count"),
-            "total_payment_amount": F.zeroifnull("total_payment_amount").cast("decimal(14,2)"),
+            "total_payment_amount": F.zeroifnull("total_payment_amount").cast(_BOOKING_TOTAL),
             "payment_method_summary": F.expr("nullif(payment_method_summary, '')"),
             "payment_category": F.expr(payment_category("payment_count")),
         }
@@ -168,8 +179,9 @@ def fact_bookings(
         return clustered(rows, order) if read_whole else rows
 
     aged = carried(with_age_group(clean_bookings, passengers))
-    paid = carried(with_payments(aged, totals), "payment_count", "payment_method_summary")
-    return with_flight(paid, flights).selectExpr(
+    paid = carried(_with_totals(aged, totals), "payment_count", "payment_method_summary")
+    # What follows from the totals is worked out after the last shuffle.
+    return _with_payment_columns(with_flight(paid, flights)).selectExpr(
         "booking_id",
         "passenger_id",
         "flight_id",

@@ -34,9 +34,7 @@ class Layers(Mapping[str, DataFrame]):
             "booking_payment_summary": lambda: gold.booking_payment_summary(
                 self["clean_bookings"], self._totals()
             ),
-            "fact_bookings": lambda: gold.fact_bookings(
-                self["clean_bookings"], self["dim_flights"], self["dim_passengers"], self._totals()
-            ),
+            "fact_bookings": self.fact_bookings,
         }
 
     @classmethod
@@ -94,6 +92,11 @@ class Layers(Mapping[str, DataFrame]):
         self._derived.update(zip(wanted, for_each(self._spark, compute, wanted)))
         return self
 
+    def fact_bookings(self, *, read_whole: bool = False) -> DataFrame:
+        """The booking fact. It shuffles less if it is known that it will be ``read_whole``."""
+        star = self["clean_bookings"], self["dim_flights"], self["dim_passengers"]
+        return gold.fact_bookings(*star, self._totals(), read_whole=read_whole)
+
     def facts(self, *columns: str) -> DataFrame:
         """Columns of ``fact_bookings`` other than date parts, through only the joins they need."""
         facts, wanted = self["clean_bookings"], set(columns)

@@ -30,7 +30,8 @@ def booking_payment_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_bookings(spark: SparkSession, folder: str) -> DataFrame:
     """The booking fact: every booking with its flight, its passenger's age and its payments."""
-    return Layers.for_reports(spark, folder, "clean_flights", "clean_passengers")["fact_bookings"]
+    layers = Layers.for_reports(spark, folder, "clean_flights", "clean_passengers")
+    return layers.fact_bookings(read_whole=True)
 
 
 def duration_anomaly_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 
 from aerosift.jobs.gold import write_gold_tables
 from aerosift.plans import gold
-from tests.shuffles import most_shuffled_bytes, without_broadcasts
+from tests.shuffles import most_shuffled_bytes, most_shuffled_rows, without_broadcasts
 from tests.support import rows_of
 
 BOOKINGS = 10_000
@@ -72,3 +72,11 @@ def test_only_the_summaries_of_paid_bookings_are_joined(clean, warehouse, monkey
     assert watched.call_args.args[3].count() == BOOKINGS // 2
     summaries = stored["booking_payment_summary"]
     assert rows_of(stored["fact_bookings"], *summaries.columns) == rows_of(summaries)
+
+
+def test_the_payment_category_is_not_shuffled(spark, clean):
+    with without_broadcasts(spark):
+        facts = facts_of(clean)
+        categories = {row.booking_id: row.payment_category for row in facts.collect()}
+    assert categories == {str(n): "UNPAID" if n % 2 else "SINGLE_PAYMENT" for n in range(BOOKINGS)}
+    assert most_shuffled_rows(facts, "payment_category") == 0
