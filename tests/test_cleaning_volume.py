@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from unittest.mock import Mock
 
+from aerosift.plans.cleaning import Cleaning
 from aerosift.queries.validation import validate_clean_layer
-from tests.support import scratch_files, tables_with_column
+from tests.samples import booking
+from tests.shuffles import without_broadcasts
+from tests.support import raw_tables, rows_of, scratch_files, tables_with_column
 
 
 def test_validation_stores_the_clean_bookings_once(spark, odd_folder, monkeypatch):
@@ -13,3 +17,17 @@ def test_validation_stores_the_clean_bookings_once(spark, odd_folder, monkeypatc
     earlier = scratch_files(spark)
     validate_clean_layer(spark, odd_folder)
     assert tables_with_column(scratch_files(spark) - earlier, "seat_number") == 1
+
+
+def test_the_cells_of_rejected_bookings_are_shuffled_once(spark):
+    sent = [booking("B1"), booking("B1"), booking("B1", status="CANCELLED"), booking("B2"), {}]
+    with without_broadcasts(spark):
+        rejected = Cleaning(raw_tables(spark, bookings=sent)).bookings.rejected()
+        plan = spark._jvm.PythonSQLUtils.explainString(rejected._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    assert sum("original" in columns for columns in shuffled) == 1
+    assert rows_of(rejected, "row_id", "issue_category") == [
+        (1, "booking_id_conflict"),
+        (2, "excluded_booking_record"),
+        (5, "excluded_booking_record"),
+    ]
