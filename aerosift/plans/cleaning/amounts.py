@@ -15,6 +15,7 @@ from aerosift.model import FLIGHTS
 from aerosift.operators.dedup import last_per_key
 from aerosift.operators.imputation import commonest, impute_hierarchical_mean, mean_in_cents
 from aerosift.operators.joins import add_up, lookup
+from aerosift.sources.scratch import materialize
 
 
 def amount_sums(raw_payments: DataFrame, cell: str, scope: Sequence[str] = ()) -> DataFrame:
@@ -47,7 +48,8 @@ def booking_estimates(
     ``bookings`` are the clean ones, and ``sums`` the ``amount_sums`` by booking id.
     """
     by_flight = [*scope, "flight_id"]
-    flown = bookings.where("flight_id IS NOT NULL").join(sums, [*scope, "booking_id"])
+    # Kept after the join, which can use the shuffle that made the sums. Stored sums would lose it.
+    flown = materialize(bookings.where("flight_id IS NOT NULL").join(sums, [*scope, "booking_id"]))
     totals = lookup(add_up(flown.select(*by_flight, "total", "n"), by_flight), routes, by_flight)
     levels = {
         "PAYMENT_AMOUNT_FLIGHT_MEAN": by_flight,

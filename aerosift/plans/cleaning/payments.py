@@ -131,11 +131,11 @@ class PaymentCleaner(Cleaner):
     def _fills(self) -> tuple[DataFrame, DataFrame]:
         payments, flights = self._all_raw(PAYMENTS), self._all_raw(FLIGHTS)
         scope = self.options.scope
-        bookings, sums, routes, defaults = side_by_side(
+        bookings, routes, defaults = side_by_side(
             payments.sparkSession,
             self._bookings.flights_booked,
-            lambda: materialize(amount_sums(payments, "booking_id", scope)),
             lambda: lookup_table(flight_routes(flights, scope)),
             lambda: materialize(payment_defaults(payments, scope)),
         )
+        sums = amount_sums(payments, "booking_id", scope)
         return lookup_table(booking_estimates(bookings, sums, routes, scope)), defaults

@@ -7,8 +7,8 @@ from unittest.mock import Mock
 
 from aerosift.plans.cleaning import Cleaning
 from aerosift.queries.validation import validate_clean_layer
-from tests.samples import booking
-from tests.shuffles import without_broadcasts
+from tests.samples import booking, payment
+from tests.shuffles import rows_shuffled_so_far, without_broadcasts
 from tests.support import raw_tables, rows_of, scratch_files, tables_with_column
 
 
@@ -31,3 +31,18 @@ def test_the_cells_of_rejected_bookings_are_shuffled_once(spark):
         (2, "excluded_booking_record"),
         (5, "excluded_booking_record"),
     ]
+
+
+def test_the_sums_of_a_booking_are_shuffled_once(spark):
+    size = 2000
+    tables = raw_tables(
+        spark,
+        bookings=[booking(f"B{n}") for n in range(size)],
+        payments=[payment(f"T{n}", f"B{n}", "10" if n else None) for n in range(size)],
+    )
+    before = rows_shuffled_so_far(spark)
+    with without_broadcasts(spark):
+        estimates = Cleaning(tables).payments.estimates()
+        assert estimates.collect() == [(1, 10, "PAYMENT_AMOUNT_FLIGHT_MEAN")]
+    # Besides the sums, the bookings' ids go once to find repeats and once to meet the sums.
+    assert 3 * size <= rows_shuffled_so_far(spark) - before < 3.5 * size
