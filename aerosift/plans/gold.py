@@ -242,17 +242,23 @@ def gold_census(gold: Tables) -> DataFrame:
     def figures(name: str) -> DataFrame:
         return gold[name].selectExpr(
             f"{GOLD_KEYS[name]} AS key",
-            "1 AS row_count",
             f"int({_FLAGGED[name]}) AS flagged_count",
             *(f"{figure} AS {column}" for column, figure in paid.items() if name in _PAID_TABLES),
         )
 
-    per_key = add_up(per_table({name: figures(name) for name in GOLD_KEYS}), ["table_name", "key"])
-    judged = per_key.selectExpr(
+    # Only keys have to meet. The figures go under the null key, and so add up before the shuffle.
+    rows = per_table({name: figures(name) for name in GOLD_KEYS})
+    apart = rows.withColumn("is_key", F.expr("explode(array(true, false))")).selectExpr(
+        "table_name",
+        "if(is_key, key, NULL) AS key",
+        "int(is_key) AS row_count",
+        *(f"if(is_key, NULL, {column}) AS {column}" for column in ("flagged_count", *paid)),
+    )
+    judged = add_up(apart, ["table_name", "key"]).selectExpr(
         "* EXCEPT (key)",
         "int(key IS NOT NULL) AS key_count",
         "int(row_count > 1) AS duplicate_keys",
-        "int(row_count > 1 OR key IS NULL) AS bad_keys",
+        "int(row_count > 1 OR key IS NULL AND row_count > 0) AS bad_keys",
     )
     has_payments = f"table_name IN {one_of(_PAID_TABLES)}"
     return add_up(with_every(judged, "table_name", GOLD_KEYS), ["table_name"]).selectExpr(

@@ -7,6 +7,7 @@ from unittest.mock import Mock
 import pytest
 
 from aerosift.jobs.gold import write_gold_tables
+from aerosift.model import GOLD_KEYS
 from aerosift.plans import gold
 from tests.shuffles import most_shuffled_bytes, most_shuffled_rows, without_broadcasts
 from tests.support import rows_of
@@ -80,3 +81,20 @@ def test_the_payment_category_is_not_shuffled(spark, clean):
         categories = {row.booking_id: row.payment_category for row in facts.collect()}
     assert categories == {str(n): "UNPAID" if n % 2 else "SINGLE_PAYMENT" for n in range(BOOKINGS)}
     assert most_shuffled_rows(facts, "payment_category") == 0
+
+
+def test_the_census_shuffles_keys_without_their_amounts(spark):
+    def shuffled(amount):
+        rows = spark.range(BOOKINGS, numPartitions=2).selectExpr(
+            *(f"string(nullif(least(id, 9998), 0)) AS {key}" for key in set(GOLD_KEYS.values())),
+            *(f"'x' AS {c}" for c in ("age_group", "payment_category", "flight_match_status")),
+            "0 AS duration_anomaly_flag",
+            f"CAST({amount} AS decimal(14,2)) AS total_payment_amount",
+        )
+        census = gold.gold_census(dict.fromkeys(GOLD_KEYS, rows))
+        total = rows.selectExpr("sum(total_payment_amount)").first()[0]
+        found = {(r.row_count, r.key_count, r.bad_keys, r.payment_total) for r in census.collect()}
+        assert found == {(BOOKINGS, 9998, 2, None), (BOOKINGS, 9998, 2, total)}
+        return most_shuffled_bytes(census, "key")
+
+    assert shuffled("hash(id)") < 1.05 * shuffled("1")
